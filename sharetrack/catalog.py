@@ -69,6 +69,7 @@ from sharetrack.plans.people.name_upkeep import (
     frequent_first_names,
     label_review_sample,
     label_source_coverage,
+    name_list_audit,
     relabel_after_list_change,
     unknown_name_worklist,
 )
@@ -86,6 +87,7 @@ from sharetrack.plans.publishing.disclosure import (
     suppressed_area_role_release,
 )
 from sharetrack.plans.publishing.monthly import monthly_release, monthly_update
+from sharetrack.plans.publishing.rejections import rejected_inputs_summary
 from sharetrack.plans.recruitment.merging import (
     merge_applicants_hires,
     read_recruitment_sheets,
@@ -101,7 +103,7 @@ from sharetrack.plans.recruitment.uncertainty import bootstrap_hire_share
 from sharetrack.plans.roles.shares import leadership_gap, role_share_rolling
 from sharetrack.plans.roles.statistics import area_role_stats, area_role_stats_exact, role_stats
 from sharetrack.plans.roles.vocabulary import role_match_audit, role_vocabulary
-from sharetrack.plans.teams.lineage import team_lineage
+from sharetrack.plans.teams.lineage import team_history, team_lineage
 from sharetrack.plans.teams.members import team_composition, team_label_report, team_women_histogram
 from sharetrack.plans.teams.mix import team_mix_against_chance, teams_without_women_streaks
 from sharetrack.plans.teams.network import distance_to_female_lead, team_network_components
@@ -155,6 +157,7 @@ _JOBS = (
     unknown_name_worklist,
     frequent_first_names,
     label_review_sample,
+    name_list_audit,
     upsert_person_roster,
     person_history,
     latest_area_chart,
@@ -167,6 +170,7 @@ _JOBS = (
     protect_published_tables,
     monthly_update,
     monthly_release,
+    rejected_inputs_summary,
     read_recruitment_sheets,
     merge_applicants_hires,
     upsert_recruitment_merge,
@@ -183,6 +187,7 @@ _JOBS = (
     role_vocabulary,
     role_match_audit,
     team_lineage,
+    team_history,
     team_label_report,
     team_composition,
     team_women_histogram,

@@ -52,9 +52,11 @@ def flatten_labour_cubes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn saved statistics responses into one row per cell, and quarantine the broken ones."""
-    cells, rejected = flatten_responses(read_input(spark, input_dir, "labour_cubes"))
+    labelled = ["occupation", "age", "sex"]
+    responses = read_input(spark, input_dir, "labour_cubes")
+    cells, rejected = flatten_cubes(responses, DIMENSIONS, labelled=labelled)
     Warehouse(spark, output_dir).replace("quarantine/labour_responses", rejected)
-    labels = ["occupation_label", "age_label", "sex_label"]
+    labels = (f"{name}_label" for name in labelled)
     return cells.select("response_id", "cell_no", *CELL, *labels, "cell_value")
 
 

@@ -10,40 +10,42 @@ from sharetrack.plans.directory.history import read_loaded_months, read_snapshot
 _MEMBERSHIP = ["ident", "area", "team"]
 _CONTENT = ["role_list", "member_type", "start_text", "end_text"]
 
+# Months are kept as bits of a 64-bit word. Each word repeats the last month of the word before.
+_MONTHS_PER_WORD = 62
+
 
 def membership_changes(snapshots: DataFrame, months: Months) -> DataFrame:
     """The memberships that were added, removed or changed since the loaded month before.
 
     A membership differs wherever one of its contents appears or disappears. So each distinct row is
-    reduced to the set of months that list it, and the contents of a membership, of which there may
-    be any number, are never gathered or compared with each other.
+    reduced to a bit set of the months that list it, and the contents of a membership, of which there
+    may be any number, are never gathered or compared with each other.
     """
-    step = F.col("step")
-    appears = ~F.array_contains("listed", step - 1)
-    disappears = ~F.array_contains("listed", step + 1)
-    kind = (
-        F.when(appears, "added")
-        .when(~F.array_contains("listed", step), "removed")
-        .otherwise("changed")
-    )
+    per_word = _MONTHS_PER_WORD
+    words = f"explode(sequence(greatest(step - 1, 0) div {per_word}, step div {per_word}))"
+    kind = """CASE
+        WHEN getbit(listed, bit - 1) = 0 THEN 'added'
+        WHEN getbit(listed, bit) = 0 THEN 'removed'
+        ELSE 'changed' END"""
+    previous = F.expr(f"int(word * {per_word} + bit)")
     return (
         snapshots.where("ident IS NOT NULL")
-        .groupBy(*_MEMBERSHIP, *_CONTENT)
-        .agg(F.collect_set(months.position("loaded_month")).alias("listed"))
-        .withColumn("step", F.explode("listed"))
-        .groupBy(*_MEMBERSHIP)
+        .withColumn("step", months.position("loaded_month") - 1)
+        .withColumn("word", F.expr(words))
+        .groupBy(*_MEMBERSHIP, "word", *_CONTENT)
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(step - word * {per_word}))) AS listed"))
+        .groupBy(*_MEMBERSHIP, "word")
         .agg(
-            F.collect_set(step).alias("listed"),
-            F.collect_set(F.when(appears, step)).alias("appearances"),
-            F.collect_set(F.when(disappears, step + 1)).alias("disappearances"),
+            F.expr("bit_or(listed ^ shiftleft(listed, 1)) AS differs"),
+            F.expr("bit_or(listed) AS listed"),
         )
-        .withColumn("step", F.explode(F.array_union("appearances", "disappearances")))
-        .where(step.between(2, len(months)))
+        .withColumn("bit", F.expr(f"explode(sequence(1, {per_word}))"))
+        .where(F.expr("getbit(differs, bit) = 1") & (previous < len(months)))
         .select(
-            months.at(step).alias("loaded_month"),
+            months.at(previous + 1).alias("loaded_month"),
             *_MEMBERSHIP,
-            months.at(step - 1).alias("previous_month"),
-            kind.alias("change_kind"),
+            months.at(previous).alias("previous_month"),
+            F.expr(kind).alias("change_kind"),
         )
     )
 

@@ -7,15 +7,19 @@ from sharetrack.operators.joins import lookup
 from sharetrack.sources.inputs import read_input
 
 
+def listed_names(list_lines: DataFrame) -> DataFrame:
+    """The `list_name` and stripped `first_name` of each line of the two lists, blank ones included."""
+    return list_lines.where("list_name IN ('female', 'male')").select(
+        "list_name", F.btrim("line_text", F.lit(" \t\r\n")).alias("first_name")
+    )
+
+
 def name_labels(dictionary: DataFrame, list_lines: DataFrame) -> DataFrame:
     """One row per known `first_name`, with its `label` and the `label_source` that settled it.
 
     The hand-kept lists override the dictionary, and the male list overrides the female one. A name
     that the dictionary is unsure of stays 'unknown'.
     """
-    listed = list_lines.where("list_name IN ('female', 'male')").select(
-        F.btrim("line_text", F.lit(" \t\r\n")).alias("first_name"), "list_name"
-    )
     verdict = """CASE
         WHEN bool_or(list_name = 'male') THEN array('male', 'male_list')
         WHEN bool_or(list_name = 'female') THEN array('female', 'female_list')
@@ -23,7 +27,7 @@ def name_labels(dictionary: DataFrame, list_lines: DataFrame) -> DataFrame:
         WHEN bool_or(name_label = 'female') THEN array('female', 'dictionary')
         ELSE array('unknown', 'ambiguous') END"""
     return (
-        dictionary.unionByName(listed, allowMissingColumns=True)
+        dictionary.unionByName(listed_names(list_lines), allowMissingColumns=True)
         .groupBy("first_name")
         .agg(F.expr(verdict).alias("verdict"))
         .selectExpr("first_name", "verdict[0] AS label", "verdict[1] AS label_source")

@@ -1,6 +1,6 @@
 """Jobs for those who keep the name lists: where labels come from, and which to check or add."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharetrack.functions.text import first_name, has_text
@@ -10,8 +10,19 @@ from sharetrack.operators.joins import lookup
 from sharetrack.operators.ranking import number_rows
 from sharetrack.operators.spelling import one_edit_keys
 from sharetrack.plans.directory.history import read_snapshots
-from sharetrack.plans.people.cleaning import build_people, read_latest_people, read_people
-from sharetrack.plans.people.labels import certain_names, name_labels, read_name_labels, with_labels
+from sharetrack.plans.people.cleaning import (
+    build_people,
+    read_latest_people,
+    read_people,
+    read_unlabelled_people,
+)
+from sharetrack.plans.people.labels import (
+    certain_names,
+    listed_names,
+    name_labels,
+    read_name_labels,
+    with_labels,
+)
 from sharetrack.session import checkpoint
 from sharetrack.sources.inputs import read_input
 from sharetrack.sources.warehouse import Warehouse
@@ -67,6 +78,35 @@ def unknown_name_worklist(spark: SparkSession, input_dir: str) -> DataFrame:
     return ranked.join(nearest, "first_name", "left")
 
 
+def audit_lists(people: DataFrame, dictionary: DataFrame, list_lines: DataFrame) -> DataFrame:
+    """Per list and name, its lines, the people rows with that name, and the `effect` that it has."""
+    usage = people.groupBy("first_name").agg(F.count("*").alias("n_person_months"))
+    effect = """CASE
+        WHEN list_name = 'female' AND n_lists = 2 THEN 'overruled_by_male_list'
+        WHEN first_name = '' THEN 'blank_line'
+        WHEN name_label = list_name THEN 'repeats_dictionary'
+        WHEN n_person_months = 0 THEN 'matches_nobody'
+        WHEN name_label IN ('female', 'male') THEN 'reverses_dictionary'
+        ELSE 'fills_gap' END"""
+    return (
+        listed_names(list_lines)
+        .groupBy("list_name", "first_name")
+        .agg(F.count("*").alias("n_lines"))
+        .withColumn("n_lists", F.count("*").over(Window.partitionBy("first_name")))
+        .join(dictionary, "first_name", "left")
+        .join(usage, "first_name", "left")
+        .fillna(0)
+        .selectExpr("list_name", "first_name", "n_lines", "n_person_months", f"{effect} AS effect")
+    )
+
+
+def name_list_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show what each line of the name lists does, so that idle and harmful lines can be removed."""
+    dictionary = read_input(spark, input_dir, "name_dictionary")
+    list_lines = read_input(spark, input_dir, "name_list_lines")
+    return audit_lists(read_unlabelled_people(spark, input_dir), dictionary, list_lines)
+
+
 def common_names(snapshots: DataFrame, min_share: float) -> DataFrame:
     """The first names in at least `min_share` of the rows that have one.
 

@@ -96,10 +96,10 @@ def _hide_sensitive_spells(statistics: DataFrame) -> DataFrame:
             {
                 "start": F.min(step).over(spell),
                 "end": F.max(step).over(spell) + 1,
-                "is_hidden": F.max(F.expr(sensitive)).over(spell),
+                "is_sensitive": F.max(F.expr(sensitive)).over(spell),
             }
         )
-    )
+    ).withColumn("is_hidden", F.col("is_sensitive"))
 
 
 def _cheapest_shown(condition: str = "true") -> str:
@@ -130,7 +130,7 @@ def _covers_within_months(cells: DataFrame) -> DataFrame:
 
 
 def _covers_between_months(cells: DataFrame) -> DataFrame:
-    """The spells to hide so that no small one follows from a role's equations over all months.
+    """The spells to hide so that no sensitive one follows from a role's totals over all months.
 
     Take the borders between months as nodes and each hidden spell as an edge from its start to its
     end. A spell can be solved for exactly when its edge lies on no cycle. Spells with the same ends
@@ -143,7 +143,7 @@ def _covers_between_months(cells: DataFrame) -> DataFrame:
         .groupBy(*span)
         .agg(
             F.expr("count_if(is_hidden) div (end - start) AS n_hidden"),
-            F.expr(f"bool_or(n_total <= {SMALL_GROUP}) AS has_small"),
+            F.expr("bool_or(is_sensitive) AS has_sensitive"),
             F.expr(_cheapest_shown()).alias("cover"),
         )
         .withColumn("has_shown", F.isnotnull("cover"))
@@ -155,7 +155,7 @@ def _covers_between_months(cells: DataFrame) -> DataFrame:
 def _close_cycles(spans: pd.DataFrame) -> pd.DataFrame:
     """For one role, the spans in which one more spell must be hidden.
 
-    Each small spell that is alone in its span gets the way round that hides the fewest cells.
+    Each sensitive spell that is alone in its span gets the way round that hides the fewest cells.
     """
     spans = spans.set_index(["start", "end"]).sort_index()
     n_hidden, has_shown = spans["n_hidden"].to_dict(), spans["has_shown"].to_dict()
@@ -164,26 +164,26 @@ def _close_cycles(spans: pd.DataFrame) -> pd.DataFrame:
         for border in span:
             touching.setdefault(border, []).append(span)
 
-    def way_round(small: tuple[int, int]) -> list[tuple[int, int]]:
-        queue, reached = [(0, small[0], [])], set()
+    def way_round(sensitive: tuple[int, int]) -> list[tuple[int, int]]:
+        queue, reached = [(0, sensitive[0], [])], set()
         while queue:
             cost, border, to_hide = heapq.heappop(queue)
-            if border == small[1]:
+            if border == sensitive[1]:
                 return to_hide
             if border in reached:
                 continue
             reached.add(border)
             for start, end in touching[border]:
                 other = start + end - border
-                if n_hidden[start, end] > ((start, end) == small):
+                if n_hidden[start, end] > ((start, end) == sensitive):
                     heapq.heappush(queue, (cost, other, to_hide))
                 elif has_shown[start, end]:
                     heapq.heappush(queue, (cost + end - start, other, [*to_hide, (start, end)]))
         raise ValueError("The role totals are not the sums of their areas.")
 
     needed = []
-    for small in spans.index[spans["has_small"]]:
-        for span in way_round(small):
+    for sensitive in spans.index[spans["has_sensitive"]]:
+        for span in way_round(sensitive):
             n_hidden[span] += 1
             needed.append(span)
     return spans[spans.index.isin(needed)].reset_index()[["role_name", "start", "end"]]

@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.operators.calendar import Months
+from sharetrack.operators.composition import add_up
 from sharetrack.operators.graph import follow_chains
 from sharetrack.operators.joins import lookup
 from sharetrack.operators.overlap import summarise_overlaps
 from sharetrack.plans.directory.history import read_loaded_months, read_snapshots
+from sharetrack.plans.people.cleaning import read_people
+from sharetrack.plans.teams.mix import count_teams
 from sharetrack.session import checkpoint
 
 
@@ -57,3 +60,11 @@ def trace_teams(snapshots: DataFrame, months: Months) -> DataFrame:
 def team_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow renamed and merged teams, so that a team's history can be read under its latest name."""
     return trace_teams(read_snapshots(spark, input_dir), read_loaded_months(spark, input_dir))
+
+
+def team_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each team's monthly people and women under its latest name, its forerunners included."""
+    latest_names = checkpoint(team_lineage(spark, input_dir).select("team", "final_team"))
+    teams = count_teams(read_people(spark, input_dir)).withColumn("n_teams", F.lit(1))
+    renamed = lookup(teams, latest_names, ["team"])
+    return add_up(renamed, ["final_team", "snapshot_month"], ["n_teams", "n_total", "n_female"])

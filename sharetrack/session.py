@@ -16,9 +16,27 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site costs milliseconds for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share many stages and add no session artifacts, so generated code can be reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM's own lower case will do for names; ICU's tables take seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
+def local_settings(cores: int) -> dict[str, str]:
+    """Further settings for small inputs on one machine."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # Lets a file of a few megabytes be split over all the cores.
+        "spark.sql.files.openCostInBytes": "256k",
+        # Otherwise every small sort or aggregation starts by allocating up to 64 MB.
+        "spark.buffer.pageSize": "2m",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `SETTINGS`. Master and sizing are left to spark-submit or `settings`."""
     builder = SparkSession.builder.appName(app_name)

@@ -1,12 +1,11 @@
 """Flatten JSON-stat2 documents into one row per cell, without a shuffle.
 
 A document names its dimensions in `id`, gives their lengths in `size` and their codes under
-`dimension`, and holds the cells in `value`, the last dimension varying fastest.
+`dimension`, and holds the cells in `value`, the last dimension varying fastest. `value` is dense, a
+list of all cells, or sparse, an object from cell number to value.
 """
 
-import operator
 from collections.abc import Collection, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,24 +20,28 @@ def flatten_cubes(
     documents: DataFrame,
     dimensions: Mapping[str, str],
     selection: Mapping[str, Collection[str]] | None = None,
+    labelled: Collection[str] = (),
 ) -> Screened:
     """Turn the documents in the column `body` into cells; other columns are copied to each cell.
 
     `dimensions` maps a name of our own to each dimension id that a document must have. A cell gets
-    `cell_no`, `cell_value`, and `<name>_code` and `<name>_label` for every dimension. `selection`
-    lists the wanted codes per name; a document with none of them is not unrolled at all.
+    `cell_no`, `cell_value`, a `<name>_code` per dimension, and a `<name>_label` for those in
+    `labelled`. `selection` lists the wanted codes per name; a document with none of them is not
+    unrolled at all.
     """
-    carried = [name for name in documents.columns if name != "body"]
-    cubes = _read_parts(documents, dimensions).withColumn("reason", _fault(dimensions))
-    rejected = cubes.where("reason IS NOT NULL").select(*documents.columns, "reason")
-
+    selection = selection or {}
+    cubes = _read_parts(documents, dimensions, labelled).withColumn("reason", _fault(dimensions))
     valid = cubes.where("reason IS NULL AND n_cells > 0")
-    for name, codes in (selection or {}).items():
+    for name, codes in selection.items():
         valid = valid.where(F.arrays_overlap(f"{name}_codes", F.lit(list(codes))))
-    cells = _unroll(valid, dimensions, carried)
-    for name, codes in (selection or {}).items():
+
+    per_cube, per_cell = _coordinates(dimensions, labelled)
+    carried = (name for name in documents.columns if name != "body")
+    cells = _unroll(valid.withColumns(per_cube))
+    cells = cells.selectExpr(*carried, "cell_no", *per_cell, "cell_value")
+    for name, codes in selection.items():
         cells = cells.where(F.col(f"{name}_code").isin(list(codes)))
-    return Screened(cells, rejected)
+    return Screened(cells, cubes.where("reason IS NOT NULL").select(*documents.columns, "reason"))
 
 
 def _part(path: str, sql_type: str) -> str:
@@ -48,99 +51,115 @@ def _part(path: str, sql_type: str) -> str:
 
 def _number(variant: str) -> str:
     """SQL for a JSON number. A plain cast would also turn "12" and true into numbers."""
-    is_text = f"schema_of_variant({variant}) IN ('STRING', 'BOOLEAN')"
-    return f"if({is_text}, NULL, try_cast({variant} AS double))"
+    is_other = f"schema_of_variant({variant}) IN ('STRING', 'BOOLEAN')"
+    return f"if({is_other}, NULL, try_cast({variant} AS double))"
+
+
+def _product(sizes: str) -> Column:
+    return F.expr(f"try_cast(aggregate({sizes}, 1D, (product, n) -> product * n) AS bigint)")
+
+
+def _dense_values() -> str:
+    """SQL for a dense `value`. Only a list with more than numbers in it is read entry by entry."""
+    return f"""coalesce(
+        if(contains(value_text, '"'), NULL, from_json(value_text, 'array<double>')),
+        transform({_part("value", "array<variant>")}, entry -> {_number("entry")}))"""
+
+
+def _sparse_values() -> str:
+    """SQL for a sparse `value` as a sorted list of cells. Keys that are no number are passed over."""
+    numbers = f"""coalesce(
+        if(contains(value_text, ':"'), NULL, from_json(value_text, 'map<string, double>')),
+        transform_values({_part("value", "map<string, variant>")}, (_, v) -> {_number("v")}))"""
+    return f"""sort_array(transform(
+        filter(map_entries({numbers}), entry -> entry.key RLIKE r'\\A(0|[1-9][0-9]{{0,17}})\\z'),
+        entry -> struct(bigint(entry.key) AS cell_no, entry.value AS number)))"""
 
 
-def _read_parts(documents: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
+def _codes(category: str) -> str:
+    """SQL for a dimension's codes in order, from a list or from an object of positions."""
+    positions = f"map_entries({_part(f'{category}.index', 'map<string, bigint>')})"
+    by_position = f"sort_array(transform({positions}, e -> struct(e.value, e.key AS code))).code"
+    return f"coalesce({_part(f'{category}.index', 'array<string>')}, {by_position})"
+
+
+def _read_parts(
+    documents: DataFrame, dimensions: Mapping[str, str], labelled: Collection[str]
+) -> DataFrame:
     """Parse each document once and lay its parts out as columns."""
     # The parser ignores whatever follows the first value. Putting the body in a list, ahead of its
     # own checksum, makes such trailing text visible.
     parsed = F.expr("try_parse_json(concat('[', body, ',', string(crc32(binary(body))), ']'))")
-    sparse_entries = f"""
-        transform(
-            filter(
-                map_entries({_part("value", "map<string, variant>")}),
-                entry -> entry.key = string(try_cast(entry.key AS bigint))),
-            entry -> struct(bigint(entry.key) AS cell_no, {_number("entry.value")} AS number))"""
     parts = {
         "is_json": "try_variant_get(parsed, '$[1]', 'bigint') = crc32(binary(body))",
         "ids": _part("id", "array<string>"),
         "sizes": f"transform({_part('size', 'array<variant>')}, n -> {_number('n')})",
-        "dense": f"transform({_part('value', 'array<variant>')}, v -> {_number('v')})",
-        "sparse": f"sort_array({sparse_entries})",
+        "dense": f"if(startswith(value_text, '['), {_dense_values()}, NULL)",
+        "sparse": f"if(startswith(value_text, '{{'), {_sparse_values()}, NULL)",
     }
     for name, dimension in dimensions.items():
         category = f'dimension["{dimension}"].category'
-        positions = f"map_entries({_part(f'{category}.index', 'map<string, bigint>')})"
-        by_position = f"sort_array(transform({positions}, e -> struct(e.value, e.key AS code))).code"
-        listed = _part(f"{category}.index", "array<string>")
-        parts[f"{name}_codes"] = f"coalesce({listed}, {by_position})"
-        parts[f"{name}_names"] = _part(f"{category}.label", "map<string, string>")
-    cubes = compute_once(
-        compute_once(documents, parsed=parsed), **{name: F.expr(sql) for name, sql in parts.items()}
-    )
-    return cubes.withColumn("n_cells", F.expr(_product("sizes")))
-
-
-def _product(sizes: str) -> str:
-    return f"try_cast(aggregate({sizes}, 1D, (product, n) -> product * n) AS bigint)"
+        parts[f"{name}_codes"] = _codes(category)
+        if name in labelled:
+            parts[f"{name}_names"] = _part(f"{category}.label", "map<string, string>")
+    cubes = compute_once(documents, parsed=parsed)
+    cubes = compute_once(cubes, value_text=F.to_json(F.expr(_part("value", "variant"))))
+    cubes = compute_once(cubes, **{name: F.expr(sql) for name, sql in parts.items()})
+    return cubes.withColumn("n_cells", _product("sizes"))
 
 
 def _fault(dimensions: Mapping[str, str]) -> Column:
     """Why a document is no valid cube; null if it is one."""
-    codes_match_size = (
-        F.expr(
-            f"""array_size({name}_codes) = get(sizes, int(array_position(ids, '{dimension}')) - 1)
-            AND {name}_codes = array_distinct(array_compact({name}_codes))"""
-        )
+    codes_match_size = [f"array_size(sizes) = {len(dimensions)}"] + [
+        f"""array_size({name}_codes) = get(sizes, int(array_position(ids, '{dimension}')) - 1)
+        AND {name}_codes = array_distinct(array_compact({name}_codes))"""
         for name, dimension in dimensions.items()
-    )
+    ]
     return first_failure(
         {
             "no body": F.isnotnull("body"),
             "not well-formed JSON": F.col("is_json"),
             "wrong dimensions": F.sort_array("ids") == F.lit(sorted(dimensions.values())),
-            "codes do not match size": reduce(
-                operator.and_, codes_match_size, F.array_size("sizes") == len(dimensions)
-            ),
+            "codes do not match size": F.expr(" AND ".join(codes_match_size)),
             "values do not match size": F.expr("sparse IS NOT NULL OR array_size(dense) = n_cells"),
         }
     )
 
 
-def _unroll(cubes: DataFrame, dimensions: Mapping[str, str], carried: list[str]) -> DataFrame:
-    """One row per cell, its codes decoded from the cell number as digits of mixed radix."""
+def _coordinates(
+    dimensions: Mapping[str, str], labelled: Collection[str]
+) -> tuple[dict[str, Column], list[str]]:
+    """What to work out once per cube, and the SQL that then reads a cell's codes off its number."""
     per_cube, per_cell = {}, []
     for name, dimension in dimensions.items():
         faster = f"slice(sizes, int(array_position(ids, '{dimension}')) + 1, {len(dimensions)})"
-        per_cube[f"{name}_stride"] = F.expr(_product(faster))
-        per_cube[f"{name}_labels"] = F.expr(
-            f"transform({name}_codes, code -> coalesce(try_element_at({name}_names, code), code))"
-        )
-        digit = f"int(cell_no div {name}_stride % size({name}_codes))"
-        per_cell += [f"{name}_{kind}s[{digit}] AS {name}_{kind}" for kind in ("code", "label")]
-
-    # A listed cell of a sparse cube brings the nulls before it; the last nulls are added at the end.
-    listed = F.expr("filter(sparse, cell -> cell.cell_no >= first AND cell.cell_no < first + width)")
-    block = F.expr(
-        """if(dense IS NOT NULL, slice(dense, int(first) + 1, width), concat(
-            flatten(transform(listed, (cell, i) -> array_append(
-                array_repeat(
-                    double(NULL),
-                    int(cell.cell_no - coalesce(get(listed, i - 1).cell_no + 1, first))),
-                cell.number))),
-            array_repeat(
-                double(NULL),
-                int(first + width - coalesce(try_element_at(listed, -1).cell_no + 1, first)))))"""
-    )
+        per_cube[f"{name}_stride"] = _product(faster)
+        place = f"int(cell_no div {name}_stride % size({name}_codes))"
+        per_cell.append(f"{name}_codes[{place}] AS {name}_code")
+        if name in labelled:
+            label = f"coalesce(try_element_at({name}_names, code), code)"
+            per_cube[f"{name}_labels"] = F.expr(f"transform({name}_codes, code -> {label})")
+            per_cell.append(f"{name}_labels[{place}] AS {name}_label")
+    return per_cube, per_cell
+
+
+def _unroll(cubes: DataFrame) -> DataFrame:
+    """One row per cell, with `cell_no` and `cell_value`."""
+
+    def nulls(after: str, until: str) -> str:
+        return f"array_repeat(double(NULL), int({until} - coalesce({after}.cell_no + 1, first)))"
+
+    # Each listed cell of a sparse block brings the nulls before it; the last ones follow at the end.
+    listed = "filter(sparse, cell -> cell.cell_no >= first AND cell.cell_no < first + width)"
+    filled = f"""concat(
+        flatten(transform(listed, (cell, i) ->
+            array_append({nulls("get(listed, i - 1)", "cell.cell_no")}, cell.number))),
+        {nulls("try_element_at(listed, -1)", "first + width")})"""
     return (
-        cubes.withColumns(per_cube)
-        .withColumn("first", F.expr(f"explode(sequence(0L, n_cells - 1, {CELLS_PER_BLOCK}L))"))
+        cubes.withColumn("first", F.expr(f"explode(sequence(0L, n_cells - 1, {CELLS_PER_BLOCK}L))"))
         .withColumn("width", F.expr(f"int(least({CELLS_PER_BLOCK}, n_cells - first))"))
-        .withColumn("listed", listed)
-        .withColumn("block", block)
+        .withColumn("listed", F.expr(listed))
+        .withColumn("block", F.expr(f"coalesce(slice(dense, int(first) + 1, width), {filled})"))
         .select("*", F.posexplode_outer("block").alias("offset", "cell_value"))
         .withColumn("cell_no", F.expr("first + offset"))
-        .selectExpr(*carried, "cell_no", *per_cell, "cell_value")
     )

@@ -12,7 +12,7 @@ _LINE_END = r"\r?\n"
 def line_at(line_no: int) -> Column:
     """One line of `body`, counted from 1, less any byte-order mark; null if the file is shorter."""
     line = F.get(F.split("body", _LINE_END, line_no + 1), line_no - 1)
-    return F.regexp_replace(line, r"\A﻿", "") if line_no == 1 else line
+    return F.regexp_replace(line, r"\A\ufeff", "") if line_no == 1 else line
 
 
 def lines_after(files: DataFrame, header_line: int) -> DataFrame:
