@@ -1,204 +1,142 @@
-"""The batch jobs that can be started by name."""
+"""The jobs that can be started by name, by subject."""
 
-from sharetrack.models.labour_forecast import forecast_labour_share
-from sharetrack.models.leavers import expected_leavers
-from sharetrack.models.name_labels import learn_name_labels
-from sharetrack.models.team_kinds import cluster_teams_by_roles
-from sharetrack.plans.areas.statistics import (
-    area_label_shares,
-    area_stats,
-    fractional_area_stats,
-    org_rollup,
-    restate_exported_months,
-    segregation_index,
-)
-from sharetrack.plans.areas.trends import (
-    area_share_bounds,
-    area_share_change,
-    area_share_trend,
-    share_change_decomposition,
-)
-from sharetrack.plans.benchmarks.admissions import (
-    admissions_against_typed_series,
-    admissions_share,
-    admissions_vs_labour_chart,
-    conform_to_registry,
-)
-from sharetrack.plans.benchmarks.companies import (
-    company_comparison,
-    company_size_benchmark,
-    read_company_files,
-)
-from sharetrack.plans.benchmarks.labour_cells import (
-    cube_cell_conflicts,
-    cube_total_check,
-    flatten_labour_cubes,
-    upsert_labour_cells,
-)
-from sharetrack.plans.benchmarks.labour_market import (
-    labour_market_by_age,
-    labour_market_yearly,
-    occupation_ranking,
-)
-from sharetrack.plans.directory.identities import approx_distinct_people, resolve_identities
-from sharetrack.plans.directory.linking import link_people_without_keys
-from sharetrack.plans.directory.loading import (
-    load_monthly_snapshot,
-    loaded_months_calendar,
-    snapshot_delimited_export,
-)
-from sharetrack.plans.directory.memberships import daily_memberships, snapshot_changes
-from sharetrack.plans.directory.quality import (
-    current_rule_gap,
-    late_registrations,
-    snapshot_quality_report,
-)
-from sharetrack.plans.people.careers import (
-    approx_tenure_percentiles,
-    cohort_retention,
-    time_to_tech_lead,
-)
-from sharetrack.plans.people.cleaning import clean_and_label
-from sharetrack.plans.people.movement import (
-    area_moves,
-    joiners_and_leavers,
-    project_area_mix,
-    role_transitions,
-)
-from sharetrack.plans.people.name_upkeep import (
-    frequent_first_names,
-    label_review_sample,
-    label_source_coverage,
-    name_list_audit,
-    relabel_after_list_change,
-    unknown_name_worklist,
-)
-from sharetrack.plans.people.roster import person_history, upsert_person_roster
-from sharetrack.plans.publishing.charts import (
-    dashboard_headlines,
-    latest_area_chart,
-    population_share_pies,
-    role_trend_chart,
-    talent_funnel,
-)
-from sharetrack.plans.publishing.dashboard import dashboard_refresh
-from sharetrack.plans.publishing.disclosure import (
-    protect_published_tables,
-    suppressed_area_role_release,
-)
-from sharetrack.plans.publishing.monthly import monthly_release, monthly_update
-from sharetrack.plans.publishing.rejections import rejected_inputs_summary
-from sharetrack.plans.recruitment.merging import (
-    merge_applicants_hires,
-    read_recruitment_sheets,
-    upsert_recruitment_merge,
-)
-from sharetrack.plans.recruitment.reports import (
-    hiring_selection_ratio,
-    recruitment_consistency_check,
-    vacancy_shares,
-    yearly_recruitment,
-)
-from sharetrack.plans.recruitment.uncertainty import bootstrap_hire_share
-from sharetrack.plans.roles.shares import leadership_gap, role_share_rolling
-from sharetrack.plans.roles.statistics import area_role_stats, area_role_stats_exact, role_stats
-from sharetrack.plans.roles.vocabulary import role_match_audit, role_vocabulary
-from sharetrack.plans.teams.lineage import team_history, team_lineage
-from sharetrack.plans.teams.members import team_composition, team_label_report, team_women_histogram
-from sharetrack.plans.teams.mix import team_mix_against_chance, teams_without_women_streaks
-from sharetrack.plans.teams.network import distance_to_female_lead, team_network_components
+from sharetrack.models import labour_forecast, leavers, name_labels, team_kinds
+from sharetrack.plans.areas import statistics as area_statistics
+from sharetrack.plans.areas import trends
+from sharetrack.plans.benchmarks import admissions, companies, labour_cells, labour_market
+from sharetrack.plans.directory import identities, linking, loading, memberships, quality
+from sharetrack.plans.people import careers, cleaning, movement, name_upkeep, roster
+from sharetrack.plans.publishing import charts, dashboard, disclosure, monthly, rejections
+from sharetrack.plans.recruitment import merging, reports, uncertainty
+from sharetrack.plans.roles import shares, vocabulary
+from sharetrack.plans.roles import statistics as role_statistics
+from sharetrack.plans.teams import lineage, members, mix, network
+from sharetrack.streaming import directory, labour, recruitment
 
-_JOBS = (
-    area_stats,
-    area_label_shares,
-    restate_exported_months,
-    fractional_area_stats,
-    org_rollup,
-    segregation_index,
-    area_share_bounds,
-    area_share_change,
-    share_change_decomposition,
-    area_share_trend,
-    admissions_share,
-    admissions_against_typed_series,
-    admissions_vs_labour_chart,
-    conform_to_registry,
-    read_company_files,
-    company_comparison,
-    company_size_benchmark,
-    flatten_labour_cubes,
-    cube_cell_conflicts,
-    upsert_labour_cells,
-    cube_total_check,
-    labour_market_by_age,
-    labour_market_yearly,
-    occupation_ranking,
-    resolve_identities,
-    approx_distinct_people,
-    link_people_without_keys,
-    load_monthly_snapshot,
-    loaded_months_calendar,
-    snapshot_delimited_export,
-    snapshot_changes,
-    daily_memberships,
-    snapshot_quality_report,
-    current_rule_gap,
-    late_registrations,
-    cohort_retention,
-    time_to_tech_lead,
-    approx_tenure_percentiles,
-    clean_and_label,
-    joiners_and_leavers,
-    area_moves,
-    role_transitions,
-    project_area_mix,
-    relabel_after_list_change,
-    label_source_coverage,
-    unknown_name_worklist,
-    frequent_first_names,
-    label_review_sample,
-    name_list_audit,
-    upsert_person_roster,
-    person_history,
-    latest_area_chart,
-    role_trend_chart,
-    population_share_pies,
-    dashboard_headlines,
-    talent_funnel,
-    dashboard_refresh,
-    suppressed_area_role_release,
-    protect_published_tables,
-    monthly_update,
-    monthly_release,
-    rejected_inputs_summary,
-    read_recruitment_sheets,
-    merge_applicants_hires,
-    upsert_recruitment_merge,
-    yearly_recruitment,
-    vacancy_shares,
-    recruitment_consistency_check,
-    hiring_selection_ratio,
-    bootstrap_hire_share,
-    leadership_gap,
-    role_share_rolling,
-    area_role_stats,
-    role_stats,
-    area_role_stats_exact,
-    role_vocabulary,
-    role_match_audit,
-    team_lineage,
-    team_history,
-    team_label_report,
-    team_composition,
-    team_women_histogram,
-    teams_without_women_streaks,
-    team_mix_against_chance,
-    team_network_components,
-    distance_to_female_lead,
-    forecast_labour_share,
-    expected_leavers,
-    learn_name_labels,
-    cluster_teams_by_roles,
-)
+SUBJECTS = {
+    "The monthly chain": (
+        monthly.monthly_release,
+        monthly.monthly_update,
+        monthly.incremental_statistics,
+        loading.load_monthly_snapshot,
+        cleaning.clean_and_label,
+        area_statistics.area_stats,
+        role_statistics.area_role_stats,
+        role_statistics.role_stats,
+        area_statistics.restate_exported_months,
+    ),
+    "Dashboard and releases": (
+        dashboard.dashboard_refresh,
+        charts.dashboard_headlines,
+        charts.latest_area_chart,
+        charts.role_trend_chart,
+        charts.population_share_pies,
+        charts.talent_funnel,
+        disclosure.suppressed_area_role_release,
+        disclosure.protect_published_tables,
+        rejections.rejected_inputs_summary,
+    ),
+    "The raw directory": (
+        loading.loaded_months_calendar,
+        loading.check_waiting_exports,
+        loading.snapshot_delimited_export,
+        quality.snapshot_quality_report,
+        quality.current_rule_gap,
+        quality.late_registrations,
+        memberships.snapshot_changes,
+        memberships.daily_memberships,
+        identities.resolve_identities,
+        identities.approx_distinct_people,
+        linking.link_people_without_keys,
+    ),
+    "Names and labels": (
+        name_upkeep.label_source_coverage,
+        name_upkeep.unknown_name_worklist,
+        name_upkeep.frequent_first_names,
+        name_upkeep.name_list_audit,
+        name_upkeep.label_review_sample,
+        name_upkeep.relabel_after_list_change,
+        name_labels.learn_name_labels,
+    ),
+    "People over time": (
+        roster.upsert_person_roster,
+        roster.person_history,
+        movement.joiners_and_leavers,
+        movement.area_moves,
+        movement.role_transitions,
+        movement.project_area_mix,
+        careers.cohort_retention,
+        careers.time_to_tech_lead,
+        careers.approx_tenure_percentiles,
+        leavers.expected_leavers,
+    ),
+    "Areas": (
+        area_statistics.area_label_shares,
+        area_statistics.fractional_area_stats,
+        area_statistics.org_rollup,
+        area_statistics.segregation_index,
+        trends.area_share_bounds,
+        trends.area_share_change,
+        trends.area_share_trend,
+        trends.share_change_decomposition,
+    ),
+    "Roles": (
+        vocabulary.role_vocabulary,
+        vocabulary.role_match_audit,
+        role_statistics.area_role_stats_exact,
+        shares.role_share_rolling,
+        shares.leadership_gap,
+        shares.role_adjusted_area_shares,
+    ),
+    "Teams": (
+        members.team_label_report,
+        members.team_composition,
+        members.team_women_histogram,
+        mix.teams_without_women_streaks,
+        mix.team_mix_against_chance,
+        mix.leaving_by_team_mix,
+        network.team_network_components,
+        network.distance_to_female_lead,
+        lineage.team_lineage,
+        lineage.team_history,
+        team_kinds.cluster_teams_by_roles,
+    ),
+    "Recruitment": (
+        merging.read_recruitment_sheets,
+        merging.merge_applicants_hires,
+        merging.upsert_recruitment_merge,
+        reports.yearly_recruitment,
+        reports.vacancy_shares,
+        reports.hiring_selection_ratio,
+        reports.recruitment_consistency_check,
+        uncertainty.bootstrap_hire_share,
+    ),
+    "The labour market": (
+        labour_cells.flatten_labour_cubes,
+        labour_cells.upsert_labour_cells,
+        labour_cells.cube_cell_conflicts,
+        labour_cells.cube_total_check,
+        labour_market.labour_market_by_age,
+        labour_market.labour_market_yearly,
+        labour_market.occupation_ranking,
+        labour_forecast.forecast_labour_share,
+    ),
+    "Study offers and other companies": (
+        admissions.admissions_share,
+        admissions.admissions_against_typed_series,
+        admissions.admissions_vs_labour_chart,
+        admissions.conform_to_registry,
+        companies.read_company_files,
+        companies.company_comparison,
+        companies.company_size_benchmark,
+    ),
+    "Streams": (
+        directory.stream_export_ingest,
+        directory.stream_area_stats,
+        directory.stream_presence_spells,
+        recruitment.stream_applicant_totals,
+        labour.stream_labour_shares,
+    ),
+}
 
-JOBS = {job.__name__: job for job in _JOBS}
+JOBS = {job.__name__: job for jobs in SUBJECTS.values() for job in jobs}

@@ -1,13 +1,14 @@
-"""The command line: list the jobs, run a batch job, or start a stream."""
+"""The command line: list, describe and run the jobs, or keep a stream running."""
 
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from sharetrack.catalog import JOBS
+from sharetrack.catalog import JOBS, SUBJECTS
 from sharetrack.plans.people.labels import read_name_labels
 from sharetrack.session import build_session, local_settings
 from sharetrack.sources.warehouse import Warehouse
@@ -30,15 +31,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
     options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("sharetrack").setLevel(logging.INFO)
     options.command(parser, options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sharetrack", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="list the batch jobs").set_defaults(command=_list)
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run a batch job")
+    describe = commands.add_parser("describe", help="tell what a job does and what it takes")
+    describe.set_defaults(command=_describe)
+    describe.add_argument("job", choices=JOBS, metavar="JOB")
+
+    run = commands.add_parser("run", help="run a job")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="folder of the input tables")
@@ -55,7 +62,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, and look this often, e.g. '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
 
-    for command in (run, stream):
+    unused = commands.add_parser("unused", help="list the folders that housekeeping may remove")
+    unused.set_defaults(command=_unused)
+    unused.add_argument("--output", required=True, help="folder of the stored tables")
+
+    for command in (run, stream, unused):
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     return parser
 
@@ -70,6 +81,14 @@ def _list(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
         print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    job = JOBS[options.job]
+    subject = next(subject for subject, jobs in SUBJECTS.items() if job in jobs)
+    print(f"{subject}: {job.__module__}.{job.__name__}\n\n{inspect.getdoc(job)}\n")
+    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        print(f"{parameter.name} = {parameter.default!r}")
+
+
 def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
     job, params = JOBS[options.job], dict(options.params)
     accepted = list(inspect.signature(job).parameters)[2:]
@@ -97,3 +116,8 @@ def _stream(parser: argparse.ArgumentParser, options: argparse.Namespace) -> Non
     extra = [read_name_labels(spark, options.input)] if needs_labels else []
     landing = Landing(options.landing, options.files_per_batch, options.every)
     STREAMS[options.table](landing, Warehouse(spark, options.output), *extra).awaitTermination()
+
+
+def _unused(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    for path in Warehouse(_session("unused", options), options.output).unused_paths():
+        print(path)

@@ -8,9 +8,10 @@ towards a coarser rate where the segment is small. It uses no names and no label
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sharetrack.functions.text import has_text
 from sharetrack.operators.calendar import Months
 from sharetrack.plans.directory.history import current_rows, read_loaded_months, read_snapshots
-from sharetrack.plans.people.cleaning import PERSON_MONTH, one_row_per_person, traceable
+from sharetrack.plans.people.cleaning import PERSON_MONTH, people_with_totals
 from sharetrack.session import checkpoint
 from sharetrack.sources.warehouse import Warehouse
 
@@ -23,14 +24,13 @@ _PRIOR_WEIGHT = 20
 
 
 def segment_people(snapshots: DataFrame) -> DataFrame:
-    """One row per traceable person and month with their team and segment, from that month alone."""
-    current = traceable(current_rows(snapshots))
-    memberships = current.groupBy(*PERSON_MONTH).agg(
-        F.max("end_date").alias("last_end"),
-        F.expr("bool_or(coalesce(end_text, '') = '') AS is_open"),
-        F.expr("count(*) > 1 AS has_several"),
+    """Each traceable person's team and segment in each month, from that month's rows alone."""
+    people = people_with_totals(
+        current_rows(snapshots),
+        last_end=F.max("end_date"),
+        is_open=F.bool_or(~has_text("end_text")),
+        has_several=F.count("*") > 1,
     )
-    people = one_row_per_person(current).join(memberships, PERSON_MONTH)
     return people.selectExpr(
         *PERSON_MONTH,
         "team",
@@ -80,7 +80,9 @@ def score_people(people: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def expected_leavers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def expected_leavers(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn how many of each team's people will be gone next month, tested on the newest month."""
     warehouse = Warehouse(spark, output_dir)
     months = read_loaded_months(spark, input_dir)

@@ -21,7 +21,7 @@ def date_literal(day: date | None) -> Column:
 
 @dataclass(frozen=True)
 class Months:
-    """The months that were loaded, in order. Stepping through them skips those that never were."""
+    """The months that were loaded, in order. Stepping through them skips all others."""
 
     dates: tuple[date, ...]
 
@@ -76,6 +76,15 @@ def latest_month(rows: DataFrame, column: str) -> Column:
     return date_literal(latest_date(rows, column))
 
 
+def latest_month_where(rows: DataFrame, column: str, condition: Column) -> Column:
+    """The greatest month with a row that meets a costly `condition`.
+
+    That is nearly always the greatest month of all, and then no other month is searched.
+    """
+    month, wanted = latest_month(rows, column), rows.where(condition)
+    return latest_month(wanted, column) if wanted.where(F.col(column) == month).isEmpty() else month
+
+
 def in_latest_month(rows: DataFrame, column: str) -> DataFrame:
     """The rows of the greatest month."""
     return rows.where(F.col(column) == latest_month(rows, column))

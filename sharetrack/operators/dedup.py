@@ -1,5 +1,7 @@
-"""Keep the best rows per key. Both forms thin each partition before the shuffle, so a key that
-holds most of the input reaches its reducer as a few rows per map task. Null is a key like any other.
+"""Keep the best rows per key. Null is a key like any other.
+
+Both forms thin each partition before the shuffle, so a key that holds most of the input reaches its
+reducer as a few rows per map task.
 """
 
 from collections.abc import Sequence
@@ -10,12 +12,22 @@ from pyspark.sql import functions as F
 from sharetrack.functions import ColumnOrName
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A hash to put ahead of `keys` where Spark groups by sorting.
+
+    A sort is fast as long as the first eight bytes of its first key decide. Emails and codes often
+    begin alike, and hashes do not.
+    """
+    return F.xxhash64(*keys)
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, position: str
 ) -> DataFrame:
     """The first `count` rows of each key, numbered from 1 in the column `position`.
 
-    Spark plans a filter on `row_number` as a partial WindowGroupLimit ahead of the exchange.
+    Spark plans a filter on `row_number` as a partial WindowGroupLimit ahead of the exchange, for a
+    `count` of up to `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
     numbered = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(position, numbered).where(F.col(position) <= count)
@@ -29,8 +41,12 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """One row per key: the greatest in `order`, nulls least. Also works on a stream."""
     values = [name for name in rows.columns if name not in keys]
-    best = F.max_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best.*").select(rows.columns)
+    return (
+        rows.groupBy(key_hash(keys).alias("_hash"), *keys)
+        .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_best"))
+        .select(*keys, "_best.*")
+        .select(rows.columns)
+    )
 
 
 def nulls_greatest(*names: str) -> list[Column]:

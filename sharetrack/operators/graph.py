@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharetrack.operators.joins import lookup
+from sharetrack.operators.joins import fits_broadcast, lookup, row_bytes
 from sharetrack.session import checkpoint, scratch_table
 
 
@@ -30,8 +30,9 @@ def connected_groups(memberships: DataFrame, group: str, member: str, name: str)
     edges = scratch_table(
         lookup(ties, smallest, [member]).where("high > low").select("high", "low").distinct()
     )
+    fits = _rewirings_fit(edges)
     while not _are_stars(edges):
-        edges = scratch_table(_small_star(checkpoint(_large_star(edges))))
+        edges = scratch_table(_small_star(checkpoint(_large_star(edges, fits)), fits))
     return (
         ties.select("high")
         .distinct()
@@ -40,20 +41,25 @@ def connected_groups(memberships: DataFrame, group: str, member: str, name: str)
     )
 
 
+def _rewirings_fit(pairs: DataFrame) -> bool:
+    """Whether a broadcast can hold as many pairs as these, of any two of their nodes."""
+    return fits_broadcast(pairs, size=F.count("*") * 2 * F.max(row_bytes(pairs)))
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, fits: bool) -> DataFrame:
     """Move the low end of each edge on to that node's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup(edges, onward, ["low"], "left")
+    moved = lookup(edges, onward, ["low"], "left", fits=fits)
     return moved.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, fits: bool) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    moved = lookup(edges, _lowest_neighbours(edges), ["high"])
+    moved = lookup(edges, _lowest_neighbours(edges), ["high"], fits=fits)
     return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
@@ -90,20 +96,22 @@ def follow_chains(links: DataFrame, node: str, successor: str) -> DataFrame:
 def nearest_sources(
     memberships: DataFrame, sources: DataFrame, group: str, member: str
 ) -> DataFrame:
-    """For each group that can reach one of `sources` through shared members, the least `n_hops` and
-    the smallest `source` at that distance.
+    """For each group that can reach one of `sources`, the least `n_hops` and the nearest `source`.
 
-    A breadth-first search from all sources at once. It steps from groups to members and back, so
-    pairs of groups are never listed, and each pass drops the memberships that it has used.
+    Groups are linked by shared members, and ties go to the smallest source. This is a breadth-first
+    search from all sources at once. It steps from groups to members and back, so pairs of groups
+    are never listed, and each pass drops the memberships that it has used.
     """
     frontier = checkpoint(sources.select(group, F.col(group).alias("source")).distinct())
     unreached = memberships.select(group, member)
+    fits = _rewirings_fit(unreached) and fits_broadcast(frontier)
     layers = [frontier.withColumn("n_hops", F.lit(0))]
     while not frontier.isEmpty():
-        marked = scratch_table(lookup(unreached, frontier, [group], "left"))
+        marked = scratch_table(lookup(unreached, frontier, [group], "left", fits=fits))
         unreached = marked.where("source IS NULL").drop("source")
         bridges = _smallest_source(marked.where("source IS NOT NULL"), member)
-        frontier = checkpoint(_smallest_source(lookup(unreached, bridges, [member]), group))
+        reached = lookup(unreached, bridges, [member], fits=fits)
+        frontier = checkpoint(_smallest_source(reached, group))
         layers.append(frontier.withColumn("n_hops", F.lit(len(layers))))
     return reduce(DataFrame.unionByName, layers)
 

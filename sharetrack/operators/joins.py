@@ -2,31 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-from sharetrack.session import checkpoint
+from sharetrack.session import checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.sharetrack.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 
+# Keys are counted in hash buckets, this many for each shuffle partition.
+_BUCKETS_PER_PARTITION = 16
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """Measure the rows as they lie in memory: a word per row and field, plus all variable data."""
+
+def row_bytes(rows: DataFrame) -> Column:
+    """The size of a row in memory: a word for itself and for each field, plus all variable data."""
     terms = [f"{8 * (len(rows.columns) + 1)}L"] + [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
         for field in rows.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    return rows.selectExpr(f"coalesce(sum({' + '.join(terms)}), 0)").first()[0]
+    return F.expr(" + ".join(terms))
+
 
+def fits_broadcast(table: DataFrame, size: Column | None = None) -> bool:
+    """Measure `table`, and tell whether it is within the session's broadcast limit.
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the measured size of `table` is within the session's broadcast limit."""
+    `size` is an aggregate to use in place of the summed `row_bytes`, such as a bound that also
+    holds for the tables that a loop will derive from this one.
+    """
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return size_in_bytes(table) <= int(limit)
+    n_bytes = table.agg(F.sum(row_bytes(table)) if size is None else size).first()[0]
+    return (n_bytes or 0) <= int(limit)
 
 
 def lookup(
@@ -35,16 +43,23 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    fits: bool = False,
 ) -> DataFrame:
     """Join `rows`, however skewed, to a `table` that has few rows per key.
 
-    The table is measured, and broadcast if it is small; otherwise the frequent keys of `rows` are
-    salted. `how` is inner, left, left_semi or left_anti. Measuring evaluates `table` a second time,
-    so pass a checkpoint if it is costly.
+    The table is measured, and broadcast if it is small. Otherwise both sides are shuffled, with the
+    frequent keys of `rows` salted if there are any. Either check evaluates its side a second time,
+    so pass a checkpoint if that is costly. `how` is inner, left, left_semi or left_anti. A loop can
+    pass as `fits` the outcome of a `fits_broadcast` that covers all its passes.
     """
-    if fits_broadcast(table):
+    if fits or fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how, nulls_match)
-    salted_rows, salted_table = _salt_frequent_keys(rows, table, keys)
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    crowded = _crowded_buckets(rows, bucket, partitions)
+    if crowded.isEmpty():
+        return join_on(rows, table, keys, how, nulls_match)
+    salted_rows, salted_table = _salt(rows, table, bucket, crowded)
     return join_on(salted_rows, salted_table, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
@@ -59,32 +74,38 @@ def join_on(
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _salt_frequent_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str]
+def _crowded_buckets(rows: DataFrame, bucket: Column, partitions: int) -> DataFrame:
+    """The buckets that hold more than an average partition, with the `_n_salts` that each needs.
+
+    There are fewer of them than partitions, which bounds their broadcast.
+    """
+    loads = checkpoint(rows.groupBy(bucket.alias("_bucket")).count())
+    average = loads.agg(F.sum("count") / partitions).scalar()
+    needs = loads.select("_bucket", F.ceil(F.col("count") / average).alias("_n_salts"))
+    return needs.where("_n_salts > 1")
+
+
+def _salt(
+    rows: DataFrame, table: DataFrame, bucket: Column, crowded: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Add `_salt` to both sides, so that no key and salt exceed an average shuffle partition.
+    """Give each of the `rows` one `_salt` of its bucket, and each row of the `table` all of them.
 
-    Only keys above that size are split, and there are fewer of them than partitions, which bounds
-    both their broadcast and the copies made of `table`. Row ids are fixed by the checkpoint, so a
-    task that is run again sends every row to the same place.
+    Salts go by row number, so that copies of one row are spread too. Rows are numbered in the order
+    of their content, so a task that is run again sends every row to the same place.
     """
-    rows = checkpoint(rows.withColumn("_row_id", F.monotonically_increasing_id()))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_partition = rows.count() // partitions + 1
-    key_hash = F.xxhash64(*keys)
-    frequent = checkpoint(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_partition).alias("_n_salts"))
-        .where("_n_salts > 1")
-    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return (
+            side.withColumn("_bucket", bucket)
+            .join(F.broadcast(crowded), "_bucket", "left")
+            .withColumn("_salt", salt)
+            .drop("_bucket", "_n_salts", "_row_no")
+        )
+
+    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    numbered = ordered.withColumn("_row_no", F.monotonically_increasing_id())
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64("_row_id"), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    salted_rows, salted_table = (
-        side.withColumn("_key_hash", key_hash)
-        .join(F.broadcast(frequent), "_key_hash", "left")
-        .withColumn("_salt", salt)
-        .drop("_key_hash", "_n_salts", "_row_id")
-        for side, salt in ((rows, one_salt), (table, every_salt))
+    return (
+        salted(numbered, F.pmod(F.xxhash64("_row_no"), n_salts)),
+        salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )
-    return salted_rows, salted_table

@@ -1,17 +1,25 @@
-"""Find which patterns occur in which texts with an equi-join instead of trying every pair.
+"""Find which patterns occur in which texts, without a join of every text to every pattern.
 
-Each pattern gets an anchor, a short piece of plain text that all its matches contain. Texts are cut
-into pieces of the same lengths and joined to the anchors, and only those pairs are searched. The
-result is exact: a pattern with no such piece gets the empty anchor, which every text has.
+A short list of patterns becomes constants in one projection, each compiled once per task. In a long
+list, each pattern gets an anchor, a short piece of plain text that all its matches contain. Texts
+are cut into pieces of the same lengths and joined to the anchors, and only those pairs are
+searched. Both ways are exact: a pattern with no such piece gets the empty anchor, which every text
+has.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetrack.functions import ColumnOrName, as_column
+from sharetrack.operators.composition import tag_rows
 from sharetrack.operators.joins import lookup
 from sharetrack.session import checkpoint
 
+# Up to this many patterns count as a short list.
+FEW_PATTERNS = 100
+
 _ANCHOR_LENGTHS = "array(0, 1, 2, 4, 8, 16)"
 
 # The plain text that opens a regular expression, less a last character that may be optional.
@@ -24,24 +32,39 @@ def is_valid_pattern(pattern: ColumnOrName) -> Column:
     return compiled.isNotNull()
 
 
-def find_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+def find_patterns(texts: DataFrame, patterns: DataFrame, few: int = FEW_PATTERNS) -> DataFrame:
     """The pairs of text and regular expression found in it. Invalid expressions find nothing.
 
     Each input has one column of distinct non-null strings; the result has both columns.
     """
-    text, pattern = F.col(texts.columns[0]), F.col(patterns.columns[0])
-    required = F.when(pattern.contains("|"), "").otherwise(
-        F.regexp_extract(pattern, _PLAIN_OPENING, 1)
-    )
-    candidates = _candidates(texts, patterns.where(is_valid_pattern(pattern)), required)
-    # (?d) makes a line feed the only line end for '.' and '$', as in Perl.
-    return candidates.where(F.rlike(text, F.concat(F.lit("(?d)"), pattern)))
+
+    def is_found(text: Column, expression: Column) -> Column:
+        # (?d) makes a line feed the only line end for '.' and '$', as in Perl.
+        return F.rlike(text, F.concat(F.lit("(?d)"), expression))
+
+    pattern = F.col(patterns.columns[0])
+    opening = F.regexp_extract(pattern, _PLAIN_OPENING, 1)
+    required = F.when(pattern.contains("|"), "").otherwise(opening)
+    return _search(texts, patterns.where(is_valid_pattern(pattern)), is_found, required, few)
 
 
-def find_substrings(texts: DataFrame, substrings: DataFrame) -> DataFrame:
+def find_substrings(texts: DataFrame, substrings: DataFrame, few: int = FEW_PATTERNS) -> DataFrame:
     """Like `find_patterns`, with every character taken literally."""
-    substring = F.col(substrings.columns[0])
-    return _candidates(texts, substrings, substring).where(F.contains(texts.columns[0], substring))
+    return _search(texts, substrings, F.contains, F.col(substrings.columns[0]), few)
+
+
+def _search(
+    texts: DataFrame,
+    patterns: DataFrame,
+    is_found: Callable[[Column, Column], Column],
+    required: Column,
+    few: int,
+) -> DataFrame:
+    text, pattern = F.col(texts.columns[0]), patterns.columns[0]
+    listed = [row[0] for row in patterns.take(few + 1)]
+    if 0 < len(listed) <= few:
+        return tag_rows(texts, pattern, {one: is_found(text, F.lit(one)) for one in listed})
+    return _candidates(texts, patterns, required).where(is_found(text, F.col(pattern)))
 
 
 def _pieces(text: ColumnOrName) -> Column:

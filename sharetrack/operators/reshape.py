@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharetrack.session import shuffle_partitions
+
 _COPIES_PER_BLOCK = 10_000
 
 
@@ -32,13 +34,12 @@ def repeat_in_order(counted: DataFrame, copies: str, order: Sequence[str]) -> Da
     and a row with very many copies is spread over many tasks.
     """
     block_starts = F.expr(f"explode(sequence(1L, `{copies}`, {_COPIES_PER_BLOCK}L))")
-    block = F.expr(f"explode(sequence(_start, least(_start + {_COPIES_PER_BLOCK - 1}, `{copies}`)))")
-    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_end = F.least(F.col("_start") + (_COPIES_PER_BLOCK - 1), copies)
     return (
         counted.withColumn("_start", block_starts)
-        .repartitionByRange(partitions, *order, "_start")
+        .repartitionByRange(shuffle_partitions(counted.sparkSession), *order, "_start")
         .orderBy(*order, "_start")
-        .withColumn("_copy", block)
+        .withColumn("_copy", F.explode(F.sequence("_start", block_end)))
         .drop(copies, "_start", "_copy")
     )
 
@@ -46,7 +47,7 @@ def repeat_in_order(counted: DataFrame, copies: str, order: Sequence[str]) -> Da
 def number_runs(
     rows: DataFrame, keys: Sequence[str], step: Column, same: Sequence[str] = (), max_gap: int = 1
 ) -> DataFrame:
-    """Add `run_no`, which rises when `step` jumps by more than `max_gap` or a `same` column changes.
+    """Add `run_no`, which rises when `step` jumps by over `max_gap` or a `same` column changes.
 
     Expects one row per key and month, so a window holds no more rows than there are months.
     """

@@ -7,16 +7,17 @@ from sharetrack.functions.shares import percent, round_half_even
 from sharetrack.functions.text import named_roles
 from sharetrack.operators.calendar import Months, with_period_totals
 from sharetrack.operators.composition import LABELS, add_up, composition
-from sharetrack.operators.joins import join_on, lookup
+from sharetrack.operators.joins import lookup
 from sharetrack.plans.directory.history import current_rows, read_snapshots
 from sharetrack.plans.directory.loading import fullest_exports, stamp_month, stored_history
 from sharetrack.plans.people.cleaning import (
     PERSON_MONTH,
     build_people,
+    one_row_per_person,
     read_latest_people,
     read_people,
 )
-from sharetrack.plans.people.labels import read_name_labels
+from sharetrack.plans.people.labels import read_name_labels, with_labels
 from sharetrack.session import checkpoint
 from sharetrack.sources.inputs import read_input
 from sharetrack.sources.warehouse import Warehouse
@@ -25,7 +26,7 @@ AREA_MONTH = ["snapshot_month", "area"]
 
 
 def count_areas(people: DataFrame) -> DataFrame:
-    """People, women and unlabelled people per month and area. Those without an area are left out."""
+    """People, women and unlabelled people per month and area. A null area is left out."""
     return composition(people.where("area IS NOT NULL"), AREA_MONTH)
 
 
@@ -61,7 +62,8 @@ def restate_exported_months(
     exports = read_input(spark, input_dir, "member_exports")
     months = Months.of(stamp_month(exports), "loaded_month").dates
     history.replace_months(fullest_exports(exports), months)
-    statistics.replace_months(count_areas(build_people(history.read_months(months), labels)), months)
+    restated_people = build_people(history.read_months(months), labels)
+    statistics.replace_months(count_areas(restated_people), months)
     return statistics.read().withColumn("restated", F.col("snapshot_month").isin(list(months)))
 
 
@@ -81,28 +83,44 @@ def area_label_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     return label_shares(read_people(spark, input_dir))
 
 
-def split_between_areas(people: DataFrame, current: DataFrame) -> DataFrame:
-    """Weigh a person in k areas as 1/k in each, beside the count that gives them wholly to one."""
-    places = checkpoint(current.where("area IS NOT NULL").select(*PERSON_MONTH, "area").distinct())
-    shares = places.groupBy(*PERSON_MONTH).agg((1 / F.count("*")).alias("weight"))
-    kept = people.select(*PERSON_MONTH, "label", F.col("area").alias("published_area"))
-    weights = checkpoint(join_on(kept, shares, PERSON_MONTH, "inner", nulls_match=True))
+def split_between_areas(current: DataFrame, labels: DataFrame) -> DataFrame:
+    """Weigh a person in k areas as 1/k in each, beside the count that gives them wholly to one.
+
+    Most people are in one area, and their row says all. Only the others are looked up, for their
+    weight and for the label of the row in their greatest area, which is the one that is published.
+    """
+    per_area = one_row_per_person(current.where("area IS NOT NULL"), per=["area"])
+    places = checkpoint(with_labels(per_area, labels).select(*PERSON_MONTH, "area", "label"))
+    in_several = checkpoint(
+        places.groupBy(*PERSON_MONTH)
+        .agg(F.count("*").alias("n_areas"), F.max(F.struct("area", "label")).alias("published"))
+        .where("n_areas > 1")
+    )
     return (
-        lookup(places, weights, PERSON_MONTH, nulls_match=True)
+        lookup(places, in_several, PERSON_MONTH, "left", nulls_match=True)
+        .withColumns(
+            {
+                "weight": F.expr("1 / coalesce(n_areas, 1)"),
+                "published": F.coalesce("published", F.struct("area", "label")),
+            }
+        )
         .groupBy(*AREA_MONTH)
         .agg(
             F.expr("sum(weight) AS weight_total"),
-            F.expr("sum(if(label = 'female', weight, 0)) AS weight_female"),
-            F.expr("sum(if(label = 'unknown', weight, 0)) AS weight_unknown"),
-            F.expr("count_if(area = published_area) AS n_published"),
+            F.expr("sum(if(published.label = 'female', weight, 0)) AS weight_female"),
+            F.expr("sum(if(published.label = 'unknown', weight, 0)) AS weight_unknown"),
+            F.expr("count_if(area = published.area) AS n_published"),
         )
     )
 
 
 def fractional_area_stats(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count area composition with people in several areas split evenly between them."""
+    """Count area composition with people in several areas split evenly between them.
+
+    Within a month, `weight_total` and the published count `n_published` have the same sum.
+    """
     current = current_rows(read_snapshots(spark, input_dir))
-    return split_between_areas(read_people(spark, input_dir), current)
+    return split_between_areas(current, read_name_labels(spark, input_dir))
 
 
 def roll_up_units(people: DataFrame, current: DataFrame) -> DataFrame:
@@ -129,25 +147,29 @@ def roll_up_units(people: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def org_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the monthly composition at every level, counting a person once in each of their units."""
-    return roll_up_units(read_people(spark, input_dir), current_rows(read_snapshots(spark, input_dir)))
+    """Give the monthly composition at every level, counting a person once in each of their units.
+
+    `unit_level` is 'team', 'cluster', 'area' or 'all'; the columns that a level lacks are null.
+    """
+    current = current_rows(read_snapshots(spark, input_dir))
+    return roll_up_units(read_people(spark, input_dir), current)
 
 
 def dissimilarity(people: DataFrame) -> DataFrame:
-    """Per month and way of grouping, the share of women who would have to change group for women and
-    men to be spread alike (the index of dissimilarity).
+    """The index of dissimilarity per month and way of grouping.
+
+    It is the share of women who would have to change group for women and men to be spread alike.
     """
     sexes, key = ["n_female", "n_male"], ["snapshot_month", "grouped_by"]
     ways = "map('area', array(area), 'team', array(team), 'role', roles)"
-    labelled = people.where("label IN ('female', 'male')")
     memberships = (
-        composition(labelled, [*AREA_MONTH, "team", "role_list"], ["female", "male"])
+        people.where("label IN ('female', 'male')")
         .withColumn("roles", named_roles("role_list"))
         .selectExpr("*", f"explode({ways}) AS (grouped_by, names)")
         .withColumn("name", F.explode("names"))
         .where("name IS NOT NULL")
     )
-    groups = checkpoint(add_up(memberships, [*key, "name"], sexes))
+    groups = checkpoint(composition(memberships, [*key, "name"], ["female", "male"]))
     gap = F.expr("abs(try_divide(n_female, all_female) - try_divide(n_male, all_male))")
     return (
         with_period_totals(groups, key, all_female=F.sum("n_female"), all_male=F.sum("n_male"))

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.functions.dates import month_start
-from sharetrack.operators.calendar import fill_periods
+from sharetrack.operators.calendar import fill_periods, with_period_totals
 from sharetrack.plans.directory.history import read_snapshots
 from sharetrack.sources.inputs import read_input
 from sharetrack.sources.warehouse import MonthlyTable, Warehouse
 
 
 def stamp_month(exports: DataFrame) -> DataFrame:
-    """Add `loaded_month` from the time of the download, so that a late run stamps the same month."""
+    """Add `loaded_month` from the time of the download, so a late run stamps the same month."""
     return exports.withColumn("loaded_month", month_start("fetched_at"))
 
 
@@ -23,8 +23,8 @@ def _export_sizes(exports: DataFrame) -> DataFrame:
 
 
 def _one_export_per_month(exports: DataFrame, choice: Column) -> DataFrame:
-    one_row_per_month = _export_sizes(exports).groupBy("loaded_month").agg(choice.alias("fetched_at"))
-    return exports.join(F.broadcast(one_row_per_month), "fetched_at").drop("fetched_at")
+    one_per_month = _export_sizes(exports).groupBy("loaded_month").agg(choice.alias("fetched_at"))
+    return exports.join(F.broadcast(one_per_month), "fetched_at").drop("fetched_at")
 
 
 def earliest_exports(exports: DataFrame) -> DataFrame:
@@ -76,6 +76,38 @@ def loaded_months_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
     return load_calendar(read_snapshots(spark, input_dir), exports)
 
 
+def judge_exports(snapshots: DataFrame, exports: DataFrame, min_fraction: float) -> DataFrame:
+    """Each export's size against that of the nearest loaded month, the earlier one on a tie."""
+    month_sizes = snapshots.groupBy("loaded_month").agg(F.count("*").alias("n_rows"))
+    loads = month_sizes.agg(F.collect_list(F.struct("*"))).scalar()
+    by_distance = "load -> struct(abs(datediff(load.loaded_month, loaded_month)), load AS load)"
+    return (
+        with_period_totals(_export_sizes(exports), ["loaded_month"], earliest=F.min("fetched_at"))
+        .withColumn("loads", loads)
+        .withColumn("is_loaded", F.array_contains("loads.loaded_month", F.col("loaded_month")))
+        .selectExpr(
+            "fetched_at",
+            "loaded_month",
+            "n_rows",
+            f"array_min(transform(loads, {by_distance})).load.n_rows AS usual_rows",
+            "fetched_at = earliest AND NOT is_loaded AS will_load",
+        )
+        .withColumn("is_short", F.col("n_rows") < min_fraction * F.zeroifnull("usual_rows"))
+    )
+
+
+def check_waiting_exports(
+    spark: SparkSession, input_dir: str, min_fraction: float = 0.8
+) -> DataFrame:
+    """Show which exports the next load will take, and which look cut short.
+
+    A month is loaded only once, so a broken download should be caught before it is. An export
+    `is_short` if it has under `min_fraction` of the rows of the nearest loaded month.
+    """
+    exports = read_input(spark, input_dir, "member_exports")
+    return judge_exports(read_snapshots(spark, input_dir), exports, min_fraction)
+
+
 def snapshot_delimited_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from sharetrack.functions.text import has_role
 from sharetrack.operators.calendar import Months
 from sharetrack.operators.composition import SMALL_GROUP
 from sharetrack.plans.directory.history import current_rows, read_loaded_months, read_snapshots
-from sharetrack.plans.people.cleaning import PERSON_MONTH, read_people, traceable
+from sharetrack.plans.people.cleaning import people_with_totals, read_people, traceable
+from sharetrack.plans.people.labels import read_name_labels, with_labels
 
 # An estimated quantile is off by at most one part in this many of the group's rows.
 _QUANTILE_ACCURACY = 1000
@@ -58,6 +59,7 @@ def waiting_curve(people: DataFrame, from_role: str, to_role: str) -> DataFrame:
     entry = F.struct(month.alias("month"), "label")
     by_duration = Window.partitionBy("label").orderBy("duration_months")
     from_here_on = by_duration.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    not_promoted = F.expr("1 - n_promoted / n_at_risk")
     return (
         traceable(people)
         .groupBy("email")
@@ -79,7 +81,7 @@ def waiting_curve(people: DataFrame, from_role: str, to_role: str) -> DataFrame:
             "n_at_risk",
             "n_promoted",
             F.expr("n - n_promoted AS n_censored"),
-            F.product(F.expr("1 - n_promoted / n_at_risk")).over(by_duration).alias("still_waiting"),
+            F.product(not_promoted).over(by_duration).alias("still_waiting"),
         )
     )
 
@@ -89,15 +91,13 @@ def time_to_tech_lead(spark: SparkSession, input_dir: str) -> DataFrame:
     return waiting_curve(read_people(spark, input_dir), "Utvikler", "Tech lead")
 
 
-def tenure_percentiles(people: DataFrame, current: DataFrame) -> DataFrame:
+def tenure_percentiles(current: DataFrame, labels: DataFrame) -> DataFrame:
     """Quantiles of the days since each person's earliest current membership began."""
-    starts = traceable(current).groupBy(*PERSON_MONTH).agg(F.min("start_date").alias("since"))
+    people = people_with_totals(current, since=F.min("start_date"))
     tenure = F.datediff("snapshot_month", "since")
     group = ["snapshot_month", "member_type", "label"]
     return (
-        traceable(people)
-        .where("member_type IS NOT NULL")
-        .join(starts, PERSON_MONTH)
+        with_labels(people.where("member_type IS NOT NULL"), labels)
         .groupBy(*group)
         .agg(
             F.count("*").alias("n_people"),
@@ -113,4 +113,4 @@ def tenure_percentiles(people: DataFrame, current: DataFrame) -> DataFrame:
 def approx_tenure_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how long people have held their memberships, per month, member type and label."""
     current = current_rows(read_snapshots(spark, input_dir))
-    return tenure_percentiles(read_people(spark, input_dir), current)
+    return tenure_percentiles(current, read_name_labels(spark, input_dir))

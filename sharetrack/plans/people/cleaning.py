@@ -1,30 +1,38 @@
 """From raw memberships to people: current rows only, one per email and month, with a label."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.functions.text import first_name, has_text
-from sharetrack.operators.calendar import latest_month
-from sharetrack.operators.dedup import keep_first
-from sharetrack.plans.directory.history import current_rows, read_snapshots
+from sharetrack.operators.calendar import latest_month_where
+from sharetrack.operators.dedup import keep_first, key_hash
+from sharetrack.plans.directory.history import current_rows, is_current, read_snapshots, with_dates
 from sharetrack.plans.directory.quality import unreadable_dates
 from sharetrack.plans.people.labels import read_name_labels, with_labels
 from sharetrack.sources.warehouse import Warehouse
 
-# Email leads, so that a sort can mostly decide on the first key.
 PERSON_MONTH = ["email", "snapshot_month"]
 
+_SHUFFLE_KEY = ["person_hash", *PERSON_MONTH]
 _TIE_BREAKS = ["ident", "team", "role_list", "member_type", "given_names"]
 
 
-def one_row_per_person(current: DataFrame) -> DataFrame:
+def _keyed(current: DataFrame) -> DataFrame:
+    return current.withColumn("person_hash", key_hash(PERSON_MONTH))
+
+
+def one_row_per_person(current: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Keep each person's membership in the greatest area, and add `first_name`.
 
     All rows without an email count as one person. The month is part of the key, so the whole
     history is cleaned in one shuffle, and the result can be fed in again together with new rows.
+    With `per`, a person keeps one row for each of their values in those columns.
     """
     order = [F.desc_nulls_last("area"), *map(F.asc_nulls_last, _TIE_BREAKS)]
-    kept = keep_first(current.select(*PERSON_MONTH, "area", *_TIE_BREAKS), PERSON_MONTH, order)
+    rows = _keyed(current.select(*PERSON_MONTH, "area", *_TIE_BREAKS))
+    kept = keep_first(rows, [*_SHUFFLE_KEY, *per], order)
     return kept.withColumn("first_name", first_name("given_names"))
 
 
@@ -38,6 +46,17 @@ def traceable(people: DataFrame) -> DataFrame:
     return people.where(has_text("email"))
 
 
+def people_with_totals(current: DataFrame, **totals: Column) -> DataFrame:
+    """One row per traceable person and month, with aggregates over all their memberships.
+
+    Both halves are shuffled by the same key, so joining them takes no further shuffle.
+    """
+    current = traceable(current)
+    aggregates = (total.alias(name) for name, total in totals.items())
+    per_person = _keyed(current).groupBy(*_SHUFFLE_KEY).agg(*aggregates)
+    return one_row_per_person(current).join(per_person, _SHUFFLE_KEY)
+
+
 def read_unlabelled_people(spark: SparkSession, input_dir: str) -> DataFrame:
     """The people of an input folder, for jobs that have no use for labels."""
     return one_row_per_person(current_rows(read_snapshots(spark, input_dir)))
@@ -48,12 +67,10 @@ def read_people(spark: SparkSession, input_dir: str) -> DataFrame:
     return build_people(read_snapshots(spark, input_dir), read_name_labels(spark, input_dir))
 
 
-def read_latest_people(
-    spark: SparkSession, input_dir: str, having: Column | str = "true"
-) -> DataFrame:
+def read_latest_people(spark: SparkSession, input_dir: str, having: str = "true") -> DataFrame:
     """The people of the latest month with a current row that meets `having`; only it is cleaned."""
     snapshots = read_snapshots(spark, input_dir)
-    month = latest_month(current_rows(snapshots).where(having), "snapshot_month")
+    month = latest_month_where(with_dates(snapshots), "loaded_month", is_current() & F.expr(having))
     latest = snapshots.where(F.col("loaded_month") == month)
     return build_people(latest, read_name_labels(spark, input_dir))
 
@@ -64,7 +81,13 @@ def store_people(warehouse: Warehouse, snapshots: DataFrame, labels: DataFrame)
     return warehouse.replace("people", build_people(snapshots, labels))
 
 
-def clean_and_label(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the stored people table from the raw history, and return it."""
+def clean_and_label(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the stored people table from the raw history, and return it.
+
+    It has one row per current person and month, labelled 'female', 'male' or 'unknown' by first
+    name. Rows with unreadable dates go to `quarantine/unreadable_dates`.
+    """
     snapshots, labels = read_snapshots(spark, input_dir), read_name_labels(spark, input_dir)
     return store_people(Warehouse(spark, output_dir), snapshots, labels)

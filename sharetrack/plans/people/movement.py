@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from sharetrack.functions.text import named_roles
 from sharetrack.operators.calendar import Months
 from sharetrack.operators.composition import add_up, composition
-from sharetrack.operators.joins import lookup
+from sharetrack.operators.joins import fits_broadcast, lookup
 from sharetrack.plans.directory.history import read_loaded_months
 from sharetrack.plans.people.cleaning import read_people, traceable
 from sharetrack.session import checkpoint
 
+_GROUP = ["area", "label"]
+_ORIGIN = ["from_area", "label"]
 _FLOWS = ["n_before", "n_joined", "n_left", "n_moved_in", "n_moved_out", "n_after"]
 
 
 def with_adjacent_months(people: DataFrame, months: Months, columns: Sequence[str]) -> DataFrame:
-    """Add `columns` as the struct `now`, and as `before` and `after` from the loaded months on either
-    side. These are null where the person was absent. People without an email are left out.
+    """Add `columns` as the structs `now`, `before` and `after`, from adjacent loaded months.
+
+    The last two are null where the person was absent. People without an email are left out.
     """
     by_month = Window.partitionBy("email").orderBy("_step")
     step = F.col("_step")
@@ -41,11 +44,10 @@ def with_adjacent_months(people: DataFrame, months: Months, columns: Sequence[st
 
 
 def count_flows(people: DataFrame, months: Months) -> DataFrame:
-    """Per month, area and label, the headcount before and after and the four flows between them."""
-    group = ["area", "label"]
+    """Per month, area and label, the headcount before and after, and the four flows between."""
     counts = (
-        with_adjacent_months(people, months, group)
-        .groupBy("snapshot_month", *group)
+        with_adjacent_months(people, months, _GROUP)
+        .groupBy("snapshot_month", *_GROUP)
         .agg(
             F.count("*").alias("n"),
             F.expr("count_if(before IS NULL) AS joined"),
@@ -57,14 +59,14 @@ def count_flows(people: DataFrame, months: Months) -> DataFrame:
     )
     # Arrivals are booked on a group's own month, and departures on the month after.
     booked = counts.selectExpr(
-        *group,
+        *_GROUP,
         f"""stack(2,
             snapshot_month, 0L, joined, 0L, moved_in, 0L, n,
             next_month, n, 0L, gone, 0L, moved_out, 0L
         ) AS (snapshot_month, {", ".join(_FLOWS)})""",
     )
     compared = booked.where(F.col("snapshot_month") > months.first)
-    return add_up(compared, ["snapshot_month", *group], _FLOWS)
+    return add_up(compared, ["snapshot_month", *_GROUP], _FLOWS)
 
 
 def joiners_and_leavers(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -115,22 +117,21 @@ def count_role_transitions(people: DataFrame, months: Months) -> DataFrame:
 
 def role_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show which roles people give up for which others, and how many who switch are women."""
-    return count_role_transitions(read_people(spark, input_dir), read_loaded_months(spark, input_dir))
+    months = read_loaded_months(spark, input_dir)
+    return count_role_transitions(read_people(spark, input_dir), months)
 
 
-def project_headcounts(people: DataFrame, months: Months, steps: int) -> DataFrame:
-    """Carry the last month's headcount per area and label forward by the pooled rates of the past.
+def fit_movement(people: DataFrame, months: Months) -> tuple[DataFrame, DataFrame]:
+    """Pool all pairs of successive months into a model of movement, as two tables.
 
-    Each step multiplies by the sparse table of observed rates and adds the mean inflow. Someone
-    whose label changes leaves one label's chain and joins another's.
+    The first has each area and label's last `headcount` and mean `inflow`. The second has the
+    observed `rate` at which people get there from each `from_area`, itself included. Someone whose
+    label changes leaves under the old label and joins under the new.
     """
-    group = ["area", "label"]
-    step_no = F.col("step_no")
-    origin = F.expr("if(before.label = label, before.area, NULL)").alias("from_area")
     month = F.col("snapshot_month")
     arrivals = checkpoint(
-        with_adjacent_months(people.where("area IS NOT NULL"), months, group)
-        .groupBy(*group, origin)
+        with_adjacent_months(people.where("area IS NOT NULL"), months, _GROUP)
+        .groupBy(*_GROUP, F.expr("if(before.label = label, before.area, NULL) AS from_area"))
         .agg(
             F.count_if(month > months.first).alias("n_arrived"),
             F.count_if(month < months.last).alias("n_exposed"),
@@ -139,31 +140,37 @@ def project_headcounts(people: DataFrame, months: Months, steps: int) -> DataFra
     )
     n_joined = F.expr("sum(if(from_area IS NULL, n_arrived, 0))")
     areas = checkpoint(
-        arrivals.groupBy(*group).agg(
+        arrivals.groupBy(*_GROUP).agg(
             F.sum("n_exposed").alias("n_exposed"),
-            F.sum("n_last").cast("double").alias("expected_people"),
+            F.sum("n_last").alias("headcount"),
             (n_joined / max(len(months) - 1, 1)).alias("inflow"),
         )
     )
+    moves = arrivals.where("from_area IS NOT NULL").drop("n_exposed")
     exposure = areas.selectExpr("area AS from_area", "label", "n_exposed")
-    rates = checkpoint(
-        lookup(arrivals.drop("n_exposed"), exposure, ["from_area", "label"]).selectExpr(
-            "from_area", *group, "n_arrived / n_exposed AS rate"
-        )
-    )
-    inflow = areas.selectExpr(*group, "inflow AS expected_people")
+    rates = lookup(moves, exposure, _ORIGIN).withColumn("rate", F.expr("n_arrived / n_exposed"))
+    return areas, checkpoint(rates.select("from_area", *_GROUP, "rate"))
 
-    state = areas.select(*group, "expected_people")
+
+def project_headcounts(areas: DataFrame, rates: DataFrame, steps: int) -> DataFrame:
+    """Carry the headcounts of `fit_movement` forward: multiply by the rates and add the inflow."""
+    inflow = areas.selectExpr(*_GROUP, "inflow AS expected_people")
+    state = areas.selectExpr(*_GROUP, "double(headcount) AS expected_people")
+    # Every step has the same areas and labels, so one measurement covers them all.
+    fits = fits_broadcast(state)
     path = state.withColumn("step_no", F.lit(0))
     for step in range(1, steps + 1):
-        carried = lookup(rates, state.withColumnRenamed("area", "from_area"), ["from_area", "label"])
-        terms = carried.selectExpr(*group, "expected_people * rate AS expected_people")
-        state = checkpoint(add_up(terms.union(inflow), group, ["expected_people"]))
+        carried = lookup(rates, state.withColumnRenamed("area", "from_area"), _ORIGIN, fits=fits)
+        terms = carried.selectExpr(*_GROUP, "expected_people * rate AS expected_people")
+        state = checkpoint(add_up(terms.union(inflow), _GROUP, ["expected_people"]))
         path = path.union(state.withColumn("step_no", F.lit(step)))
-    return path.where(step_no > 0).select(*group, step_no, "expected_people")
+    return path.where("step_no > 0").select(*_GROUP, "step_no", "expected_people")
 
 
 def project_area_mix(spark: SparkSession, input_dir: str, steps: int = 12) -> DataFrame:
-    """Project each area's headcount per label ahead, if people stay, move and join as they have."""
-    months = read_loaded_months(spark, input_dir)
-    return project_headcounts(read_people(spark, input_dir), months, steps)
+    """Project each area's headcount per label ahead, if people stay, move and join as they have.
+
+    Returns the `expected_people` for each of the next `steps` snapshots.
+    """
+    areas, rates = fit_movement(read_people(spark, input_dir), read_loaded_months(spark, input_dir))
+    return project_headcounts(areas, rates, steps)

@@ -69,7 +69,7 @@ def role_trend_chart(
     spark: SparkSession, input_dir: str, roles: Sequence[str] = TREND_ROLES
 ) -> DataFrame:
     """Prepare the lines of the monthly share of women in the roles of interest, ordered by month."""
-    lines = role_lines(read_role_counts(spark, input_dir), roles)
+    lines = role_lines(read_role_counts(spark, input_dir, only=roles), roles)
     return lines.orderBy("snapshot_month", "role_order")
 
 
@@ -114,7 +114,8 @@ def headlines(area_counts: DataFrame, labour_by_age: DataFrame, offers: DataFram
 
     def newest(name: str, periods: DataFrame) -> DataFrame:
         usable = periods.toDF("period", "women", "total").where("total > 0")
-        return keep_greatest(usable.withColumn("series", F.lit(name)), ["series"], ["period"]).select(
+        named = usable.withColumn("series", F.lit(name))
+        return keep_greatest(named, ["series"], ["period"]).select(
             "series",
             F.col("period").cast("string").alias("period_text"),
             ratio_as_percent("women", "total", decimals=1).alias("pct_women"),
@@ -159,8 +160,8 @@ def talent_funnel(spark: SparkSession, input_dir: str, role: str = "Utvikler") -
     """Line up the yearly share of women from study offers through to the own developers."""
     offers = admissions_share(spark, input_dir)
     labour = all_ages_by_year(labour_market_by_age(spark, input_dir))
-    recruitment = sum_by_year(read_merged_sheets(spark, input_dir))
-    monthly = read_role_counts(spark, input_dir).where(F.col("role_name") == role)
+    hiring = sum_by_year(read_merged_sheets(spark, input_dir))
+    monthly = read_role_counts(spark, input_dir, only=[role])
     developers = keep_greatest(
         monthly.withColumn("year", F.year("snapshot_month")), ["year"], ["snapshot_month"]
     )
@@ -168,8 +169,8 @@ def talent_funnel(spark: SparkSession, input_dir: str, role: str = "Utvikler") -
         {
             "offers": offers.select("admission_year", "offers_women", "offers_total"),
             "labour_market": labour.select("calendar_year", "n_women", "n_both"),
-            "applicants": recruitment.select("calendar_year", "applicants_women", "applicants_total"),
-            "hires": recruitment.select("calendar_year", "hires_women", "hires_total"),
+            "applicants": hiring.select("calendar_year", "applicants_women", "applicants_total"),
+            "hires": hiring.select("calendar_year", "hires_women", "hires_total"),
             "developers": developers.select("year", "n_female", "n_total"),
         }
     )

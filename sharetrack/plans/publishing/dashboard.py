@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from sharetrack.plans.benchmarks.admissions import admissions_share
 from sharetrack.plans.benchmarks.labour_market import labour_market_by_age
-from sharetrack.plans.people.cleaning import read_people
-from sharetrack.plans.publishing.charts import area_bars, headlines, role_lines
-from sharetrack.plans.publishing.statistics import count_statistics
+from sharetrack.plans.publishing.charts import TREND_ROLES, area_bars, headlines, role_lines
+from sharetrack.plans.publishing.statistics import area_totals
 from sharetrack.plans.recruitment.merging import read_merged_sheets
 from sharetrack.plans.recruitment.reports import recruitment_charts, sum_by_year
+from sharetrack.plans.roles.statistics import count_area_roles, count_roles, read_list_counts
 from sharetrack.session import checkpoint
+from sharetrack.sources.filesystem import Location
 from sharetrack.sources.warehouse import Warehouse
 
 
@@ -47,18 +48,21 @@ def publish_panels(warehouse: Warehouse, panels: dict[str, DataFrame]) -> DataFr
             for panel, rows in panels.items()
         ),
     )
-    folder = warehouse.folder("dashboard")
-    with folder.new_version() as path:
+    with warehouse.folder("dashboard").new_version() as path:
         points.write.partitionBy("panel").parquet(path)
         for panel in panels:
-            folder.make_folder(f"{path}/panel={panel}")
+            Location(warehouse.spark, f"{path}/panel={panel}").make_folder()
     return warehouse.spark.read.schema(points.schema).parquet(path).select(points.columns)
 
 
 def dashboard_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the data of all dashboard panels in one run, and publish it as one consistent set."""
-    statistics = count_statistics(read_people(spark, input_dir))
-    panels = build_panels(statistics.area, statistics.role, input_dir)
-    return publish_panels(Warehouse(spark, output_dir), panels)
+    """Build the data of all dashboard panels in one run, and publish it as one consistent set.
+
+    Returns one row per chart point. A failed run leaves the previous set in place.
+    """
+    list_counts = read_list_counts(spark, input_dir)
+    areas = checkpoint(area_totals(list_counts))
+    roles = count_roles(count_area_roles(list_counts, only=TREND_ROLES).accepted)
+    return publish_panels(Warehouse(spark, output_dir), build_panels(areas, roles, input_dir))

@@ -24,9 +24,13 @@ from sharetrack.operators.composition import COUNTS, SMALL_GROUP
 from sharetrack.operators.joins import join_on, lookup
 from sharetrack.operators.reshape import number_runs
 from sharetrack.plans.areas.statistics import AREA_MONTH
-from sharetrack.plans.people.cleaning import read_people
 from sharetrack.plans.publishing.statistics import count_statistics
-from sharetrack.plans.roles.statistics import AREA_ROLE_MONTH, ROLE_MONTH, count_area_roles
+from sharetrack.plans.roles.statistics import (
+    AREA_ROLE_MONTH,
+    ROLE_MONTH,
+    count_area_roles,
+    read_list_counts,
+)
 from sharetrack.session import checkpoint
 from sharetrack.sources.warehouse import Warehouse
 
@@ -64,7 +68,7 @@ def suppressed_area_role_release(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Release the area-and-role table so that no lone hidden cell follows from its role's total."""
-    area_roles = checkpoint(count_area_roles(read_people(spark, input_dir)).accepted)
+    area_roles = checkpoint(count_area_roles(read_list_counts(spark, input_dir)).accepted)
     return Warehouse(spark, output_dir).save("releases/area_roles", cover_lone_cells(area_roles))
 
 
@@ -199,5 +203,5 @@ def protect_published_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Release all three statistics tables so that no small group can be worked out from them."""
-    statistics = checkpoint(count_statistics(read_people(spark, input_dir)).stacked())
+    statistics = checkpoint(count_statistics(read_list_counts(spark, input_dir)).stacked())
     return Warehouse(spark, output_dir).save("releases/statistics", protect_cells(statistics))

@@ -4,36 +4,81 @@ Each stage reads what the stage before it has stored, and every write is all or
 failure leaves the earlier tables readable, and running the chain again is the way to resume it.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sharetrack.plans.areas.statistics import count_areas
 from sharetrack.plans.directory.loading import load_monthly_snapshot
-from sharetrack.plans.people.cleaning import store_people
+from sharetrack.plans.people.cleaning import build_people, store_people
 from sharetrack.plans.people.labels import read_name_labels
 from sharetrack.plans.publishing.dashboard import build_panels, publish_panels
-from sharetrack.plans.publishing.statistics import Statistics
-from sharetrack.plans.roles.statistics import count_roles, store_area_roles
+from sharetrack.plans.publishing.statistics import store_statistics
+from sharetrack.plans.roles.statistics import count_lists
+from sharetrack.session import checkpoint
 from sharetrack.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 TABLES = ("raw_history", "people", "area_stats", "area_role_stats", "role_stats")
 
 
 def monthly_update(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load waiting exports, rebuild the people table, and rewrite the three statistics tables."""
+    """Load waiting exports, rebuild the people table, and rewrite the three statistics tables.
+
+    Returns the three tables as stored, stacked and told apart by `stats_table`.
+    """
     warehouse = Warehouse(spark, output_dir)
     for name in TABLES:
         warehouse.table(name).create()
     history = load_monthly_snapshot(spark, input_dir, warehouse.path)
     people = store_people(warehouse, history, read_name_labels(spark, input_dir))
-    areas = warehouse.replace("area_stats", count_areas(people))
-    area_roles = store_area_roles(warehouse, people)
-    roles = warehouse.replace("role_stats", count_roles(area_roles))
-    return Statistics(areas, roles, area_roles).stacked()
+    return store_statistics(warehouse, checkpoint(count_lists(people))).stacked()
+
+
+def recount_stale_months(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
+    """Bring the stored `list_counts` up to date with the raw history, and return them.
+
+    Counts remember the labels and the version of the history that they were made from. A month is
+    cleaned again only if it has been written since then, or if the labels have changed.
+    """
+    history, counts = warehouse.table("raw_history"), warehouse.table("list_counts")
+    digest = labels.agg(F.bit_xor(F.xxhash64("first_name", "label"))).first()[0] or 0
+    with_same_labels = counts.read().where(F.col("labels_digest") == digest)
+    counted = dict(with_same_labels.groupBy("snapshot_month").min("history_version").collect())
+    written = history.month_versions()
+    stale = [month for month, version in written.items() if version > counted.get(month, 0)]
+    _log.info("Recounting %d of %d months", len(stale), len(written))
+    if stale:
+        basis = {"labels_digest": F.lit(digest), "history_version": F.lit(max(written.values()))}
+        people = build_people(history.read_months(stale), labels)
+        counts.replace_months(count_lists(people).withColumns(basis), stale)
+    return counts.read()
+
+
+def incremental_statistics(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load waiting exports and refresh the statistics, cleaning only the months that changed.
+
+    The result is that of `monthly_update`, at the cost of one month's raw rows in place of the
+    whole history's. A new role is still searched for in all months. No people table is written.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    load_monthly_snapshot(spark, input_dir, warehouse.path)
+    list_counts = recount_stale_months(warehouse, read_name_labels(spark, input_dir))
+    return store_statistics(warehouse, list_counts).stacked()
+
 
+def monthly_release(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, incremental: bool = False
+) -> DataFrame:
+    """Run the monthly update, and then publish the dashboard from the tables that it has stored.
 
-def monthly_release(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the monthly update, and then publish the dashboard from the tables that it has stored."""
+    With `incremental`, the update is `incremental_statistics`.
+    """
     warehouse = Warehouse(spark, output_dir)
-    monthly_update(spark, input_dir, warehouse.path)
+    update = incremental_statistics if incremental else monthly_update
+    update(spark, input_dir, warehouse.path)
     areas, roles = warehouse.table("area_stats").read(), warehouse.table("role_stats").read()
     return publish_panels(warehouse, build_panels(areas, roles, input_dir))

@@ -5,10 +5,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharetrack.operators.composition import COUNTS
-from sharetrack.plans.areas.statistics import count_areas
-from sharetrack.plans.roles.statistics import AREA_ROLE_MONTH, count_area_roles, count_roles
+from sharetrack.operators.composition import COUNTS, add_up
+from sharetrack.plans.areas.statistics import AREA_MONTH
+from sharetrack.plans.roles.statistics import (
+    AREA_ROLE_MONTH,
+    count_area_roles,
+    count_roles,
+    store_area_roles,
+)
 from sharetrack.session import checkpoint
+from sharetrack.sources.warehouse import Warehouse
 
 
 class Statistics(NamedTuple):
@@ -30,8 +36,19 @@ class Statistics(NamedTuple):
         )
 
 
-def count_statistics(people: DataFrame) -> Statistics:
-    """All three tables, cleaning the people only once."""
-    people = checkpoint(people.select("snapshot_month", "area", "role_list", "label"))
-    area_roles = checkpoint(count_area_roles(people).accepted)
-    return Statistics(checkpoint(count_areas(people)), count_roles(area_roles), area_roles)
+def area_totals(list_counts: DataFrame) -> DataFrame:
+    """The composition per month and area, from the result of `count_lists`."""
+    return add_up(list_counts.where("area IS NOT NULL"), AREA_MONTH)
+
+
+def count_statistics(list_counts: DataFrame) -> Statistics:
+    """All three tables, from the result of `count_lists`."""
+    area_roles = checkpoint(count_area_roles(list_counts).accepted)
+    return Statistics(area_totals(list_counts), count_roles(area_roles), area_roles)
+
+
+def store_statistics(warehouse: Warehouse, list_counts: DataFrame) -> Statistics:
+    """Replace all three tables, from the result of `count_lists`, and return them as stored."""
+    areas = warehouse.replace("area_stats", area_totals(list_counts))
+    area_roles = store_area_roles(warehouse, list_counts)
+    return Statistics(areas, warehouse.replace("role_stats", count_roles(area_roles)), area_roles)

@@ -1,14 +1,21 @@
-"""The share of women in roles over time, and among those who lead."""
+"""The share of women in roles over time, among those who lead, and as an area's roles predict."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharetrack.functions.dates import month_number
 from sharetrack.functions.shares import percent
-from sharetrack.functions.text import is_lead
-from sharetrack.operators.composition import SMALL_GROUP
+from sharetrack.functions.text import is_lead, named_roles
+from sharetrack.operators.composition import SMALL_GROUP, add_up, without_small_groups
+from sharetrack.operators.joins import lookup
 from sharetrack.plans.people.cleaning import read_people
-from sharetrack.plans.roles.statistics import count_whole_roles
+from sharetrack.plans.roles.statistics import (
+    AREA_ROLE_MONTH,
+    ROLE_MONTH,
+    count_lists,
+    count_whole_roles,
+)
+from sharetrack.session import checkpoint
 
 
 def rolling_shares(people: DataFrame) -> DataFrame:
@@ -31,12 +38,12 @@ def rolling_shares(people: DataFrame) -> DataFrame:
 
 
 def role_share_rolling(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Smooth the share of women per role over twelve months, for employees and consultants apart."""
+    """Smooth the share of women per role over twelve months, for each member type."""
     return rolling_shares(read_people(spark, input_dir))
 
 
 def compare_leads(people: DataFrame) -> DataFrame:
-    """Per month and area, the women among leads and among others, and the gap unless one is small."""
+    """Per month and area, the women among leads and others, and the gap unless one is small."""
     gap = percent("n_female_leads", "n_leads") - percent("n_female_others", "n_others")
     return (
         people.where("area IS NOT NULL")
@@ -55,3 +62,43 @@ def compare_leads(people: DataFrame) -> DataFrame:
 def leadership_gap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the share of women among people with a lead role and among the others."""
     return compare_leads(read_people(spark, input_dir))
+
+
+def adjust_for_roles(list_counts: DataFrame) -> DataFrame:
+    """Per month and area, the women it would have if each of its roles had its overall share.
+
+    A person with k roles counts as 1/k in each, and people without any form a role of their own.
+    """
+    parts = (
+        list_counts.where("area IS NOT NULL")
+        .withColumn("roles", named_roles("role_list"))
+        .withColumn("role_name", F.explode_outer("roles"))
+        .fillna("", ["role_name"])
+        .selectExpr(
+            *AREA_ROLE_MONTH,
+            "n_total / greatest(size(roles), 1) AS people",
+            "n_female / greatest(size(roles), 1) AS women",
+        )
+    )
+    cells = checkpoint(add_up(parts, AREA_ROLE_MONTH, ["people", "women"]))
+    role_shares = cells.groupBy(*ROLE_MONTH).agg(F.expr("sum(women) / sum(people) AS share"))
+    areas = (
+        lookup(cells, role_shares, ROLE_MONTH)
+        .groupBy("snapshot_month", "area")
+        .agg(
+            F.expr("bigint(round(sum(people))) AS n_total"),
+            F.expr("bigint(round(sum(women))) AS n_female"),
+            F.expr("sum(people * share) AS expected_female"),
+        )
+    )
+    gap = percent(F.expr("n_female - expected_female"), "n_total")
+    return without_small_groups(areas).withColumn("gap_points", gap)
+
+
+def role_adjusted_area_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compare each area's number of women with what its mix of roles would lead one to expect.
+
+    An area of developers has few women if developers do. `gap_points` is the part of an area's
+    share that its roles do not explain. Small areas are left out.
+    """
+    return adjust_for_roles(count_lists(read_people(spark, input_dir)))

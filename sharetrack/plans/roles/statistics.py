@@ -7,6 +7,8 @@ them comparable with earlier figures. Matching by whole name is offered beside i
 People are counted per distinct role list first, so matching never touches a person's row.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,18 @@ from sharetrack.sources.warehouse import Warehouse
 AREA_ROLE_MONTH = ["snapshot_month", "area", "role_name"]
 ROLE_MONTH = ["snapshot_month", "role_name"]
 
-_AREA_LIST_MONTH = ["snapshot_month", "area", "role_list"]
+
+def count_lists(people: DataFrame) -> DataFrame:
+    """The composition per month, area and role list, nulls included.
+
+    All three statistics tables follow from these counts.
+    """
+    return composition(people, ["snapshot_month", "area", "role_list"])
+
+
+def read_list_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """`count_lists` for an input folder, computed once so that it can be read many times."""
+    return checkpoint(count_lists(read_people(spark, input_dir)))
 
 
 def distinct_roles(rows: DataFrame) -> DataFrame:
@@ -30,15 +43,17 @@ def distinct_roles(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode(role_pieces("role_list")).alias("role_name")).distinct()
 
 
-def count_area_roles(people: DataFrame) -> Screened:
-    """The composition per month, area and role by pattern search, and the roles that are no valid
-    pattern. People without an area supply roles but are not counted.
+def count_area_roles(list_counts: DataFrame, only: Collection[str] | None = None) -> Screened:
+    """The composition per month, area and role by pattern search, and the invalid patterns.
+
+    People without an area supply roles but are not counted. `only` names the roles to search for.
     """
-    per_list = checkpoint(composition(people.where("role_list IS NOT NULL"), _AREA_LIST_MONTH))
-    lists = per_list.select("role_list").distinct()
-    roles = checkpoint(distinct_roles(lists))
+    lists = checkpoint(list_counts.select("role_list").dropna().distinct())
+    roles = distinct_roles(lists)
+    if only is not None:
+        roles = roles.where(F.col("role_name").isin(list(only)))
     matches = checkpoint(find_patterns(lists, roles))
-    counted = lookup(per_list.where("area IS NOT NULL"), matches, ["role_list"])
+    counted = lookup(list_counts.dropna(subset=["area", "role_list"]), matches, ["role_list"])
     invalid = roles.where(~is_valid_pattern("role_name"))
     return Screened(
         add_up(counted, AREA_ROLE_MONTH), invalid.withColumn("reason", F.lit("not a valid pattern"))
@@ -50,33 +65,45 @@ def count_roles(area_roles: DataFrame) -> DataFrame:
     return add_up(area_roles, ROLE_MONTH)
 
 
-def read_role_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """`count_roles` for an input folder."""
-    return count_roles(count_area_roles(read_people(spark, input_dir)).accepted)
+def read_role_counts(
+    spark: SparkSession, input_dir: str, only: Collection[str] | None = None
+) -> DataFrame:
+    """`count_roles` for an input folder. Areas are merged from the start, to keep counts few."""
+    one_area = F.when(F.isnotnull("area"), "any")
+    people = read_people(spark, input_dir).withColumn("area", one_area)
+    return count_roles(count_area_roles(checkpoint(count_lists(people)), only).accepted)
 
 
-def store_area_roles(warehouse: Warehouse, people: DataFrame) -> DataFrame:
+def store_area_roles(warehouse: Warehouse, list_counts: DataFrame) -> DataFrame:
     """Replace the area-and-role table and the report of roles that could not be searched for."""
-    counts, invalid_roles = count_area_roles(people)
+    counts, invalid_roles = count_area_roles(list_counts)
     warehouse.save("quarantine/invalid_roles", invalid_roles)
     return warehouse.replace("area_role_stats", counts)
 
 
-def area_role_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the monthly composition per area and role; a person counts in every role found."""
-    return store_area_roles(Warehouse(spark, output_dir), read_people(spark, input_dir))
+def area_role_stats(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the monthly composition per area and role; a person counts in every role found.
+
+    A role that is no valid pattern finds nobody and is listed in `quarantine/invalid_roles`.
+    """
+    return store_area_roles(Warehouse(spark, output_dir), read_list_counts(spark, input_dir))
 
 
 def role_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the monthly composition per role across all areas."""
+    """Publish the monthly composition per role across all areas.
+
+    The counts are the sums of `area_role_stats`, so people without an area are in none of them.
+    """
     return Warehouse(spark, output_dir).replace("role_stats", read_role_counts(spark, input_dir))
 
 
 def count_whole_roles(people: DataFrame, by: str) -> DataFrame:
     """The composition per month, non-null value of `by` and whole role name."""
-    per_list = composition(people.dropna(subset=[by]), ["snapshot_month", by, "role_list"])
-    per_role = per_list.withColumn("role_name", F.explode(named_roles("role_list")))
-    return add_up(per_role, ["snapshot_month", by, "role_name"])
+    role = F.explode(named_roles("role_list"))
+    holders = people.dropna(subset=[by]).withColumn("role_name", role)
+    return composition(holders, ["snapshot_month", by, "role_name"])
 
 
 def area_role_stats_exact(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,20 +1,26 @@
-"""Whether women are missing from teams for long, or more often than chance would have it."""
+"""Teams with few women: how long that lasts, whether chance explains it, and who leaves them."""
 
 from math import factorial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharetrack.functions.shares import percent
 from sharetrack.operators.calendar import Months, with_period_totals
 from sharetrack.operators.composition import add_up, composition, without_small_groups
+from sharetrack.operators.joins import lookup
 from sharetrack.operators.reshape import number_runs
 from sharetrack.plans.directory.history import read_loaded_months
 from sharetrack.plans.people.cleaning import read_people
+from sharetrack.plans.people.movement import with_adjacent_months
 from sharetrack.session import checkpoint
 
 # Teams of up to this many people are too small for their make-up to say much.
 SMALL_TEAM = 4
 
+# From this many women colleagues on, people are counted together.
+MANY_COLLEAGUES = 3
+
 _WOMEN_PER_TEAM = (0, 1, 2)
 
 
@@ -76,3 +82,35 @@ def compare_with_chance(teams: DataFrame) -> DataFrame:
 def team_mix_against_chance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare how many teams have no, one or two women with what random staffing would give."""
     return compare_with_chance(count_teams(read_people(spark, input_dir)))
+
+
+def count_departures(people: DataFrame, months: Months) -> DataFrame:
+    """Per label and number of women colleagues, who changed team or was gone a loaded month later.
+
+    Only members of sizeable teams are followed. Colleagues without an email count as colleagues.
+    """
+    people = checkpoint(people.select("email", "snapshot_month", "team", "label"))
+    teams = checkpoint(without_small_groups(count_teams(people), SMALL_TEAM))
+    followed = with_adjacent_months(people, months, ["team"]).where(
+        F.isnotnull("team") & (F.col("snapshot_month") < months.last)
+    )
+    colleagues = F.least(F.expr("n_female - int(label = 'female')"), F.lit(MANY_COLLEAGUES))
+    return (
+        lookup(followed, teams, ["snapshot_month", "team"])
+        .groupBy("label", colleagues.cast("int").alias("women_colleagues"))
+        .agg(
+            F.count("*").alias("n_person_months"),
+            F.expr("count_if(after != now) AS n_changed_team"),
+            F.expr("count_if(after IS NULL) AS n_left"),
+        )
+        .withColumn("pct_left", percent("n_left", "n_person_months"))
+    )
+
+
+def leaving_by_team_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show whether women leave more often where they have few or no women as colleagues.
+
+    Men and unlabelled people in the same teams are given for comparison. A `women_colleagues` of 3
+    stands for three or more, and a renamed team counts as a change of team.
+    """
+    return count_departures(read_people(spark, input_dir), read_loaded_months(spark, input_dir))

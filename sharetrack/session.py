@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,22 +39,32 @@ def local_settings(cores: int) -> dict[str, str]:
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `SETTINGS`. Master and sizing are left to spark-submit or `settings`."""
+    """Start a session with `SETTINGS`. Master and sizing come from spark-submit or `settings`."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
-    """This application's own folder under `spark.checkpoint.dir`."""
+    """This application's own folder under `spark.checkpoint.dir`.
+
+    Only a session on one machine may leave that unset; it then gets a temporary folder.
+    """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="sharetrack-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    shared, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if shared:
+        if in_use is None or f"{urlsplit(shared).path.rstrip('/')}/" not in in_use:
+            context.setCheckpointDir(shared)
+    elif in_use is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        temporary = tempfile.mkdtemp(prefix="sharetrack-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

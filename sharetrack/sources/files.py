@@ -1,4 +1,4 @@
-"""Turn plain text files into the rows of input tables, for inputs that are kept as files."""
+"""Turn folders of plain text files into the rows of input tables."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -8,25 +8,30 @@ from pyspark.sql import functions as F
 
 
 def read_documents(spark: SparkSession, path: str, id_column: str, time_column: str) -> DataFrame:
-    """One row per UTF-8 file under `path`: an id from its path, when it was written, and its `body`.
+    """One row per UTF-8 file: an id from its path, when it was written, and its `body`.
 
-    This is the shape in which sheets, company files and statistics responses are parsed.
+    This is the shape in which sheets, company files and statistics responses are parsed. Subfolders
+    that are named like `sheet_kind=hires` add a column.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path").alias(id_column),
-            F.col("modificationTime").cast("timestamp_ntz").alias(time_column),
-            F.col("content").cast("string").alias("body"),
-        )
-    )
+    files = spark.read.format("binaryFile").load(path)
+    columns = {
+        id_column: F.xxhash64("path"),
+        time_column: F.col("modificationTime").cast("timestamp_ntz"),
+        "body": F.col("content").cast("string"),
+    }
+    return files.withColumns(columns).drop("path", "modificationTime", "length", "content")
 
 
 def read_name_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """The lines of hand-kept name files, given as a path for 'female' and one for 'male'."""
-    lists = (
-        spark.read.text(path).select(F.lit(name).alias("list_name"), F.col("value").alias("line_text"))
-        for name, path in paths.items()
-    )
-    return reduce(DataFrame.union, lists)
+    """The numbered lines of hand-kept name files, given as a path for each list's name."""
+
+    def lines(list_name: str, path: str) -> DataFrame:
+        text = F.regexp_replace("value", r"\A\ufeff|\n\z", "")
+        return (
+            spark.read.text(path, wholetext=True)
+            .select(F.posexplode(F.split(text, "\n")))
+            .select(F.lit(list_name), F.col("pos") + 1, "col")
+            .toDF("list_name", "line_no", "line_text")
+        )
+
+    return reduce(DataFrame.union, (lines(name, path) for name, path in paths.items()))

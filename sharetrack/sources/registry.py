@@ -29,6 +29,9 @@ class Registry:
     def __init__(self, json_text: str):
         self._tables = json.loads(json_text)
 
+    def __contains__(self, table: str) -> bool:
+        return table in self._tables
+
     def schema(self, table: str) -> T.StructType:
         """The registered schema. An unknown table raises KeyError."""
         fields = (T.StructField(c["name"], _TYPES[c["type"].lower()]) for c in self._columns(table))

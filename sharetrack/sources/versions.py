@@ -1,22 +1,29 @@
-"""All-or-nothing output folders on any file system that Hadoop can reach.
+"""All-or-nothing output folders.
 
 Spark's overwrite mode removes the old files before the new ones exist, so a stopped job leaves
 nothing to read. Here each write goes to a new `version=N` folder, which counts only once a marker
 file has been put in it. Nothing is ever deleted. An output has one writer at a time.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from sharetrack.sources.filesystem import Location
+
+_log = logging.getLogger(__name__)
+
 _REPLACES, _APPENDS = "_REPLACES", "_APPENDS"
+_PREFIX = "version="
 
 
 class Version(NamedTuple):
     """A finished write: where it lies, whether it adds to earlier ones, and the names in it."""
 
+    number: int
     path: str
     appends: bool
     entries: list[str]
@@ -26,17 +33,19 @@ class VersionedFolder:
     """The versions of one output."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.spark, self.path = spark, path
+
+    def all_paths(self) -> list[str]:
+        """The folders of all writes, finished or not, newest first."""
+        return [self._path_of(number) for number in self._numbers()]
 
     def newest_first(self) -> Iterator[Version]:
         """The finished versions. Folders left by stopped writes are passed over."""
-        for number in sorted(self._numbers(), reverse=True):
-            path = f"{self.path}/version={number}"
-            entries = self._list(path)
+        for number in self._numbers():
+            path = self._path_of(number)
+            entries = Location(self.spark, path).names()
             if _REPLACES in entries or _APPENDS in entries:
-                yield Version(path, _APPENDS in entries, entries)
+                yield Version(number, path, _APPENDS in entries, entries)
 
     def current(self) -> str | None:
         """The path of the newest finished version."""
@@ -45,21 +54,14 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, appends: bool = False) -> Iterator[str]:
         """Give a path to write to, and mark it finished if the block ends without an error."""
-        path = f"{self.path}/version={max(self._numbers(), default=0) + 1}"
+        path = self._path_of(max(self._numbers(), default=0) + 1)
         yield path
-        marker = self._hadoop_path(f"{path}/{_APPENDS if appends else _REPLACES}")
-        self._files.create(marker, False).close()
-
-    def make_folder(self, path: str) -> None:
-        """Make sure that a folder exists. Spark writes none for a partition without rows."""
-        self._files.mkdirs(self._hadoop_path(path))
+        Location(self.spark, f"{path}/{_APPENDS if appends else _REPLACES}").make_file()
+        _log.info("Wrote %s", path)
 
     def _numbers(self) -> list[int]:
-        names = (name for name in self._list(self.path) if name.startswith("version="))
-        return [int(name.removeprefix("version=")) for name in names]
-
-    def _list(self, path: str) -> list[str]:
-        folder = self._hadoop_path(path)
-        if not self._files.exists(folder):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(folder)]
+        names = (n for n in Location(self.spark, self.path).names() if n.startswith(_PREFIX))
+        return sorted((int(name.removeprefix(_PREFIX)) for name in names), reverse=True)
+
+    def _path_of(self, number: int) -> str:
+        return f"{self.path}/{_PREFIX}{number}"

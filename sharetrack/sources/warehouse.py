@@ -1,6 +1,6 @@
 """The tables and files that jobs keep under an output location."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from sharetrack.session import scratch_path
 from sharetrack.sources.delimited import read_delimited, write_delimited
+from sharetrack.sources.filesystem import Location
 from sharetrack.sources.registry import Registry, default_registry, require_columns
-from sharetrack.sources.versions import VersionedFolder
+from sharetrack.sources.versions import Version, VersionedFolder
 
 
 class Table:
@@ -35,8 +36,8 @@ class Table:
         """The rows as of now, unaffected by later writes. An absent table has none."""
         paths = self.live_paths()
         if not paths:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-            return self.spark.range(0, numPartitions=1).selectExpr(*nulls).limit(0)
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0, numPartitions=1).select(nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(self.schema.names)
 
@@ -51,7 +52,7 @@ class Table:
             self._write(rows, path)
 
     def live_paths(self) -> list[str]:
-        """The folders that hold the present rows. All others may be removed by housekeeping."""
+        """The folders that hold the present rows."""
         paths = []
         for version in self._folder.newest_first():
             paths.append(version.path)
@@ -76,7 +77,11 @@ class MonthlyTable(Table):
 
     def months(self) -> list[date]:
         """The months that have been written, from the folder names alone."""
-        return sorted(self._paths_by_month())
+        return sorted(self._live_versions())
+
+    def month_versions(self) -> dict[date, int]:
+        """For each month, the number of the last write to it. Later writes have greater numbers."""
+        return {month: versions[0].number for month, versions in self._live_versions().items()}
 
     def read_months(self, months: Iterable[date]) -> DataFrame:
         """The rows of some months; no other folder is scanned."""
@@ -91,7 +96,7 @@ class MonthlyTable(Table):
         with self._folder.new_version() as path:
             self._write(rows, path)
             for month in months:
-                self._folder.make_folder(f"{path}/{self.month_column}={month.isoformat()}")
+                Location(self.spark, f"{path}/{self.month_column}={month}").make_folder()
 
     def append_missing_months(self, rows: DataFrame) -> None:
         """Add the rows of those months that the table does not hold yet."""
@@ -99,19 +104,24 @@ class MonthlyTable(Table):
 
     def live_paths(self) -> list[str]:
         """The month folders that hold the present rows."""
-        return [path for paths in self._paths_by_month().values() for path in paths]
-
-    def _paths_by_month(self) -> dict[date, list[str]]:
+        return [
+            f"{version.path}/{self.month_column}={month}"
+            for month, versions in self._live_versions().items()
+            for version in versions
+        ]
+
+    def _live_versions(self) -> dict[date, list[Version]]:
+        """For each month, newest first, its appends and the last write that replaced it."""
         prefix = f"{self.month_column}="
-        paths, replaced = {}, set()
+        versions, replaced = {}, set()
         for version in self._folder.newest_first():
             names = {name for name in version.entries if name.startswith(prefix)} - replaced
             for name in sorted(names):
                 month = date.fromisoformat(name.removeprefix(prefix))
-                paths.setdefault(month, []).append(f"{version.path}/{name}")
+                versions.setdefault(month, []).append(version)
             if not version.appends:
                 replaced |= names
-        return paths
+        return versions
 
     def _write(self, rows: DataFrame, path: str) -> None:
         no_month = F.raise_error(F.lit(f"A row has no {self.month_column}."))
@@ -159,8 +169,30 @@ class Warehouse:
             raise FileNotFoundError(f"Nothing has been saved as {name!r} in {self.path}.")
         return self.spark.read.parquet(path)
 
-    def save_delimited(self, name: str, rows: DataFrame, folder_per: str | None = None) -> DataFrame:
+    def save_delimited(
+        self, name: str, rows: DataFrame, folder_per: str | None = None
+    ) -> DataFrame:
         """Replace an output of ';'-delimited files and return the rows read back from it."""
         with self.folder(name).new_version() as path:
             write_delimited(rows, path, folder_per)
         return read_delimited(self.spark, path, rows.schema).select(rows.columns)
+
+    def unused_paths(self) -> Iterator[str]:
+        """The version folders that have been superseded or were never finished.
+
+        Housekeeping may remove them once no job is writing here or reading an older version.
+        """
+        for name in self._output_names():
+            folder = self.folder(name)
+            live = self.table(name).live_paths() if name in self._registry else [folder.current()]
+            for path in folder.all_paths():
+                if not any(f"{used}/".startswith(f"{path}/") for used in live):
+                    yield path
+
+    def _output_names(self, parent: str = "") -> Iterator[str]:
+        for child in sorted(Location(self.spark, f"{self.path}/{parent}").names()):
+            name = f"{parent}{child}"
+            if self.folder(name).all_paths():
+                yield name
+            elif not parent:
+                yield from self._output_names(f"{name}/")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,10 +15,10 @@ from sharetrack.plans.areas.statistics import count_areas
 from sharetrack.plans.directory.history import current_rows
 from sharetrack.plans.directory.loading import stamp_month
 from sharetrack.plans.people.cleaning import one_row_per_person
-from sharetrack.plans.people.labels import with_labels
+from sharetrack.plans.people.labels import read_name_labels, with_labels
 from sharetrack.session import checkpoint
 from sharetrack.sources.warehouse import Warehouse
-from sharetrack.streaming.landing import Landing
+from sharetrack.streaming.landing import BATCHES, Landing
 
 # A spell goes on while its months lie at most this far apart, so one missing month is bridged.
 MAX_MONTHS_APART = 2
@@ -38,6 +38,19 @@ def ingest_exports(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     return landing.start(exports, warehouse, "ingested_rows", append_new_rows)
 
 
+def stream_export_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Take in directory downloads as they land, and store each distinct row once per month.
+
+    A retried download adds only the rows that its month lacks.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    landing = Landing.of_input(warehouse, input_dir, "member_exports", batches)
+    ingest_exports(landing, warehouse).awaitTermination()
+    return warehouse.table("ingested_rows").read()
+
+
 def update_area_stats(warehouse: Warehouse, current: DataFrame, labels: DataFrame) -> None:
     """Let new rows compete with those kept so far, and recount the months that they touch."""
     table = warehouse.table("kept_rows")
@@ -49,9 +62,23 @@ def update_area_stats(warehouse: Warehouse, current: DataFrame, labels: DataFram
 
 
 def track_area_stats(landing: Landing, warehouse: Warehouse, labels: DataFrame) -> StreamingQuery:
-    """Keep `area_stats` current as raw rows arrive, moving a person whose area a later row changes."""
+    """Keep `area_stats` current as raw rows arrive."""
     current = current_rows(landing.read(warehouse.spark, "member_snapshots"))
-    return landing.start(current, warehouse, "area_stats", partial(update_area_stats, labels=labels))
+    store = partial(update_area_stats, labels=checkpoint(labels))
+    return landing.start(current, warehouse, "area_stats", store)
+
+
+def stream_area_stats(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Keep the area statistics current while raw snapshot rows keep arriving.
+
+    When a later row displaces the one kept for a person, they leave their old area's counts.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    landing = Landing.of_input(warehouse, input_dir, "member_snapshots", batches)
+    track_area_stats(landing, warehouse, read_name_labels(spark, input_dir)).awaitTermination()
+    return warehouse.table("area_stats").read()
 
 
 def update_spells(warehouse: Warehouse, listed: DataFrame) -> None:
@@ -84,3 +111,16 @@ def track_presence_spells(landing: Landing, warehouse: Warehouse) -> StreamingQu
         .agg(F.collect_set("loaded_month").alias("months"))
     )
     return landing.start(listed, warehouse, "presence_spells", update_spells, "update")
+
+
+def stream_presence_spells(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Track the unbroken spells in which each staff id is listed, as snapshots arrive.
+
+    One missing month is bridged, and spells that are still open are included.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    landing = Landing.of_input(warehouse, input_dir, "member_snapshots", batches)
+    track_presence_spells(landing, warehouse).awaitTermination()
+    return warehouse.table("presence_spells").read()

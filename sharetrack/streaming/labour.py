@@ -1,14 +1,18 @@
 """A stream over the responses of the statistics service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sharetrack.functions.shares import percent
 from sharetrack.operators.dedup import keep_greatest
-from sharetrack.plans.benchmarks.labour_cells import RECENCY, flatten_responses, quarantine_responses
+from sharetrack.plans.benchmarks.labour_cells import (
+    RECENCY,
+    flatten_responses,
+    quarantine_responses,
+)
 from sharetrack.plans.benchmarks.labour_market import SHARE_CELLS, counts_by_sex
 from sharetrack.sources.warehouse import Warehouse
-from sharetrack.streaming.landing import Landing
+from sharetrack.streaming.landing import BATCHES, Landing
 
 
 def update_labour_shares(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -30,3 +34,17 @@ def track_labour_shares(landing: Landing, warehouse: Warehouse) -> StreamingQuer
     """Keep `labour_shares`: the newest share of women for every occupation, through revisions."""
     responses = landing.read(warehouse.spark, "labour_cubes")
     return landing.start(responses, warehouse, "labour_shares", update_labour_shares)
+
+
+def stream_labour_shares(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Keep the newest share of women for every occupation while statistics responses arrive.
+
+    The latest quarter wins, and within it the latest response, in whatever order they come. Invalid
+    responses go to `quarantine/labour_responses`.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    landing = Landing.of_input(warehouse, input_dir, "labour_cubes", batches)
+    track_labour_shares(landing, warehouse).awaitTermination()
+    return warehouse.table("labour_shares").read().drop("fetched_at")

@@ -1,7 +1,7 @@
 """Read a landing folder as a stream, and hand each batch to a function that stores it.
 
 Spark repeats the batch that was under way when a job stopped. Every such function here gives the
-same tables when it sees a batch twice, so no row is lost or doubled. There are no watermarks:
+same tables when it sees a row twice, so no row is lost or doubled. There are no watermarks:
 corrections arrive months late and must still count.
 """
 
@@ -11,13 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sharetrack.sources.inputs import INPUT_SCHEMAS
+from sharetrack.sources.filesystem import Location
+from sharetrack.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from sharetrack.sources.warehouse import Warehouse
 
+# A stream catches up with a whole input table in about this many batches, unless told otherwise.
+BATCHES = 3
+
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder in which files arrive.
+    """A folder in which Parquet files arrive.
 
     With a `poll_interval` such as '5 minutes' a job keeps running; without one it takes in what is
     there and ends, which suits a scheduler. `files_per_batch` only paces the work.
@@ -27,6 +31,20 @@ class Landing:
     files_per_batch: int | None = None
     poll_interval: str | None = None
 
+    @classmethod
+    def of_input(cls, warehouse: Warehouse, input_dir: str, table: str, batches: int) -> "Landing":
+        """An input table as a landing folder that is taken in over about `batches` batches.
+
+        A table that is a folder is read where it lies, and a later run takes only its new files. A
+        stream reads whole files, so a table in one file is first cut up beside the stored tables.
+        """
+        spark, path = warehouse.spark, input_path(input_dir, table)
+        if not Location(spark, path).is_folder():
+            rows, path = read_input(spark, input_dir, table), f"{warehouse.path}/landing/{table}"
+            rows_per_file = rows.count() // (batches * spark.sparkContext.defaultParallelism) + 1
+            rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(path)
+        return cls(path, Location(spark, path).n_files() // batches + 1)
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, under the declared schema of an input table."""
         reader = spark.readStream.schema(INPUT_SCHEMAS[table])
@@ -43,11 +61,11 @@ class Landing:
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Start calling `store` on each batch of `rows`, keeping progress beside the tables."""
-        trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        return (
+        writer = (
             rows.writeStream.outputMode(output_mode)
             .foreachBatch(lambda batch, _: store(warehouse, batch))
             .option("checkpointLocation", f"{warehouse.path}/progress/{name}")
-            .trigger(**trigger)
-            .start()
         )
+        if self.poll_interval:
+            return writer.trigger(processingTime=self.poll_interval).start()
+        return writer.trigger(availableNow=True).start()

@@ -1,6 +1,6 @@
 """A stream over the interim applicant counts of vacancies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +8,7 @@ from sharetrack.functions.dates import dotted_date
 from sharetrack.functions.shares import sum_or_zero
 from sharetrack.plans.recruitment.merging import fullest_applicant_counts
 from sharetrack.sources.warehouse import Warehouse
-from sharetrack.streaming.landing import Landing
+from sharetrack.streaming.landing import BATCHES, Landing
 
 
 def store_quarter_totals(warehouse: Warehouse, vacancies: DataFrame) -> None:
@@ -30,3 +30,16 @@ def track_applicant_totals(landing: Landing, warehouse: Warehouse) -> StreamingQ
     """
     vacancies = fullest_applicant_counts(landing.read(warehouse.spark, "vacancy_applicants"))
     return landing.start(vacancies, warehouse, "applicant_totals", store_quarter_totals, "complete")
+
+
+def stream_applicant_totals(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Keep quarterly applicant totals current as interim counts of vacancies arrive.
+
+    Each vacancy counts once, with its fullest count, in the quarter of that count's deadline.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    landing = Landing.of_input(warehouse, input_dir, "vacancy_applicants", batches)
+    track_applicant_totals(landing, warehouse).awaitTermination()
+    return warehouse.table("applicant_totals").read()
