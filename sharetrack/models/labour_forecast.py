@@ -80,7 +80,11 @@ def backtest(shares: DataFrame) -> DataFrame:
 def forecast_labour_share(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast each occupation's share of women four quarters ahead, tested on the newest ones."""
+    """Forecast each occupation's share of women four quarters ahead, tested on the newest ones.
+
+    The four newest quarters are held out. `reports/labour_forecast_error` sets the error beside
+    that of repeating the last known share.
+    """
     forecasts = checkpoint(backtest(occupation_shares(read_cells(spark, input_dir, SHARE_CELLS))))
     errors = forecasts.selectExpr(
         "count(*) AS n_forecasts",

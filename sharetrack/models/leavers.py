@@ -83,7 +83,12 @@ def score_people(people: DataFrame, model: DataFrame) -> DataFrame:
 def expected_leavers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn how many of each team's people will be gone next month, tested on the newest month."""
+    """Learn how many of each team's people will be gone next month, tested on the newest month.
+
+    The model learns from all but the last two loaded months and is scored on the second last. It is
+    saved as `models/leaving_rates`, and `reports/leaver_error` sets its error beside that of one
+    rate for everybody.
+    """
     warehouse = Warehouse(spark, output_dir)
     months = read_loaded_months(spark, input_dir)
     people = with_outcome(segment_people(read_snapshots(spark, input_dir)), months)

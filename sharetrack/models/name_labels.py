@@ -39,7 +39,7 @@ def fit_endings(known: DataFrame) -> DataFrame:
 
 
 def score_names(names: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `p_female` and `proposed_label`. A name with a `known_label` is taken out of the counts."""
+    """Add `p_female` and `proposed_label`. A name with a `known_label` does not count itself."""
     evidence = """sort_array(collect_list(struct(
         length,
         coalesce(n_total, 0) - int(known_label IS NOT NULL) AS n_total,
@@ -47,7 +47,7 @@ def score_names(names: DataFrame, model: DataFrame) -> DataFrame:
     chance = F.aggregate(
         F.expr(evidence),
         F.lit(0.5),
-        lambda prior, seen: (seen.n_female + _PRIOR_WEIGHT * prior) / (seen.n_total + _PRIOR_WEIGHT),
+        lambda p, seen: (seen.n_female + _PRIOR_WEIGHT * p) / (seen.n_total + _PRIOR_WEIGHT),
     )
     return (
         lookup(_with_endings(names), model, ["ending"], "left")

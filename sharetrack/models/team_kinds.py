@@ -42,8 +42,9 @@ def _vectors(teams: DataFrame, profiles: DataFrame) -> DataFrame:
     places = number_rows(roles, [F.desc("count"), "role_name"], "rank").select(
         "role_name", (F.col("rank") % width).cast("int").alias("place")
     )
+    placed = lookup(profiles, checkpoint(places), ["role_name"])
     holders = (
-        add_up(lookup(profiles, checkpoint(places), ["role_name"]), ["team", "place"], ["n_holders"])
+        add_up(placed, ["team", "place"], ["n_holders"])
         .groupBy("team")
         .agg(F.expr("map_from_entries(collect_list(struct(place, n_holders))) AS holders"))
     )
@@ -65,7 +66,8 @@ def assign_kinds(teams: DataFrame, profiles: DataFrame, n_kinds: int, seed: int)
     vectors = checkpoint(
         _vectors(teams, profiles).repartition(partitions, "team").sortWithinPartitions("team")
     )
-    models = [KMeans(k=n_kinds, seed=seed + start).fit(vectors) for start in range(_STARTS)]
+    # The block solver fails if there are fewer distinct profiles than kinds.
+    models = [KMeans(k=n_kinds, seed=seed + n, solver="row").fit(vectors) for n in range(_STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).selectExpr(*teams.columns, "prediction + 1 AS team_kind")
 
@@ -116,7 +118,11 @@ def cluster_teams_by_roles(
     n_kinds: int = 4,
     seed: int = 0,
 ) -> DataFrame:
-    """Sort teams into kinds by their roles, so that shares of women are compared among like teams."""
+    """Sort teams into kinds by their roles, to compare shares of women among like teams.
+
+    It covers the sizeable teams of the latest month. Each kind's share of women is written to
+    `reports/team_kinds`, and its mean profile to `models/team_kind_profiles`.
+    """
     warehouse = Warehouse(spark, output_dir)
     people = read_latest_people(spark, input_dir).where("team IS NOT NULL")
     people = checkpoint(people.select("team", "role_list", "label"))

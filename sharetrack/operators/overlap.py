@@ -26,7 +26,8 @@ def summarise_overlaps(
     loads = groups.groupBy("member").count().union(partners.groupBy("member").count())
     busy = checkpoint(loads.where(F.col("count") > busy_above).select("member").distinct())
     if busy.isEmpty():
-        found = _count_shared(groups, partners, "group", "partner").withColumn("n_partners", F.lit(1))
+        pairs = _count_shared(groups, partners, "group", "partner")
+        found = pairs.withColumn("n_partners", F.lit(1))
     else:
         found = _overlaps_with_crowds(groups, partners, busy)
     return _summarise(found, "group")

@@ -3,16 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Longer texts get digests as keys, so that their keys take space in proportion to their length.
+_LONGEST_PLAIN_TEXT = 32
+
 
 def one_edit_keys(column: str) -> Column:
     """An array of keys of which two texts share one exactly when they are at most one edit apart.
 
     A key is the text with a gap in it, either in place of a character or between two. Because
     sharing a key settles the matter, one side of a join can be reduced to its best row per key
-    first, and no pairs of similar texts are ever listed. Keys are digests, so that a long text
-    takes space in proportion to its length.
+    first, and no pairs of similar texts are ever listed.
     """
     text = f"`{column}`"
     head, tail = f"left({text}, int(i div 2))", f"substr({text}, int((i + 1) div 2) + 1)"
-    key = f"unhex(md5(concat(string(i div 2), ':', {head}, {tail})))"
+    plain = f"concat(string(i div 2), ':', {head}, {tail})"
+    key = f"if(length({text}) - i % 2 > {_LONGEST_PLAIN_TEXT}, md5({plain}), {plain})"
     return F.expr(f"transform(sequence(0, 2 * length({text})), i -> {key})")

@@ -9,5 +9,7 @@ SELECT shown.*,
        (rank() OVER (PARTITION BY shown.snapshot_month ORDER BY shown.pct_female DESC))::INTEGER
            AS area_rank
 FROM shown
-LEFT JOIN shown m ON m.area = shown.area AND m.snapshot_month = shown.snapshot_month - INTERVAL 1 MONTH
-LEFT JOIN shown y ON y.area = shown.area AND y.snapshot_month = shown.snapshot_month - INTERVAL 1 YEAR
+LEFT JOIN shown m
+  ON m.area = shown.area AND m.snapshot_month = shown.snapshot_month - INTERVAL 1 MONTH
+LEFT JOIN shown y
+  ON y.area = shown.area AND y.snapshot_month = shown.snapshot_month - INTERVAL 1 YEAR

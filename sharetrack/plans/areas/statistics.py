@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sharetrack.functions.shares import percent, round_half_even
 from sharetrack.functions.text import named_roles
 from sharetrack.operators.calendar import Months, with_period_totals
-from sharetrack.operators.composition import LABELS, add_up, composition
+from sharetrack.operators.composition import LABELS, composition
 from sharetrack.operators.joins import lookup
 from sharetrack.plans.directory.history import current_rows, read_snapshots
 from sharetrack.plans.directory.loading import fullest_exports, stamp_month, stored_history
@@ -41,7 +41,11 @@ def read_latest_area_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def area_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the monthly number of people, women and unlabelled people per area."""
+    """Publish the monthly number of people, women and unlabelled people per area.
+
+    People without an area are left out, and spellings of an area that differ stay apart. Small
+    areas are kept here; it is the charts and releases that hide them.
+    """
     counts = count_areas(read_people(spark, input_dir))
     return Warehouse(spark, output_dir).replace("area_stats", counts)
 
@@ -79,7 +83,11 @@ def label_shares(people: DataFrame) -> DataFrame:
 
 
 def area_label_shares(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each label's count and percentage of its area, per month, in long form."""
+    """Give each label's count and percentage of its area, per month, in long form.
+
+    Every area has a row for all three labels. Percentages are rounded to one decimal each, so they
+    need not add up to 100.
+    """
     return label_shares(read_people(spark, input_dir))
 
 
@@ -130,18 +138,20 @@ def roll_up_units(people: DataFrame, current: DataFrame) -> DataFrame:
     so memberships are first reduced to one row per person and unit at each level.
     """
     units = ["area", "cluster_name", "team"]
-    person = [*PERSON_MONTH, "label"]
-    levels = [person + units[:depth] for depth in range(len(units) + 1)]
+    person = ["person_no", "snapshot_month", "label"]
+    levels = [person + units[:depth] for depth in (1, 2, 3)]
     level_name = """CASE
-        WHEN grouping(area) = 1 THEN 'all'
         WHEN grouping(cluster_name) = 1 THEN 'area'
         WHEN grouping(team) = 1 THEN 'cluster'
         ELSE 'team' END"""
-    labels = checkpoint(people.select(*person))
+    # A number, which the checkpoint fixes, is much cheaper to shuffle than the email.
+    person_no = F.monotonically_increasing_id().alias("person_no")
+    people = checkpoint(people.select(*PERSON_MONTH, "label", person_no))
     people_in_units = (
-        lookup(current.select(*PERSON_MONTH, *units), labels, PERSON_MONTH, nulls_match=True)
+        lookup(current.select(*PERSON_MONTH, *units), people, PERSON_MONTH, nulls_match=True)
         .groupingSets(levels, *person, *units)
         .agg(F.expr(level_name).alias("unit_level"))
+        .unionByName(people.withColumn("unit_level", F.lit("all")), allowMissingColumns=True)
     )
     return composition(people_in_units, ["snapshot_month", "unit_level", *units])
 
@@ -183,5 +193,9 @@ def dissimilarity(people: DataFrame) -> DataFrame:
 
 
 def segregation_index(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure each month how unevenly women and men are spread over areas, teams and roles."""
+    """Measure each month how unevenly women and men are spread over areas, teams and roles.
+
+    The index is 0 if every group has the same mix and 1 if none is mixed. Unlabelled people are
+    left out, and a person counts in each of their roles.
+    """
     return dissimilarity(read_people(spark, input_dir))

@@ -42,7 +42,11 @@ def share_bounds(counts: DataFrame) -> DataFrame:
 
 
 def area_share_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how far unlabelled people could move each area's share of women."""
+    """Show how far unlabelled people could move each area's share of women.
+
+    The `verdict` is 'above' or 'below' the whole only if that holds whoever the unlabelled are.
+    Small areas are left out, but count towards the whole.
+    """
     return share_bounds(read_area_counts(spark, input_dir))
 
 
@@ -63,7 +67,11 @@ def share_changes(counts: DataFrame) -> DataFrame:
 
 
 def area_share_change(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Track each area's share of women against the month and the year before, and rank the areas."""
+    """Track each area's share of women against the month and the year before, with its rank.
+
+    A change is null if that exact month is missing or the area was small in it. Equal shares get
+    the same rank.
+    """
     return share_changes(read_area_counts(spark, input_dir))
 
 
@@ -93,7 +101,11 @@ def decompose_change(counts: DataFrame) -> DataFrame:
 
 
 def share_change_decomposition(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split each monthly change in the share of women into change within and between areas."""
+    """Split each monthly change in the share of women into change within and between areas.
+
+    The overall share can fall while every area improves, if areas with few women grow. Over a
+    month's areas, `within_points` and `mix_points` add up to the overall change.
+    """
     return decompose_change(read_area_counts(spark, input_dir))
 
 
@@ -108,12 +120,16 @@ def fit_trends(counts: DataFrame) -> DataFrame:
         .groupBy("area")
         .agg(
             F.count("*").alias("n_months"),
-            *(F.when(F.abs(x) < _NOISE, 0.0).otherwise(x).alias(name) for name, x in figures.items()),
+            *(F.when(F.abs(x) < _NOISE, 0.0).otherwise(x).alias(n) for n, x in figures.items()),
         )
         .where(F.col("n_months") >= MIN_TREND_MONTHS)
     )
 
 
 def area_share_trend(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fit a straight trend to each area's share of women, and say where it leads in a year."""
+    """Fit a straight trend to each area's share of women, and say where it leads in a year.
+
+    An area needs six months in which it is not small. The projection is the bare line, and may lie
+    outside 0 to 100.
+    """
     return fit_trends(read_area_counts(spark, input_dir))

@@ -28,7 +28,7 @@ _OFFERS = ["offers_women", "offers_total"]
 
 
 def offers_by_year(admissions: DataFrame) -> DataFrame:
-    """The offers per year, over the rows that have a year and both counts. NaN counts as missing."""
+    """The offers per year, over the rows that have a year and both counts. NaN is missing."""
     complete = admissions.dropna(subset=["admission_year", *_OFFERS])
     return add_up(complete, ["admission_year"], _OFFERS).withColumns(
         {"pct_women": ratio_as_percent(*_OFFERS, decimals=1), "series": F.lit(OFFERS_SERIES)}
@@ -61,7 +61,10 @@ def admissions_against_typed_series(
     first_year: int = TYPED_FIRST_YEAR,
     percents: Sequence[float] = TYPED_PERCENTS,
 ) -> DataFrame:
-    """Check a hand-typed yearly series against the admission shares computed from the data."""
+    """Check a hand-typed yearly series against the admission shares computed from the data.
+
+    There is a row for each typed year, with nulls where the data have nothing for it.
+    """
     return compare_with_typed(admissions_share(spark, input_dir), first_year, percents)
 
 
@@ -82,14 +85,22 @@ def combine_series(offers: DataFrame, labour: DataFrame) -> DataFrame:
 
 
 def admissions_vs_labour_chart(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Chart the yearly share of women among study offers against that in software work."""
-    return combine_series(admissions_share(spark, input_dir), labour_market_yearly(spark, input_dir))
+    """Chart the yearly share of women among study offers against that in software work.
+
+    A year that only one series has gets a null point in the other.
+    """
+    offers, labour = admissions_share(spark, input_dir), labour_market_yearly(spark, input_dir)
+    return combine_series(offers, labour)
 
 
 def conform_to_registry(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, append: bool = False
 ) -> DataFrame:
-    """Store the loosely typed admissions under their registered schema, quarantining misfits."""
+    """Store the loosely typed admissions under their registered schema, quarantining misfits.
+
+    NaN becomes null. A count that is no 64-bit whole number is never rounded: its row goes to
+    `quarantine/admissions`. The table is replaced unless `append` is set.
+    """
     warehouse = Warehouse(spark, output_dir)
     table = warehouse.table("admissions")
     rows, rejected = conform(read_input(spark, input_dir, "study_admissions"), table.schema)

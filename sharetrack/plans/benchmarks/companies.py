@@ -36,7 +36,11 @@ def _read_reports(spark: SparkSession, input_dir: str, excluded: Collection[str]
 def read_company_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the delivered company files into typed rows, and quarantine bad files and lines."""
+    """Read the delivered company files into typed rows, and quarantine bad files and lines.
+
+    Nothing is trimmed, and an empty field is null. What is rejected is written to
+    `quarantine/company_files` with the reason.
+    """
     reports, rejected = parse_company_files(read_input(spark, input_dir, "company_files"))
     Warehouse(spark, output_dir).save("quarantine/company_files", rejected)
     return reports.drop("received_at")
@@ -48,7 +52,11 @@ def company_comparison(
     excluded: Collection[str] = EXCLUDED,
     placements: Sequence[tuple[str, Collection[str]]] = PLACEMENTS,
 ) -> DataFrame:
-    """Prepare the chart of other companies: developers, share of women and label placement."""
+    """Prepare the chart of other companies: developers, share of women and label placement.
+
+    There is a row for each reported line, except for `excluded` companies. `placements` lists pairs
+    of a position and its companies; a later pair wins.
+    """
     reports = _read_reports(spark, input_dir, excluded).drop("received_at")
     return reports.withColumns(
         {
@@ -75,11 +83,15 @@ def shares_by_size(reports: DataFrame) -> DataFrame:
         F.count("*").alias("n_companies"),
         percent(F.expr("sum(double(n_women))"), F.expr("sum(double(n_total))")).alias("pct_pooled"),
     )
-    return pooled.join(exact_quantiles(companies, ["size_band"], "pct_women", _QUARTILES), "size_band")
+    quartiles = exact_quantiles(companies, ["size_band"], "pct_women", _QUARTILES)
+    return pooled.join(quartiles, "size_band")
 
 
 def company_size_benchmark(
     spark: SparkSession, input_dir: str, excluded: Collection[str] = EXCLUDED
 ) -> DataFrame:
-    """Give the typical share of women among developers for companies of each size."""
+    """Give the typical share of women among developers for companies of each size.
+
+    Each company counts once, with its newest report whose figures can be true.
+    """
     return shares_by_size(_read_reports(spark, input_dir, excluded))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.operators.composition import tag_rows
-from sharetrack.operators.dedup import keep_greatest
+from sharetrack.operators.dedup import keep_greatest, key_hash
+from sharetrack.session import shuffle_partitions
 from sharetrack.sources.cubes import flatten_cubes
 from sharetrack.sources.inputs import read_input
 from sharetrack.sources.screening import Screened
@@ -51,7 +52,11 @@ def read_cells(
 def flatten_labour_cubes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn saved statistics responses into one row per cell, and quarantine the broken ones."""
+    """Turn saved statistics responses into one row per cell, and quarantine the broken ones.
+
+    A cell has its five codes, the labels of occupation, age and sex, and its value, which is null
+    where the response has no number. Repeated responses are all kept.
+    """
     labelled = ["occupation", "age", "sex"]
     responses = read_input(spark, input_dir, "labour_cubes")
     cells, rejected = flatten_cubes(responses, DIMENSIONS, labelled=labelled)
@@ -99,9 +104,11 @@ def conflicting_cells(cells: DataFrame) -> DataFrame:
     """The cells with more than one value, null counting as a value, and the spread of those."""
     reading = F.struct(*RECENCY, "cell_value")
     return (
-        cells.groupBy(*CELL, "cell_value")
-        .agg(F.count("*").alias("n"), F.min(reading).alias("oldest"), F.max(reading).alias("newest"))
-        .groupBy(*CELL)
+        cells.groupBy(key_hash(CELL).alias("cell_hash"), *CELL, "cell_value")
+        .agg(
+            F.count("*").alias("n"), F.min(reading).alias("oldest"), F.max(reading).alias("newest")
+        )
+        .groupBy("cell_hash", *CELL)
         .agg(
             F.sum("n").alias("n_responses"),
             F.count("*").alias("n_values"),
@@ -111,11 +118,15 @@ def conflicting_cells(cells: DataFrame) -> DataFrame:
             F.max("cell_value").alias("max_value"),
         )
         .where("n_values > 1")
+        .drop("cell_hash")
     )
 
 
 def cube_cell_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the statistics cells that responses report with different values."""
+    """Find the statistics cells that responses report with different values.
+
+    Revisions and withdrawn values both show up here, with the oldest and the newest value.
+    """
     return conflicting_cells(read_cells(spark, input_dir))
 
 
@@ -150,5 +161,12 @@ def wrong_totals(cells: DataFrame, tolerance: float = 0.5) -> DataFrame:
 
 
 def cube_total_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the cells whose total for both sexes, or for all ages, is not the sum of its parts."""
-    return wrong_totals(read_cells(spark, input_dir))
+    """Find the cells whose total for both sexes, or for all ages, is not the sum of its parts.
+
+    Only cells of one response are compared, and a check is skipped if any of its cells has no
+    value.
+    """
+    # Once the documents are partitioned by response, their far bulkier cells need no shuffle.
+    responses = read_input(spark, input_dir, "labour_cubes")
+    by_response = responses.repartition(shuffle_partitions(spark), "response_id")
+    return wrong_totals(flatten_responses(by_response).accepted)

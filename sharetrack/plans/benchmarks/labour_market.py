@@ -55,7 +55,11 @@ def labour_market_by_age(
     occupation: str = SOFTWARE_WORK,
     measure: str = PEOPLE_IN_WORK,
 ) -> DataFrame:
-    """Report the share of women in software work per age group for each first quarter."""
+    """Report the share of women in software work per age group for each first quarter.
+
+    Each cell comes from the newest response that holds it, and a missing value counts as 0. Invalid
+    responses are skipped. `age_order` follows the order of `ages`.
+    """
     selection = {"occupation": [occupation], "measure": [measure], "age": ages, "sex": sexes}
     return first_quarter_shares(read_cells(spark, input_dir, selection), ages)
 
@@ -68,13 +72,16 @@ def all_ages_by_year(by_age: DataFrame) -> DataFrame:
 
 
 def labour_market_yearly(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the yearly share of women in software work, all ages, as the outside benchmark."""
+    """Give the yearly share of women in software work, all ages, as the outside benchmark.
+
+    A year is represented by its first quarter.
+    """
     years = all_ages_by_year(labour_market_by_age(spark, input_dir))
     return years.select("calendar_year", "n_both", "pct_women")
 
 
 def occupation_shares(cells: DataFrame) -> DataFrame:
-    """From `SHARE_CELLS`, the newest share of women per quarter and occupation that is not small."""
+    """From `SHARE_CELLS`, the newest share of women per quarter and occupation, unless small."""
     return (
         counts_by_sex(newest_cells(cells), ["quarter_code", "occupation_code"])
         .drop("n_men")
@@ -84,7 +91,11 @@ def occupation_shares(cells: DataFrame) -> DataFrame:
 
 
 def occupation_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank all occupations by their share of women in every quarter."""
+    """Rank all occupations by their share of women in every quarter.
+
+    It uses the newest value of each cell. Small occupations and those that lack a count are left
+    out, and equal shares get the same rank.
+    """
     shares = checkpoint(occupation_shares(read_cells(spark, input_dir, SHARE_CELLS)))
     ranked = rank_descending(shares, ["quarter_code"], "pct_women", "occupation_rank")
     sizes = shares.groupBy("quarter_code").agg(F.count("*").alias("n_occupations"))

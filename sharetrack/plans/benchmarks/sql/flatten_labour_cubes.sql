@@ -16,7 +16,8 @@ categories AS (
 codes AS (
     SELECT response_id, dim,
            if(json_type(listing) = 'ARRAY', entry.value ->> '$', entry.key) AS code,
-           try_cast(if(json_type(listing) = 'ARRAY', entry.key, entry.value ->> '$') AS BIGINT) AS place,
+           try_cast(if(json_type(listing) = 'ARRAY', entry.key, entry.value ->> '$') AS BIGINT)
+               AS place,
            coalesce(try_cast(labels AS MAP(VARCHAR, VARCHAR))[code], code) AS label
     FROM categories, json_each(listing) entry
 ),
@@ -59,4 +60,5 @@ cells AS (
     GROUP BY ALL
 )
 SELECT cells.*, cell_value
-FROM cells LEFT JOIN numbers ON numbers.response_id = cells.response_id AND cell_key = cell_no::VARCHAR
+FROM cells
+LEFT JOIN numbers ON numbers.response_id = cells.response_id AND cell_key = cell_no::VARCHAR

@@ -9,6 +9,7 @@ WITH shares AS (
     HAVING n_both > 9 AND n_women IS NOT NULL
 )
 SELECT *,
-       (rank() OVER (PARTITION BY quarter_code ORDER BY pct_women DESC))::INTEGER AS occupation_rank,
+       (rank() OVER (PARTITION BY quarter_code ORDER BY pct_women DESC))::INTEGER
+           AS occupation_rank,
        count(*) OVER (PARTITION BY quarter_code) AS n_occupations
 FROM shares

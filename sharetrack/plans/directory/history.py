@@ -9,14 +9,20 @@ from sharetrack.functions.dates import iso_date
 from sharetrack.functions.text import has_text
 from sharetrack.operators.calendar import Months, date_literal
 from sharetrack.sources.inputs import read_input
+from sharetrack.sources.warehouse import Warehouse
 
 # The end that is assumed for a membership without one.
 OPEN_END = date(2099, 1, 1)
 
 
 def read_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The raw history: one row per membership and month, as loaded."""
-    return read_input(spark, input_dir, "member_snapshots")
+    """The raw history: one row per membership and month, as loaded.
+
+    Where the monthly chain stores its tables in the input folder itself, this is the stored
+    history, so that every report sees the months that have been loaded or restated since.
+    """
+    stored = Warehouse(spark, input_dir).table("raw_history")
+    return stored.read() if stored.months() else read_input(spark, input_dir, "member_snapshots")
 
 
 def read_loaded_months(spark: SparkSession, input_dir: str) -> Months:
@@ -31,7 +37,7 @@ def with_dates(snapshots: DataFrame) -> DataFrame:
 
 
 def is_current() -> Column:
-    """Whether a row of `with_dates` was loaded strictly between its dates; null if one is unknown."""
+    """Whether a row of `with_dates` was loaded strictly between its dates; null if unknown."""
     return F.expr("start_date < loaded_month AND loaded_month < end_date")
 
 

@@ -35,13 +35,18 @@ def group_identities(snapshots: DataFrame) -> DataFrame:
         .groupBy("ident")
         .agg(F.count("*").alias("n_addresses"))
     )
-    per_ident = identities.join(credited, "ident", "left").fillna(0).withColumn("n_idents", F.lit(1))
+    per_ident = identities.join(credited, "ident", "left").fillna(0)
+    per_ident = per_ident.withColumn("n_idents", F.lit(1))
     sizes = checkpoint(add_up(per_ident, ["identity_id"], ["n_idents", "n_addresses"]))
     return lookup(identities, sizes, ["identity_id"]).select("ident", *sizes.columns)
 
 
 def resolve_identities(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the staff ids that belong together across changes of id or email."""
+    """Group the staff ids that belong together across changes of id or email.
+
+    Addresses are compared without outer spaces and ASCII case. Shared mailboxes link ids too, so an
+    identity with many idents is a sign of one.
+    """
     return group_identities(read_snapshots(spark, input_dir))
 
 
@@ -75,6 +80,10 @@ def estimate_people(sketches: DataFrame) -> DataFrame:
 def approx_distinct_people(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate how many different people passed through each area, from stored monthly sketches."""
+    """Estimate how many different people passed through each area, from stored monthly sketches.
+
+    Counts of people cannot be added over months or areas, but sketches can be merged. A null area
+    or year stands for all of them. `n_rows` is exact.
+    """
     sketches = sketch_people(read_snapshots(spark, input_dir))
     return estimate_people(Warehouse(spark, output_dir).replace("people_sketches", sketches))

@@ -2,6 +2,10 @@
 
 The monthly statistics take an email for a person, so everyone without one, or behind a shared
 mailbox, collapses into a single row. This job gives each such row a `person_id`.
+
+Records are never compared in pairs. Each gives a few clues, such as its name and team, and a clue
+counts only if all the known records that give it belong to one person. So a clue has one row to
+join to, however common the name or large the team.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,24 +17,26 @@ from sharetrack.operators.graph import connected_groups
 from sharetrack.operators.joins import lookup
 from sharetrack.operators.spelling import one_edit_keys
 from sharetrack.plans.directory.history import read_snapshots
-from sharetrack.session import checkpoint
+from sharetrack.session import checkpoint, scratch_table
 
 _RECORD = ["ident", "email", "given_names", "surname", "team", "start_text"]
+_NAME_IN_TEAM = ["name", "team"]
 
 # Letters with accents, and the same letters without.
 _ACCENTED = "áàâäãåçéèêëíìîïñóòôöõúùûüý"
 _PLAIN = "aaaaaaceeeeiiiinooooouuuuy"
 
 # What two records can have in common, and the weight of each as evidence that they are one person.
+_EMAIL_WEIGHT = 20
 _CLUES = {
-    ("own_email",): 20,
-    ("first", "last", "team"): 3,
-    ("first", "last", "start_date"): 3,
+    ("own_email",): _EMAIL_WEIGHT,
+    ("name", "team"): 5,
+    ("name", "start_date"): 3,
     ("first", "team", "start_date"): 2,
     ("last", "team", "start_date"): 2,
-    ("first", "last"): 1,
+    ("name",): 1,
 }
-_SIMILAR_NAME_IN_TEAM = 2
+_MISSPELLING_WEIGHT = 2
 _ENOUGH_EVIDENCE = 2
 
 
@@ -41,63 +47,89 @@ def _simplified(name: Column) -> Column:
 
 
 def _distinct_records(snapshots: DataFrame) -> DataFrame:
-    """The distinct records, with comparable forms of their fields and their keys unless shared."""
-    counted = snapshots.groupBy(*_RECORD).agg(F.count("*").alias("n_rows"))
+    """The distinct records, each with a `record_id` and comparable forms of its fields."""
     comparable = {
-        "record_id": F.sha2(F.to_json(F.struct(*_RECORD)), 256),
+        "record_id": F.monotonically_increasing_id(),
         "own_ident": empty_to_null("ident"),
         "own_email": normal_address("email"),
         "first": _simplified(F.regexp_extract("given_names", r"[\p{L}\p{M}]+", 0)),
         "last": _simplified(F.col("surname")),
         "start_date": iso_date("start_text"),
     }
-    all_records = records = checkpoint(counted.withColumns(comparable))
-    # One person may change either name, but a key seen with two of each belongs to several people.
+    return scratch_table(
+        snapshots.groupBy(*_RECORD)
+        .agg(F.count("*").alias("n_rows"))
+        .withColumns(comparable)
+        .withColumn("name", F.concat("first", F.lit(" "), "last"))
+    )
+
+
+def _without_shared_keys(records: DataFrame) -> DataFrame:
+    """Blank an `own_ident` or `own_email` that several people use.
+
+    One person may change either name, but a key that is seen with two of each is shared.
+    """
     is_shared = F.expr("min(first) != max(first) AND min(last) != max(last) AS is_shared")
+    cleared = records
     for key in ("own_ident", "own_email"):
-        shared = checkpoint(all_records.groupBy(key).agg(is_shared).where("is_shared"))
-        marked = lookup(records, shared, [key], "left")
-        records = marked.withColumn(key, F.when(F.isnull("is_shared"), F.col(key))).drop("is_shared")
-    return checkpoint(records)
+        shared = checkpoint(records.groupBy(key).agg(is_shared).where("is_shared"))
+        unless_shared = F.when(F.isnull("is_shared"), F.col(key))
+        marked = lookup(cleared, shared, [key], "left")
+        cleared = marked.withColumn(key, unless_shared).drop("is_shared")
+    return cleared
 
 
-def _clues(records: DataFrame, owner: str) -> DataFrame:
-    """One row per record and clue whose fields it has: `owner`, `clue`, `weight` and a join `key`."""
+def _sole_people(sought: DataFrame, known: DataFrame) -> DataFrame:
+    """The `sought` rows whose `clue` is given by just one known person, who is added as `match`."""
+    pointers = checkpoint(
+        lookup(known, checkpoint(sought.select("clue").distinct()), ["clue"], "left_semi")
+        .groupBy("clue")
+        .agg(F.min("person_id").alias("match"), F.max("person_id").alias("other"))
+        .where("match = other")
+        .drop("other")
+    )
+    return lookup(sought, pointers, ["clue"])
 
-    def clue(number: int, weight: int, key: Column) -> Column:
-        return F.struct(F.lit(number).alias("clue"), F.lit(weight).alias("weight"), key.alias("key"))
 
-    def digest(fields: tuple[str, ...]) -> Column:
-        return F.unhex(F.md5(F.concat(*(F.md5(F.col(name).cast("string")) for name in fields))))
+def _exact_votes(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """A `record_id`, `match` and `weight` for each clue that points to one person."""
 
-    exact = (clue(n, weight, digest(fields)) for n, (fields, weight) in enumerate(_CLUES.items()))
-    similar = (
-        records.withColumn("name", F.concat("first", F.lit(" "), "last"))
-        .withColumn("spelling", F.explode(one_edit_keys("name")))
-        .withColumn("spelling", F.hex("spelling"))
-        .select(owner, F.inline(F.array(clue(-1, _SIMILAR_NAME_IN_TEAM, digest(("spelling", "team"))))))
-    )
-    return records.select(owner, F.inline(F.array(*exact))).union(similar).where("key IS NOT NULL")
+    def clue(fields: tuple[str, ...], weight: int) -> Column:
+        complete = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in fields))
+        digest = F.when(complete, F.xxhash64(F.lit(" ".join(fields)), *fields))
+        return F.struct(digest.alias("clue"), F.lit(weight).alias("weight"))
 
+    clues = F.inline(F.array(*(clue(fields, weight) for fields, weight in _CLUES.items())))
+    sought, given = unknown.select("record_id", clues), known.select("person_id", clues)
+    return _sole_people(sought.dropna(), given.dropna()).select("record_id", "match", "weight")
 
-def _best_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """For each unknown record, the known person who has most of the evidence, if there is enough.
 
-    A clue counts only if it points to a single person. So each key has one row to join to, and
-    neither a common name nor a huge team leads to a comparison of all pairs.
-    """
-    key = ["clue", "key"]
-    sought = checkpoint(_clues(unknown, "record_id"))
-    pointers = checkpoint(
-        lookup(_clues(known, "person_id"), sought.select(key).distinct(), key, "left_semi")
-        .groupBy(*key)
-        .agg(F.min("person_id").alias("match"), F.max("person_id").alias("other"))
-        .where("match = other")
+def _misspelling_votes(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """Like `_exact_votes`, for names that nobody in the team has but that are one edit from one."""
+    members = checkpoint(known.select(*_NAME_IN_TEAM, "person_id").dropna().distinct())
+    strangers = checkpoint(
+        unknown.select(_NAME_IN_TEAM)
+        .dropna()
+        .distinct()
+        .join(members.select(_NAME_IN_TEAM).distinct(), _NAME_IN_TEAM, "left_anti")
     )
+    teammates = lookup(members, strangers.select("team").distinct(), ["team"], "left_semi")
+
+    def spellings(names: DataFrame) -> DataFrame:
+        keyed = names.withColumn("spelling", F.explode(one_edit_keys("name")))
+        return keyed.withColumn("clue", F.xxhash64("spelling", "team")).drop("spelling")
+
+    matches = _sole_people(spellings(strangers), spellings(teammates).select("clue", "person_id"))
+    matches = checkpoint(matches.drop("clue").distinct())
+    voters = lookup(unknown.select("record_id", *_NAME_IN_TEAM), matches, _NAME_IN_TEAM)
+    return voters.select("record_id", "match", F.lit(_MISSPELLING_WEIGHT).alias("weight"))
+
+
+def _best_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """For each unknown record, the known person with most of the evidence, if there is enough."""
     return (
-        lookup(sought, pointers, key)
-        .select("record_id", "match", "clue", "weight")
-        .distinct()
+        _exact_votes(unknown, known)
+        .union(_misspelling_votes(unknown, known))
         .groupBy("record_id", "match")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("record_id")
@@ -114,25 +146,23 @@ def link_records(snapshots: DataFrame) -> DataFrame:
     """One row per distinct record with a missing or shared key, with its person and the grounds.
 
     Known people are those with a staff id of their own; ids joined by a personal email are one
-    person, named by the smallest. `matched_by` is 'ident', 'email', 'similarity' (with the weight of
-    its `evidence`), or 'new' for someone not known, whose id is made from their email or name.
+    person, named by the smallest.
     """
-    records = _distinct_records(snapshots)
-    identified = records.where("own_ident IS NOT NULL")
-    keys = identified.select("own_ident", "own_email").distinct()
+    records = _without_shared_keys(_distinct_records(snapshots))
+    identified, unknown = records.where("own_ident IS NOT NULL"), records.where("own_ident IS NULL")
+    keys = checkpoint(identified.select("own_ident", "own_email").distinct())
     people = checkpoint(connected_groups(keys, "own_ident", "own_email", "person_id"))
-    known = lookup(identified, people, ["own_ident"])
-    unknown = records.where("own_ident IS NULL")
+    known, unknown = scratch_table(lookup(identified, people, ["own_ident"])), checkpoint(unknown)
     matched = unknown.join(_best_matches(unknown, known), "record_id", "left")
 
     def state(key: str, given: Column) -> Column:
         lacking = F.when(given.isNull(), "missing").otherwise("shared")
         return F.when(F.isnull(f"own_{key}"), lacking).otherwise("own").alias(f"{key}_state")
 
-    new_id = "concat('new-', md5(coalesce(own_email, concat(first, ' ', last), record_id)))"
+    newcomer = F.md5(F.coalesce("own_email", "name", F.to_json(F.struct(*_RECORD))))
     grounds = f"""CASE
         WHEN person_id IS NOT NULL THEN 'ident'
-        WHEN evidence >= {_CLUES[("own_email",)]} THEN 'email'
+        WHEN evidence >= {_EMAIL_WEIGHT} THEN 'email'
         WHEN evidence IS NOT NULL THEN 'similarity'
         ELSE 'new' END"""
     return (
@@ -143,7 +173,7 @@ def link_records(snapshots: DataFrame) -> DataFrame:
             "n_rows",
             state("ident", empty_to_null("ident")),
             state("email", normal_address("email")),
-            F.expr(f"coalesce(person_id, match, {new_id}) AS person_id"),
+            F.coalesce("person_id", "match", F.concat(F.lit("new-"), newcomer)).alias("person_id"),
             F.expr(grounds).alias("matched_by"),
             "evidence",
         )
@@ -151,5 +181,10 @@ def link_records(snapshots: DataFrame) -> DataFrame:
 
 
 def link_people_without_keys(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Match rows with missing or shared emails and ids to known people by names, teams and dates."""
+    """Match rows with missing or shared emails and ids to known people by names, teams and dates.
+
+    Each distinct such record gets a `person_id`. `matched_by` is 'ident', 'email', 'similarity'
+    (with the weight of its `evidence`), or 'new' for someone who is not known, whose id is made
+    from their email or name.
+    """
     return link_records(read_snapshots(spark, input_dir))

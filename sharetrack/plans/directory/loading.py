@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from sharetrack.functions.dates import month_start
 from sharetrack.operators.calendar import fill_periods, with_period_totals
 from sharetrack.plans.directory.history import read_snapshots
-from sharetrack.sources.inputs import read_input
+from sharetrack.sources.filesystem import Location
+from sharetrack.sources.inputs import input_path, read_input
 from sharetrack.sources.warehouse import MonthlyTable, Warehouse
 
 
@@ -38,9 +39,13 @@ def fullest_exports(exports: DataFrame) -> DataFrame:
 
 
 def stored_history(warehouse: Warehouse, input_dir: str) -> MonthlyTable:
-    """The stored raw history, after taking in any month of the input history that it lacks."""
-    history = warehouse.table("raw_history")
-    history.append_missing_months(read_snapshots(warehouse.spark, input_dir))
+    """The stored raw history, after taking in any month of `member_snapshots` that it lacks.
+
+    That table is optional here, so a history can also be built up from exports alone.
+    """
+    spark, history = warehouse.spark, warehouse.table("raw_history")
+    if Location(spark, input_path(input_dir, "member_snapshots")).exists():
+        history.append_missing_months(read_input(spark, input_dir, "member_snapshots"))
     return history
 
 
@@ -71,7 +76,11 @@ def load_calendar(snapshots: DataFrame, exports: DataFrame) -> DataFrame:
 
 
 def loaded_months_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show which months are loaded, which a waiting export can fill, and which are missing."""
+    """Show which months are loaded, which a waiting export can fill, and which are missing.
+
+    There is a row for every calendar month from the first to the last in the history or the
+    exports.
+    """
     exports = read_input(spark, input_dir, "member_exports")
     return load_calendar(read_snapshots(spark, input_dir), exports)
 
@@ -111,7 +120,11 @@ def check_waiting_exports(
 def snapshot_delimited_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the raw history as ';'-delimited files, a folder per month, and read it back."""
+    """Export the raw history as ';'-delimited files, a folder per month, and read it back.
+
+    The export replaces the previous one as a whole. Empty text comes back as null; every other
+    value is unchanged.
+    """
     return Warehouse(spark, output_dir).save_delimited(
         "history_export", read_snapshots(spark, input_dir), folder_per="loaded_month"
     )

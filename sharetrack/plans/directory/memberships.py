@@ -18,8 +18,8 @@ def membership_changes(snapshots: DataFrame, months: Months) -> DataFrame:
     """The memberships that were added, removed or changed since the loaded month before.
 
     A membership differs wherever one of its contents appears or disappears. So each distinct row is
-    reduced to a bit set of the months that list it, and the contents of a membership, of which there
-    may be any number, are never gathered or compared with each other.
+    reduced to a bit set of the months that list it, and the contents of a membership, of which
+    there may be any number, are never gathered or compared with each other.
     """
     per_word = _MONTHS_PER_WORD
     words = f"explode(sequence(greatest(step - 1, 0) div {per_word}, step div {per_word}))"
@@ -51,8 +51,13 @@ def membership_changes(snapshots: DataFrame, months: Months) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Derive a change feed of memberships from successive raw snapshots."""
-    return membership_changes(read_snapshots(spark, input_dir), read_loaded_months(spark, input_dir))
+    """Derive a change feed of memberships from successive raw snapshots.
+
+    A membership is an ident, area and team, whether current or not. It is 'added', 'removed', or
+    'changed' if its set of roles, member types and dates differs from the loaded month before.
+    """
+    months = read_loaded_months(spark, input_dir)
+    return membership_changes(read_snapshots(spark, input_dir), months)
 
 
 def count_daily_memberships(snapshots: DataFrame, months: Months) -> DataFrame:
@@ -62,10 +67,9 @@ def count_daily_memberships(snapshots: DataFrame, months: Months) -> DataFrame:
     listed. It is counted as one step up and one step down, so only the result has a row per day,
     and an area's window holds no more rows than there are days.
     """
-    reports = with_dates(snapshots).select("ident", "start_date", "loaded_month", "end_date", "area")
-    last_reports = keep_greatest(
-        reports.dropna(), ["ident", "start_date"], ["loaded_month", "end_date", "area"]
-    )
+    membership, recency = ["ident", "start_date"], ["loaded_month", "end_date", "area"]
+    reports = with_dates(snapshots).select(*membership, *recency).dropna()
+    last_reports = keep_greatest(reports, membership, recency)
     first_day = F.greatest(F.date_add("start_date", 1), months.first)
     last_day = F.least(F.date_sub("end_date", 1), F.last_day("loaded_month"), months.last)
     by_day = Window.partitionBy("area").orderBy("day")
@@ -84,6 +88,10 @@ def count_daily_memberships(snapshots: DataFrame, months: Months) -> DataFrame:
 
 
 def daily_memberships(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rebuild the number of memberships per area for every day between the snapshots."""
+    """Rebuild the number of memberships per area for every day between the snapshots.
+
+    The dates are those last reported, so later corrections count. Days without any active
+    membership have no row.
+    """
     months = read_loaded_months(spark, input_dir)
     return count_daily_memberships(read_snapshots(spark, input_dir), months)

@@ -58,7 +58,12 @@ def account_for_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Account for every raw row of each month: why the cleaning drops it, or that it is kept."""
+    """Account for every raw row of each month: why the cleaning drops it, or that it is kept.
+
+    A row counts under the first reason that fits, so the reasons, the duplicates and the kept rows
+    add up to `n_rows`. The last two columns count what the one-row-per-email rule hides: rows
+    without an email, and people in several areas.
+    """
     return account_for_rows(read_snapshots(spark, input_dir))
 
 
@@ -79,7 +84,10 @@ def compare_current_rules(snapshots: DataFrame) -> DataFrame:
 
 
 def current_rule_gap(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how far the team report and the monthly statistics disagree on who is current."""
+    """Show how far the team report and the monthly statistics disagree on who is current.
+
+    The report takes memberships without an end date, and the statistics those within their dates.
+    """
     return compare_current_rules(read_snapshots(spark, input_dir))
 
 
@@ -105,5 +113,10 @@ def count_late_entries(snapshots: DataFrame, months: Months) -> DataFrame:
 
 
 def late_registrations(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure how many snapshots missed a new membership because it was entered late."""
-    return count_late_entries(read_snapshots(spark, input_dir), read_loaded_months(spark, input_dir))
+    """Measure how many snapshots missed a new membership because it was entered late.
+
+    Late entries make the newest months look smaller than they were. `snapshots_missed` is 0 for an
+    entry that showed up on time or early.
+    """
+    months = read_loaded_months(spark, input_dir)
+    return count_late_entries(read_snapshots(spark, input_dir), months)

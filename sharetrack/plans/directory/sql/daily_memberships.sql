@@ -12,5 +12,6 @@ every_day AS (
 )
 SELECT area, calendar_day, count(*) AS n_memberships
 FROM last_reports JOIN every_day
-  ON calendar_day > start_date AND calendar_day < end_date AND calendar_day <= last_day(loaded_month)
+  ON calendar_day > start_date AND calendar_day < end_date
+ AND calendar_day <= last_day(loaded_month)
 GROUP BY ALL

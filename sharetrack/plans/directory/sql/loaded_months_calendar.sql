@@ -9,7 +9,9 @@ calendar AS (
 counted AS (
     SELECT calendar_month,
            (SELECT count(*) FROM member_snapshots WHERE loaded_month = calendar_month) AS n_rows,
-           (SELECT count(DISTINCT fetched_at) FROM stamped_exports WHERE loaded_month = calendar_month)
+           (SELECT count(DISTINCT fetched_at)
+            FROM stamped_exports
+            WHERE loaded_month = calendar_month)
                AS n_exports
     FROM calendar
 )

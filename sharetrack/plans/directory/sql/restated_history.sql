@@ -8,5 +8,6 @@ WHERE fetched_at IN (
     SELECT fetched_at
     FROM stamped_exports
     GROUP BY loaded_month, fetched_at
-    QUALIFY row_number() OVER (PARTITION BY loaded_month ORDER BY count(*) DESC, fetched_at DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY loaded_month ORDER BY count(*) DESC, fetched_at DESC) = 1
 )

@@ -45,7 +45,10 @@ def follow_cohorts(people: DataFrame, months: Months) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Follow each month's newcomers, per label, to see whether women stay as long as men."""
+    """Follow each month's newcomers, per label, to see whether women stay as long as men.
+
+    A person keeps the label of their first month, and counts as present again if they return.
+    """
     return follow_cohorts(read_people(spark, input_dir), read_loaded_months(spark, input_dir))
 
 
@@ -87,7 +90,11 @@ def waiting_curve(people: DataFrame, from_role: str, to_role: str) -> DataFrame:
 
 
 def time_to_tech_lead(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate per label how long developers wait to become tech lead."""
+    """Estimate per label how long developers wait to become tech lead.
+
+    `still_waiting` is a Kaplan-Meier curve, so those who leave or are still developers count for as
+    long as they were seen.
+    """
     return waiting_curve(read_people(spark, input_dir), "Utvikler", "Tech lead")
 
 
@@ -111,6 +118,10 @@ def tenure_percentiles(current: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def approx_tenure_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate how long people have held their memberships, per month, member type and label."""
+    """Estimate how long people have held their memberships, per month, member type and label.
+
+    Each percentile is a tenure that occurs in the group, within 0.1% of the right rank. Small
+    groups are left out.
+    """
     current = current_rows(read_snapshots(spark, input_dir))
     return tenure_percentiles(current, read_name_labels(spark, input_dir))

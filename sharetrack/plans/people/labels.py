@@ -8,7 +8,7 @@ from sharetrack.sources.inputs import read_input
 
 
 def listed_names(list_lines: DataFrame) -> DataFrame:
-    """The `list_name` and stripped `first_name` of each line of the two lists, blank ones included."""
+    """The `list_name` and stripped `first_name` of each line of the two lists, even if blank."""
     return list_lines.where("list_name IN ('female', 'male')").select(
         "list_name", F.btrim("line_text", F.lit(" \t\r\n")).alias("first_name")
     )

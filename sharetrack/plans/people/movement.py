@@ -70,7 +70,11 @@ def count_flows(people: DataFrame, months: Months) -> DataFrame:
 
 
 def joiners_and_leavers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Explain each area's change in headcount, per label, by people joining, leaving and moving."""
+    """Explain each area's change in headcount, per label, by people joining, leaving and moving.
+
+    Each loaded month is compared with the one before, following people by email. A change of label
+    counts as a move. `n_after` is `n_before` plus the inflows less the outflows.
+    """
     return count_flows(read_people(spark, input_dir), read_loaded_months(spark, input_dir))
 
 
@@ -90,7 +94,11 @@ def count_area_moves(people: DataFrame, months: Months) -> DataFrame:
 
 
 def area_moves(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show between which areas people move, and the net flow of women."""
+    """Show between which areas people move, and the net flow of women.
+
+    A move is an email in two different areas in successive loaded months. `net_female` is less the
+    women who moved the opposite way.
+    """
     return count_area_moves(read_people(spark, input_dir), read_loaded_months(spark, input_dir))
 
 
@@ -116,7 +124,11 @@ def count_role_transitions(people: DataFrame, months: Months) -> DataFrame:
 
 
 def role_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show which roles people give up for which others, and how many who switch are women."""
+    """Show which roles people give up for which others, and how many who switch are women.
+
+    Roles are whole names. Someone who only gains roles has a null `from_role`, and someone who only
+    loses them a null `to_role`.
+    """
     months = read_loaded_months(spark, input_dir)
     return count_role_transitions(read_people(spark, input_dir), months)
 

@@ -38,7 +38,11 @@ def count_label_sources(people: DataFrame) -> DataFrame:
 
 
 def label_source_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show each month where the labels came from, and why some people stay unlabelled."""
+    """Show each month where the labels came from, and why some people stay unlabelled.
+
+    A label comes from the 'male_list', the 'female_list' or the 'dictionary'. People without one
+    have a name that is 'ambiguous' or 'not_found', or 'no_name'.
+    """
     return count_label_sources(read_people(spark, input_dir))
 
 
@@ -49,12 +53,12 @@ def unlabelled_names(people: DataFrame) -> DataFrame:
 
 
 def nearest_names(names: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """For each name within one edit of a certain dictionary name, ignoring case, the closest one."""
+    """For each name within one edit of a certain dictionary name, ignoring case, the closest."""
     known = certain_names(dictionary).withColumn("folded", F.lower("first_name"))
     longest = known.agg(F.max(F.length("folded"))).scalar()
 
     def keyed(rows: DataFrame) -> DataFrame:
-        equal = rows.withColumns({"edit_distance": F.lit(0), "key": F.col("folded").cast("binary")})
+        equal = rows.withColumns({"edit_distance": F.lit(0), "key": F.col("folded")})
         close = rows.withColumn("key", F.explode(one_edit_keys("folded")))
         return equal.unionByName(close.withColumn("edit_distance", F.lit(1)))
 
@@ -71,7 +75,11 @@ def nearest_names(names: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def unknown_name_worklist(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rank the unlabelled first names, each with a nearly equal dictionary name if there is one."""
+    """Rank the unlabelled first names, each with a nearly equal dictionary name if there is one.
+
+    The names that would label the most rows come first. The suggestion catches misspellings: it is
+    at most one edit away, ignoring case.
+    """
     names = checkpoint(unlabelled_names(read_people(spark, input_dir)))
     ranked = number_rows(names, [F.desc("n_person_months"), "first_name"], "name_rank")
     nearest = nearest_names(names, read_input(spark, input_dir, "name_dictionary"))
@@ -79,7 +87,7 @@ def unknown_name_worklist(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def audit_lists(people: DataFrame, dictionary: DataFrame, list_lines: DataFrame) -> DataFrame:
-    """Per list and name, its lines, the people rows with that name, and the `effect` that it has."""
+    """Per list and name, its lines, the people rows with that name, and the `effect` it has."""
     usage = people.groupBy("first_name").agg(F.count("*").alias("n_person_months"))
     effect = """CASE
         WHEN list_name = 'female' AND n_lists = 2 THEN 'overruled_by_male_list'
@@ -101,7 +109,11 @@ def audit_lists(people: DataFrame, dictionary: DataFrame, list_lines: DataFrame)
 
 
 def name_list_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show what each line of the name lists does, so that idle and harmful lines can be removed."""
+    """Show what each line of the name lists does, so that idle and harmful lines can be removed.
+
+    A line fills a gap, reverses or repeats the dictionary, matches nobody, is blank, or is
+    overruled by the male list.
+    """
     dictionary = read_input(spark, input_dir, "name_dictionary")
     list_lines = read_input(spark, input_dir, "name_list_lines")
     return audit_lists(read_unlabelled_people(spark, input_dir), dictionary, list_lines)
@@ -118,11 +130,17 @@ def common_names(snapshots: DataFrame, min_share: float) -> DataFrame:
         .agg(F.count("*").alias("approx_rows"))
         .where(has_text("first_name"))
     )
-    return counts.where(F.col("approx_rows") >= counts.agg(F.sum("approx_rows")).scalar() * min_share)
+    n_named = counts.agg(F.sum("approx_rows")).scalar()
+    return counts.where(F.col("approx_rows") >= n_named * min_share)
 
 
-def frequent_first_names(spark: SparkSession, input_dir: str, min_share: float = 0.0025) -> DataFrame:
-    """Find the first names so common that one wrong label would shift the statistics."""
+def frequent_first_names(
+    spark: SparkSession, input_dir: str, min_share: float = 0.0025
+) -> DataFrame:
+    """Find the first names so common that one wrong label would shift the statistics.
+
+    These are the names in at least `min_share` of all raw rows with a name, current or not.
+    """
     names = common_names(read_snapshots(spark, input_dir), min_share)
     labelled = with_labels(names, read_name_labels(spark, input_dir))
     return labelled.select("first_name", "label", "approx_rows")
@@ -148,7 +166,11 @@ def sample_strata(people: DataFrame, sample_size: int, seed: int) -> DataFrame:
 def label_review_sample(
     spark: SparkSession, input_dir: str, sample_size: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable sample of the latest month's people, for checking their labels by hand."""
+    """Draw a repeatable sample of the latest month's people, for checking their labels by hand.
+
+    Each area and label gives `sample_size` people, or all it has. `weight` is the number of people
+    that a drawn one stands for.
+    """
     return sample_strata(read_latest_people(spark, input_dir), sample_size, seed)
 
 

@@ -5,7 +5,8 @@ rates AS (
     SELECT a.label, a.area AS from_area, b.area AS to_area,
            count(*) / sum(count(*)) OVER (PARTITION BY a.label, a.area) AS rate
     FROM placed a
-    LEFT JOIN placed b ON b.email = a.email AND b.label = a.label AND b.snapshot_month = a.next_month
+    LEFT JOIN placed b
+      ON b.email = a.email AND b.label = a.label AND b.snapshot_month = a.next_month
     WHERE a.next_month IS NOT NULL
     GROUP BY a.label, a.area, b.area
 ),
@@ -15,7 +16,8 @@ areas AS (
            count(*) FILTER (b.previous_month IS NOT NULL AND a.email IS NULL)
                / (SELECT greatest(count(next_month), 1) FROM loaded_months) AS inflow
     FROM placed b
-    LEFT JOIN placed a ON b.email = a.email AND b.label = a.label AND b.snapshot_month = a.next_month
+    LEFT JOIN placed a
+      ON b.email = a.email AND b.label = a.label AND b.snapshot_month = a.next_month
     GROUP BY b.area, b.label
 ),
 steps (area, label, step_no, expected_people) AS (

@@ -49,7 +49,11 @@ def area_bars(area_counts: DataFrame) -> DataFrame:
 
 
 def latest_area_chart(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Prepare the bars of women and unlabelled people per area in the latest month."""
+    """Prepare the bars of women and unlabelled people per area in the latest month.
+
+    Small areas are hidden. Figures are whole percents, and `area_order` sorts the bars by the sum
+    of the two, so that the areas with the fewest possible women come first.
+    """
     return area_bars(read_latest_area_counts(spark, input_dir))
 
 
@@ -68,7 +72,10 @@ def role_lines(role_counts: DataFrame, roles: Sequence[str] = TREND_ROLES) -> Da
 def role_trend_chart(
     spark: SparkSession, input_dir: str, roles: Sequence[str] = TREND_ROLES
 ) -> DataFrame:
-    """Prepare the lines of the monthly share of women in the roles of interest, ordered by month."""
+    """Prepare the lines of the monthly share of women in the roles of interest.
+
+    Figures are whole percents, ordered by month. A month in which a role is small gets no point.
+    """
     lines = role_lines(read_role_counts(spark, input_dir, only=roles), roles)
     return lines.orderBy("snapshot_month", "role_order")
 
@@ -93,7 +100,11 @@ def pie_slices(people: DataFrame, populations: Mapping[str, Column]) -> DataFram
 def population_share_pies(
     spark: SparkSession, input_dir: str, roles: Sequence[str] = PIE_ROLES
 ) -> DataFrame:
-    """Prepare the pies of women against men for all staff, for employees and for some roles."""
+    """Prepare the pies of women against men for all staff, for employees and for some roles.
+
+    The pies show the latest month. Unlabelled people are in neither slice, and a role must be a
+    whole piece of the role list.
+    """
     populations = {
         "everyone": F.lit(True),
         "internal": F.col("member_type") == "internal",
@@ -125,7 +136,10 @@ def headlines(area_counts: DataFrame, labour_by_age: DataFrame, offers: DataFram
 
 
 def dashboard_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the newest share of women among staff, in software work and among study offers."""
+    """Give the newest share of women among staff, in software work and among study offers.
+
+    Each series gives its latest period with a total above zero, and a percentage with one decimal.
+    """
     return headlines(
         read_latest_area_counts(spark, input_dir),
         labour_market_by_age(spark, input_dir),
@@ -134,7 +148,7 @@ def dashboard_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def funnel(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack stages, each with a year, women and a total, and give the step from the stage before."""
+    """Stack stages, each with a year, women and a total, with the step from the stage before."""
     stacked = reduce(
         DataFrame.union,
         (
@@ -157,7 +171,11 @@ def funnel(stages: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def talent_funnel(spark: SparkSession, input_dir: str, role: str = "Utvikler") -> DataFrame:
-    """Line up the yearly share of women from study offers through to the own developers."""
+    """Line up the yearly share of women from study offers through to the own developers.
+
+    The stages are offers, labour market, applicants, hires, and the holders of `role` in the year's
+    last month. `step_points` shows at which stage the women are lost.
+    """
     offers = admissions_share(spark, input_dir)
     labour = all_ages_by_year(labour_market_by_age(spark, input_dir))
     hiring = sum_by_year(read_merged_sheets(spark, input_dir))

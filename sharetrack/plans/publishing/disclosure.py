@@ -67,7 +67,11 @@ def cover_lone_cells(area_roles: DataFrame) -> DataFrame:
 def suppressed_area_role_release(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Release the area-and-role table so that no lone hidden cell follows from its role's total."""
+    """Release the area-and-role table so that no lone hidden cell follows from its role's total.
+
+    `cell_state` is 'small', 'cover' for a cell that is hidden to protect a small one, or 'shown'.
+    Only shown cells have counts, also in the stored `releases/area_roles`.
+    """
     area_roles = checkpoint(count_area_roles(read_list_counts(spark, input_dir)).accepted)
     return Warehouse(spark, output_dir).save("releases/area_roles", cover_lone_cells(area_roles))
 
@@ -87,13 +91,15 @@ def protect_cells(statistics: DataFrame) -> DataFrame:
 
 
 def _hide_sensitive_spells(statistics: DataFrame) -> DataFrame:
-    """Give each cell its spell, from month `start` up to `end`, and hide the spells that are small or
-    at some time leave a small rest of their area.
+    """Give each cell its spell, from month `start` up to `end`, and hide the sensitive spells.
+
+    Those are the ones that are small, or that at some time leave a small rest of their area.
     """
     step = Months.of(statistics, "snapshot_month").position("snapshot_month")
     areas = statistics.where("role_name IS NULL").selectExpr(*AREA_MONTH, "n_total AS n_area")
     cells = lookup(statistics, areas, AREA_MONTH, "left")
-    sensitive = f"n_total <= {SMALL_GROUP} OR (n_area - n_total BETWEEN 1 AND {SMALL_GROUP}) IS TRUE"
+    leaves_small_rest = f"(n_area - n_total BETWEEN 1 AND {SMALL_GROUP}) IS TRUE"
+    sensitive = f"n_total <= {SMALL_GROUP} OR {leaves_small_rest}"
     spell = Window.partitionBy(*_SERIES, "run_no")
     return checkpoint(
         number_runs(cells, _SERIES, step, same=COUNTS).withColumns(
@@ -107,7 +113,7 @@ def _hide_sensitive_spells(statistics: DataFrame) -> DataFrame:
 
 
 def _cheapest_shown(condition: str = "true") -> str:
-    """SQL for the shown spell whose loss matters least: an area before a total, short, then small."""
+    """SQL for the shown spell that is missed least: an area before a total, short, then small."""
     cost = "struct(area IS NULL, end - start, n_total, area)"
     return f"min_by(struct(area, start), {cost}) FILTER (WHERE NOT is_hidden AND ({condition}))"
 
@@ -152,7 +158,8 @@ def _covers_between_months(cells: DataFrame) -> DataFrame:
         )
         .withColumn("has_shown", F.isnotnull("cover"))
     )
-    needed = spans.drop("cover").groupBy("role_name").applyInPandas(_close_cycles, spans[span].schema)
+    per_role = spans.drop("cover").groupBy("role_name")
+    needed = per_role.applyInPandas(_close_cycles, spans.select(span).schema)
     return spans.join(needed, span).select("role_name", "cover.*")
 
 
@@ -202,6 +209,10 @@ def _areas_equal_to_hidden_cells(cells: DataFrame) -> DataFrame:
 def protect_published_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Release all three statistics tables so that no small group can be worked out from them."""
+    """Release all three statistics tables so that no small group can be worked out from them.
+
+    Returns the stacked tables with `is_hidden` and without the hidden counts, as stored in
+    `releases/statistics`. The module's description says what a reader is assumed to know.
+    """
     statistics = checkpoint(count_statistics(read_list_counts(spark, input_dir)).stacked())
     return Warehouse(spark, output_dir).save("releases/statistics", protect_cells(statistics))

@@ -24,13 +24,18 @@ _PARSERS = {
 
 def count_rejections(rejected: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rejected rows per named source and `reason`."""
-    reasons = (rows.select(F.lit(name).alias("source"), "reason") for name, rows in rejected.items())
+    reasons = (
+        rows.select(F.lit(name).alias("source"), "reason") for name, rows in rejected.items()
+    )
     counted = reduce(DataFrame.union, reasons).groupBy("source", "reason").count()
     return counted.withColumnRenamed("count", "n_rejected")
 
 
 def rejected_inputs_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the rows, lines and documents that cannot be used, per input and reason."""
+    """Count the rows, lines and documents that cannot be used, per input and reason.
+
+    It reads the inputs themselves, so it also covers those that no job has quarantined yet.
+    """
     rejected = {
         "member_snapshots": unreadable_dates(read_snapshots(spark, input_dir)),
         "recruitment_file": undated_rows(read_merged_sheets(spark, input_dir)),

@@ -1,11 +1,13 @@
 WITH populations (population) AS (
-    SELECT unnest(['everyone', 'internal', 'Utvikler', 'Junior Utvikler', 'Senior Utvikler', 'Tech lead'])
+    SELECT unnest(['everyone', 'internal',
+                   'Utvikler', 'Junior Utvikler', 'Senior Utvikler', 'Tech lead'])
 ),
 latest AS (
     SELECT * FROM people QUALIFY snapshot_month = max(snapshot_month) OVER ()
 ),
 counted AS (
-    SELECT population, count(*) FILTER (label = 'female') AS f, count(*) FILTER (label = 'male') AS m
+    SELECT population,
+           count(*) FILTER (label = 'female') AS f, count(*) FILTER (label = 'male') AS m
     FROM populations LEFT JOIN latest
       ON CASE population
               WHEN 'everyone' THEN true

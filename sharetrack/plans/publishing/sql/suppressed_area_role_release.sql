@@ -1,8 +1,10 @@
 WITH marked AS (
     SELECT *,
            CASE WHEN n_total <= 9 THEN 'small'
-                WHEN count(*) FILTER (n_total <= 9) OVER (PARTITION BY snapshot_month, role_name) = 1
-                 AND row_number() OVER (PARTITION BY snapshot_month, role_name ORDER BY n_total, area) = 2
+                WHEN count(*) FILTER (n_total <= 9) OVER (
+                         PARTITION BY snapshot_month, role_name) = 1
+                 AND row_number() OVER (
+                         PARTITION BY snapshot_month, role_name ORDER BY n_total, area) = 2
                 THEN 'cover'
                 ELSE 'shown' END AS cell_state
     FROM area_role_stats

@@ -5,7 +5,8 @@ WITH stages (calendar_year, stage, stage_order, n_women, n_total) AS (
     FROM labour_market_by_age
     WHERE age_code = '999D' AND regexp_full_match(quarter_code, '[0-9]{4}K1')
     UNION ALL
-    SELECT calendar_year, 'applicants', 3, applicants_women, applicants_total FROM yearly_recruitment
+    SELECT calendar_year, 'applicants', 3, applicants_women, applicants_total
+    FROM yearly_recruitment
     UNION ALL
     SELECT calendar_year, 'hires', 4, hires_women, hires_total FROM yearly_recruitment
     UNION ALL

@@ -23,7 +23,7 @@ def fullest_applicant_counts(applicants: DataFrame) -> DataFrame:
 
 
 def merge_sheets(applicants: DataFrame, hires: DataFrame) -> DataFrame:
-    """Each vacancy's fullest applicant count beside each of its hires rows, or alone if it has none.
+    """Each vacancy's fullest applicant count beside each of its hires rows, or alone without any.
 
     This is a left join, split in two because the side that may be skewed is the right one, which an
     outer join cannot spread over tasks.
@@ -58,7 +58,11 @@ def read_merged_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
 def merge_applicants_hires(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the applicants and hires sheets into the delimited recruitment file, and read it back."""
+    """Merge the applicants and hires sheets into the delimited recruitment file.
+
+    Returns the rows as read back from it. Hires without applicants are dropped, and no text is
+    parsed or count checked.
+    """
     merged = read_merged_sheets(spark, input_dir)
     return Warehouse(spark, output_dir).save_delimited("recruitment_file", merged)
 
@@ -66,7 +70,11 @@ def merge_applicants_hires(
 def read_recruitment_sheets(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read delivered recruitment sheets into typed rows, and quarantine what cannot be read."""
+    """Read delivered recruitment sheets into typed rows, and quarantine what cannot be read.
+
+    Columns are found by their heading below the preamble. Rejected sheets and lines are written to
+    `quarantine/recruitment_sheets` with the reason.
+    """
     rows, rejected = parse_sheets(read_input(spark, input_dir, "recruitment_sheets"))
     Warehouse(spark, output_dir).save("quarantine/recruitment_sheets", rejected)
     return rows.drop("received_at", "line")
@@ -75,8 +83,8 @@ def read_recruitment_sheets(
 def upsert_vacancies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """For each vacancy, all the rows of the newest sheet that has it.
 
-    Stored rows remember their sheet, so an older sheet that comes late replaces nothing, and a sheet
-    that is applied again only replaces its own rows.
+    Stored rows remember their sheet, so an older sheet that comes late replaces nothing, and a
+    sheet that is applied again only replaces its own rows.
     """
     rows = (
         stored.withColumn("is_new", F.lit(False))
@@ -91,12 +99,17 @@ def upsert_vacancies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def upsert_recruitment_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert newly delivered sheets into the stored ones, and refresh the recruitment file."""
+    """Upsert newly delivered sheets into the stored ones, and refresh the recruitment file.
+
+    The stored sheets start as the two input tables. The newest sheet that has a vacancy replaces
+    all its rows, so the order and repetition of deliveries make no difference.
+    """
     warehouse = Warehouse(spark, output_dir)
     rows, rejected = parse_sheets(read_input(spark, input_dir, "recruitment_sheets"))
     rows = checkpoint(rows)
     unplaced = rows.where("vacancy_id IS NULL").withColumn("reason", F.lit("no vacancy_id"))
-    warehouse.save("quarantine/recruitment_sheets", rejected.union(unplaced.select(rejected.columns)))
+    set_aside = rejected.union(unplaced.select(rejected.columns))
+    warehouse.save("quarantine/recruitment_sheets", set_aside)
 
     sheets = {}
     for kind, headings in HEADINGS.items():

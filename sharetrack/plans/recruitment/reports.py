@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.functions.dates import dotted_date
-from sharetrack.functions.shares import ratio_as_percent, sum_or_zero
+from sharetrack.functions.shares import ratio_as_percent
 from sharetrack.operators.calendar import fill_periods
 from sharetrack.operators.composition import add_up, tag_rows
 from sharetrack.plans.recruitment.merging import fullest_applicant_counts, read_merged_sheets
@@ -43,7 +43,11 @@ def _with_shares(counts: DataFrame, decimals: int | None = None) -> DataFrame:
 
 
 def vacancy_shares(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give every row of the recruitment file its closing date and its two shares of women."""
+    """Give every row of the recruitment file its closing date and its two shares of women.
+
+    Shares have two decimals and are null without a total. One above 100 is kept, as it points to a
+    fault in the sheet.
+    """
     return _with_shares(with_closing_date(read_merged_sheets(spark, input_dir)), decimals=2).select(
         "vacancy_id", "job_title", "closing_date", "pct_women_applicants", "pct_women_hires"
     )
@@ -72,7 +76,11 @@ def recruitment_charts(years: DataFrame) -> dict[str, DataFrame]:
 def yearly_recruitment(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report applicants and hires per year from the recruitment file, and write its two charts."""
+    """Report applicants and hires per year from the recruitment file, and write its two charts.
+
+    Years without vacancies show as zero. Rows without a readable closing date go to
+    `quarantine/undated_vacancies`.
+    """
     warehouse = Warehouse(spark, output_dir)
     merged = warehouse.save_delimited("recruitment_file", read_merged_sheets(spark, input_dir))
     warehouse.save("quarantine/undated_vacancies", undated_rows(merged))
@@ -87,7 +95,9 @@ def selection_ratios(applicants: DataFrame, hires: DataFrame) -> DataFrame:
 
     Each vacancy counts once, and only if it has a readable deadline and figures that can be true.
     """
-    hired = add_up(hires, ["vacancy_id"], ["n_total", "n_women"]).toDF("vacancy_id", "hired", "women")
+    hired = hires.groupBy("vacancy_id").agg(
+        F.sum("n_total").alias("hired"), F.sum("n_women").alias("women")
+    )
     vacancies = (
         fullest_applicant_counts(applicants.where("vacancy_id IS NOT NULL"))
         .join(hired, "vacancy_id", "left")
@@ -111,7 +121,11 @@ def selection_ratios(applicants: DataFrame, hires: DataFrame) -> DataFrame:
 
 
 def hiring_selection_ratio(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare the hiring rates of women and men per job title and year."""
+    """Compare the hiring rates of women and men per job title and year.
+
+    A `selection_ratio` below 1 means that a woman who applied was less likely to be hired than a
+    man.
+    """
     applicants = read_input(spark, input_dir, "vacancy_applicants")
     return selection_ratios(applicants, read_input(spark, input_dir, "vacancy_hires"))
 
@@ -147,6 +161,10 @@ def find_faults(applicants: DataFrame, hires: DataFrame) -> DataFrame:
 
 
 def recruitment_consistency_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the vacancies whose sheet rows would distort the recruitment report."""
+    """List the vacancies whose sheet rows would distort the recruitment report.
+
+    There is a row for each fault of a vacancy, and none for a sound one. Rows without an id form
+    one vacancy, as they do in the merge.
+    """
     applicants = read_input(spark, input_dir, "vacancy_applicants")
     return find_faults(applicants, read_input(spark, input_dir, "vacancy_hires"))

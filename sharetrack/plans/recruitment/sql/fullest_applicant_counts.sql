@@ -1,7 +1,8 @@
 -- The one applicants row that counts for each vacancy.
 SELECT *
 FROM (
-    SELECT * REPLACE (nullif(job_title, '') AS job_title, nullif(deadline_text, '') AS deadline_text)
+    SELECT * REPLACE (nullif(job_title, '') AS job_title,
+                      nullif(deadline_text, '') AS deadline_text)
     FROM vacancy_applicants
 )
 QUALIFY row_number() OVER (

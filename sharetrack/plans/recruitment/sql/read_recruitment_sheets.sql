@@ -2,7 +2,8 @@ WITH split AS (
     SELECT sheet_id, sheet_kind, regexp_split_to_array(body, '\r?\n') AS lines,
            string_split(lines[8], ';') AS header,
            CASE sheet_kind
-                WHEN 'applicants' THEN ['deadline_text', 'vacancy_id', 'n_total', 'n_women', 'job_title']
+                WHEN 'applicants'
+                THEN ['deadline_text', 'vacancy_id', 'n_total', 'n_women', 'job_title']
                 WHEN 'hires' THEN ['published_until_text', 'vacancy_id', 'n_total', 'n_women']
            END AS wanted
     FROM recruitment_sheets

@@ -7,7 +7,8 @@ WITH delivered AS (
         PARTITION BY lines.sheet_kind, vacancy_id ORDER BY received_at DESC, sheet_id DESC) = 1
 ),
 original (sheet_kind, vacancy_id, job_title, date_text, n_total, n_women) AS (
-    SELECT 'applicants', vacancy_id, job_title, deadline_text, n_total, n_women FROM vacancy_applicants
+    SELECT 'applicants', vacancy_id, job_title, deadline_text, n_total, n_women
+    FROM vacancy_applicants
     UNION ALL
     SELECT 'hires', vacancy_id, NULL, published_until_text, n_total, n_women FROM vacancy_hires
 )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sharetrack.functions.dates import dotted_date
 from sharetrack.functions.shares import ratio_as_percent
-from sharetrack.session import checkpoint
+from sharetrack.session import checkpoint, shuffle_partitions
 from sharetrack.sources.inputs import read_input
 
 # From this many equal rows on, their joint weight is drawn at once from a corrected normal curve.
@@ -53,7 +53,7 @@ def bootstrap_shares(hires: DataFrame, resamples: int, seed: int) -> DataFrame:
 
     n_rounds = F.col("n_rounds")
     in_bulk = n_rounds >= _BULK
-    partitions = int(hires.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(hires.sparkSession)
     intervals = (
         kinds.repartition(partitions, "calendar_year", "n_total", "n_women")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(in_bulk, 1).otherwise(n_rounds))))
@@ -63,7 +63,10 @@ def bootstrap_shares(hires: DataFrame, resamples: int, seed: int) -> DataFrame:
         .groupBy("calendar_year", "resample")
         .agg(share(F.col("weight")).alias("pct"))
         .groupBy("calendar_year")
-        .agg(F.percentile("pct", 0.025).alias("pct_low"), F.percentile("pct", 0.975).alias("pct_high"))
+        .agg(
+            F.percentile("pct", 0.025).alias("pct_low"),
+            F.percentile("pct", 0.975).alias("pct_high"),
+        )
     )
     observed = kinds.groupBy("calendar_year").agg(
         F.sum(n_rounds).alias("n_rounds"), share(n_rounds.cast("double")).alias("pct_women")
@@ -74,5 +77,9 @@ def bootstrap_shares(hires: DataFrame, resamples: int, seed: int) -> DataFrame:
 def bootstrap_hire_share(
     spark: SparkSession, input_dir: str, resamples: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """Put a 95% interval around each year's share of women among hires by resampling."""
+    """Put a 95% interval around each year's share of women among hires by resampling.
+
+    Whole rows of the hires sheet are resampled, since the hires to one vacancy are not independent.
+    The same `seed` gives the same interval.
+    """
     return bootstrap_shares(read_input(spark, input_dir, "vacancy_hires"), resamples, seed)

@@ -38,7 +38,11 @@ def rolling_shares(people: DataFrame) -> DataFrame:
 
 
 def role_share_rolling(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Smooth the share of women per role over twelve months, for each member type."""
+    """Smooth the share of women per role over twelve months, for each member type.
+
+    Roles are whole names. The span is twelve calendar months, and `n_months` tells how many of them
+    had anyone in the role.
+    """
     return rolling_shares(read_people(spark, input_dir))
 
 
@@ -60,7 +64,11 @@ def compare_leads(people: DataFrame) -> DataFrame:
 
 
 def leadership_gap(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare the share of women among people with a lead role and among the others."""
+    """Compare the share of women among people with a lead role and among the others.
+
+    A lead has the word 'lead' in their role list. `gap_points` is positive where women are commoner
+    among the leads.
+    """
     return compare_leads(read_people(spark, input_dir))
 
 

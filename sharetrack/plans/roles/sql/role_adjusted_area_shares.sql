@@ -1,6 +1,7 @@
 WITH staff AS (
     SELECT snapshot_month, area, label,
-           list_distinct(list_filter(string_split(coalesce(role_list, ''), ', '), lambda r: r <> ''))
+           list_distinct(
+               list_filter(string_split(coalesce(role_list, ''), ', '), lambda r: r <> ''))
                AS roles
     FROM people
     WHERE area IS NOT NULL

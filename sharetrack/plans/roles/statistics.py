@@ -107,5 +107,8 @@ def count_whole_roles(people: DataFrame, by: str) -> DataFrame:
 
 
 def area_role_stats_exact(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the composition per area and role by whole names, free of pattern over-counting."""
+    """Count the composition per area and role by whole names, free of pattern over-counting.
+
+    'Senior Utvikler' is not 'Utvikler' here, brackets are plain text, and empty pieces are no role.
+    """
     return count_whole_roles(read_people(spark, input_dir), "area")

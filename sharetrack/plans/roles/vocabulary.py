@@ -43,7 +43,10 @@ def list_roles(people: DataFrame) -> DataFrame:
 
 
 def role_vocabulary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List every role that current staff have held, with when it was in use and how often."""
+    """List every role that current staff have held, with when it was in use and how often.
+
+    A role is any piece of a role list, untrimmed and possibly empty, so stray spellings show up.
+    """
     return list_roles(read_unlabelled_people(spark, input_dir))
 
 
@@ -64,5 +67,9 @@ def compare_matching(people: DataFrame) -> DataFrame:
 
 
 def role_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how far the published pattern search differs from substring and whole-name matching."""
+    """Show how far the published pattern search differs from substring and whole-name matching.
+
+    A role is over-counted where `n_pattern` exceeds `n_exact`, and missed where it falls short, as
+    one with brackets does.
+    """
     return compare_matching(read_unlabelled_people(spark, input_dir))

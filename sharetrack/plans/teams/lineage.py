@@ -58,12 +58,18 @@ def trace_teams(snapshots: DataFrame, months: Months) -> DataFrame:
 
 
 def team_lineage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Follow renamed and merged teams, so that a team's history can be read under its latest name."""
+    """Follow renamed and merged teams, so that their history can be read under the latest name.
+
+    `final_team` is where a team's chain of successors ends, after `n_steps`.
+    """
     return trace_teams(read_snapshots(spark, input_dir), read_loaded_months(spark, input_dir))
 
 
 def team_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each team's monthly people and women under its latest name, its forerunners included."""
+    """Give each team's monthly people and women under its latest name, its forerunners included.
+
+    `n_teams` is the number of teams, by their names at the time, that are added up in a row.
+    """
     latest_names = checkpoint(team_lineage(spark, input_dir).select("team", "final_team"))
     teams = count_teams(read_people(spark, input_dir)).withColumn("n_teams", F.lit(1))
     renamed = lookup(teams, latest_names, ["team"])

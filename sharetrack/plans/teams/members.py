@@ -19,7 +19,7 @@ POPULATIONS = {"all": "true", "developers": "role_list = 'Utvikler'"}
 
 
 def open_memberships(snapshots: DataFrame, latest_people: DataFrame) -> DataFrame:
-    """Run the stored query: each distinct team, label and role list, with its number of `copies`."""
+    """Run the stored query: each distinct team, label and role list, with its `copies`."""
     query = resources.files(__package__).joinpath("open_memberships.spark.sql").read_text("utf-8")
     return snapshots.sparkSession.sql(
         query,
@@ -34,7 +34,11 @@ def _read_open_memberships(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def team_label_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List team, label and roles of every open-ended membership in the latest month, by team."""
+    """List team, label and roles of every open-ended membership in the latest month, by team.
+
+    Labels are looked up by staff id among the latest people. A membership whose id several people
+    have appears once for each, and one whose id nobody has gets a null label.
+    """
     memberships = _read_open_memberships(spark, input_dir)
     return repeat_in_order(memberships, "copies", ["team", "label", "role_list"])
 
@@ -55,13 +59,19 @@ def count_team_members(memberships: DataFrame, populations: Mapping[str, str]) -
 def team_composition(
     spark: SparkSession, input_dir: str, populations: Mapping[str, str] = POPULATIONS
 ) -> DataFrame:
-    """Count women, men and unlabelled members per team, for all members and for pure developers."""
+    """Count women, men and unlabelled members per team, for all members and for pure developers.
+
+    `populations` maps a name to an SQL condition on team, label and role_list.
+    """
     return count_team_members(_read_open_memberships(spark, input_dir), populations)
 
 
 def team_women_histogram(
     spark: SparkSession, input_dir: str, populations: Mapping[str, str] = POPULATIONS
 ) -> DataFrame:
-    """Show how many teams have no woman, one woman, two women and so on."""
+    """Show how many teams have no woman, one woman, two women and so on.
+
+    A team without members in a population is not counted there as having no women.
+    """
     teams = team_composition(spark, input_dir, populations)
     return teams.groupBy("population", "n_female").agg(F.count("*").alias("n_teams"))

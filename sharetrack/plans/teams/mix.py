@@ -47,7 +47,11 @@ def streaks_without_women(teams: DataFrame, months: Months) -> DataFrame:
 
 
 def teams_without_women_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the stretches of months in which a sizeable team had no member labelled as a woman."""
+    """Find the stretches of months in which a sizeable team had no member labelled as a woman.
+
+    A month that was never loaded does not end a streak, but one in which the team is absent or
+    small does.
+    """
     teams = count_teams(read_people(spark, input_dir))
     return streaks_without_women(teams, read_loaded_months(spark, input_dir))
 
@@ -61,7 +65,7 @@ def _binomial(successes: int, trials: Column, chance: Column) -> Column:
 
 
 def compare_with_chance(teams: DataFrame) -> DataFrame:
-    """Per month, the teams with 0, 1 and 2 women, and how many the binomial distribution expects."""
+    """Per month, the teams with 0, 1 and 2 women, and how many a binomial distribution expects."""
     shapes = checkpoint(teams.groupBy("snapshot_month", "n_total", "n_female").count())
     n_teams = F.col("count")
     chance = F.sum(n_teams * F.col("n_female")) / F.sum(n_teams * F.col("n_total"))
@@ -80,7 +84,11 @@ def compare_with_chance(teams: DataFrame) -> DataFrame:
 
 
 def team_mix_against_chance(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare how many teams have no, one or two women with what random staffing would give."""
+    """Compare how many teams have no, one or two women with what random staffing would give.
+
+    Small teams often have no woman by chance alone. More such teams than expected means that women
+    cluster.
+    """
     return compare_with_chance(count_teams(read_people(spark, input_dir)))
 
 

@@ -53,7 +53,11 @@ def describe_networks(memberships: DataFrame) -> DataFrame:
 
 
 def team_network_components(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the groups of teams tied together by shared members, with each group's composition."""
+    """Find the groups of teams tied together by shared members, with each group's composition.
+
+    There is a row for each team of the latest month. A network is named by its smallest team, and
+    counts each person once.
+    """
     return describe_networks(_read_memberships(spark, input_dir))
 
 
@@ -62,9 +66,13 @@ def hops_to_female_lead(memberships: DataFrame) -> DataFrame:
     sources = memberships.where("leads AND label = 'female'")
     nearest = nearest_sources(memberships, sources, "team", "email")
     teams = memberships.select("team").distinct()
-    return teams.join(nearest, "team", "left").selectExpr("team", "n_hops", "source AS nearest_team")
+    every_team = teams.join(nearest, "team", "left")
+    return every_team.selectExpr("team", "n_hops", "source AS nearest_team")
 
 
 def distance_to_female_lead(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how many steps through shared members separate each team from a woman in a lead role."""
+    """Show how many steps through shared members separate each team from a woman in a lead role.
+
+    A team that has one is 0 steps away, and a team that cannot reach any has nulls.
+    """
     return hops_to_female_lead(_read_memberships(spark, input_dir))

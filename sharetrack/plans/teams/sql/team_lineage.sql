@@ -20,7 +20,8 @@ successors AS (
 walks (team, reached, n_steps) AS (
     SELECT DISTINCT team, team, 0 FROM members
     UNION ALL
-    SELECT walks.team, successor, n_steps + 1 FROM walks JOIN successors ON successors.team = reached
+    SELECT walks.team, successor, n_steps + 1
+    FROM walks JOIN successors ON successors.team = reached
 )
 SELECT team, first_month, last_month, successor,
        arg_max(reached, n_steps) AS final_team, max(n_steps) AS n_steps

@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams keep state for every key that they have seen, which must not fill the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site costs milliseconds for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share many stages and add no session artifacts, so generated code can be reused.
@@ -57,7 +62,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if shared:
-        if in_use is None or f"{urlsplit(shared).path.rstrip('/')}/" not in in_use:
+        if in_use is None or urlsplit(shared).path not in in_use:
             context.setCheckpointDir(shared)
     elif in_use is None:
         if not context.master.startswith("local"):

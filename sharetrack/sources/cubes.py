@@ -3,6 +3,9 @@
 A document names its dimensions in `id`, gives their lengths in `size` and their codes under
 `dimension`, and holds the cells in `value`, the last dimension varying fastest. `value` is dense, a
 list of all cells, or sparse, an object from cell number to value.
+
+Each document is parsed once, to a VARIANT. Its shape is read and checked first, and its values are
+converted only if it is valid and wanted.
 """
 
 from collections.abc import Collection, Mapping
@@ -29,83 +32,38 @@ def flatten_cubes(
     `labelled`. `selection` lists the wanted codes per name; a document with none of them is not
     unrolled at all.
     """
-    selection = selection or {}
-    cubes = _read_parts(documents, dimensions, labelled).withColumn("reason", _fault(dimensions))
-    valid = cubes.where("reason IS NULL AND n_cells > 0")
+    selection = {name: list(codes) for name, codes in (selection or {}).items()}
+    cubes = _read_shape(documents, dimensions).withColumn("reason", _fault(dimensions))
+    wanted = cubes.where("reason IS NULL AND n_cells > 0")
     for name, codes in selection.items():
-        valid = valid.where(F.arrays_overlap(f"{name}_codes", F.lit(list(codes))))
-
-    per_cube, per_cell = _coordinates(dimensions, labelled)
-    carried = (name for name in documents.columns if name != "body")
-    cells = _unroll(valid.withColumns(per_cube))
-    cells = cells.selectExpr(*carried, "cell_no", *per_cell, "cell_value")
+        wanted = wanted.where(F.arrays_overlap(f"{name}_codes", F.lit(codes)))
+
+    cells = _unroll(_read_content(wanted, dimensions, labelled)).selectExpr(
+        *(name for name in documents.columns if name != "body"),
+        "cell_no",
+        *(f"{name}_codes[{_place(name)}] AS {name}_code" for name in dimensions),
+        *(f"{name}_labels[{_place(name)}] AS {name}_label" for name in labelled),
+        "cell_value",
+    )
     for name, codes in selection.items():
-        cells = cells.where(F.col(f"{name}_code").isin(list(codes)))
+        cells = cells.where(F.col(f"{name}_code").isin(codes))
     return Screened(cells, cubes.where("reason IS NOT NULL").select(*documents.columns, "reason"))
 
 
-def _part(path: str, sql_type: str) -> str:
-    """SQL for a part of the document; null if it is absent or of another shape."""
-    return f"try_variant_get(parsed, '$[0].{path}', '{sql_type}')"
-
-
-def _number(variant: str) -> str:
-    """SQL for a JSON number. A plain cast would also turn "12" and true into numbers."""
-    is_other = f"schema_of_variant({variant}) IN ('STRING', 'BOOLEAN')"
-    return f"if({is_other}, NULL, try_cast({variant} AS double))"
-
-
-def _product(sizes: str) -> Column:
-    return F.expr(f"try_cast(aggregate({sizes}, 1D, (product, n) -> product * n) AS bigint)")
-
-
-def _dense_values() -> str:
-    """SQL for a dense `value`. Only a list with more than numbers in it is read entry by entry."""
-    return f"""coalesce(
-        if(contains(value_text, '"'), NULL, from_json(value_text, 'array<double>')),
-        transform({_part("value", "array<variant>")}, entry -> {_number("entry")}))"""
-
-
-def _sparse_values() -> str:
-    """SQL for a sparse `value` as a sorted list of cells. Keys that are no number are passed over."""
-    numbers = f"""coalesce(
-        if(contains(value_text, ':"'), NULL, from_json(value_text, 'map<string, double>')),
-        transform_values({_part("value", "map<string, variant>")}, (_, v) -> {_number("v")}))"""
-    return f"""sort_array(transform(
-        filter(map_entries({numbers}), entry -> entry.key RLIKE r'\\A(0|[1-9][0-9]{{0,17}})\\z'),
-        entry -> struct(bigint(entry.key) AS cell_no, entry.value AS number)))"""
-
-
-def _codes(category: str) -> str:
-    """SQL for a dimension's codes in order, from a list or from an object of positions."""
-    positions = f"map_entries({_part(f'{category}.index', 'map<string, bigint>')})"
-    by_position = f"sort_array(transform({positions}, e -> struct(e.value, e.key AS code))).code"
-    return f"coalesce({_part(f'{category}.index', 'array<string>')}, {by_position})"
-
-
-def _read_parts(
-    documents: DataFrame, dimensions: Mapping[str, str], labelled: Collection[str]
-) -> DataFrame:
-    """Parse each document once and lay its parts out as columns."""
+def _read_shape(documents: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
+    """Add the `parsed` document, its `ids`, `sizes` and `n_cells`, and each dimension's codes."""
     # The parser ignores whatever follows the first value. Putting the body in a list, ahead of its
     # own checksum, makes such trailing text visible.
     parsed = F.expr("try_parse_json(concat('[', body, ',', string(crc32(binary(body))), ']'))")
-    parts = {
+    shape = {
         "is_json": "try_variant_get(parsed, '$[1]', 'bigint') = crc32(binary(body))",
+        "is_sparse": f"{_part('value', 'struct<any: int>')} IS NOT NULL",
         "ids": _part("id", "array<string>"),
         "sizes": f"transform({_part('size', 'array<variant>')}, n -> {_number('n')})",
-        "dense": f"if(startswith(value_text, '['), {_dense_values()}, NULL)",
-        "sparse": f"if(startswith(value_text, '{{'), {_sparse_values()}, NULL)",
+        **{f"{name}_codes": _codes(dimension) for name, dimension in dimensions.items()},
     }
-    for name, dimension in dimensions.items():
-        category = f'dimension["{dimension}"].category'
-        parts[f"{name}_codes"] = _codes(category)
-        if name in labelled:
-            parts[f"{name}_names"] = _part(f"{category}.label", "map<string, string>")
-    cubes = compute_once(documents, parsed=parsed)
-    cubes = compute_once(cubes, value_text=F.to_json(F.expr(_part("value", "variant"))))
-    cubes = compute_once(cubes, **{name: F.expr(sql) for name, sql in parts.items()})
-    return cubes.withColumn("n_cells", _product("sizes"))
+    cubes = _add(compute_once(documents, parsed=parsed), shape)
+    return cubes.withColumn("n_cells", F.expr(_product("sizes")))
 
 
 def _fault(dimensions: Mapping[str, str]) -> Column:
@@ -115,32 +73,35 @@ def _fault(dimensions: Mapping[str, str]) -> Column:
         AND {name}_codes = array_distinct(array_compact({name}_codes))"""
         for name, dimension in dimensions.items()
     ]
+    one_value_per_cell = f"array_size({_part('value', 'array<struct<any: int>>')}) = n_cells"
     return first_failure(
         {
             "no body": F.isnotnull("body"),
             "not well-formed JSON": F.col("is_json"),
             "wrong dimensions": F.sort_array("ids") == F.lit(sorted(dimensions.values())),
             "codes do not match size": F.expr(" AND ".join(codes_match_size)),
-            "values do not match size": F.expr("sparse IS NOT NULL OR array_size(dense) = n_cells"),
+            "values do not match size": F.expr(f"is_sparse OR {one_value_per_cell}"),
         }
     )
 
 
-def _coordinates(
-    dimensions: Mapping[str, str], labelled: Collection[str]
-) -> tuple[dict[str, Column], list[str]]:
-    """What to work out once per cube, and the SQL that then reads a cell's codes off its number."""
-    per_cube, per_cell = {}, []
+def _read_content(
+    cubes: DataFrame, dimensions: Mapping[str, str], labelled: Collection[str]
+) -> DataFrame:
+    """Add the `dense` or `sparse` values, each dimension's stride, and the wanted labels."""
+    content = {
+        "dense": f"if(is_sparse, NULL, {_dense_values()})",
+        "sparse": f"if(is_sparse, {_sparse_values()}, NULL)",
+    }
     for name, dimension in dimensions.items():
         faster = f"slice(sizes, int(array_position(ids, '{dimension}')) + 1, {len(dimensions)})"
-        per_cube[f"{name}_stride"] = _product(faster)
-        place = f"int(cell_no div {name}_stride % size({name}_codes))"
-        per_cell.append(f"{name}_codes[{place}] AS {name}_code")
-        if name in labelled:
-            label = f"coalesce(try_element_at({name}_names, code), code)"
-            per_cube[f"{name}_labels"] = F.expr(f"transform({name}_codes, code -> {label})")
-            per_cell.append(f"{name}_labels[{place}] AS {name}_label")
-    return per_cube, per_cell
+        content[f"{name}_stride"] = _product(faster)
+    texts = {"value_text": f"to_json({_part('value', 'variant')})"}
+    for name in labelled:
+        texts[f"{name}_names"] = _category(dimensions[name], "label", "map<string, string>")
+        label = f"coalesce(try_element_at({name}_names, code), code)"
+        content[f"{name}_labels"] = f"transform({name}_codes, code -> {label})"
+    return _add(_add(cubes, texts), content)
 
 
 def _unroll(cubes: DataFrame) -> DataFrame:
@@ -149,7 +110,7 @@ def _unroll(cubes: DataFrame) -> DataFrame:
     def nulls(after: str, until: str) -> str:
         return f"array_repeat(double(NULL), int({until} - coalesce({after}.cell_no + 1, first)))"
 
-    # Each listed cell of a sparse block brings the nulls before it; the last ones follow at the end.
+    # Each listed cell of a sparse block brings the nulls before it; the last ones come at the end.
     listed = "filter(sparse, cell -> cell.cell_no >= first AND cell.cell_no < first + width)"
     filled = f"""concat(
         flatten(transform(listed, (cell, i) ->
@@ -163,3 +124,58 @@ def _unroll(cubes: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("block").alias("offset", "cell_value"))
         .withColumn("cell_no", F.expr("first + offset"))
     )
+
+
+def _add(cubes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return compute_once(cubes, **{name: F.expr(sql) for name, sql in columns.items()})
+
+
+def _part(path: str, sql_type: str) -> str:
+    """SQL for a part of the document; null if it is absent or of another shape.
+
+    Any object can be read as a struct, so that type tests a shape without converting its content.
+    """
+    return f"try_variant_get(parsed, '$[0].{path}', '{sql_type}')"
+
+
+def _category(dimension: str, field: str, sql_type: str) -> str:
+    return _part(f'dimension["{dimension}"].category.{field}', sql_type)
+
+
+def _codes(dimension: str) -> str:
+    """SQL for a dimension's codes in order, from a list or from an object of positions."""
+    positions = f"map_entries({_category(dimension, 'index', 'map<string, bigint>')})"
+    by_position = f"sort_array(transform({positions}, e -> struct(e.value, e.key AS code))).code"
+    return f"coalesce({_category(dimension, 'index', 'array<string>')}, {by_position})"
+
+
+def _place(name: str) -> str:
+    """SQL for a cell's position along a dimension."""
+    return f"int(cell_no div {name}_stride % size({name}_codes))"
+
+
+def _product(sizes: str) -> str:
+    return f"try_cast(aggregate({sizes}, 1D, (product, n) -> product * n) AS bigint)"
+
+
+def _number(variant: str) -> str:
+    """SQL for a JSON number. A plain cast would also turn "12" and true into numbers."""
+    is_other = f"schema_of_variant({variant}) IN ('STRING', 'BOOLEAN')"
+    return f"if({is_other}, NULL, try_cast({variant} AS double))"
+
+
+def _dense_values() -> str:
+    """SQL for a dense `value`. Only a list with more than numbers in it is read entry by entry."""
+    return f"""coalesce(
+        if(contains(value_text, '"'), NULL, from_json(value_text, 'array<double>')),
+        transform({_part("value", "array<variant>")}, entry -> {_number("entry")}))"""
+
+
+def _sparse_values() -> str:
+    """SQL for a sparse `value` as a sorted list of cells, less the keys that are no cell number."""
+    numbers = f"""coalesce(
+        if(contains(value_text, ':"'), NULL, from_json(value_text, 'map<string, double>')),
+        transform_values({_part("value", "map<string, variant>")}, (_, v) -> {_number("v")}))"""
+    return f"""sort_array(transform(
+        filter(map_entries({numbers}), entry -> entry.key RLIKE r'\\A(0|[1-9][0-9]{{0,17}})\\z'),
+        entry -> struct(bigint(entry.key) AS cell_no, entry.value AS number)))"""

@@ -24,10 +24,6 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._storage.listStatus(self._path)]
 
-    def n_bytes(self) -> int:
-        """The size of this file, or of all the files under this folder."""
-        return self._storage.getContentSummary(self._path).getLength()
-
     def n_files(self) -> int:
         """The number of files under this folder."""
         return self._storage.getContentSummary(self._path).getFileCount()

@@ -56,9 +56,6 @@ _DOCUMENT_TABLES = {
     "company_files": ("file_id", "received_at"),
 }
 
-# The usual size of a Parquet row group, which is the least that one task can read.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def input_path(input_dir: str, name: str) -> str:
     """Where an input table lies as Parquet."""
@@ -67,23 +64,10 @@ def input_path(input_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
-    path, folder = input_path(input_dir, name), f"{input_dir}/{name}"
+    folder = f"{input_dir}/{name}"
     if name in _DOCUMENT_TABLES and Location(spark, folder).exists():
         documents = read_documents(spark, folder, *_DOCUMENT_TABLES[name])
         return documents.select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
     if name == "name_list_lines" and Location(spark, folder).exists():
         return read_name_lists(spark, {sex: f"{folder}/{sex}.txt" for sex in ("female", "male")})
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
-    return _spread_if_small(rows, path) if name in _DOCUMENT_TABLES else rows
-
-
-def _spread_if_small(documents: DataFrame, path: str) -> DataFrame:
-    """Deal documents out to all cores if their files are too small to give each core a part.
-
-    Parsing a document costs far more than moving it. A large table is not shuffled.
-    """
-    spark = documents.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if Location(spark, path).n_bytes() < cores * _ROW_GROUP_BYTES:
-        return documents.repartition(cores, documents.columns[0])
-    return documents
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(input_dir, name))

@@ -5,14 +5,13 @@ import pytest
 
 from sharetrack.operators.joins import BROADCAST_LIMIT_SETTING
 from sharetrack.session import build_session, local_settings
+from tests.builders import write_inputs
 from tests.odd_inputs import write_odd_inputs
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # The tests run thousands of tiny stages, which are over before an optimising compiler pays off.
-    jvm = {"spark.driver.memory": "3g", "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"}
-    session = build_session("tests", {**local_settings(3), **jvm})
+    session = build_session("tests", {**local_settings(3), "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -37,6 +36,11 @@ def odd_dir(tmp_path_factory):
     return write_odd_inputs(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"), name_dictionary=[])
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
@@ -57,7 +61,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Take the ways meant for large data: nothing fits a broadcast, and no partitions are merged."""
+    """Take the ways meant for large data: nothing fits a broadcast, and no partitions merge."""
     configure(
         {
             BROADCAST_LIMIT_SETTING: "-1",

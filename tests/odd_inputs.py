@@ -71,7 +71,9 @@ def _exports(draw: random.Random, directory: list[dict]) -> list[dict]:
         datetime(2024, 12, 9): 30,
         datetime(2025, 2, 1): 80,
     }
-    rows = [{**row, "fetched_at": at} for at, n in sizes.items() for row in draw.choices(directory, k=n)]
+    rows = [
+        {**row, "fetched_at": at} for at, n in sizes.items() for row in draw.choices(directory, k=n)
+    ]
     nobody_current = member("gone", end_text="2020-02-02", fetched_at=datetime(2024, 1, 5))
     return [*rows, nobody_current]
 
@@ -106,7 +108,10 @@ def _sheets(draw: random.Random) -> list[tuple]:
         ("hires", ""),
         ("hires", None),
     ]
-    return [(n, kind, datetime(2025, 1, draw.randint(1, 2)), b) for n, (kind, b) in enumerate(bodies)]
+    return [
+        (n, kind, datetime(2025, 1, draw.randint(1, 2)), body)
+        for n, (kind, body) in enumerate(bodies)
+    ]
 
 
 def _cube(draw: random.Random) -> str:
@@ -151,7 +156,8 @@ def _admissions(draw: random.Random) -> list[tuple]:
 
 def _company_files(draw: random.Random) -> list[tuple]:
     header = "company;n_total;n_women"
-    lines = ['"a;""b""";"10";""', '"";;', ";;", 'a"b;1;1', '"a;1;1', '"a" ;1;1', "a; 1;1", "a;1", ""]
+    lines = ['"a;""b""";"10";""', '"";;', ";;", 'a"b;1;1', '"a;1;1', '"a" ;1;1', "a; 1;1"]
+    lines += ["a;1", ""]
     lines += ["a;1;1;", "Kvesto;8;1", "kvesto;0;0", "Blåfnugg;2;3", '"Skinnevik Drift";5;1']
     lines += ['"""";1;1', f"Big;{'9' * 18};{'9' * 17}", f'"{"x" * 20_000}";1000;1']
     sized = [f"C{draw.randint(1, 25)};{draw.choice([9, 10, 40, 100])};{n % 9}" for n in range(60)]
@@ -170,7 +176,11 @@ def write_odd_inputs(folder: Path, seed: int = 1) -> str:
     """Write the tables and return their folder."""
     draw = random.Random(seed)
     directory = _directory(draw)
-    lists = {"female": ["Eli\r", " Jo", "Kim", "", "ada "], "male": ["\tJo", "Jo"], "other": ["Ada"]}
+    lists = {
+        "female": ["Eli\r", " Jo", "Kim", "", "ada "],
+        "male": ["\tJo", "Jo"],
+        "other": ["Ada"],
+    }
     return write_inputs(
         folder,
         member_snapshots=[*directory, member("early", loaded_month=month(-5), start_text=None)],

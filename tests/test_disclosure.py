@@ -19,7 +19,9 @@ def solvable_cells(truth, hidden):
     solvable = []
     for role in {key[2] for key in hidden} - {None}:
         unknown = [key for key in hidden if key[2] == role]
-        equations = [[(m == at) * (-1 if area is None else 1) for m, area, _ in unknown] for at in months]
+        equations = [
+            [(m == at) * (-1 if area is None else 1) for m, area, _ in unknown] for at in months
+        ]
         for cell, counts in truth.items():
             earlier = (before.get(cell[0]), *cell[1:])
             if cell[2] == role and truth.get(earlier) == counts:
@@ -82,11 +84,13 @@ def hidden_areas(spark, months):
 
 def test_a_newcomer_among_unchanged_hidden_cells_gets_the_cheapest_cover(spark):
     steady = {"a": 6, "b": 7}
-    hidden = hidden_areas(spark, [{**steady, "c": 20, "d": 30}, {**steady, "c": 21, "d": 31, "e": 1}])
+    months = [{**steady, "c": 20, "d": 30}, {**steady, "c": 21, "d": 31, "e": 1}]
+    hidden = hidden_areas(spark, months)
     small = {(number, area, "r") for number in (1, 2) for area in steady} | {(2, "e", "r")}
     assert hidden == small | {(1, "c", "r")}
 
 
 def test_an_area_does_not_give_away_its_role_nor_a_role_the_rest_of_its_area(spark):
     assert hidden_areas(spark, [{"a": 95, "b": 20}]) == {(1, "a", "r"), (1, "b", "r")}
-    assert hidden_areas(spark, [{"a": 3, "b": 100}]) == {(1, "a", "r"), (1, "b", "r"), (1, "b", None)}
+    hidden = hidden_areas(spark, [{"a": 3, "b": 100}])
+    assert hidden == {(1, "a", "r"), (1, "b", "r"), (1, "b", None)}

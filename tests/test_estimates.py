@@ -36,7 +36,8 @@ def test_tenure_percentiles_are_tenures_near_their_rank(spark, input_dir):
         assert row.n_people == len(tenures)
         for quantile, days in zip((0.25, 0.5, 0.9), row[4:]):
             ranks = [rank for rank, tenure in enumerate(tenures, 1) if tenure == days]
-            assert min(abs(rank - quantile * len(tenures)) for rank in ranks) <= 0.01 * len(tenures) + 1
+            error = min(abs(rank - quantile * len(tenures)) for rank in ranks)
+            assert error <= 0.01 * len(tenures) + 1
 
 
 def test_the_sample_takes_real_people_and_its_weights_add_up(spark, input_dir):
@@ -69,7 +70,8 @@ def test_the_interval_agrees_with_an_ordinary_bootstrap(spark, tmp_path):
     totals = {2020: draw.integers(1, 4, 2000), 2021: draw.integers(1, 40, 300)}
     women = {year: draw.binomial(total, 0.3) for year, total in totals.items()}
     rows = [(None, f"1.1.{y}", int(n), int(w)) for y in totals for n, w in zip(totals[y], women[y])]
-    unusable = [(1, "1.1.2020", 0, 0), (1, "1.1.2020", 1, 2), (1, "1.1.2020", 1, None), (1, "x", 1, 1)]
+    unusable = [(1, "1.1.2020", 0, 0), (1, "1.1.2020", 1, 2), (1, "1.1.2020", 1, None)]
+    unusable.append((1, "x", 1, 1))
     input_dir = write_inputs(tmp_path, vacancy_hires=[*rows, *unusable, (1, "1.1.2022", 4, 1)])
     hires = read_input(spark, input_dir, "vacancy_hires")
 

@@ -18,11 +18,18 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for _, purpose in lines)
 
 
+def test_a_job_is_described_with_its_parameters(capsys):
+    main(["describe", "label_review_sample"])
+    description = capsys.readouterr().out
+    assert "checking their labels by hand" in description and "sample_size = 5" in description
+
+
 def test_a_job_runs_with_parameters_and_writes_its_result(spark, tmp_path):
     body = "company;n_total;n_women\na;4;1\nb;2;1"
     input_dir = write_inputs(tmp_path, company_files=[(1, datetime(2025, 1, 1), body)])
     params, result = '{"excluded": ["a"], "placements": [["top", ["b"]]]}', str(tmp_path / "result")
-    main(["run", "company_comparison", "--input", input_dir, "--params", params, "--result", result])
+    arguments = ["--input", input_dir, "--params", params, "--result", result]
+    main(["run", "company_comparison", *arguments])
     assert spark.read.parquet(result).collect() == [(1, 3, "b", 2, 1, 50.0, "top")]
 
 
@@ -74,4 +81,5 @@ def test_changes_are_found_over_more_months_than_a_word_has_bits(spark, tmp_path
     rows += [member("restless", n, role_list=str(n // 2)) for n in range(130) if n % 5]
     rows += [member(f"brief{n}", n) for n in (61, 62, 63, 64, 124, 125)]
     input_dir = write_inputs(tmp_path, member_snapshots=rows)
-    assert_matches_sql(JOBS["snapshot_changes"](spark, input_dir), connect(input_dir), "snapshot_changes")
+    changes = JOBS["snapshot_changes"](spark, input_dir)
+    assert_matches_sql(changes, connect(input_dir), "snapshot_changes")

@@ -1,21 +1,39 @@
 """Every job whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
 
 from sharetrack.catalog import JOBS
 from sharetrack.crosscheck import crosscheck_names
+from sharetrack.session import checkpoint
 from tests.comparison import assert_matches_sql, connect
 
 database = cache(connect)
 
 
-@pytest.mark.parametrize("inputs", ["small_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The outcome of each selected case. Small jobs mostly plan, so several are run at a time."""
+
+    def run(name, input_dir):
+        return checkpoint(JOBS[name](spark, input_dir))
+
+    selected = (item for item in request.session.items if item.function is test_job_matches_sql)
+    cases = [(item.callspec.params["name"], item.callspec.params["inputs"]) for item in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (name, inputs): pool.submit(run, name, request.getfixturevalue(inputs))
+            for name, inputs in cases
+        }
+
+
+@pytest.mark.parametrize("inputs", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in crosscheck_names()])
-def test_job_matches_sql(spark, request, name, inputs):
+def test_job_matches_sql(results, request, name, inputs):
     input_dir = request.getfixturevalue(inputs)
-    assert_matches_sql(JOBS[name](spark, input_dir), database(input_dir), name)
+    assert_matches_sql(results[name, inputs].result(), database(input_dir), name)
 
 
 @pytest.mark.parametrize(

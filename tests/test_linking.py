@@ -9,7 +9,8 @@ from tests.builders import member, write_inputs
 
 def test_rows_are_linked_by_the_best_evidence_or_kept_apart(spark, tmp_path):
     def keyless(given_names, surname, **fields):
-        return member("x", given_names=given_names, surname=surname, **{"ident": None, "email": None, **fields})
+        fields = {"ident": None, "email": None, **fields}
+        return member("x", given_names=given_names, surname=surname, **fields)
 
     rows = [
         member("a", given_names="Adéle", surname="Berg"),
@@ -52,7 +53,8 @@ def test_people_are_found_again_after_their_keys_are_blanked(spark, medium_dir):
     links = link_records(snapshots.where(~in_test_month).union(blanked))
 
     record = ["given_names", "surname", "team", "start_text"]
-    guesses = links.where("ident IS NULL AND email IS NULL").select(*record, "person_id", "matched_by")
+    keyless = links.where("ident IS NULL AND email IS NULL")
+    guesses = keyless.select(*record, "person_id", "matched_by")
     own_idents = snapshots.groupBy(F.lower(F.trim("email")).alias("email")).agg(
         F.collect_set("ident").alias("idents")
     )

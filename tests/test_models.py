@@ -71,7 +71,9 @@ def test_the_forecast_extends_a_line_without_seeing_the_test_quarters(spark):
 
 def test_expected_leavers_beat_the_overall_rate(spark, large_dir, warehouse):
     teams = JOBS["expected_leavers"](spark, large_dir, warehouse.path).toPandas()
-    error, baseline = (((teams[c] - teams.n_left) ** 2).sum() for c in ("expected_left", "baseline_left"))
+    error, baseline = (
+        ((teams[column] - teams.n_left) ** 2).sum() for column in ("expected_left", "baseline_left")
+    )
     assert len(teams) >= 1000 and error <= 0.85 * baseline
     assert teams.expected_left.between(0, teams.n_people).all()
     report = warehouse.load("reports/leaver_error").first()
@@ -137,3 +139,16 @@ def test_equal_profiles_share_a_kind_even_without_roles(spark, tmp_path):
     a, b, c, d = sorted(found.collect())
     assert a.team_kind == b.team_kind != c.team_kind == d.team_kind
     assert [row.distance for row in (a, b, c, d)] == [0.0] * 4
+
+
+def test_there_can_be_fewer_teams_than_kinds(spark, tmp_path):
+    def roles(first):
+        return ", ".join(f"role {n}" for n in range(first, first + 20))
+
+    rows = [
+        member(f"{team}{n}", team=team, role_list=roles(first))
+        for first, team in enumerate("abc")
+        for n in range(5)
+    ]
+    found = JOBS["cluster_teams_by_roles"](spark, write_inputs(tmp_path, member_snapshots=rows))
+    assert sorted(found.select("team_kind", "distance").collect()) == [(1, 0), (2, 0), (3, 0)]

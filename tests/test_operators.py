@@ -10,10 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sharetrack.operators import ranking
-from sharetrack.operators.calendar import Months
+from sharetrack.operators.calendar import Months, latest_month_where
 from sharetrack.operators.dedup import keep_greatest, nulls_greatest
 from sharetrack.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_on, lookup
-from sharetrack.operators.patterns import find_patterns, find_substrings
+from sharetrack.operators.patterns import FEW_PATTERNS, find_patterns, find_substrings
 from sharetrack.operators.reshape import pivot_unique, repeat_in_order
 from sharetrack.operators.spelling import one_edit_keys
 from tests.builders import month
@@ -29,7 +29,8 @@ def words(alphabet, longest):
 
 
 @pytest.mark.parametrize(
-    "how, nulls_match", [("inner", True), ("left", False), ("left_semi", False), ("left_anti", True)]
+    "how, nulls_match",
+    [("inner", True), ("left", False), ("left_semi", False), ("left_anti", True)],
 )
 def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how, nulls_match):
     rows = spark.range(300).selectExpr("if(id < 100, NULL, greatest(id, 280)) AS key")
@@ -46,6 +47,22 @@ def test_salted_lookup_spreads_copies_of_one_row(spark, as_if_large, configure):
     assert sum(sizes) == 4000 and max(sizes) < 4000 / 3
 
 
+def test_a_repeated_task_salts_its_rows_alike_whatever_order_they_come_in(spark, as_if_large):
+    def destinations(numbers):
+        rows = spark.range(300, numPartitions=1).selectExpr("'hot' AS key", f"{numbers} AS n")
+        joined = lookup(rows, strings(spark, "key", ["hot"]), ["key"])
+        return dict(joined.select("n", F.spark_partition_id()).collect())
+
+    first_attempt = destinations("id")
+    assert first_attempt == destinations("299 - id") and len(set(first_attempt.values())) > 1
+
+
+def test_evenly_spread_keys_are_joined_without_salt(spark, as_if_large, capsys):
+    joined = lookup(spark.range(1000), spark.range(500, 2000), ["id"])
+    joined.explain()
+    assert "_salt" not in capsys.readouterr().out and joined.count() == 500
+
+
 def test_the_broadcast_check_measures_text_and_not_rows(spark, configure):
     configure({BROADCAST_LIMIT_SETTING: "1000"})
     assert fits_broadcast(strings(spark, "x", ["a"] * 20))
@@ -65,10 +82,19 @@ def test_months_step_over_gaps(spark):
     assert found == [(None, month(4)), (month(1), month(5)), (month(4), None)]
 
 
+@pytest.mark.parametrize("at_most, expected", [(3, month(3)), (2, month(2)), (0, None)])
+def test_the_latest_month_is_the_latest_that_meets_the_condition(spark, at_most, expected):
+    rows = spark.createDataFrame([(month(n), n) for n in (1, 2, 3)], "m date, n int")
+    found = latest_month_where(rows, "m", F.col("n") <= at_most)
+    assert spark.range(1).select(found).first()[0] == expected
+
+
 @pytest.fixture
 def scores():
     draw = random.Random(0)
-    spread = [(draw.choice("aaab"), float(draw.choice([7, draw.randint(0, 40)]))) for _ in range(200)]
+    spread = [
+        (draw.choice("aaab"), float(draw.choice([7, draw.randint(0, 40)]))) for _ in range(200)
+    ]
     return [*spread, ("alone", 1.0)]
 
 
@@ -94,8 +120,10 @@ def test_quantiles_are_exact(spark, as_if_large, scores):
     assert_same_rows(ranking.exact_quantiles(rows, ["g"], "v", quantiles).collect(), expected)
 
 
-def test_anchored_search_finds_what_trying_every_pair_finds(spark):
-    patterns = ["", "a", "ab", "ab?", "ab*c", "ab{0}c", "ab+", "a|c", "^b", "c$", "a.c", ".b", ".?b"]
+@pytest.mark.parametrize("few", [0, FEW_PATTERNS], ids=["anchored", "as constants"])
+def test_search_finds_what_trying_every_pair_finds(spark, few):
+    patterns = ["", "a", "ab", "ab?", "ab*c", "ab{0}c", "ab+", "a|c", "^b", "c$", "a.c"]
+    patterns += [".b", ".?b"]
     patterns += ["(a)b", "a(b|c)", "[bc]a", r"a\.", "a)", "*", "(?i)AB", "😀b", "abcabcab", "b" * 20]
     texts = words("abc", 3) + ["a.", "a\rc", "a\nc", "c\n", "x😀b", "a)", "cabcabcabc", "b" * 21]
 
@@ -107,13 +135,15 @@ def test_anchored_search_finds_what_trying_every_pair_finds(spark):
 
     frames = strings(spark, "text", texts), strings(spark, "pattern", patterns)
     pairs = list(itertools.product(texts, patterns))
-    assert_same_rows(find_patterns(*frames).collect(), [(t, p) for t, p in pairs if found(p, t)])
-    assert_same_rows(find_substrings(*frames).collect(), [(t, p) for t, p in pairs if p in t])
+    searched, contained = find_patterns(*frames, few), find_substrings(*frames, few)
+    assert_same_rows(searched.collect(), [(t, p) for t, p in pairs if found(p, t)])
+    assert_same_rows(contained.collect(), [(t, p) for t, p in pairs if p in t])
 
 
-def test_texts_share_a_key_exactly_when_one_edit_apart(spark):
+@pytest.mark.parametrize("stem", ["", "z" * 31], ids=["short", "around the digest length"])
+def test_texts_share_a_key_exactly_when_one_edit_apart(spark, stem):
     alphabet = "a1:😀"
-    texts = words(alphabet, 3)
+    texts = [stem + word for word in words(alphabet, 3)]
     keyed = strings(spark, "text", texts).select("text", one_edit_keys("text")).collect()
     keys = {text: set(map(str, found)) for text, found in keyed}
     for text in texts:

@@ -14,7 +14,7 @@ from sharetrack.sources import cubes
 from sharetrack.sources.company_files import parse_company_files
 from sharetrack.sources.delimited import read_delimited, write_delimited
 from sharetrack.sources.files import read_documents, read_name_lists
-from sharetrack.sources.inputs import INPUT_SCHEMAS
+from sharetrack.sources.inputs import INPUT_SCHEMAS, read_input
 from sharetrack.sources.registry import Registry, conform
 from sharetrack.sources.sheets import parse_sheets
 from tests.builders import DICTIONARY, cube, cube_text, sheet
@@ -74,8 +74,10 @@ def test_every_sheet_and_line_is_either_read_or_quarantined(spark):
         ("hires", None),
     ]
     sheets = [(n, kind, NOON, body) for n, (kind, body) in enumerate(bodies)]
-    rows, rejected = parse_sheets(spark.createDataFrame(sheets, INPUT_SCHEMAS["recruitment_sheets"]))
-    assert rows.select("line_no", "vacancy_id", "date_text", "n_women").collect() == [(9, 3, None, 1)]
+    delivered = spark.createDataFrame(sheets, INPUT_SCHEMAS["recruitment_sheets"])
+    rows, rejected = parse_sheets(delivered)
+    fields = rows.select("line_no", "vacancy_id", "date_text", "n_women")
+    assert fields.collect() == [(9, 3, None, 1)]
     expected = [
         (0, 11, "wrong number of fields"),
         (0, 12, "n_total is not a whole number"),
@@ -91,7 +93,8 @@ def test_company_files_are_read_from_a_folder_and_screened(spark, tmp_path):
     lines = ["\ufeffcompany;n_total;n_women", '"Å;""B""";"7";', '"open;1;1', "C; 1;1"]
     (tmp_path / "good.csv").write_bytes("\r\n".join(lines).encode())
     (tmp_path / "commas.csv").write_bytes(b"company,n_total,n_women")
-    rows, rejected = parse_company_files(read_documents(spark, str(tmp_path), "file_id", "received_at"))
+    files = read_documents(spark, str(tmp_path), "file_id", "received_at")
+    rows, rejected = parse_company_files(files)
     assert rows.select("company", "n_total", "n_women").collect() == [('Å;"B"', 7, None)]
     assert dict(rejected.select("line_no", "reason").collect()) == {
         None: "wrong header",
@@ -109,6 +112,29 @@ def test_name_files_override_the_dictionary_and_the_male_list_wins(spark, tmp_pa
     assert dict(labels.select("first_name", "label").collect()) == expected
 
 
+@pytest.mark.parametrize(
+    "table, files, columns, expected",
+    [
+        ("labour_cubes", {"a.json": "{}"}, ["body"], [("{}",)]),
+        ("company_files", {"a.csv": "x\r\n"}, ["body"], [("x\r\n",)]),
+        ("recruitment_sheets", {"sheet_kind=hires/a": "x"}, ["sheet_kind"], [("hires",)]),
+        (
+            "name_list_lines",
+            {"female.txt": "Ada\n\nIda\n", "male.txt": ""},
+            ["list_name", "line_no", "line_text"],
+            [("female", 1, "Ada"), ("female", 2, ""), ("female", 3, "Ida")],
+        ),
+    ],
+)
+def test_delivered_files_can_stand_in_for_a_table(spark, tmp_path, table, files, columns, expected):
+    for name, text in files.items():
+        (tmp_path / table / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / table / name).write_bytes(text.encode())
+    rows = read_input(spark, str(tmp_path), table)
+    assert rows.dtypes == spark.createDataFrame([], INPUT_SCHEMAS[table]).dtypes
+    assert_same_rows(rows.select(columns).collect(), expected)
+
+
 def test_delimited_files_keep_every_awkward_value(spark, tmp_path):
     pieces = ["", " ", ";", '"', "\\", "\n", "\r", "\t", "\0", "#", "ø", "\ufeff"]
     values = {"".join(parts) for parts in itertools.product(pieces, repeat=3)}

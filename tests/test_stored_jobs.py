@@ -4,7 +4,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from sharetrack.catalog import JOBS
 from sharetrack.plans.benchmarks.labour_cells import merge_responses
@@ -32,7 +31,9 @@ def run(spark, warehouse):
     return run_and_check
 
 
-def test_people_are_stored_without_personal_data_and_bad_dates_are_set_aside(run, warehouse, tmp_path):
+def test_people_are_stored_without_personal_data_and_bad_dates_are_set_aside(
+    run, warehouse, tmp_path
+):
     rows = [
         member("a", area="North"),
         member("a", area="South", given_names="Bo-Ada"),
@@ -98,9 +99,12 @@ def test_stored_people_catch_up_with_new_and_late_months(run, tmp_path, name, af
     run(name, inputs(1, 2, 3, 4, 5), **after_late_month)
 
 
-def test_relabelling_needs_no_history_and_writes_nothing_the_second_time(spark, warehouse, tmp_path):
+def test_relabelling_needs_no_history_and_writes_nothing_the_second_time(
+    spark, warehouse, tmp_path
+):
     people = [member("a", given_names="Kim"), member("b")]
-    JOBS["clean_and_label"](spark, write_inputs(tmp_path / "a", member_snapshots=people), warehouse.path)
+    history = write_inputs(tmp_path / "a", member_snapshots=people)
+    JOBS["clean_and_label"](spark, history, warehouse.path)
     lists = write_inputs(tmp_path / "b", name_list_lines=[("male", 1, "Kim")])
 
     def relabel():
@@ -134,17 +138,20 @@ def test_a_newer_null_cell_survives_late_and_repeated_batches(spark, warehouse):
 def test_the_yearly_report_writes_its_charts_and_its_undated_rows(run, warehouse, tmp_path):
     applicants = [(1, "a", "1.1.2020", 8, 2), (2, "b", None, 4, 1), (3, "c", "soon", 1, 1)]
     hires = [(2, "1.1.2022", 3, 1), (3, "1.1.2022", 1, 1)]
-    run("yearly_recruitment", write_inputs(tmp_path, vacancy_applicants=applicants, vacancy_hires=hires))
+    input_dir = write_inputs(tmp_path, vacancy_applicants=applicants, vacancy_hires=hires)
+    run("yearly_recruitment", input_dir)
     men = warehouse.load("charts/hires").where("series = 'hires_men'").drop("series")
     assert dict(men.collect()) == {2020: 0, 2021: 0, 2022: 2}
     assert warehouse.load("charts/recruitment_shares").count() == 6
-    assert [row.vacancy_id for row in warehouse.load("quarantine/undated_vacancies").collect()] == [3]
+    undated = warehouse.load("quarantine/undated_vacancies")
+    assert [row.vacancy_id for row in undated.collect()] == [3]
 
 
 def test_conformed_rows_can_be_appended(spark, warehouse, tmp_path):
     input_dir = write_inputs(tmp_path, study_admissions=[(1, 2020, 1.0, 2.0), (1, 2020, 0.5, 2.0)])
     for append, n_rows in [(False, 1), (True, 2), (False, 1)]:
-        assert JOBS["conform_to_registry"](spark, input_dir, warehouse.path, append).count() == n_rows
+        stored = JOBS["conform_to_registry"](spark, input_dir, warehouse.path, append)
+        assert stored.count() == n_rows
     assert warehouse.load("quarantine/admissions").first().reason.startswith("offers_women")
 
 

@@ -1,19 +1,23 @@
-"""Each stream gets two deliveries, and is stopped while it stores the second."""
+"""Streams give the same tables through stops, late rows and any order of arrival."""
 
+import random
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sharetrack.catalog import JOBS
 from sharetrack.plans.people.labels import read_name_labels
+from sharetrack.sources.inputs import INPUT_SCHEMAS, input_path
 from sharetrack.sources.warehouse import Warehouse
 from sharetrack.streaming.directory import ingest_exports, track_area_stats, track_presence_spells
 from sharetrack.streaming.labour import track_labour_shares
 from sharetrack.streaming.landing import Landing
 from sharetrack.streaming.recruitment import track_applicant_totals
 from tests.builders import cube_text, member, month, write_inputs, write_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.stops import stop_before_commit
 
 
@@ -24,6 +28,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def deliver(warehouse, tmp_path):
+    """Give a stream two deliveries, and stop it once while it stores the second."""
+
     def deliver_twice(start, source, result, first, second):
         folder, table = tmp_path / "landing", warehouse.table(result)
 
@@ -73,7 +79,8 @@ def test_a_late_month_joins_two_spells(deliver):
 def test_a_fuller_count_takes_its_vacancy_to_another_quarter(deliver):
     first = [(1, "a", "1.2.2024", 5, 1), (2, "b", "soon", 7, None)]
     second = [(1, "a", "1.5.2024", 6, 2), (2, "b", "1.5.2024", 3, 1)]
-    stored = deliver(track_applicant_totals, "vacancy_applicants", "applicant_totals", first, second)
+    tables = "vacancy_applicants", "applicant_totals"
+    stored = deliver(track_applicant_totals, *tables, first, second)
     assert_same_rows(stored.collect(), [(date(2024, 4, 1), 1, 6, 2), (None, 1, 7, 0)])
 
 
@@ -87,3 +94,24 @@ def test_the_newest_quarter_wins_over_the_newest_response(deliver, warehouse):
     stored = deliver(track_labour_shares, "labour_cubes", "labour_shares", first, second)
     assert stored.select("response_id", "pct_women").collect() == [(3, 20.0)]
     assert warehouse.table("quarantine/labour_responses").read().count() == 1
+
+
+@pytest.fixture(scope="module")
+def scattered_dir(odd_dir, tmp_path_factory):
+    """The odd tables as folders, with their rows dealt to files at random."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for table in INPUT_SCHEMAS:
+        rows = pq.read_table(input_path(odd_dir, table)).to_pylist()
+        random.Random(0).shuffle(rows)
+        for part in range(3):
+            write_table(folder / f"{table}.parquet" / f"{part}.parquet", table, rows[part::3])
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_folder_is_streamed_where_it_lies_in_any_order(spark, scattered_dir, tmp_path, name):
+    for _ in range(2):
+        result = JOBS[name](spark, scattered_dir, str(tmp_path))
+        assert_matches_sql(result, connect(scattered_dir), name)
+        assert len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) == 2
+    assert not (tmp_path / "landing").exists()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sharetrack.session import scratch_path
 from sharetrack.sources.warehouse import Warehouse
 from tests.builders import month
+from tests.stops import Stopped, stop_before_commit
 
 
 @pytest.fixture
@@ -78,6 +79,18 @@ def test_rows_that_do_not_fit_a_table_are_refused(warehouse, counts):
         warehouse.load("never/saved")
 
 
+def test_only_superseded_and_unfinished_versions_are_unused(warehouse, counts):
+    table = warehouse.table("area_stats")
+    for months in ([(1, 10), (2, 20)], [(2, 21)], [(2, 22)]):
+        table.replace_months(counts(*months))
+    for _ in range(2):
+        warehouse.save("reports/x", counts((1, 10)))
+    with stop_before_commit("x"), pytest.raises(Stopped):
+        warehouse.save("reports/x", counts((1, 11)))
+    unused = {path.removeprefix(warehouse.path) for path in warehouse.unused_paths()}
+    assert unused == {"/area_stats/version=2", "/reports/x/version=1", "/reports/x/version=3"}
+
+
 class ClusterContext:
     """Stands in for the context of a cluster session."""
 
@@ -91,7 +104,10 @@ class ClusterContext:
 
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
-    shared = SimpleNamespace(sparkContext=ClusterContext(), conf={"spark.checkpoint.dir": "hdfs:/x"})
+    settings = {"spark.checkpoint.dir": "hdfs:/x"}
+    shared = SimpleNamespace(sparkContext=ClusterContext(), conf=settings)
     assert scratch_path(shared, "table").startswith("hdfs:/x/table-")
+    settings["spark.checkpoint.dir"] = "hdfs:/y"
+    assert scratch_path(shared, "table").startswith("hdfs:/y/table-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=ClusterContext(), conf={}), "table")
