@@ -66,23 +66,21 @@ class Months:
         return self.at(self.position(month) + 1)
 
 
-def latest_date(rows: DataFrame, column: ColumnOrName) -> date | None:
-    """The greatest value of a date column; None if there are no rows."""
-    return rows.agg(F.max(column)).first()[0]
-
-
-def latest_month(rows: DataFrame, column: str) -> Column:
-    """The greatest month as a constant, which unlike a subquery lets a scan skip row groups."""
-    return date_literal(latest_date(rows, column))
+def latest_date(rows: DataFrame, column: ColumnOrName, having: Column | None = None) -> date | None:
+    """The greatest value of a date column among the rows that meet `having`; None without any.
 
+    That is nearly always the greatest date of all, and then `having` is tested on no other.
+    """
+    latest = rows.agg(F.max(column)).first()[0]
+    if having is None:
+        return latest
+    wanted, is_latest = rows.where(having), as_column(column) == date_literal(latest)
+    return latest_date(wanted, column) if wanted.where(is_latest).isEmpty() else latest
 
-def latest_month_where(rows: DataFrame, column: str, condition: Column) -> Column:
-    """The greatest month with a row that meets a costly `condition`.
 
-    That is nearly always the greatest month of all, and then no other month is searched.
-    """
-    month, wanted = latest_month(rows, column), rows.where(condition)
-    return latest_month(wanted, column) if wanted.where(F.col(column) == month).isEmpty() else month
+def latest_month(rows: DataFrame, column: str, having: Column | None = None) -> Column:
+    """`latest_date` as a constant, which unlike a subquery lets a scan skip row groups."""
+    return date_literal(latest_date(rows, column, having))
 
 
 def in_latest_month(rows: DataFrame, column: str) -> DataFrame:

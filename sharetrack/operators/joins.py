@@ -15,6 +15,9 @@ _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType)
 # Keys are counted in hash buckets, this many for each shuffle partition.
 _BUCKETS_PER_PARTITION = 16
 
+# A crowded bucket is cut finer than it needs, since several of its parts may land in one partition.
+_SALTS_PER_PARTITION = 4
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """The size of a row in memory: a word for itself and for each field, plus all variable data."""
@@ -80,9 +83,9 @@ def _crowded_buckets(rows: DataFrame, bucket: Column, partitions: int) -> DataFr
     There are fewer of them than partitions, which bounds their broadcast.
     """
     loads = checkpoint(rows.groupBy(bucket.alias("_bucket")).count())
-    average = loads.agg(F.sum("count") / partitions).scalar()
-    needs = loads.select("_bucket", F.ceil(F.col("count") / average).alias("_n_salts"))
-    return needs.where("_n_salts > 1")
+    fills = F.col("count") / loads.agg(F.sum("count") / partitions).scalar()
+    n_salts = F.ceil(fills * _SALTS_PER_PARTITION).alias("_n_salts")
+    return checkpoint(loads.where(fills > 1).select("_bucket", n_salts))
 
 
 def _salt(

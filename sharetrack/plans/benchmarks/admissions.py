@@ -20,8 +20,8 @@ LABOUR_SERIES = "IT ansatte"
 # The yearly percentages that the dashboard has kept by hand, from the first year on.
 TYPED_FIRST_YEAR = 2005
 TYPED_PERCENTS = (
-    *(18.2, 18.9, 19.7, 20.2, 21.1, 21.6, 22.7, 23.4, 24.2, 25.1),
-    *(25.9, 26.6, 27.8, 28.4, 29.5, 30.3, 31.6, 32.2, 33.4, 34.6),
+    18.2, 18.9, 19.7, 20.2, 21.1, 21.6, 22.7, 23.4, 24.2, 25.1,
+    25.9, 26.6, 27.8, 28.4, 29.5, 30.3, 31.6, 32.2, 33.4, 34.6,
 )
 
 _OFFERS = ["offers_women", "offers_total"]

@@ -81,8 +81,9 @@ def _without_shared_keys(records: DataFrame) -> DataFrame:
 
 def _sole_people(sought: DataFrame, known: DataFrame) -> DataFrame:
     """The `sought` rows whose `clue` is given by just one known person, who is added as `match`."""
+    clues = checkpoint(sought.select("clue").distinct())
     pointers = checkpoint(
-        lookup(known, checkpoint(sought.select("clue").distinct()), ["clue"], "left_semi")
+        lookup(known.select("clue", "person_id"), clues, ["clue"], "left_semi")
         .groupBy("clue")
         .agg(F.min("person_id").alias("match"), F.max("person_id").alias("other"))
         .where("match = other")
@@ -104,6 +105,22 @@ def _exact_votes(unknown: DataFrame, known: DataFrame) -> DataFrame:
     return _sole_people(sought.dropna(), given.dropna()).select("record_id", "match", "weight")
 
 
+def _spellings(names: DataFrame, others: DataFrame) -> DataFrame:
+    """Add a `clue` for each way in which a name could be one edit from `others` in its team.
+
+    Names of which no other is within a letter in length cannot be, and are not spelled out.
+    """
+    length = F.length("name")
+    in_reach = others.select("team", F.explode(F.sequence(length - 1, length + 1)).alias("length"))
+    measured = names.withColumn("length", length)
+    return (
+        lookup(measured, in_reach.distinct(), ["team", "length"], "left_semi")
+        .withColumn("spelling", F.explode(one_edit_keys("name")))
+        .withColumn("clue", F.xxhash64("spelling", "team"))
+        .select(*names.columns, "clue")
+    )
+
+
 def _misspelling_votes(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """Like `_exact_votes`, for names that nobody in the team has but that are one edit from one."""
     members = checkpoint(known.select(*_NAME_IN_TEAM, "person_id").dropna().distinct())
@@ -113,14 +130,8 @@ def _misspelling_votes(unknown: DataFrame, known: DataFrame) -> DataFrame:
         .distinct()
         .join(members.select(_NAME_IN_TEAM).distinct(), _NAME_IN_TEAM, "left_anti")
     )
-    teammates = lookup(members, strangers.select("team").distinct(), ["team"], "left_semi")
-
-    def spellings(names: DataFrame) -> DataFrame:
-        keyed = names.withColumn("spelling", F.explode(one_edit_keys("name")))
-        return keyed.withColumn("clue", F.xxhash64("spelling", "team")).drop("spelling")
-
-    matches = _sole_people(spellings(strangers), spellings(teammates).select("clue", "person_id"))
-    matches = checkpoint(matches.drop("clue").distinct())
+    matches = _sole_people(_spellings(strangers, members), _spellings(members, strangers))
+    matches = checkpoint(matches.select(*_NAME_IN_TEAM, "match").distinct())
     voters = lookup(unknown.select("record_id", *_NAME_IN_TEAM), matches, _NAME_IN_TEAM)
     return voters.select("record_id", "match", F.lit(_MISSPELLING_WEIGHT).alias("weight"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.functions.dates import month_start
-from sharetrack.operators.calendar import fill_periods, with_period_totals
+from sharetrack.operators.calendar import Months, fill_periods, with_period_totals
 from sharetrack.plans.directory.history import read_snapshots
 from sharetrack.sources.filesystem import Location
 from sharetrack.sources.inputs import input_path, read_input
@@ -45,7 +45,10 @@ def stored_history(warehouse: Warehouse, input_dir: str) -> MonthlyTable:
     """
     spark, history = warehouse.spark, warehouse.table("raw_history")
     if Location(spark, input_path(input_dir, "member_snapshots")).exists():
-        history.append_missing_months(read_input(spark, input_dir, "member_snapshots"))
+        # Its months are looked up first, so that a later run scans one column and not all rows.
+        seed = read_input(spark, input_dir, "member_snapshots")
+        missing = set(Months.of(seed, "loaded_month").dates) - set(history.months())
+        history.append(seed.where(F.col("loaded_month").isin(sorted(missing))))
     return history
 
 
@@ -85,7 +88,7 @@ def loaded_months_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
     return load_calendar(read_snapshots(spark, input_dir), exports)
 
 
-def judge_exports(snapshots: DataFrame, exports: DataFrame, min_fraction: float) -> DataFrame:
+def size_up_exports(snapshots: DataFrame, exports: DataFrame, min_fraction: float) -> DataFrame:
     """Each export's size against that of the nearest loaded month, the earlier one on a tie."""
     month_sizes = snapshots.groupBy("loaded_month").agg(F.count("*").alias("n_rows"))
     loads = month_sizes.agg(F.collect_list(F.struct("*"))).scalar()
@@ -114,7 +117,7 @@ def check_waiting_exports(
     `is_short` if it has under `min_fraction` of the rows of the nearest loaded month.
     """
     exports = read_input(spark, input_dir, "member_exports")
-    return judge_exports(read_snapshots(spark, input_dir), exports, min_fraction)
+    return size_up_exports(read_snapshots(spark, input_dir), exports, min_fraction)
 
 
 def snapshot_delimited_export(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.functions.text import first_name, has_text
-from sharetrack.operators.calendar import latest_month_where
+from sharetrack.operators.calendar import latest_month
 from sharetrack.operators.dedup import keep_first, key_hash
 from sharetrack.plans.directory.history import current_rows, is_current, read_snapshots, with_dates
 from sharetrack.plans.directory.quality import unreadable_dates
@@ -70,7 +70,7 @@ def read_people(spark: SparkSession, input_dir: str) -> DataFrame:
 def read_latest_people(spark: SparkSession, input_dir: str, having: str = "true") -> DataFrame:
     """The people of the latest month with a current row that meets `having`; only it is cleaned."""
     snapshots = read_snapshots(spark, input_dir)
-    month = latest_month_where(with_dates(snapshots), "loaded_month", is_current() & F.expr(having))
+    month = latest_month(with_dates(snapshots), "loaded_month", is_current() & F.expr(having))
     latest = snapshots.where(F.col("loaded_month") == month)
     return build_people(latest, read_name_labels(spark, input_dir))
 

@@ -5,9 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharetrack.functions.text import has_text
 from sharetrack.operators.calendar import Months, date_literal, latest_date
 from sharetrack.operators.reshape import number_runs
-from sharetrack.plans.directory.history import current_rows, read_loaded_months, read_snapshots
+from sharetrack.plans.directory.history import (
+    is_current,
+    read_loaded_months,
+    read_snapshots,
+    with_dates,
+)
 from sharetrack.plans.people.cleaning import read_people, read_unlabelled_people, traceable
 from sharetrack.sources.warehouse import Warehouse
 
@@ -44,9 +50,11 @@ def upsert_person_roster(
     """
     table = Warehouse(spark, output_dir).table("person_roster")
     people = traceable(read_people(spark, input_dir))
-    months = Months.of(traceable(current_rows(read_snapshots(spark, input_dir))), "snapshot_month")
+    snapshots = with_dates(read_snapshots(spark, input_dir))
+    newest = latest_date(snapshots, "loaded_month", is_current() & has_text("email")) or date.min
+    months = [month for month in read_loaded_months(spark, input_dir).dates if month <= newest]
     merged = set(Months.of(table.read().select(F.explode("months").alias("month")), "month").dates)
-    for batch in (set(months.dates[:-1]) - merged, set(months.dates[-1:])):
+    for batch in (set(months[:-1]) - merged, set(months[-1:])):
         if batch:
             merged |= batch
             arrivals = people.where(F.col("snapshot_month").isin(sorted(batch)))

@@ -8,7 +8,10 @@
 * knows when a group has stayed the same from one month to the next.
 
 Because of the last point, cells are hidden by the spell: a run of months with unchanged counts.
-The net change of a group that is shown in two months is not regarded as a small group.
+
+A reader can also subtract one month of a group from another, and learn the labels of its few net
+newcomers. `hide_small_changes` prevents that too. It is optional because most groups change by only
+a few people a month, so that it leaves little of a series.
 """
 
 import heapq
@@ -16,7 +19,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharetrack.operators.calendar import Months
@@ -76,11 +79,15 @@ def suppressed_area_role_release(
     return Warehouse(spark, output_dir).save("releases/area_roles", cover_lone_cells(area_roles))
 
 
-def protect_cells(statistics: DataFrame) -> DataFrame:
-    """Add `is_hidden` to the stacked statistics and blank those counts. The reason is not told,
-    since knowing that a cell is small would narrow down the others.
+def protect_cells(statistics: DataFrame, hide_small_changes: bool = False) -> DataFrame:
+    """Add `is_hidden` to the stacked statistics and blank those counts.
+
+    The reason is not told, since knowing that a cell is small would narrow down the others.
     """
-    cells = _hide_sensitive_spells(statistics)
+    cells = _mark_sensitive_spells(statistics)
+    if hide_small_changes:
+        cells = _mark_small_changes(cells)
+    cells = checkpoint(cells.withColumn("is_hidden", F.col("is_sensitive")))
     for choose in (_covers_within_months, _covers_between_months, _areas_equal_to_hidden_cells):
         chosen = choose(cells).select(_SPELL).distinct().withColumn("chosen", F.lit(True))
         marked = join_on(cells, chosen, _SPELL, "left", nulls_match=True)
@@ -90,8 +97,8 @@ def protect_cells(statistics: DataFrame) -> DataFrame:
     return cells.selectExpr("stats_table", *AREA_ROLE_MONTH, "is_hidden", *_blanked("is_hidden"))
 
 
-def _hide_sensitive_spells(statistics: DataFrame) -> DataFrame:
-    """Give each cell its spell, from month `start` up to `end`, and hide the sensitive spells.
+def _mark_sensitive_spells(statistics: DataFrame) -> DataFrame:
+    """Give each cell its spell, from month `start` up to `end`, and mark the sensitive spells.
 
     Those are the ones that are small, or that at some time leave a small rest of their area.
     """
@@ -101,15 +108,30 @@ def _hide_sensitive_spells(statistics: DataFrame) -> DataFrame:
     leaves_small_rest = f"(n_area - n_total BETWEEN 1 AND {SMALL_GROUP}) IS TRUE"
     sensitive = f"n_total <= {SMALL_GROUP} OR {leaves_small_rest}"
     spell = Window.partitionBy(*_SERIES, "run_no")
-    return checkpoint(
-        number_runs(cells, _SERIES, step, same=COUNTS).withColumns(
-            {
-                "start": F.min(step).over(spell),
-                "end": F.max(step).over(spell) + 1,
-                "is_sensitive": F.max(F.expr(sensitive)).over(spell),
-            }
-        )
-    ).withColumn("is_hidden", F.col("is_sensitive"))
+    return number_runs(cells, _SERIES, step, same=COUNTS).withColumns(
+        {
+            "start": F.min(step).over(spell),
+            "end": F.max(step).over(spell) + 1,
+            "is_sensitive": F.max(F.expr(sensitive)).over(spell),
+        }
+    )
+
+
+def _mark_small_changes(cells: DataFrame) -> DataFrame:
+    """Also mark the counts that differ by only a small group from any shown in an earlier month."""
+    so_far = Window.partitionBy(*_SERIES).orderBy("snapshot_month")
+    counts, is_sensitive = F.struct(*COUNTS), F.col("is_sensitive")
+
+    def admit(shown: Column, new: Column) -> Column:
+        is_close = F.exists(shown, lambda old: F.abs(new.n_total - old.n_total) <= SMALL_GROUP)
+        return F.when(is_close, shown).otherwise(F.array_append(shown, new))
+
+    shown = F.aggregate("candidates", F.array_repeat(counts, 0), admit)
+    return (
+        cells.withColumn("candidates", F.collect_list(F.when(~is_sensitive, counts)).over(so_far))
+        .withColumn("is_sensitive", is_sensitive | ~F.array_contains(shown, counts))
+        .drop("candidates")
+    )
 
 
 def _cheapest_shown(condition: str = "true") -> str:
@@ -207,7 +229,10 @@ def _areas_equal_to_hidden_cells(cells: DataFrame) -> DataFrame:
 
 
 def protect_published_tables(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    hide_small_changes: bool = False,
 ) -> DataFrame:
     """Release all three statistics tables so that no small group can be worked out from them.
 
@@ -215,4 +240,5 @@ def protect_published_tables(
     `releases/statistics`. The module's description says what a reader is assumed to know.
     """
     statistics = checkpoint(count_statistics(read_list_counts(spark, input_dir)).stacked())
-    return Warehouse(spark, output_dir).save("releases/statistics", protect_cells(statistics))
+    release = protect_cells(statistics, hide_small_changes)
+    return Warehouse(spark, output_dir).save("releases/statistics", release)

@@ -1,6 +1,7 @@
 -- The open-ended memberships of the latest load, with the label of each person who has their ident.
 -- Equal rows are carried as a number of copies, so an ident has at most three rows to join to,
--- however many people share it.
+-- however many people share it. If one ident still has very many distinct rows, adaptive execution
+-- splits its partition.
 WITH memberships AS (
     SELECT ident, team, role_list, count(*) AS copies
     FROM {snapshots}

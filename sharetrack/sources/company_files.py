@@ -28,27 +28,30 @@ def parse_company_files(files: DataFrame) -> Screened:
         "reason",
         first_failure({"no body": F.isnotnull("body"), "wrong header": line_at(1) == HEADER}),
     )
-    lines = lines_after(files.where("reason IS NULL"), 1).withColumn(
-        "reason",
-        first_failure(
-            {
-                "not three well-quoted fields": F.col("line").rlike(_THREE_FIELDS),
-                "a count is not a whole number": F.col("line").rlike(_COMPANY_LINE),
-            }
-        ),
-    )
-    companies = lines.where("reason IS NULL").select(
+    lines, line = lines_after(files.where("reason IS NULL"), 1), F.col("line")
+
+    # Counts hold no ';', so a sound line can be cut from the right without regard to quotes.
+    counts = F.substring_index(line, ";", -2)
+    companies = lines.where(line.rlike(_COMPANY_LINE)).select(
         *_ORIGIN,
-        _field(1).alias("company"),
-        _field(2).try_cast("bigint").alias("n_total"),
-        _field(3).try_cast("bigint").alias("n_women"),
+        _text(F.left(line, F.length(line) - F.length(counts) - 1)).alias("company"),
+        _count(F.substring_index(counts, ";", 1)).alias("n_total"),
+        _count(F.substring_index(counts, ";", -1)).alias("n_women"),
+    )
+    fault = F.when(line.rlike(_THREE_FIELDS), "a count is not a whole number")
+    bad_lines = lines.where(~line.rlike(_COMPANY_LINE)).select(
+        *_ORIGIN, line, fault.otherwise("not three well-quoted fields").alias("reason")
     )
     bad_files = files.where("reason IS NOT NULL").drop("body")
-    bad_lines = lines.where("reason IS NOT NULL").select(*_ORIGIN, "line", "reason")
     return Screened(companies, bad_lines.unionByName(bad_files, allowMissingColumns=True))
 
 
-def _field(number: int) -> Column:
-    """The unquoted value of a field of an accepted line; null if it is empty."""
-    inner = F.regexp_replace(F.regexp_extract("line", _COMPANY_LINE, number), r'\A"|"\z', "")
-    return empty_to_null(F.replace(inner, F.lit('""'), F.lit('"')))
+def _text(field: Column) -> Column:
+    """A sound field without its quoting; null if it is empty."""
+    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return empty_to_null(F.when(field.startswith('"'), unquoted).otherwise(field))
+
+
+def _count(field: Column) -> Column:
+    """A sound count as a number; null if it is empty."""
+    return F.btrim(field, F.lit('"')).try_cast("bigint")

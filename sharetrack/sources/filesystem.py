@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any storage that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Location:
     """A file or folder, such as `/data/x`, `hdfs://...` or `s3a://...`. It cannot be deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path, self._escaped = self._path_type(path), re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -18,11 +21,14 @@ class Location:
         """Whether a folder lies here."""
         return self.exists() and self._storage.getFileStatus(self._path).isDirectory()
 
-    def names(self) -> list[str]:
-        """The names directly in this folder. An absent folder has none."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._storage.listStatus(self._path)]
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, relative to it.
+
+        The match is made in the JVM, so the files of a large table never pass through Python.
+        """
+        depth = pattern.count("/") + 1
+        matches = self._storage.globStatus(self._path_type(f"{self._escaped}/{pattern}")) or ()
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def n_files(self) -> int:
         """The number of files under this folder."""

@@ -21,12 +21,11 @@ _PREFIX = "version="
 
 
 class Version(NamedTuple):
-    """A finished write: where it lies, whether it adds to earlier ones, and the names in it."""
+    """A finished write: its number, where it lies, and whether it adds to earlier ones."""
 
     number: int
     path: str
     appends: bool
-    entries: list[str]
 
 
 class VersionedFolder:
@@ -43,9 +42,10 @@ class VersionedFolder:
         """The finished versions. Folders left by stopped writes are passed over."""
         for number in self._numbers():
             path = self._path_of(number)
-            entries = Location(self.spark, path).names()
-            if _REPLACES in entries or _APPENDS in entries:
-                yield Version(number, path, _APPENDS in entries, entries)
+            if Location(self.spark, f"{path}/{_REPLACES}").exists():
+                yield Version(number, path, appends=False)
+            elif Location(self.spark, f"{path}/{_APPENDS}").exists():
+                yield Version(number, path, appends=True)
 
     def current(self) -> str | None:
         """The path of the newest finished version."""
@@ -60,7 +60,7 @@ class VersionedFolder:
         _log.info("Wrote %s", path)
 
     def _numbers(self) -> list[int]:
-        names = (n for n in Location(self.spark, self.path).names() if n.startswith(_PREFIX))
+        names = Location(self.spark, self.path).find(f"{_PREFIX}*")
         return sorted((int(name.removeprefix(_PREFIX)) for name in names), reverse=True)
 
     def _path_of(self, number: int) -> str:

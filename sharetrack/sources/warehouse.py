@@ -115,7 +115,7 @@ class MonthlyTable(Table):
         prefix = f"{self.month_column}="
         versions, replaced = {}, set()
         for version in self._folder.newest_first():
-            names = {name for name in version.entries if name.startswith(prefix)} - replaced
+            names = set(Location(self.spark, version.path).find(f"{prefix}*")) - replaced
             for name in sorted(names):
                 month = date.fromisoformat(name.removeprefix(prefix))
                 versions.setdefault(month, []).append(version)
@@ -182,17 +182,11 @@ class Warehouse:
 
         Housekeeping may remove them once no job is writing here or reading an older version.
         """
-        for name in self._output_names():
+        here = Location(self.spark, self.path)
+        versions = here.find("*/version=*") + here.find("*/*/version=*")
+        for name in sorted({version.rpartition("/")[0] for version in versions}):
             folder = self.folder(name)
             live = self.table(name).live_paths() if name in self._registry else [folder.current()]
             for path in folder.all_paths():
                 if not any(f"{used}/".startswith(f"{path}/") for used in live):
                     yield path
-
-    def _output_names(self, parent: str = "") -> Iterator[str]:
-        for child in sorted(Location(self.spark, f"{self.path}/{parent}").names()):
-            name = f"{parent}{child}"
-            if self.folder(name).all_paths():
-                yield name
-            elif not parent:
-                yield from self._output_names(f"{name}/")

@@ -1,5 +1,7 @@
 """Attack the protected release with linear algebra, as a reader who knows what stayed the same."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -70,6 +72,19 @@ def test_no_small_group_can_be_worked_out(spark, request, inputs):
         assert not 0 < rest <= 9
 
 
+def test_small_changes_between_months_can_be_hidden_too(spark, medium_dir):
+    truth = true_counts(medium_dir)
+    release = JOBS["protect_published_tables"](spark, medium_dir, hide_small_changes=True).collect()
+    shown = defaultdict(set)
+    for row in release:
+        if not row.is_hidden:
+            shown[row.area, row.role_name].add(row[5:])
+    steps = [step for series in shown.values() for step in np.diff(sorted(n for n, *_ in series))]
+    assert steps and min(steps) > 9
+    hidden = {row[1:4] for row in release if row.is_hidden}
+    assert not small_cells(truth) & set(solvable_cells(truth, hidden))
+
+
 def hidden_areas(spark, months):
     """Protect one role, given as its total per area for each month; every area has 100 people."""
     rows = []

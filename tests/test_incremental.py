@@ -62,3 +62,8 @@ def test_reports_read_a_history_that_was_built_from_exports_alone(spark, tmp_pat
     JOBS["load_monthly_snapshot"](spark, folder, folder)
     assert JOBS["area_stats"](spark, folder, folder).collect() == [(month(5), "North", 2, 2, 0)]
     assert JOBS["team_label_report"](spark, folder).count() == 2
+
+
+def test_the_dashboard_can_be_released_from_the_incremental_counts(spark, odd_dir):
+    points = JOBS["monthly_release"](spark, odd_dir, incremental=True)
+    assert_matches_sql(points, connect(odd_dir), "monthly_release")

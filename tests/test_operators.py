@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sharetrack.operators import ranking
-from sharetrack.operators.calendar import Months, latest_month_where
+from sharetrack.operators.calendar import Months, latest_month
 from sharetrack.operators.dedup import keep_greatest, nulls_greatest
 from sharetrack.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_on, lookup
 from sharetrack.operators.patterns import FEW_PATTERNS, find_patterns, find_substrings
@@ -85,7 +85,7 @@ def test_months_step_over_gaps(spark):
 @pytest.mark.parametrize("at_most, expected", [(3, month(3)), (2, month(2)), (0, None)])
 def test_the_latest_month_is_the_latest_that_meets_the_condition(spark, at_most, expected):
     rows = spark.createDataFrame([(month(n), n) for n in (1, 2, 3)], "m date, n int")
-    found = latest_month_where(rows, "m", F.col("n") <= at_most)
+    found = latest_month(rows, "m", F.col("n") <= at_most)
     assert spark.range(1).select(found).first()[0] == expected
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharetrack.session import scratch_path
+from sharetrack.sources.filesystem import Location
 from sharetrack.sources.warehouse import Warehouse
 from tests.builders import month
 from tests.stops import Stopped, stop_before_commit
@@ -111,3 +112,9 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
     assert scratch_path(shared, "table").startswith("hdfs:/y/table-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=ClusterContext(), conf={}), "table")
+
+
+def test_an_output_folder_may_have_glob_characters_in_its_name(spark, tmp_path):
+    (tmp_path / "a[1]{x}" / "version=3").mkdir(parents=True)
+    assert Location(spark, str(tmp_path / "a[1]{x}")).find("version=*") == ["version=3"]
+    assert Location(spark, str(tmp_path / "absent")).find("version=*") == []
