@@ -1,8 +1,9 @@
 """Summarise how groups overlap in their members, even if one member is in nearly all of them.
 
-A member of few groups links them pair by pair. A busy member, such as a shared mailbox, would give
-a square number of pairs, so groups with the same busy members are treated as one crowd and counted
-in bulk. The two ways add up to the exact answer; the threshold only divides the work.
+A quiet member, who is in few groups, links them pair by pair. A busy member, such as a shared
+mailbox, would give a square number of pairs. So groups with the same busy members are merged into a
+crowd, and the overlaps of the crowds, a smaller problem of the same kind, are counted in bulk. The
+two ways add up to the exact answer; the threshold only divides the work.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,11 @@ from sharetrack.session import checkpoint
 
 BUSY_MEMBER = 64
 
+# The threshold rises by this factor among crowds, so that merging comes to an end.
+_THRESHOLD_GROWTH = 4
+
+_CROWD_PAIR = ["group_crowd", "partner_crowd"]
+
 
 def summarise_overlaps(
     groups: DataFrame, partners: DataFrame, busy_above: int = BUSY_MEMBER
@@ -23,65 +29,81 @@ def summarise_overlaps(
     and `partner` is the one that shares most, `n_shared` members, ties going to the smallest.
     Both inputs are read several times, so pass checkpoints.
     """
+    return _overlaps(groups, partners.withColumn("n_partners", F.lit(1)), busy_above)
+
+
+def _overlaps(groups: DataFrame, partners: DataFrame, busy_above: int) -> DataFrame:
+    """`summarise_overlaps` for partners that each stand for `n_partners`."""
     loads = groups.groupBy("member").count().union(partners.groupBy("member").count())
     busy = checkpoint(loads.where(F.col("count") > busy_above).select("member").distinct())
     if busy.isEmpty():
-        pairs = _count_shared(groups, partners, "group", "partner")
-        found = pairs.withColumn("n_partners", F.lit(1))
-    else:
-        found = _overlaps_with_crowds(groups, partners, busy)
-    return _summarise(found, "group")
+        return _summarise(_linked_pairs(groups, partners))
 
+    group_crowd, group_crowd_members = _crowds(groups, busy, "group_crowd")
+    partner_crowd, partner_crowd_members = _crowds(partners, busy, "partner_crowd")
+    merged_partners = partner_crowd.groupBy("partner_crowd").agg(
+        F.min("partner").alias("partner"), F.sum("n_partners").alias("n_partners")
+    )
+    per_crowd = _overlaps(
+        group_crowd_members.withColumnRenamed("group_crowd", "group"),
+        checkpoint(
+            lookup(partner_crowd_members, merged_partners, ["partner_crowd"]).drop("partner_crowd")
+        ),
+        _THRESHOLD_GROWTH * (busy_above + 1),
+    ).withColumnRenamed("group", "group_crowd")
+    in_bulk = lookup(group_crowd, checkpoint(per_crowd), ["group_crowd"]).drop("group_crowd")
 
-def _count_shared(left: DataFrame, right: DataFrame, *pair: str) -> DataFrame:
-    return left.join(right, "member").groupBy(*pair).agg(F.count("*").alias("n_shared"))
+    quiet_groups = lookup(groups, busy, ["member"], "left_anti")
+    quiet_partners = lookup(partners, busy, ["member"], "left_anti")
+    pairs = _linked_pairs(
+        lookup(quiet_groups, group_crowd, ["group"], "left"),
+        lookup(quiet_partners, partner_crowd.drop("n_partners"), ["partner"], "left"),
+    )
+    one_by_one = _add_busy_members(pairs, group_crowd_members.union(partner_crowd_members))
+    return _summarise(one_by_one.unionByName(in_bulk))
 
 
-def _summarise(found: DataFrame, key: str) -> DataFrame:
-    return found.groupBy(key).agg(
+def _linked_pairs(groups: DataFrame, partners: DataFrame) -> DataFrame:
+    """The groups and partners that have members in common, with their number as `n_shared`."""
+    links = groups.join(partners, "member").drop("member")
+    return links.groupBy(links.columns).agg(F.count("*").alias("n_shared"))
+
+
+def _summarise(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("group").agg(
         F.sum("n_partners").alias("n_partners"),
         F.expr("min_by(partner, struct(-n_shared, partner))").alias("partner"),
         F.max("n_shared").alias("n_shared"),
     )
 
 
-def _crowds(rows: DataFrame, busy: DataFrame, unit: str) -> tuple[DataFrame, DataFrame]:
-    """The crowd of each unit that has busy members, and the busy members of each crowd.
+def _crowds(rows: DataFrame, busy: DataFrame, crowd: str) -> tuple[DataFrame, DataFrame]:
+    """The `crowd` of each group or partner with busy members, and the busy members of each crowd.
 
-    A crowd is named by a 128-bit digest of its set of members, built without collecting the set.
+    A crowd is named by the size and a 128-bit digest of its set of members, which are worked out
+    without collecting the set.
     """
-    crowd = f"{unit}_crowd"
+    unit = [name for name in rows.columns if name != "member"]
     held = checkpoint(lookup(rows, busy, ["member"], "left_semi"))
-    digest = F.expr("struct(bit_xor(xxhash64(1, member)), bit_xor(xxhash64(2, member)))")
+    digest = F.expr("struct(count(*), bit_xor(xxhash64(1, member)), bit_xor(xxhash64(2, member)))")
     crowd_of = checkpoint(held.groupBy(unit).agg(digest.alias(crowd)))
-    return crowd_of, lookup(held, crowd_of, [unit]).select(crowd, "member").distinct()
-
+    return crowd_of, checkpoint(lookup(held, crowd_of, unit).select(crowd, "member").distinct())
 
-def _overlaps_with_crowds(groups: DataFrame, partners: DataFrame, busy: DataFrame) -> DataFrame:
-    """One row per pair linked by a quiet member, and one per group for all its other partners."""
-    group_crowd, group_crowd_members = _crowds(groups, busy, "group")
-    partner_crowd, partner_crowd_members = _crowds(partners, busy, "partner")
-    crowd_pair = ["group_crowd", "partner_crowd"]
-    crowd_links = checkpoint(_count_shared(group_crowd_members, partner_crowd_members, *crowd_pair))
 
-    crowd_sizes = partner_crowd.groupBy("partner_crowd").agg(
-        F.count("*").alias("n_partners"), F.min("partner").alias("partner")
-    )
-    per_crowd = _summarise(lookup(crowd_links, crowd_sizes, ["partner_crowd"]), "group_crowd")
-    in_bulk = lookup(group_crowd, checkpoint(per_crowd), ["group_crowd"]).drop("group_crowd")
+def _add_busy_members(pairs: DataFrame, crowd_members: DataFrame) -> DataFrame:
+    """Add the busy members that quietly linked pairs share, by going through the smaller set.
 
-    quiet_groups = lookup(groups, busy, ["member"], "left_anti")
-    quiet_partners = lookup(partners, busy, ["member"], "left_anti")
-    pairs = _count_shared(
-        lookup(quiet_groups, group_crowd, ["group"], "left"),
-        lookup(quiet_partners, partner_crowd, ["partner"], "left"),
-        *["group", "partner", *crowd_pair],
-    ).withColumnRenamed("n_shared", "n_quiet")
-    # A pair whose crowds are linked has been counted in bulk, but may still be the closest.
-    one_by_one = lookup(pairs, crowd_links, crowd_pair, "left").selectExpr(
+    A pair that shares any has been counted in bulk, but may still be the closest.
+    """
+    pairs, members = checkpoint(pairs), checkpoint(crowd_members.toDF("crowd", "member").distinct())
+    crowd_pairs = pairs.select(_CROWD_PAIR).dropna().distinct()
+    in_smaller = lookup(crowd_pairs.withColumn("crowd", F.least(*_CROWD_PAIR)), members, ["crowd"])
+    sought = in_smaller.withColumn("crowd", F.greatest(*_CROWD_PAIR))
+    in_both = lookup(sought, members, ["crowd", "member"], "left_semi")
+    shared = checkpoint(in_both.groupBy(_CROWD_PAIR).agg(F.count("*").alias("n_busy")))
+    return lookup(pairs, shared, _CROWD_PAIR, "left").selectExpr(
         "`group`",
         "partner",
-        "n_quiet + coalesce(n_shared, 0) AS n_shared",
-        "if(n_shared IS NULL, 1, 0) AS n_partners",
+        "n_shared + coalesce(n_busy, 0) AS n_shared",
+        "if(n_busy IS NULL, n_partners, 0) AS n_partners",
     )
-    return one_by_one.unionByName(in_bulk)

@@ -3,9 +3,10 @@
 The monthly statistics take an email for a person, so everyone without one, or behind a shared
 mailbox, collapses into a single row. This job gives each such row a `person_id`.
 
-Records are never compared in pairs. Each gives a few clues, such as its name and team, and a clue
-counts only if all the known records that give it belong to one person. So a clue has one row to
-join to, however common the name or large the team.
+A record that has either key of its own belongs to a known person. Those with neither are matched to
+the known people, but never pair by pair. Each record gives a few clues, such as its name and team,
+and a clue counts only if all the known records that give it belong to one person. So a clue has one
+row to join to, however common the name or large the team.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +28,7 @@ _ACCENTED = "áàâäãåçéèêëíìîïñóòôöõúùûüý"
 _PLAIN = "aaaaaaceeeeiiiinooooouuuuy"
 
 # What two records can have in common, and the weight of each as evidence that they are one person.
-_EMAIL_WEIGHT = 20
 _CLUES = {
-    ("own_email",): _EMAIL_WEIGHT,
     ("name", "team"): 5,
     ("name", "start_date"): 3,
     ("first", "team", "start_date"): 2,
@@ -79,6 +78,24 @@ def _without_shared_keys(records: DataFrame) -> DataFrame:
     return cleared
 
 
+def _known_records(records: DataFrame) -> DataFrame:
+    """The records that have a key of their own, with their `person_id`.
+
+    Staff ids that are joined by a personal email are one person, named by the smallest. Someone who
+    never has a staff id of their own is named by their email.
+    """
+    identified = records.where("own_ident IS NOT NULL")
+    keys = checkpoint(identified.select("own_ident", "own_email").distinct())
+    by_ident = checkpoint(connected_groups(keys, "own_ident", "own_email", "person_id"))
+    emails = lookup(keys.dropna(), by_ident, ["own_ident"]).select("own_email", "person_id")
+    addressed = records.where("own_ident IS NULL AND own_email IS NOT NULL")
+    return (
+        lookup(addressed, checkpoint(emails.distinct()), ["own_email"], "left")
+        .withColumn("person_id", F.coalesce("person_id", "own_email"))
+        .unionByName(lookup(identified, by_ident, ["own_ident"]))
+    )
+
+
 def _sole_people(sought: DataFrame, known: DataFrame) -> DataFrame:
     """The `sought` rows whose `clue` is given by just one known person, who is added as `match`."""
     clues = checkpoint(sought.select("clue").distinct())
@@ -154,30 +171,24 @@ def _best_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def link_records(snapshots: DataFrame) -> DataFrame:
-    """One row per distinct record with a missing or shared key, with its person and the grounds.
-
-    Known people are those with a staff id of their own; ids joined by a personal email are one
-    person, named by the smallest.
-    """
+    """One row per distinct record with a missing or shared key, with its person and the grounds."""
     records = _without_shared_keys(_distinct_records(snapshots))
-    identified, unknown = records.where("own_ident IS NOT NULL"), records.where("own_ident IS NULL")
-    keys = checkpoint(identified.select("own_ident", "own_email").distinct())
-    people = checkpoint(connected_groups(keys, "own_ident", "own_email", "person_id"))
-    known, unknown = scratch_table(lookup(identified, people, ["own_ident"])), checkpoint(unknown)
+    known = scratch_table(_known_records(records))
+    unknown = checkpoint(records.where("own_ident IS NULL AND own_email IS NULL"))
     matched = unknown.join(_best_matches(unknown, known), "record_id", "left")
 
     def state(key: str, given: Column) -> Column:
         lacking = F.when(given.isNull(), "missing").otherwise("shared")
         return F.when(F.isnull(f"own_{key}"), lacking).otherwise("own").alias(f"{key}_state")
 
-    newcomer = F.md5(F.coalesce("own_email", "name", F.to_json(F.struct(*_RECORD))))
-    grounds = f"""CASE
-        WHEN person_id IS NOT NULL THEN 'ident'
-        WHEN evidence >= {_EMAIL_WEIGHT} THEN 'email'
+    newcomer = F.md5(F.coalesce("name", F.to_json(F.struct(*_RECORD))))
+    grounds = """CASE
+        WHEN own_ident IS NOT NULL THEN 'ident'
+        WHEN own_email IS NOT NULL THEN 'email'
         WHEN evidence IS NOT NULL THEN 'similarity'
         ELSE 'new' END"""
     return (
-        known.where("own_email IS NULL")
+        known.where("own_ident IS NULL OR own_email IS NULL")
         .unionByName(matched, allowMissingColumns=True)
         .select(
             *_RECORD,
@@ -196,6 +207,6 @@ def link_people_without_keys(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Each distinct such record gets a `person_id`. `matched_by` is 'ident', 'email', 'similarity'
     (with the weight of its `evidence`), or 'new' for someone who is not known, whose id is made
-    from their email or name.
+    from their name.
     """
     return link_records(read_snapshots(spark, input_dir))

@@ -17,9 +17,9 @@ from sharetrack.plans.benchmarks.admissions import admissions_share
 from sharetrack.plans.benchmarks.labour_cells import ALL_AGES
 from sharetrack.plans.benchmarks.labour_market import all_ages_by_year, labour_market_by_age
 from sharetrack.plans.people.cleaning import read_latest_people
-from sharetrack.plans.recruitment.merging import read_merged_sheets
-from sharetrack.plans.recruitment.reports import sum_by_year
+from sharetrack.plans.publishing.context import read_context
 from sharetrack.plans.roles.statistics import read_role_counts
+from sharetrack.session import side_by_side
 
 # The roles of the trend chart, in the order of its legend.
 TREND_ROLES = ("Jurist", "Designer", "Data scientist", "Data engineer", "Utvikler", "Tech lead")
@@ -176,17 +176,18 @@ def talent_funnel(spark: SparkSession, input_dir: str, role: str = "Utvikler") -
     The stages are offers, labour market, applicants, hires, and the holders of `role` in the year's
     last month. `step_points` shows at which stage the women are lost.
     """
-    offers = admissions_share(spark, input_dir)
-    labour = all_ages_by_year(labour_market_by_age(spark, input_dir))
-    hiring = sum_by_year(read_merged_sheets(spark, input_dir))
-    monthly = read_role_counts(spark, input_dir, only=[role])
+    monthly, (labour, offers, hiring) = side_by_side(
+        spark,
+        lambda: read_role_counts(spark, input_dir, only=[role]),
+        lambda: read_context(spark, input_dir),
+    )
     developers = keep_greatest(
         monthly.withColumn("year", F.year("snapshot_month")), ["year"], ["snapshot_month"]
     )
     return funnel(
         {
             "offers": offers.select("admission_year", "offers_women", "offers_total"),
-            "labour_market": labour.select("calendar_year", "n_women", "n_both"),
+            "labour_market": all_ages_by_year(labour).select("calendar_year", "n_women", "n_both"),
             "applicants": hiring.select("calendar_year", "applicants_women", "applicants_total"),
             "hires": hiring.select("calendar_year", "hires_women", "hires_total"),
             "developers": developers.select("year", "n_female", "n_total"),

@@ -5,32 +5,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharetrack.plans.benchmarks.admissions import admissions_share
-from sharetrack.plans.benchmarks.labour_market import labour_market_by_age
 from sharetrack.plans.publishing.charts import TREND_ROLES, area_bars, headlines, role_lines
+from sharetrack.plans.publishing.context import Context, read_context
 from sharetrack.plans.publishing.statistics import area_totals
-from sharetrack.plans.recruitment.merging import read_merged_sheets
-from sharetrack.plans.recruitment.reports import recruitment_charts, sum_by_year
+from sharetrack.plans.recruitment.reports import recruitment_charts
 from sharetrack.plans.roles.statistics import count_area_roles, count_roles, read_list_counts
-from sharetrack.session import checkpoint
+from sharetrack.session import checkpoint, side_by_side
 from sharetrack.sources.filesystem import Location
 from sharetrack.sources.warehouse import Warehouse
 
 
 def build_panels(
-    area_counts: DataFrame, role_counts: DataFrame, input_dir: str
+    area_counts: DataFrame, role_counts: DataFrame, context: Context
 ) -> dict[str, DataFrame]:
-    """Each panel's points as series, x and y, from the staff statistics and the outside inputs."""
-    spark = area_counts.sparkSession
-    labour = checkpoint(labour_market_by_age(spark, input_dir))
-    offers = checkpoint(admissions_share(spark, input_dir))
+    """Each panel's points as series, x and y."""
     return {
         "areas": area_bars(area_counts).select("series", "area", "pct"),
         "roles": role_lines(role_counts).select("role_name", "snapshot_month", "pct_female"),
-        "labour": labour.select("age_code", "quarter_code", "pct_women"),
-        "admissions": offers.select("series", "admission_year", "pct_women"),
-        "headlines": headlines(area_counts, labour, offers),
-        **recruitment_charts(sum_by_year(read_merged_sheets(spark, input_dir))),
+        "labour": context.labour.select("age_code", "quarter_code", "pct_women"),
+        "admissions": context.offers.select("series", "admission_year", "pct_women"),
+        "headlines": headlines(area_counts, context.labour, context.offers),
+        **recruitment_charts(context.hiring),
     }
 
 
@@ -62,7 +57,11 @@ def dashboard_refresh(
 
     Returns one row per chart point. A failed run leaves the previous set in place.
     """
-    list_counts = read_list_counts(spark, input_dir)
-    areas = checkpoint(area_totals(list_counts))
-    roles = count_roles(count_area_roles(list_counts, only=TREND_ROLES).accepted)
-    return publish_panels(Warehouse(spark, output_dir), build_panels(areas, roles, input_dir))
+
+    def count_staff() -> tuple[DataFrame, DataFrame]:
+        list_counts = read_list_counts(spark, input_dir)
+        roles = count_roles(count_area_roles(list_counts, only=TREND_ROLES).accepted)
+        return checkpoint(area_totals(list_counts)), roles
+
+    staff, context = side_by_side(spark, count_staff, lambda: read_context(spark, input_dir))
+    return publish_panels(Warehouse(spark, output_dir), build_panels(*staff, context))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sharetrack.plans.directory.loading import load_monthly_snapshot
 from sharetrack.plans.people.cleaning import build_people, store_people
 from sharetrack.plans.people.labels import read_name_labels
+from sharetrack.plans.publishing.context import read_context
 from sharetrack.plans.publishing.dashboard import build_panels, publish_panels
 from sharetrack.plans.publishing.statistics import store_statistics
 from sharetrack.plans.roles.statistics import count_lists
@@ -81,4 +82,4 @@ def monthly_release(
     update = incremental_statistics if incremental else monthly_update
     update(spark, input_dir, warehouse.path)
     areas, roles = warehouse.table("area_stats").read(), warehouse.table("role_stats").read()
-    return publish_panels(warehouse, build_panels(areas, roles, input_dir))
+    return publish_panels(warehouse, build_panels(areas, roles, read_context(spark, input_dir)))

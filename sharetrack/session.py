@@ -4,9 +4,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -54,6 +56,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that small ones use the cores that a large one leaves idle.
+
+    Returns their results in order. A failure is raised when all the steps have ended.
+    """
+    _checkpoint_root(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     """This application's own folder under `spark.checkpoint.dir`.
 

@@ -92,3 +92,14 @@ def test_overlaps_are_exact_wherever_the_work_is_divided(spark, busy_above):
         busy_above,
     )
     assert_same_rows(found.collect(), expected)
+
+
+def test_one_member_of_all_groups_among_many_busy_ones_needs_no_pairs(spark):
+    # Even the 40,000 crowds here would give 1.6 billion pairs through the member that all share.
+    n_groups = 120_000
+    groups = checkpoint(
+        spark.range(n_groups).selectExpr("id AS `group`", "explode(array(-1, id div 3)) AS member")
+    )
+    found = summarise_overlaps(groups, groups.toDF("partner", "member"), busy_above=2)
+    is_right = f"n_partners = {n_groups} AND partner = `group` div 3 * 3 AND n_shared = 2"
+    assert found.where(is_right).count() == n_groups

@@ -44,6 +44,13 @@ def test_rows_are_linked_by_the_best_evidence_or_kept_apart(spark, tmp_path):
     }
 
 
+def test_someone_known_only_by_email_keeps_their_rows_without_one(spark, tmp_path):
+    rows = [member("a", 1, ident=None), member("a", 2, ident="", email=None)]
+    found = link_people_without_keys(spark, write_inputs(tmp_path, member_snapshots=rows))
+    people = dict(found.select("matched_by", "person_id").collect())
+    assert people == {"email": "a@org.example", "similarity": "a@org.example"}
+
+
 def test_people_are_found_again_after_their_keys_are_blanked(spark, medium_dir):
     snapshots = read_snapshots(spark, medium_dir)
     in_test_month = F.expr("loaded_month = DATE '2024-06-01'")
