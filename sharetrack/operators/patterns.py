@@ -25,11 +25,19 @@ _ANCHOR_LENGTHS = "array(0, 1, 2, 4, 8, 16)"
 # The plain text that opens a regular expression, less a last character that may be optional.
 _PLAIN_OPENING = r"\A[\^.]*+([^\\^$.|?*+()\[\]{}]*)(?![?*{\\])"
 
+# An opening brace that is not escaped and begins neither a repeat count nor a named class.
+_PLAIN_BRACE = r"(?<!\\)(?<!\\[pPxN])\{(?![0-9]+(?:,[0-9]*)?\})"
+
+
+def _for_java(pattern: ColumnOrName) -> Column:
+    """Make Java read a pattern as Perl does: a stray brace is text, and only LF ends a line."""
+    return F.concat(F.lit("(?d)"), F.regexp_replace(pattern, _PLAIN_BRACE, r"\\{"))
+
 
 def is_valid_pattern(pattern: ColumnOrName) -> Column:
     """Whether the text compiles as a regular expression. `rlike` would fail the job instead."""
-    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
-    return compiled.isNotNull()
+    method = F.lit("java.util.regex.Pattern"), F.lit("compile")
+    return F.try_reflect(*method, _for_java(pattern)).isNotNull()
 
 
 def find_patterns(texts: DataFrame, patterns: DataFrame, few: int = FEW_PATTERNS) -> DataFrame:
@@ -39,8 +47,7 @@ def find_patterns(texts: DataFrame, patterns: DataFrame, few: int = FEW_PATTERNS
     """
 
     def is_found(text: Column, expression: Column) -> Column:
-        # (?d) makes a line feed the only line end for '.' and '$', as in Perl.
-        return F.rlike(text, F.concat(F.lit("(?d)"), expression))
+        return F.rlike(text, _for_java(expression))
 
     pattern = F.col(patterns.columns[0])
     opening = F.regexp_extract(pattern, _PLAIN_OPENING, 1)

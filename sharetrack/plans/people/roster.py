@@ -1,6 +1,7 @@
 """Stored tables with a row per person, or per version of a person, kept up a month at a time."""
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,8 +116,9 @@ def person_history(
 ) -> DataFrame:
     """Keep dated versions of each person's area, team, roles and member type.
 
-    Months newer than the stored table are added to it one by one. Ask for `rebuild` after an older
-    month has been loaded late or restated.
+    Months newer than the stored table are added to it one by one. It is split by each version's
+    last month, so that only the open versions are read and rewritten. Ask for `rebuild` after an
+    older month has been loaded late or restated.
     """
     table = Warehouse(spark, output_dir).table("person_versions")
     people = traceable(read_unlabelled_people(spark, input_dir))
@@ -125,7 +127,7 @@ def person_history(
         earlier = people.where(F.col("snapshot_month") < months.last)
         table.replace(build_versions(earlier, Months(months.dates[:-1])))
     covered = latest_date(table.read(), F.coalesce("valid_to", "last_month")) or date.min
-    for month in months.dates:
-        if month > covered:
-            table.replace(add_month_to_versions(table.read(), people, month))
+    for previous, month in pairwise([covered, *(new for new in months.dates if new > covered)]):
+        updated = add_month_to_versions(table.read_months([previous]), people, month)
+        table.replace_months(updated, {previous} & set(table.months()))
     return table.read().drop("last_month")

@@ -12,6 +12,17 @@ from sharetrack.sources.sheets import HEADINGS, parse_sheets
 from sharetrack.sources.warehouse import Warehouse
 
 
+def read_sheet(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:
+    """The 'applicants' or the 'hires' sheet.
+
+    Where deliveries have been upserted into the input folder itself, this is the stored sheet.
+    """
+    stored = Warehouse(spark, input_dir).table(kind)
+    if stored.exists():
+        return stored.read().select(*HEADINGS[kind].values())
+    return read_input(spark, input_dir, f"vacancy_{kind}")
+
+
 def fullest_applicant_counts(applicants: DataFrame) -> DataFrame:
     """One row per vacancy out of its interim counts: that with the most applicants.
 
@@ -51,8 +62,8 @@ def merge_sheets(applicants: DataFrame, hires: DataFrame) -> DataFrame:
 
 def read_merged_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
     """`merge_sheets` for an input folder."""
-    applicants = read_input(spark, input_dir, "vacancy_applicants")
-    return merge_sheets(applicants, read_input(spark, input_dir, "vacancy_hires"))
+    applicants = read_sheet(spark, input_dir, "applicants")
+    return merge_sheets(applicants, read_sheet(spark, input_dir, "hires"))
 
 
 def merge_applicants_hires(

@@ -7,9 +7,12 @@ from sharetrack.functions.dates import dotted_date
 from sharetrack.functions.shares import ratio_as_percent
 from sharetrack.operators.calendar import fill_periods
 from sharetrack.operators.composition import add_up, tag_rows
-from sharetrack.plans.recruitment.merging import fullest_applicant_counts, read_merged_sheets
+from sharetrack.plans.recruitment.merging import (
+    fullest_applicant_counts,
+    read_merged_sheets,
+    read_sheet,
+)
 from sharetrack.session import checkpoint
-from sharetrack.sources.inputs import read_input
 from sharetrack.sources.warehouse import Warehouse
 
 # The columns of the yearly report that each chart shows.
@@ -126,8 +129,8 @@ def hiring_selection_ratio(spark: SparkSession, input_dir: str) -> DataFrame:
     A `selection_ratio` below 1 means that a woman who applied was less likely to be hired than a
     man.
     """
-    applicants = read_input(spark, input_dir, "vacancy_applicants")
-    return selection_ratios(applicants, read_input(spark, input_dir, "vacancy_hires"))
+    applicants = read_sheet(spark, input_dir, "applicants")
+    return selection_ratios(applicants, read_sheet(spark, input_dir, "hires"))
 
 
 # Each fault of a vacancy, as a condition on the figures gathered in `find_faults`.
@@ -166,5 +169,5 @@ def recruitment_consistency_check(spark: SparkSession, input_dir: str) -> DataFr
     There is a row for each fault of a vacancy, and none for a sound one. Rows without an id form
     one vacancy, as they do in the merge.
     """
-    applicants = read_input(spark, input_dir, "vacancy_applicants")
-    return find_faults(applicants, read_input(spark, input_dir, "vacancy_hires"))
+    applicants = read_sheet(spark, input_dir, "applicants")
+    return find_faults(applicants, read_sheet(spark, input_dir, "hires"))

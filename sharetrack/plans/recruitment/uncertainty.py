@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sharetrack.functions.dates import dotted_date
 from sharetrack.functions.shares import ratio_as_percent
+from sharetrack.plans.recruitment.merging import read_sheet
 from sharetrack.session import checkpoint, shuffle_partitions
-from sharetrack.sources.inputs import read_input
 
 # From this many equal rows on, their joint weight is drawn at once from a corrected normal curve.
 _BULK = 20
@@ -82,4 +82,4 @@ def bootstrap_hire_share(
     Whole rows of the hires sheet are resampled, since the hires to one vacancy are not independent.
     The same `seed` gives the same interval.
     """
-    return bootstrap_shares(read_input(spark, input_dir, "vacancy_hires"), resamples, seed)
+    return bootstrap_shares(read_sheet(spark, input_dir, "hires"), resamples, seed)

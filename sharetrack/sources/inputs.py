@@ -1,12 +1,14 @@
 """The input tables.
 
-Each is Parquet at `<input_dir>/<name>.parquet`, a file or a folder. Those that hold delivered text
-may instead be the delivered files themselves, in the folder `<input_dir>/<name>`.
+Each is Parquet at `<input_dir>/<name>.parquet`, a file or a folder. Where that is absent, the table
+is read from the delivered text files themselves, in the folder `<input_dir>/<name>`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sharetrack.sources.delimited import read_delimited
 from sharetrack.sources.files import read_documents, read_name_lists
 from sharetrack.sources.filesystem import Location
 
@@ -64,10 +66,19 @@ def input_path(input_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
-    folder = f"{input_dir}/{name}"
-    if name in _DOCUMENT_TABLES and Location(spark, folder).exists():
-        documents = read_documents(spark, folder, *_DOCUMENT_TABLES[name])
-        return documents.select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
-    if name == "name_list_lines" and Location(spark, folder).exists():
+    path, folder = input_path(input_dir, name), f"{input_dir}/{name}"
+    if Location(spark, path).exists() or not Location(spark, folder).exists():
+        return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    return _read_files(spark, folder, name).select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)
+
+
+def _read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if name in _DOCUMENT_TABLES:
+        return read_documents(spark, folder, *_DOCUMENT_TABLES[name])
+    if name == "name_list_lines":
         return read_name_lists(spark, {sex: f"{folder}/{sex}.txt" for sex in ("female", "male")})
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(input_dir, name))
+    if name == "member_exports":
+        # Each file is one download, made when the file was written.
+        written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+        return read_delimited(spark, folder, _DIRECTORY_FIELDS).withColumn("fetched_at", written)
+    return read_delimited(spark, folder, INPUT_SCHEMAS[name])

@@ -34,12 +34,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now, unaffected by later writes. An absent table has none."""
-        paths = self.live_paths()
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0, numPartitions=1).select(nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(self.schema.names)
+        return self._read(self.live_paths())
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows."""
@@ -60,6 +55,13 @@ class Table:
                 break
         return paths
 
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0, numPartitions=1).select(nulls).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
+        return reader.parquet(*paths).select(self.schema.names)
+
     def _write(self, rows: DataFrame, path: str) -> None:
         self._in_schema(rows).write.parquet(path)
 
@@ -84,8 +86,9 @@ class MonthlyTable(Table):
         return {month: versions[0].number for month, versions in self._live_versions().items()}
 
     def read_months(self, months: Iterable[date]) -> DataFrame:
-        """The rows of some months; no other folder is scanned."""
-        return self.read().where(F.col(self.month_column).isin(list(months)))
+        """The rows of some months; no other folder is listed or scanned."""
+        names = tuple(f"={month}" for month in months)
+        return self._read([path for path in self.live_paths() if path.endswith(names)])
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows."""

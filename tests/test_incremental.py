@@ -6,7 +6,7 @@ import pytest
 
 from sharetrack.catalog import JOBS
 from sharetrack.sources.warehouse import Warehouse
-from tests.builders import DICTIONARY, member, month, write_inputs, write_table
+from tests.builders import DICTIONARY, member, month, sheet, write_inputs, write_table
 from tests.comparison import assert_matches_sql, connect
 from tests.stops import Stopped, stop_before_commit
 
@@ -67,3 +67,26 @@ def test_reports_read_a_history_that_was_built_from_exports_alone(spark, tmp_pat
 def test_the_dashboard_can_be_released_from_the_incremental_counts(spark, odd_dir):
     points = JOBS["monthly_release"](spark, odd_dir, incremental=True)
     assert_matches_sql(points, connect(odd_dir), "monthly_release")
+
+
+def test_reports_read_the_sheets_that_were_upserted_into_their_folder(spark, tmp_path):
+    body = sheet("vacancy_id;published_until_text;n_total;n_women", "1;;4;3")
+    folder = write_inputs(
+        tmp_path,
+        vacancy_applicants=[(1, "Los", None, 10, 5)],
+        vacancy_hires=[(1, None, 4, 1)],
+        recruitment_sheets=[(1, "hires", datetime(2025, 1, 1), body)],
+    )
+    JOBS["upsert_recruitment_merge"](spark, folder, folder)
+    assert JOBS["vacancy_shares"](spark, folder).collect() == [(1, "Los", None, 50.0, 75.0)]
+
+
+def test_a_new_month_leaves_the_files_of_closed_versions_alone(spark, warehouse, tmp_path):
+    rows = [member("a", n, team=f"Team {n}") for n in range(1, 5)]
+
+    def files_after(n_months):
+        input_dir = write_inputs(tmp_path / str(n_months), member_snapshots=rows[:n_months])
+        return set(JOBS["person_history"](spark, input_dir, warehouse.path).inputFiles())
+
+    kept = files_after(3) & files_after(4)
+    assert {path.split("/")[-2] for path in kept} == {f"last_month={month(n)}" for n in (1, 2)}

@@ -1,6 +1,7 @@
 """The command line, the jobs' parameters, and the order in which rows are delivered."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +19,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for _, purpose in lines)
 
 
+def test_the_readme_names_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_a_job_is_described_with_its_parameters(capsys):
     main(["describe", "label_review_sample"])
     description = capsys.readouterr().out

@@ -126,6 +126,8 @@ def test_search_finds_what_trying_every_pair_finds(spark, few):
     patterns += [".b", ".?b"]
     patterns += ["(a)b", "a(b|c)", "[bc]a", r"a\.", "a)", "*", "(?i)AB", "😀b", "abcabcab", "b" * 20]
     texts = words("abc", 3) + ["a.", "a\rc", "a\nc", "c\n", "x😀b", "a)", "cabcabcabc", "b" * 21]
+    patterns += ["a{", "a {b}", r"a\{", "b{2,}", "b{1,2}c", "+a", "?a"]
+    texts += ["a{", "a {b}"]
 
     def found(pattern, text):
         try:

@@ -3,7 +3,8 @@
 import itertools
 import json
 import math
-from datetime import date, datetime
+import os
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -14,7 +15,7 @@ from sharetrack.sources import cubes
 from sharetrack.sources.company_files import parse_company_files
 from sharetrack.sources.delimited import read_delimited, write_delimited
 from sharetrack.sources.files import read_documents, read_name_lists
-from sharetrack.sources.inputs import INPUT_SCHEMAS, read_input
+from sharetrack.sources.inputs import DIRECTORY_COLUMNS, INPUT_SCHEMAS, read_input
 from sharetrack.sources.registry import Registry, conform
 from sharetrack.sources.sheets import parse_sheets
 from tests.builders import DICTIONARY, cube, cube_text, sheet
@@ -117,6 +118,7 @@ def test_name_files_override_the_dictionary_and_the_male_list_wins(spark, tmp_pa
     [
         ("labour_cubes", {"a.json": "{}"}, ["body"], [("{}",)]),
         ("company_files", {"a.csv": "x\r\n"}, ["body"], [("x\r\n",)]),
+        ("name_dictionary", {"a": "first_name;name_label\nBo;male"}, ["name_label"], [("male",)]),
         ("recruitment_sheets", {"sheet_kind=hires/a": "x"}, ["sheet_kind"], [("hires",)]),
         (
             "name_list_lines",
@@ -135,6 +137,15 @@ def test_delivered_files_can_stand_in_for_a_table(spark, tmp_path, table, files,
     assert_same_rows(rows.select(columns).collect(), expected)
 
 
+def test_a_downloaded_file_is_an_export_from_when_it_was_written(spark, tmp_path):
+    download = tmp_path / "member_exports" / "all.csv"
+    download.parent.mkdir()
+    download.write_text(";".join(DIRECTORY_COLUMNS) + "\nA" + ";" * 12)
+    os.utime(download, (0, NOON.replace(tzinfo=UTC).timestamp()))
+    exports = read_input(spark, str(tmp_path), "member_exports")
+    assert exports.select("ident", "email", "fetched_at").collect() == [("A", None, NOON)]
+
+
 def test_delimited_files_keep_every_awkward_value(spark, tmp_path):
     pieces = ["", " ", ";", '"', "\\", "\n", "\r", "\t", "\0", "#", "ø", "\ufeff"]
     values = {"".join(parts) for parts in itertools.product(pieces, repeat=3)}

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from sharetrack.session import scratch_path
+from sharetrack.session import scratch_path, side_by_side
 from sharetrack.sources.filesystem import Location
 from sharetrack.sources.warehouse import Warehouse
 from tests.builders import month
@@ -118,3 +118,9 @@ def test_an_output_folder_may_have_glob_characters_in_its_name(spark, tmp_path):
     (tmp_path / "a[1]{x}" / "version=3").mkdir(parents=True)
     assert Location(spark, str(tmp_path / "a[1]{x}")).find("version=*") == ["version=3"]
     assert Location(spark, str(tmp_path / "absent")).find("version=*") == []
+
+
+def test_a_step_that_fails_beside_another_fails_the_job(spark):
+    assert side_by_side(spark, spark.range(1).count, spark.range(2).count) == [1, 2]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, spark.range(1).count, lambda: 1 / 0)
