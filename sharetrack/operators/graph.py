@@ -103,8 +103,11 @@ def nearest_sources(
     are never listed, and each pass drops the memberships that it has used.
     """
     frontier = checkpoint(sources.select(group, F.col(group).alias("source")).distinct())
-    unreached = memberships.select(group, member)
-    fits = _rewirings_fit(unreached) and fits_broadcast(frontier)
+    ties = memberships.select(group, member)
+    fits = _rewirings_fit(ties) and fits_broadcast(frontier)
+    # A member of just one group leads nowhere.
+    shared = ties.groupBy(member).count().where("count > 1").select(member)
+    unreached = lookup(ties, shared, [member], "left_semi", fits=fits)
     layers = [frontier.withColumn("n_hops", F.lit(0))]
     while not frontier.isEmpty():
         marked = scratch_table(lookup(unreached, frontier, [group], "left", fits=fits))

@@ -1,5 +1,8 @@
 """Count people by label in areas and in the other units of the organisation."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,19 +58,23 @@ def restate_exported_months(
 ) -> DataFrame:
     """Replace the months that have an export with their fullest one, and recount just those months.
 
-    The files of other months are neither read nor written, once both tables exist.
+    Returns the stored area statistics, with `restated` set in those months. The stored files of
+    other months are left alone once they have been counted.
     """
     warehouse = Warehouse(spark, output_dir)
     labels = read_name_labels(spark, input_dir)
     history, statistics = stored_history(warehouse, input_dir), warehouse.table("area_stats")
-    if not statistics.months():
-        statistics.replace(count_areas(build_people(history.read(), labels)))
 
+    def recount(months: Collection[date]) -> None:
+        people = build_people(history.read_months(months), labels)
+        statistics.replace_months(count_areas(people), months)
+
+    if never_counted := set(history.months()) - set(statistics.months()):
+        recount(never_counted)
     exports = read_input(spark, input_dir, "member_exports")
     months = Months.of(stamp_month(exports), "loaded_month").dates
     history.replace_months(fullest_exports(exports), months)
-    restated_people = build_people(history.read_months(months), labels)
-    statistics.replace_months(count_areas(restated_people), months)
+    recount(months)
     return statistics.read().withColumn("restated", F.col("snapshot_month").isin(list(months)))
 
 

@@ -91,6 +91,7 @@ def loaded_months_calendar(spark: SparkSession, input_dir: str) -> DataFrame:
 def size_up_exports(snapshots: DataFrame, exports: DataFrame, min_fraction: float) -> DataFrame:
     """Each export's size against that of the nearest loaded month, the earlier one on a tie."""
     month_sizes = snapshots.groupBy("loaded_month").agg(F.count("*").alias("n_rows"))
+    # One entry per loaded month, so the calendar bounds this list.
     loads = month_sizes.agg(F.collect_list(F.struct("*"))).scalar()
     by_distance = "load -> struct(abs(datediff(load.loaded_month, loaded_month)), load AS load)"
     return (

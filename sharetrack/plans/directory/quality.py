@@ -15,12 +15,13 @@ from sharetrack.plans.directory.history import (
 )
 
 _DROP_REASONS = ("bad_date", "no_start", "not_started", "ended")
+_HAS_BAD_DATE = "(start_text != '' AND start_date IS NULL) OR end_date IS NULL"
 
 
 def with_status(snapshots: DataFrame) -> DataFrame:
     """Add `status`: the first reason why the row is not current, or 'current'."""
-    status = """CASE
-        WHEN (start_text != '' AND start_date IS NULL) OR end_date IS NULL THEN 'bad_date'
+    status = f"""CASE
+        WHEN {_HAS_BAD_DATE} THEN 'bad_date'
         WHEN start_date IS NULL THEN 'no_start'
         WHEN start_date >= loaded_month THEN 'not_started'
         WHEN end_date <= loaded_month THEN 'ended'
@@ -31,8 +32,8 @@ def with_status(snapshots: DataFrame) -> DataFrame:
 def unreadable_dates(snapshots: DataFrame) -> DataFrame:
     """The rows with a date that cannot be read, with enough to find them but no name or email."""
     return (
-        with_status(snapshots)
-        .where("status = 'bad_date'")
+        with_dates(snapshots)
+        .where(_HAS_BAD_DATE)
         .withColumn("reason", F.expr("if(end_date IS NULL, 'unreadable end', 'unreadable start')"))
         .select("loaded_month", "ident", "area", "team", "start_text", "end_text", "reason")
     )

@@ -1,7 +1,9 @@
 """Every job whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
 
 import pytest
 
@@ -36,6 +38,14 @@ def test_job_matches_sql(results, request, name, inputs):
     assert_matches_sql(results[name, inputs].result(), database(input_dir), name)
 
 
+def test_the_documented_columns_are_those_returned(results):
+    page = Path(__file__).parents[1].joinpath("docs", "results.md").read_text("utf-8")
+    documented = dict(re.findall(r"### `(\w+)`.*?\* Returns: (.*?)\n(?:\n|\Z)", page, re.DOTALL))
+    assert documented.keys() == JOBS.keys()
+    for (name, _), result in results.items():
+        assert re.findall(r"`(\w+)`\s+(\w+)", documented[name]) == result.result().dtypes
+
+
 @pytest.mark.parametrize(
     "name", ["area_role_stats", "org_rollup", "upsert_recruitment_merge", "area_share_change"]
 )
