@@ -17,9 +17,7 @@ def connected_groups(memberships: DataFrame, group: str, member: str, name: str)
     """For each group, the smallest group that it reaches through any chain of shared members.
 
     A shared member ties each of its groups to the smallest of them, which takes one edge per group
-    rather than one per pair. The edges are then folded into stars by alternating large-star and
-    small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), so the
-    number of passes grows with the logarithm of a component's size and not with its diameter.
+    rather than one per pair.
     """
     ties = memberships.select(F.col(group).alias("high"), member)
     smallest = checkpoint(
@@ -27,20 +25,29 @@ def connected_groups(memberships: DataFrame, group: str, member: str, name: str)
         .agg(F.min("high").alias("low"), F.count("*").alias("n_groups"))
         .where("n_groups > 1")
     )
-    edges = scratch_table(
-        lookup(ties, smallest, [member]).where("high > low").select("high", "low").distinct()
-    )
-    fits = _rewirings_fit(edges)
-    while not _are_stars(edges):
-        edges = scratch_table(_small_star(checkpoint(_large_star(edges, fits)), fits))
+    edges = lookup(ties, smallest, [member]).where("high > low").select("high", "low")
     return (
         ties.select("high")
         .distinct()
-        .join(edges, "high", "left")
+        .join(fold_into_stars(edges), "high", "left")
         .select(F.col("high").alias(group), F.coalesce("low", "high").alias(name))
     )
 
 
+def fold_into_stars(edges: DataFrame) -> DataFrame:
+    """Turn edges from `high` to `low` nodes into one from each node to its component's smallest.
+
+    Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce
+    and Beyond", 2014), so the number of passes grows with the logarithm of a component's size and
+    not with its diameter. The smallest node itself gets no row.
+    """
+    edges = scratch_table(edges.distinct())
+    fits = _rewirings_fit(edges)
+    while not _are_stars(edges):
+        edges = scratch_table(_small_star(checkpoint(_large_star(edges, fits)), fits))
+    return edges
+
+
 def _rewirings_fit(pairs: DataFrame) -> bool:
     """Whether a broadcast can hold as many pairs as these, of any two of their nodes."""
     return fits_broadcast(pairs, size=F.count("*") * 2 * F.max(row_bytes(pairs)))

@@ -105,7 +105,12 @@ def _salt(
             .drop("_bucket", "_n_salts", "_row_no")
         )
 
-    ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    # Maps and variants can be neither hashed nor sorted, but their text can.
+    content = [
+        F.col(name).cast("string") if "map<" in kind or "variant" in kind else F.col(name)
+        for name, kind in rows.dtypes
+    ]
+    ordered = rows.sortWithinPartitions(F.xxhash64(*content), *content)
     numbered = ordered.withColumn("_row_no", F.monotonically_increasing_id())
     n_salts = F.coalesce("_n_salts", F.lit(1))
     return (

@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any storage that Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,7 @@ class Location:
         """Make this folder, unless it exists."""
         self._storage.mkdirs(self._path)
 
-    def make_file(self) -> None:
-        """Make an empty file. It is an error if one exists."""
-        self._storage.create(self._path, False).close()
+    def make_file(self, content: bytes = b"") -> None:
+        """Make a small file. It is an error if one exists."""
+        with closing(self._storage.create(self._path, False)) as file:
+            file.write(content)
