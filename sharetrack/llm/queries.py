@@ -7,11 +7,17 @@ their counts and digests.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharetrack.llm.decontamination import flag_contaminated
+from sharetrack.llm.html.extraction import extract_main_text
 from sharetrack.llm.identifiers import KINDS
 from sharetrack.llm.line_dedup import dedup_lines
+from sharetrack.llm.packing import cut_pieces, pack_pieces
 from sharetrack.llm.pii import sanitise
+from sharetrack.llm.quality import rate_quality
 from sharetrack.llm.rows import text_or_empty
 from sharetrack.llm.sharding import assign_shards
+from sharetrack.llm.simhash import near_duplicate_groups
+from sharetrack.llm.substring_dedup import dedup_substrings
 from sharetrack.llm.url_filter import filter_urls
 from sharetrack.sources.inputs import input_path
 
@@ -36,6 +42,17 @@ def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "documents").select("doc_id", "text")
 
 
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans as text, with ':' between their fields and ',' between them."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ",")
+
+
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure every document's words and tokeniser fertility, and tell whether it is kept."""
+    docs = read_table(spark, input_dir, "documents").select("doc_id", "text", "lang")
+    return rate_quality(docs, keep_text=False).drop("lang")
+
+
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Allow or block every page by its URL, under the crawl policy."""
     urls = read_table(spark, input_dir, "pages").select("page_id", "url")
@@ -49,26 +66,65 @@ def line_dedup_report(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The place of every piece of these documents, with a checksum in place of its token ids."""
+    pieces = cut_pieces(docs, "byte_bpe_50k.json", sequence_length=2048, end_id=0)
+    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return pack_pieces(checked, sequence_length=2048)
+
+
+def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
+    return packing_plan(_texts(spark, input_dir))
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each document without the passages that an earlier one has, and where those stood."""
+    return dedup_substrings(_texts(spark, input_dir)).select(
+        "doc_id",
+        (F.col("n_removed_chars") > 0).alias("has_repeats"),
+        F.size("removed").cast("long").alias("n_removed_spans"),
+        "n_removed_chars",
+        _listed(F.col("removed"), "start", "end").alias("removed_spans"),
+        "text",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, as it is or with other values."""
+    benchmark = read_table(spark, input_dir, "benchmark")
+    return flag_contaminated(_texts(spark, input_dir), benchmark).drop("text")
+
+
 def personal_data_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each document's identifiers and revealing words, with a digest of its sanitised text."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(named, ",")
-
     return sanitise(_texts(spark, input_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed(of_kind(*KINDS)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(_listed(of_kind(*KINDS), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
         F.size(of_kind("term")).cast("long").alias("n_terms"),
         F.sha2(text_or_empty("text"), 256).alias("sanitised_sha256"),
     )
 
 
+def near_duplicate_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document its SimHash fingerprint and the smallest id among its near copies."""
+    groups = near_duplicate_groups(_texts(spark, input_dir), shingle_words=4, max_distance=4)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract the main text of every page, with a labeller trained on a sample of them."""
+    pages = read_table(spark, input_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).drop("html")
+
+
 def shard_assignments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Deal all documents into 16 shards of equal row count, keeping equal texts together."""
     text = text_or_empty("text").cast("binary")
