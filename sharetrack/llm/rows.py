@@ -41,10 +41,9 @@ def with_results(rows: DataFrame, *names: str, **results: Column) -> DataFrame:
     """Unpack the struct `row`, and add the named working columns and the `results` to it."""
     results = {name: F.col(name) for name in names} | results
     given = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in given),
-        *(result.alias(name) for name, result in results.items()),
-    )
+    # In one step, a result could take an unpacked column for the working column of that name.
+    computed = rows.select("row", *(result.alias(name) for name, result in results.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in given), *results)
 
 
 def stored_rows(rows: DataFrame, **working: Column) -> DataFrame:

@@ -8,7 +8,7 @@ BANNER = "This line stands at the foot of a good many documents."
 
 
 def write_benchmark(spark, folder):
-    items = spark.createDataFrame([(1, prose(30, 900))], "item_id long, text string")
+    items = spark.createDataFrame([(1, prose(30, 9000))], "item_id long, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
 
 
@@ -18,8 +18,8 @@ def test_each_stage_removes_what_it_should_and_keeps_the_rest(spark, tmp_path):
     texts = {n: f"{text}\n{BANNER}" for n, text in clean.items()} | {
         -1: prose(150, 40).replace(" ", " | "),
         -2: "too short",
-        -3: f"{prose(80, 41)} {prose(30, 900)} {prose(20, 42)}",
-        40: clean[3].upper(),
+        -3: f"{prose(80, 41)} {prose(30, 9000)} {prose(20, 42)}",
+        40: clean[3].capitalize().replace(" ", "  "),
     }
     rows, kept = with_clashing_columns(documents(spark, list(texts.items()))), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
