@@ -5,9 +5,10 @@ long form, one row per team and role, so that means and distances are exact for
 """
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sharetrack.functions.shares import percent
 from sharetrack.functions.text import named_roles
@@ -19,8 +20,6 @@ from sharetrack.plans.teams.mix import SMALL_TEAM
 from sharetrack.session import checkpoint
 from sharetrack.sources.warehouse import Warehouse
 
-# The commonest roles get a place each in the vectors; any beyond share those places.
-_MAX_FEATURES = 256
 _TEAMS_PER_PARTITION = 100_000
 _STARTS = 2
 
@@ -37,20 +36,19 @@ def role_profiles(people: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def _vectors(teams: DataFrame, profiles: DataFrame) -> DataFrame:
-    roles = checkpoint(profiles.groupBy("role_name").count())
-    width = min(max(roles.count(), 2), _MAX_FEATURES)
-    places = number_rows(roles, [F.desc("count"), "role_name"], "rank").select(
-        "role_name", (F.col("rank") % width).cast("int").alias("place")
-    )
-    placed = lookup(profiles, checkpoint(places), ["role_name"])
-    holders = (
-        add_up(placed, ["team", "place"], ["n_holders"])
+    """Add each team's profile as sparse `features`, with a place of its own for every role."""
+    places = checkpoint(number_rows(profiles.select("role_name").distinct(), ["role_name"], "place"))
+    entries = (
+        lookup(profiles, places, ["role_name"])
         .groupBy("team")
-        .agg(F.expr("map_from_entries(collect_list(struct(place, n_holders))) AS holders"))
+        .agg(F.expr("sort_array(collect_list(struct(place, fraction))) AS entries"))
     )
-    fractions = f"transform(sequence(0, {width - 1}), at -> coalesce(holders[at], 0) / n_people)"
-    with_holders = teams.join(holders, "team", "left")
-    return with_holders.select(*teams.columns, array_to_vector(F.expr(fractions)).alias("features"))
+    # No built-in function makes a sparse vector, but one can be read from its stored form.
+    stored_form = f"""to_json(named_struct('features', named_struct(
+        'type', 0, 'size', {places.count() + 1},
+        'indices', coalesce(entries.place, array()), 'values', coalesce(entries.fraction, array()))))"""
+    parsed = F.from_json(F.expr(stored_form), StructType().add("features", VectorUDT()))
+    return teams.join(entries, "team", "left").select(*teams.columns, parsed["features"].alias("features"))
 
 
 def assign_kinds(teams: DataFrame, profiles: DataFrame, n_kinds: int, seed: int) -> DataFrame:
@@ -124,7 +122,7 @@ def cluster_teams_by_roles(
     `reports/team_kinds`, and its mean profile to `models/team_kind_profiles`.
     """
     warehouse = Warehouse(spark, output_dir)
-    people = read_latest_people(spark, input_dir).where("team IS NOT NULL")
+    people = read_latest_people(spark, input_dir, output_dir).where("team IS NOT NULL")
     people = checkpoint(people.select("team", "role_list", "label"))
     teams = without_small_groups(composition(people, ["team"], ["female"]), SMALL_TEAM)
     teams = checkpoint(teams.withColumnRenamed("n_total", "n_people"))

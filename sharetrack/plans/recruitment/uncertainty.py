@@ -1,8 +1,10 @@
 """How much of a year's share of women among hires could be chance."""
 
-from itertools import accumulate
-from math import exp, factorial, pi
+from collections import defaultdict
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,27 +13,31 @@ from sharetrack.functions.shares import ratio_as_percent
 from sharetrack.plans.recruitment.merging import read_sheet
 from sharetrack.session import checkpoint, shuffle_partitions
 
-# From this many equal rows on, their joint weight is drawn at once from a corrected normal curve.
-_BULK = 20
+_KIND = ["calendar_year", "n_total", "n_women"]
 
-# P(X <= k) for a Poisson variable with mean 1, as far as a double can tell it from 1.
-_POISSON_CDF = list(accumulate(exp(-1) / factorial(k) for k in range(17)))
 
+def resampled_sums(kinds: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Partial sums of `n_total` and `n_women` for each year and `resample`.
 
-def _uniform(seed: int, stream: int) -> Column:
-    """A number in (0, 1] fixed by the row and resample, so that reruns and retries agree."""
-    row = ("calendar_year", "n_total", "n_women", "copy", "resample")
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(stream), *row), 11)
-    return (bits + 1) / 2.0**53
-
+    The weights of n equal rows add up to one Poisson variable with mean n, which is drawn exactly
+    for any n. Each kind of row has its own seed, so reruns and retries agree.
+    """
 
-def _poisson_weight(mean: Column, seed: int) -> Column:
-    """How often a resample takes a single row (mean 1), or any of at least `_BULK` equal rows."""
-    first, second = F.col("_uniform"), _uniform(seed, 1)
-    single = sum((first > bound).cast("int") for bound in _POISSON_CDF)
-    normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * pi * second)
-    bulk = F.rint(mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6)
-    return F.when(mean == 1, single).otherwise(F.greatest(bulk, F.lit(0.0)))
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: np.zeros((2, resamples)))
+        for batch in batches:
+            for year, n_total, n_women, n_rounds in zip(*batch.to_pydict().values()):
+                random = np.random.default_rng([seed % 2**64, year, n_total, n_women])
+                weights = random.poisson(n_rounds, resamples)
+                sums[year] += np.outer([float(n_total), float(n_women)], weights)
+        for year, (totals, women) in sums.items():
+            columns = [np.full(resamples, year, np.int32), totals, women, np.arange(resamples)]
+            yield pa.record_batch(columns, [*_KIND, "resample"])
+
+    spread = kinds.repartition(shuffle_partitions(kinds.sparkSession), *_KIND)
+    return spread.select(*_KIND, "n_rounds").mapInArrow(
+        draw, "calendar_year int, n_total double, n_women double, resample long"
+    )
 
 
 def bootstrap_shares(hires: DataFrame, resamples: int, seed: int) -> DataFrame:
@@ -44,7 +50,7 @@ def bootstrap_shares(hires: DataFrame, resamples: int, seed: int) -> DataFrame:
     kinds = checkpoint(
         hires.withColumn("calendar_year", F.year(dotted_date("published_until_text")))
         .where("calendar_year IS NOT NULL AND n_total > 0 AND n_women BETWEEN 0 AND n_total")
-        .groupBy("calendar_year", "n_total", "n_women")
+        .groupBy(*_KIND)
         .agg(F.count("*").alias("n_rounds"))
     )
 
@@ -52,16 +58,10 @@ def bootstrap_shares(hires: DataFrame, resamples: int, seed: int) -> DataFrame:
         return ratio_as_percent(F.sum(weight * F.col("n_women")), F.sum(weight * F.col("n_total")))
 
     n_rounds = F.col("n_rounds")
-    in_bulk = n_rounds >= _BULK
-    partitions = shuffle_partitions(hires.sparkSession)
     intervals = (
-        kinds.repartition(partitions, "calendar_year", "n_total", "n_women")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(in_bulk, 1).otherwise(n_rounds))))
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("_uniform", _uniform(seed, 0))
-        .withColumn("weight", _poisson_weight(F.when(in_bulk, n_rounds).otherwise(1), seed))
+        resampled_sums(kinds, resamples, seed)
         .groupBy("calendar_year", "resample")
-        .agg(share(F.col("weight")).alias("pct"))
+        .agg(share(F.lit(1)).alias("pct"))
         .groupBy("calendar_year")
         .agg(
             F.percentile("pct", 0.025).alias("pct_low"),

@@ -1,5 +1,6 @@
 """Sketches, samples and intervals against the exact figures."""
 
+import math
 from collections import Counter
 from datetime import datetime
 
@@ -8,7 +9,7 @@ import pytest
 
 from sharetrack.catalog import JOBS
 from sharetrack.plans.people.name_upkeep import sample_strata
-from sharetrack.plans.recruitment.uncertainty import bootstrap_shares
+from sharetrack.plans.recruitment.uncertainty import bootstrap_shares, resampled_sums
 from sharetrack.sources.inputs import read_input
 from tests.builders import member, write_inputs
 from tests.comparison import assert_same_rows, expected_rows
@@ -87,6 +88,17 @@ def test_the_interval_agrees_with_an_ordinary_bootstrap(spark, tmp_path):
         assert found[year][2:] == pytest.approx(interval, abs=0.4 * shares.std())
 
 
+@pytest.mark.parametrize("n_rounds", [1, 19, 20, 10**9])
+def test_equal_rows_get_a_poisson_weight_however_many_they_are(spark, n_rounds):
+    kind = "calendar_year int, n_total long, n_women long, n_rounds long"
+    sums = resampled_sums(spark.createDataFrame([(2020, 1, 0, n_rounds)], kind), 200_000, seed=0)
+    weights = sums.toArrow()["n_total"].to_numpy()
+    scaled = (weights - n_rounds) / n_rounds**0.5
+    assert [np.mean(scaled**power) for power in (1, 2, 3)] == pytest.approx([0, 1, n_rounds**-0.5], abs=0.03)
+    at_mean = math.exp(n_rounds * (math.log(n_rounds) - 1) - math.lgamma(n_rounds + 1))
+    assert np.mean(weights == n_rounds) == pytest.approx(at_mean, abs=0.003)
+
+
 def test_rejections_are_counted_per_input_and_reason(spark, tmp_path):
     at = datetime(2025, 1, 1)
     input_dir = write_inputs(

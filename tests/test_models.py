@@ -152,3 +152,14 @@ def test_there_can_be_fewer_teams_than_kinds(spark, tmp_path):
     ]
     found = JOBS["cluster_teams_by_roles"](spark, write_inputs(tmp_path, member_snapshots=rows))
     assert sorted(found.select("team_kind", "distance").collect()) == [(1, 0), (2, 0), (3, 0)]
+
+
+def test_teams_that_differ_only_in_the_rarest_of_many_roles_are_told_apart(spark, tmp_path):
+    common = ", ".join(f"common {n}" for n in range(256))
+    rows = [
+        member(f"{team}{n}", team=team, role_list=common + "".join(f", {team} {i}" for i in range(256)))
+        for team in "abcd"
+        for n in range(5)
+    ]
+    found = JOBS["cluster_teams_by_roles"](spark, write_inputs(tmp_path, member_snapshots=rows))
+    assert sorted(found.select("team_kind", "distance").collect()) == [(n, 0) for n in (1, 2, 3, 4)]
