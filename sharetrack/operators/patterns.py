@@ -1,18 +1,19 @@
 """Find which patterns occur in which texts, without a join of every text to every pattern.
 
 A short list of patterns becomes constants in one projection, each compiled once per task. In a long
-list, each pattern gets an anchor, a short piece of plain text that all its matches contain. Texts
-are cut into pieces of the same lengths and joined to the anchors, and only those pairs are
-searched. Both ways are exact: a pattern with no such piece gets the empty anchor, which every text
-has.
+list, each alternative of a pattern gets an anchor, a short piece of plain text that all its matches
+contain. Texts are cut into pieces of the same lengths and joined to the anchors, and only those
+pairs are searched. Both ways are exact. Only a pattern that requires no plain character at all, such
+as `.*` or `[a-z]+`, has to be tried on every text.
 """
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharetrack.functions import ColumnOrName, as_column
+from sharetrack.functions import ColumnOrName
 from sharetrack.operators.composition import tag_rows
 from sharetrack.operators.joins import lookup
 from sharetrack.session import checkpoint
@@ -20,18 +21,39 @@ from sharetrack.session import checkpoint
 # Up to this many patterns count as a short list.
 FEW_PATTERNS = 100
 
-_ANCHOR_LENGTHS = "array(0, 1, 2, 4, 8, 16)"
+_ANCHOR_LENGTHS = "array(0, 1, 2, 3, 4, 6, 8, 12, 16)"
 
-# The plain text that opens a regular expression, less a last character that may be optional.
-_PLAIN_OPENING = r"\A[\^.]*+([^\\^$.|?*+()\[\]{}]*)(?![?*{\\])"
+# Stands for anything that a pattern leaves open, between the plain texts that it requires.
+_GAP = "\n"
 
 # An opening brace that is not escaped and begins neither a repeat count nor a named class.
 _PLAIN_BRACE = r"(?<!\\)(?<!\\[pPxN])\{(?![0-9]+(?:,[0-9]*)?\})"
 
+# A POSIX class such as [:upper:], with `%s` for its negation, within a bracketed class.
+_POSIX_CLASS = (
+    r"\[:%s(alnum|alpha|blank|cntrl|digit|graph|lower|print|punct|space|upper|word|xdigit):\]"
+    r"(?=(?:\[:\^?[a-z]+:\]|\\.|[^\[\]\\])*+\])"
+)
+
+# An escape with all that could belong to it, or a bracketed class with no other inside.
+_ESCAPE_OR_CLASS = (
+    r"(?s)\\(?:[pPxNb]\{[^}]*\}|k<[^>]*>|[pPc].|[xu0-9][0-9a-fA-F]*+|.)"
+    r"|\[\^?+\]?+(?:\\.|[^\[\]\\])*+\]"
+)
+
+# Quoting, and flags under which plain text does not stand for itself or its other ASCII case.
+_OPAQUE = r"\\[Qc]|\(\?[a-zA-Z-]*[xuU]"
+
 
 def _for_java(pattern: ColumnOrName) -> Column:
-    """Make Java read a pattern as Perl does: a stray brace is text, and only LF ends a line."""
-    return F.concat(F.lit("(?d)"), F.regexp_replace(pattern, _PLAIN_BRACE, r"\\{"))
+    """Make Java read a pattern as Perl does.
+
+    A stray brace is text, only LF ends a line, and POSIX classes are known.
+    """
+    translated = F.regexp_replace(pattern, _PLAIN_BRACE, r"\\{")
+    for negation, escape in (("", "p"), (r"\^", "P")):
+        translated = F.regexp_replace(translated, _POSIX_CLASS % negation, rf"\\{escape}{{Is$1}}")
+    return F.concat(F.lit("(?d)"), translated)
 
 
 def is_valid_pattern(pattern: ColumnOrName) -> Column:
@@ -47,58 +69,85 @@ def find_patterns(texts: DataFrame, patterns: DataFrame, few: int = FEW_PATTERNS
     """
 
     def is_found(text: Column, expression: Column) -> Column:
-        return F.rlike(text, _for_java(expression))
+        # Unlike `rlike`, this compiles a pattern from a column only when it changes.
+        return F.regexp_count(text, _for_java(expression)) > 0
 
     pattern = F.col(patterns.columns[0])
-    opening = F.regexp_extract(pattern, _PLAIN_OPENING, 1)
-    required = F.when(pattern.contains("|"), "").otherwise(opening)
-    return _search(texts, patterns.where(is_valid_pattern(pattern)), is_found, required, few)
+    valid = patterns.where(is_valid_pattern(pattern))
+    return _search(texts, valid, is_found, required_texts(pattern), few)
 
 
 def find_substrings(texts: DataFrame, substrings: DataFrame, few: int = FEW_PATTERNS) -> DataFrame:
     """Like `find_patterns`, with every character taken literally."""
-    return _search(texts, substrings, F.contains, F.col(substrings.columns[0]), few)
+    return _search(texts, substrings, F.contains, F.array(substrings.columns[0]), few)
+
+
+def required_texts(pattern: Column) -> Column:
+    """A valid pattern's alternatives, each as plain texts with gaps between them.
+
+    A match holds all the texts of at least one alternative. Opening up a group keeps that true:
+    whatever matches `a(b|c)d` holds a and b, or c and d.
+    """
+
+    def without_inner_groups(rest: Column, _: Column) -> Column:
+        optional = r"\((?:\?(?!:)[^()]*+\)|[^()]*+\)(?=[?*{]))"
+        return F.regexp_replace(
+            F.regexp_replace(rest, optional, _GAP),
+            r"\((?:\?:|(?!\?))([^()]*+)\)(?![?*{])",
+            f"{_GAP}$1{_GAP}",
+        )
+
+    plain = F.regexp_replace(pattern, _ESCAPE_OR_CLASS, _GAP)
+    n_groups = F.regexp_count(pattern, F.lit(r"\("))
+    flat = F.aggregate(F.array_repeat(F.lit(0), n_groups), plain, without_inner_groups)
+    required = F.regexp_replace(flat, r"[^|]?(?:[?*]|\{[0-9,]*+\}?)|[.^$+]", _GAP)
+    is_opaque = pattern.rlike(_OPAQUE) | flat.rlike(r"[\[()]")
+    return F.split(F.when(is_opaque, "").otherwise(required), r"\|")
 
 
 def _search(
     texts: DataFrame,
     patterns: DataFrame,
     is_found: Callable[[Column, Column], Column],
-    required: Column,
+    alternatives: Column,
     few: int,
 ) -> DataFrame:
     text, pattern = F.col(texts.columns[0]), patterns.columns[0]
     listed = [row[0] for row in patterns.take(few + 1)]
     if 0 < len(listed) <= few:
         return tag_rows(texts, pattern, {one: is_found(text, F.lit(one)) for one in listed})
-    return _candidates(texts, patterns, required).where(is_found(text, F.col(pattern)))
+    by_pattern = candidate_pairs(texts, patterns, alternatives).sortWithinPartitions(pattern)
+    return checkpoint(by_pattern).where(is_found(text, F.col(pattern)))
 
 
-def _pieces(text: ColumnOrName) -> Column:
-    """One row for each distinct substring of the text that is `_length` characters long."""
-    sliding_window = F.format_string("(?s)(?=(.{%d}))", "_length")
-    return F.explode(F.array_distinct(F.regexp_extract_all(as_column(text), sliding_window, 1)))
+def _pieces(text: str) -> Column:
+    """One row for each distinct piece of `_length` characters without a gap, in ASCII lower case."""
+    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    sliding_window = F.format_string(f"(?=([^{_GAP}]{{%d}}))", "_length")
+    return F.explode(F.array_distinct(F.regexp_extract_all(folded, sliding_window, 1)))
 
 
-def _candidates(texts: DataFrame, patterns: DataFrame, required: Column) -> DataFrame:
-    """Pair texts with the patterns whose anchor they hold.
+def candidate_pairs(texts: DataFrame, patterns: DataFrame, alternatives: Column) -> DataFrame:
+    """Pair texts with the patterns of which they hold the anchor of some alternative.
 
-    The anchor is the piece of the `required` text that the fewest patterns share, so a family such
-    as 'Consultant 1' to 'Consultant 9999' does not pile up on one join key.
+    The anchor is the piece that the fewest texts hold, so a family such as 'Consultant 1' to
+    'Consultant 9999' does not pile up on one join key.
     """
     (text,), (pattern,) = texts.columns, patterns.columns
     longest = F.expr(f"array_max(filter({_ANCHOR_LENGTHS}, n -> n <= length(_required)))")
     options = checkpoint(
-        patterns.withColumn("_required", required)
+        patterns.withColumn("_alternative", F.explode(alternatives))
+        .withColumn("_required", F.explode(F.split("_alternative", _GAP)))
         .withColumn("_length", longest)
-        .select(pattern, _pieces("_required").alias("_anchor"))
-    )
-    anchors = checkpoint(
-        lookup(options, options.groupBy("_anchor").count(), ["_anchor"])
-        .groupBy(pattern)
-        .agg(F.min_by("_anchor", F.struct("count", "_anchor")).alias("_anchor"))
+        .select(pattern, "_alternative", _pieces("_required").alias("_anchor"))
     )
     pieces = texts.withColumn("_length", F.explode(F.expr(_ANCHOR_LENGTHS))).select(
         text, _pieces(text).alias("_anchor")
     )
-    return lookup(pieces, anchors, ["_anchor"]).select(text, pattern)
+    held = checkpoint(lookup(pieces, options.select("_anchor").distinct(), ["_anchor"], "left_semi"))
+    anchors = checkpoint(
+        lookup(options, held.groupBy("_anchor").count(), ["_anchor"], "left")
+        .groupBy(pattern, "_alternative")
+        .agg(F.min_by("_anchor", F.struct("count", "_anchor")).alias("_anchor"))
+    )
+    return lookup(held, anchors, ["_anchor"]).select(text, pattern).distinct()

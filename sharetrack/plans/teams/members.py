@@ -13,17 +13,23 @@ from sharetrack.operators.composition import LABELS, tag_rows
 from sharetrack.operators.reshape import repeat_in_order
 from sharetrack.plans.directory.history import read_snapshots
 from sharetrack.plans.people.cleaning import read_latest_people
+from sharetrack.session import shuffle_partitions
 
 # Each population's SQL condition on team, label and role_list.
 POPULATIONS = {"all": "true", "developers": "role_list = 'Utvikler'"}
 
+_SALTS_PER_PARTITION = 8
+
 
 def open_memberships(snapshots: DataFrame, latest_people: DataFrame) -> DataFrame:
     """Run the stored query: each distinct team, label and role list, with its `copies`."""
     query = resources.files(__package__).joinpath("open_memberships.spark.sql").read_text("utf-8")
     return snapshots.sparkSession.sql(
         query,
-        args={"latest_load": latest_date(snapshots, "loaded_month")},
+        args={
+            "latest_load": latest_date(snapshots, "loaded_month"),
+            "n_salts": _SALTS_PER_PARTITION * shuffle_partitions(snapshots.sparkSession),
+        },
         snapshots=snapshots,
         latest_people=latest_people,
     )

@@ -13,9 +13,17 @@ from sharetrack.operators import ranking
 from sharetrack.operators.calendar import Months, latest_month
 from sharetrack.operators.dedup import keep_greatest, nulls_greatest
 from sharetrack.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_on, lookup
-from sharetrack.operators.patterns import FEW_PATTERNS, find_patterns, find_substrings
+from sharetrack.operators.patterns import (
+    FEW_PATTERNS,
+    candidate_pairs,
+    find_patterns,
+    find_substrings,
+    is_valid_pattern,
+    required_texts,
+)
 from sharetrack.operators.reshape import pivot_unique, repeat_in_order
 from sharetrack.operators.spelling import one_edit_keys
+from sharetrack.session import checkpoint
 from tests.builders import month
 from tests.comparison import assert_same_rows
 
@@ -142,6 +150,33 @@ def test_search_finds_what_trying_every_pair_finds(spark, few):
     assert_same_rows(contained.collect(), [(t, p) for t, p in pairs if p in t])
 
 
+def test_anchors_lose_no_match_of_random_patterns(spark):
+    draw = random.Random(4)
+    parts = [*"aabbcA||()()?*+.^$", "(?:", "(?!", "(?=", "(?i)", "[ab]", "[^a]", "{0,1}", r"\x61", r"\|"]
+    patterns = {"".join(draw.choices(parts, k=draw.randint(1, 8))) for _ in range(4000)}
+    texts = strings(spark, "text", words("abcA|", 3))
+    valid = strings(spark, "pattern", patterns).where(is_valid_pattern("pattern"))
+    every_pair = texts.crossJoin(checkpoint(valid)).where("text RLIKE pattern")
+    assert set(find_patterns(texts, valid).collect()) == set(every_pair.collect())
+
+
+def test_alternatives_and_groups_give_few_candidates_beyond_the_matches(spark):
+    roles = [f"Lead {n}|Chief {n}" for n in range(1000)] + [f"(ext) Los {n}" for n in range(1000)]
+    roles += [f"[Ss]enior {n}" for n in range(1000)]
+    texts = strings(spark, "text", [*roles, *(f"ext Los {n}, Senior {n}" for n in range(1000))])
+    patterns = strings(spark, "pattern", roles)
+    n_candidates = candidate_pairs(texts, patterns, required_texts(F.col("pattern"))).count()
+    assert 3000 <= n_candidates <= 3 * find_patterns(texts, patterns).count()
+
+
+@pytest.mark.parametrize("few", [0, FEW_PATTERNS], ids=["anchored", "as constants"])
+def test_posix_classes_are_read_as_in_perl(spark, few):
+    patterns = strings(spark, "pattern", ["^[[:upper:]]", "[[:digit:][:^alpha:]]l", "^[:upper:]"])
+    found = find_patterns(strings(spark, "text", ["Tech lead", "uvl"]), patterns, few).collect()
+    expected = [("Tech lead", "^[[:upper:]]"), ("Tech lead", "[[:digit:][:^alpha:]]l")]
+    assert_same_rows(found, [*expected, ("uvl", "^[:upper:]")])
+
+
 @pytest.mark.parametrize("stem", ["", "z" * 31], ids=["short", "around the digest length"])
 def test_texts_share_a_key_exactly_when_one_edit_apart(spark, stem):
     alphabet = "a1:😀"
