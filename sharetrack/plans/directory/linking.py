@@ -6,9 +6,13 @@ mailbox, collapses into a single row. This job gives each such row a `person_id`
 A record that has either key of its own belongs to a known person. Those with neither are matched to
 the known people, but never pair by pair. Each record gives a few clues, such as its name and team,
 and a clue counts only if all the known records that give it belong to one person. So a clue has one
-row to join to, however common the name or large the team.
+row to join to, however common the name or large the team. The records that match nobody are grouped
+into newcomers by the same clues.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +36,7 @@ _CLUES = {
     ("name", "team"): 5,
     ("name", "start_date"): 3,
     ("first", "team", "start_date"): 2,
-    ("last", "team", "start_date"): 2,
+    ("initial", "last", "team", "start_date"): 2,
     ("name",): 1,
 }
 _MISSPELLING_WEIGHT = 2
@@ -57,21 +61,41 @@ def _distinct_records(snapshots: DataFrame) -> DataFrame:
     }
     return scratch_table(
         snapshots.groupBy(*_RECORD)
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.count("*").alias("n_rows"), F.collect_set("loaded_month").alias("months"))
         .withColumns(comparable)
         .withColumn("name", F.concat("first", F.lit(" "), "last"))
+        .withColumn("initial", F.substring("first", 1, 1))
+    )
+
+
+def _varies(name: str) -> Column:
+    return F.coalesce(F.min(name) != F.max(name), F.lit(False))
+
+
+def _clashing(records: DataFrame, key: str, *names: str) -> DataFrame:
+    """The values of `key` that some month shows with different values in any of these columns."""
+    return (
+        records.where(F.isnotnull(key))
+        .withColumn("month", F.explode("months"))
+        .groupBy(key, "month")
+        .agg(reduce(or_, map(_varies, names)).alias("clashes"))
+        .where("clashes")
+        .select(key)
     )
 
 
 def _without_shared_keys(records: DataFrame) -> DataFrame:
     """Blank an `own_ident` or `own_email` that several people use.
 
-    One person may change either name, but a key that is seen with two of each is shared.
+    One person has one first name and one staff id at a time. Over time they may change a name or
+    their id, but a key whose first name changes along with either of the others is shared too.
     """
-    is_shared = F.expr("min(first) != max(first) AND min(last) != max(last) AS is_shared")
+    changes_hands = _varies("first") & (_varies("last") | _varies("own_ident"))
     cleared = records
     for key in ("own_ident", "own_email"):
-        shared = checkpoint(records.groupBy(key).agg(is_shared).where("is_shared"))
+        over_time = records.groupBy(key).agg(changes_hands.alias("changes")).where("changes")
+        shared = over_time.select(key).union(_clashing(records, key, "first", "own_ident"))
+        shared = checkpoint(shared.distinct().withColumn("is_shared", F.lit(True)))
         unless_shared = F.when(F.isnull("is_shared"), F.col(key))
         marked = lookup(cleared, shared, [key], "left")
         cleared = marked.withColumn(key, unless_shared).drop("is_shared")
@@ -109,16 +133,20 @@ def _sole_people(sought: DataFrame, known: DataFrame) -> DataFrame:
     return lookup(sought, pointers, ["clue"])
 
 
-def _exact_votes(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """A `record_id`, `match` and `weight` for each clue that points to one person."""
+def _clues() -> Column:
+    """A row with `clue` and `weight` for each kind of clue; null where a record lacks a field."""
 
     def clue(fields: tuple[str, ...], weight: int) -> Column:
         complete = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in fields))
         digest = F.when(complete, F.xxhash64(F.lit(" ".join(fields)), *fields))
         return F.struct(digest.alias("clue"), F.lit(weight).alias("weight"))
 
-    clues = F.inline(F.array(*(clue(fields, weight) for fields, weight in _CLUES.items())))
-    sought, given = unknown.select("record_id", clues), known.select("person_id", clues)
+    return F.inline(F.array(*(clue(fields, weight) for fields, weight in _CLUES.items())))
+
+
+def _exact_votes(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """A `record_id`, `match` and `weight` for each clue that points to one person."""
+    sought, given = unknown.select("record_id", _clues()), known.select("person_id", _clues())
     return _sole_people(sought.dropna(), given.dropna()).select("record_id", "match", "weight")
 
 
@@ -170,18 +198,32 @@ def _best_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _newcomers(unmatched: DataFrame) -> DataFrame:
+    """Give the records that match nobody a `person_id`, the same where a clue is evidence enough.
+
+    A name alone is not, and nor is a clue that one month shows under two names.
+    """
+    named = unmatched.withColumn("digest", F.md5(F.to_json(F.struct(*_RECORD))))
+    clues = named.select("digest", "name", "months", _clues())
+    clues = clues.where(f"clue IS NOT NULL AND weight >= {_ENOUGH_EVIDENCE}")
+    ambiguous = checkpoint(_clashing(clues, "clue", "name").distinct())
+    telling = lookup(clues.select("digest", "clue"), ambiguous, ["clue"], "left_anti")
+    groups = connected_groups(checkpoint(telling), "digest", "clue", "first_digest")
+    person_id = F.concat(F.lit("new-"), F.coalesce("first_digest", "digest"))
+    return named.join(groups, "digest", "left").select(*unmatched.columns, person_id.alias("person_id"))
+
+
 def link_records(snapshots: DataFrame) -> DataFrame:
     """One row per distinct record with a missing or shared key, with its person and the grounds."""
     records = _without_shared_keys(_distinct_records(snapshots))
     known = scratch_table(_known_records(records))
     unknown = checkpoint(records.where("own_ident IS NULL AND own_email IS NULL"))
-    matched = unknown.join(_best_matches(unknown, known), "record_id", "left")
+    matched = checkpoint(unknown.join(_best_matches(unknown, known), "record_id", "left"))
 
     def state(key: str, given: Column) -> Column:
         lacking = F.when(given.isNull(), "missing").otherwise("shared")
         return F.when(F.isnull(f"own_{key}"), lacking).otherwise("own").alias(f"{key}_state")
 
-    newcomer = F.md5(F.coalesce("name", F.to_json(F.struct(*_RECORD))))
     grounds = """CASE
         WHEN own_ident IS NOT NULL THEN 'ident'
         WHEN own_email IS NOT NULL THEN 'email'
@@ -189,13 +231,14 @@ def link_records(snapshots: DataFrame) -> DataFrame:
         ELSE 'new' END"""
     return (
         known.where("own_ident IS NULL OR own_email IS NULL")
-        .unionByName(matched, allowMissingColumns=True)
+        .unionByName(matched.where("match IS NOT NULL"), allowMissingColumns=True)
+        .unionByName(_newcomers(matched.where("match IS NULL")))
         .select(
             *_RECORD,
             "n_rows",
             state("ident", empty_to_null("ident")),
             state("email", normal_address("email")),
-            F.coalesce("person_id", "match", F.concat(F.lit("new-"), newcomer)).alias("person_id"),
+            F.coalesce("person_id", "match").alias("person_id"),
             F.expr(grounds).alias("matched_by"),
             "evidence",
         )
@@ -206,7 +249,6 @@ def link_people_without_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Match rows with missing or shared emails and ids to known people by names, teams and dates.
 
     Each distinct such record gets a `person_id`. `matched_by` is 'ident', 'email', 'similarity'
-    (with the weight of its `evidence`), or 'new' for someone who is not known, whose id is made
-    from their name.
+    (with the weight of its `evidence`), or 'new' for someone who is not known.
     """
     return link_records(read_snapshots(spark, input_dir))

@@ -51,6 +51,39 @@ def test_someone_known_only_by_email_keeps_their_rows_without_one(spark, tmp_pat
     assert people == {"email": "a@org.example", "similarity": "a@org.example"}
 
 
+def people_found(spark, tmp_path, rows):
+    found = link_people_without_keys(spark, write_inputs(tmp_path, member_snapshots=rows))
+    return found.orderBy("given_names", "team", "surname").collect()
+
+
+def test_a_family_on_one_mailbox_stays_three_people(spark, tmp_path):
+    family = [("Anna", "A", "Owls"), ("Ola", "O", "Larks"), ("Per", None, "Owls")]
+    rows = [member("berg", given_names=name, ident=ident, team=team) for name, ident, team in family]
+    found = people_found(spark, tmp_path, rows)
+    assert [(row.person_id[:3], row.email_state) for row in found] == [
+        (person, "shared") for person in ("A", "O", "new")
+    ]
+
+
+def test_newcomers_need_more_than_a_name_to_be_one_person(spark, tmp_path):
+    def kim(month_no, surname, team, start_text):
+        fields = {"surname": surname, "team": team, "start_text": start_text}
+        return member("x", month_no, ident=None, email=None, given_names="Kim", **fields)
+
+    rows = [kim(1, "Li", "Larks", "2021-01-01"), kim(1, "Li", "Owls", "2022-02-02")]
+    in_larks, in_owls, renamed = people_found(spark, tmp_path, [*rows, kim(2, "Moe", "Owls", "2022-2-2")])
+    assert in_larks.person_id != in_owls.person_id == renamed.person_id
+
+
+def test_few_people_are_merged_even_if_nobody_has_a_key(spark, medium_dir):
+    snapshots = read_snapshots(spark, medium_dir).where("loaded_month = DATE '2024-06-01'")
+    blanked = snapshots.withColumns({key: F.lit(None).cast("string") for key in ("ident", "email")})
+    record = ["given_names", "surname", "team", "start_text"]
+    linked = snapshots.join(link_records(blanked).select(*record, "person_id"), record)
+    sizes = linked.groupBy("person_id").agg(F.count_distinct("ident")).collect()
+    assert len(sizes) > 1000 and sum(n_idents > 1 for _, n_idents in sizes) <= 0.005 * len(sizes)
+
+
 def test_people_are_found_again_after_their_keys_are_blanked(spark, medium_dir):
     snapshots = read_snapshots(spark, medium_dir)
     in_test_month = F.expr("loaded_month = DATE '2024-06-01'")
