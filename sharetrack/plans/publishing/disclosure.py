@@ -4,14 +4,15 @@
 
 * subtracts a role's shown areas from its total,
 * subtracts a role in an area from the whole area,
+* subtracts a role from a wider one, such as 'Senior Utvikler' from 'Utvikler',
+* subtracts one month of a group from another, to learn the labels of its net newcomers,
 * knows when a role makes up a whole area, and
 * knows when a group has stayed the same from one month to the next.
 
 Because of the last point, cells are hidden by the spell: a run of months with unchanged counts.
 
-A reader can also subtract one month of a group from another, and learn the labels of its few net
-newcomers. `hide_small_changes` prevents that too. It is optional because most groups change by only
-a few people a month, so that it leaves little of a series.
+Most groups change by only a few people a month, so guarding against the subtraction of months leaves
+few points of each series. `hide_small_changes=False` gives that guard up.
 """
 
 import heapq
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from sharetrack.operators.calendar import Months
 from sharetrack.operators.composition import COUNTS, SMALL_GROUP
 from sharetrack.operators.joins import join_on, lookup
+from sharetrack.operators.patterns import find_patterns, find_substrings
 from sharetrack.operators.reshape import number_runs
 from sharetrack.plans.areas.statistics import AREA_MONTH
 from sharetrack.plans.publishing.statistics import count_statistics
@@ -75,11 +77,11 @@ def suppressed_area_role_release(
     `cell_state` is 'small', 'cover' for a cell that is hidden to protect a small one, or 'shown'.
     Only shown cells have counts, also in the stored `releases/area_roles`.
     """
-    area_roles = checkpoint(count_area_roles(read_list_counts(spark, input_dir)).accepted)
+    area_roles = checkpoint(count_area_roles(read_list_counts(spark, input_dir, output_dir)).accepted)
     return Warehouse(spark, output_dir).save("releases/area_roles", cover_lone_cells(area_roles))
 
 
-def protect_cells(statistics: DataFrame, hide_small_changes: bool = False) -> DataFrame:
+def protect_cells(statistics: DataFrame, hide_small_changes: bool = True) -> DataFrame:
     """Add `is_hidden` to the stacked statistics and blank those counts.
 
     The reason is not told, since knowing that a cell is small would narrow down the others.
@@ -100,13 +102,16 @@ def protect_cells(statistics: DataFrame, hide_small_changes: bool = False) -> Da
 def _mark_sensitive_spells(statistics: DataFrame) -> DataFrame:
     """Give each cell its spell, from month `start` up to `end`, and mark the sensitive spells.
 
-    Those are the ones that are small, or that at some time leave a small rest of their area.
+    Those are the ones that are small, or that at some time leave a small rest of their area or of
+    a wider role.
     """
     step = Months.of(statistics, "snapshot_month").position("snapshot_month")
     areas = statistics.where("role_name IS NULL").selectExpr(*AREA_MONTH, "n_total AS n_area")
+    nested = _near_a_wider_role(statistics).withColumn("is_nested", F.lit(True))
     cells = lookup(statistics, areas, AREA_MONTH, "left")
+    cells = join_on(cells, checkpoint(nested), AREA_ROLE_MONTH, "left", nulls_match=True)
     leaves_small_rest = f"(n_area - n_total BETWEEN 1 AND {SMALL_GROUP}) IS TRUE"
-    sensitive = f"n_total <= {SMALL_GROUP} OR {leaves_small_rest}"
+    sensitive = f"n_total <= {SMALL_GROUP} OR {leaves_small_rest} OR is_nested IS TRUE"
     spell = Window.partitionBy(*_SERIES, "run_no")
     return number_runs(cells, _SERIES, step, same=COUNTS).withColumns(
         {
@@ -117,6 +122,25 @@ def _mark_sensitive_spells(statistics: DataFrame) -> DataFrame:
     )
 
 
+def _near_a_wider_role(statistics: DataFrame) -> DataFrame:
+    """The cells that fall short of a wider role's, in the same month and area, by a small group.
+
+    Roles are searched for as patterns, so one that is found in another's name counts all its people.
+    """
+    cells = statistics.where(f"role_name IS NOT NULL AND n_total > {SMALL_GROUP}")
+    roles = checkpoint(cells.select("role_name").distinct())
+    wider = roles.toDF("wider_role")
+    nestings = find_patterns(roles, wider).unionByName(find_substrings(roles, wider)).distinct()
+    narrow = lookup(cells, checkpoint(nestings.where("role_name != wider_role")), ["role_name"])
+    wide = cells.selectExpr(*AREA_MONTH, "role_name AS wider_role", "n_total AS n_wider")
+    return (
+        lookup(narrow, wide, [*AREA_MONTH, "wider_role"], nulls_match=True)
+        .where(f"n_wider - n_total BETWEEN 1 AND {SMALL_GROUP}")
+        .select(AREA_ROLE_MONTH)
+        .distinct()
+    )
+
+
 def _mark_small_changes(cells: DataFrame) -> DataFrame:
     """Also mark the counts that differ by only a small group from any shown in an earlier month."""
     so_far = Window.partitionBy(*_SERIES).orderBy("snapshot_month")
@@ -232,13 +256,13 @@ def protect_published_tables(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    hide_small_changes: bool = False,
+    hide_small_changes: bool = True,
 ) -> DataFrame:
     """Release all three statistics tables so that no small group can be worked out from them.
 
     Returns the stacked tables with `is_hidden` and without the hidden counts, as stored in
     `releases/statistics`. The module's description says what a reader is assumed to know.
     """
-    statistics = checkpoint(count_statistics(read_list_counts(spark, input_dir)).stacked())
+    statistics = checkpoint(count_statistics(read_list_counts(spark, input_dir, output_dir)).stacked())
     release = protect_cells(statistics, hide_small_changes)
     return Warehouse(spark, output_dir).save("releases/statistics", release)

@@ -1,6 +1,7 @@
 """Attack the protected release with linear algebra, as a reader who knows what stayed the same."""
 
 from collections import defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -47,23 +48,40 @@ def cells_with_a_small_rest(truth):
     return {key for key in in_areas if 0 < truth[*key[:2], None][0] - truth[key][0] <= 9}
 
 
+def cells_just_within_a_wider_role(truth):
+    roles = {key[2] for key in truth} - {None}
+    nested = [(narrow, wide) for narrow, wide in permutations(roles, 2) if wide in narrow]
+    return {
+        key
+        for narrow, wide in nested
+        for key, counts in truth.items()
+        if key[2] == narrow and 0 < truth.get((*key[:2], wide), (0,))[0] - counts[0] <= 9
+    }
+
+
 def test_the_attack_succeeds_if_only_the_small_cells_are_hidden(medium_dir):
     truth = true_counts(medium_dir)
     assert solvable_cells(truth, small_cells(truth))
+    assert cells_just_within_a_wider_role(truth) - small_cells(truth)
 
 
-@pytest.mark.parametrize("inputs", ["medium_dir", "odd_dir"])
-def test_no_small_group_can_be_worked_out(spark, request, inputs):
+@pytest.mark.parametrize(
+    "inputs, options",
+    [("medium_dir", {}), ("odd_dir", {}), ("medium_dir", {"hide_small_changes": False})],
+)
+def test_no_small_group_can_be_worked_out(spark, request, inputs, options):
     input_dir = request.getfixturevalue(inputs)
     truth = true_counts(input_dir)
-    release = JOBS["protect_published_tables"](spark, input_dir).collect()
+    release = JOBS["protect_published_tables"](spark, input_dir, **options).collect()
     hidden = {row[1:4] for row in release if row.is_hidden}
     blanked = {key: (None,) * 3 if key in hidden else counts for key, counts in truth.items()}
     assert {row[1:4]: row[5:] for row in release} == blanked and len(release) == len(truth)
 
     small = small_cells(truth)
-    assert small <= hidden and len(hidden) <= 1.3 * len(small)
-    assert not (small | cells_with_a_small_rest(truth)) & set(solvable_cells(truth, hidden))
+    sensitive = small | cells_with_a_small_rest(truth) | cells_just_within_a_wider_role(truth)
+    assert sensitive <= hidden and not sensitive & set(solvable_cells(truth, hidden))
+    if options:
+        assert len(hidden) <= 1.3 * len(small)
     for at, area, role in truth.keys() - hidden:
         if area is None:
             rest = sum(truth[key][0] for key in hidden if (key[0], key[2]) == (at, role))
@@ -72,9 +90,9 @@ def test_no_small_group_can_be_worked_out(spark, request, inputs):
         assert not 0 < rest <= 9
 
 
-def test_small_changes_between_months_can_be_hidden_too(spark, medium_dir):
+def test_no_two_shown_months_differ_by_a_small_group(spark, medium_dir):
     truth = true_counts(medium_dir)
-    release = JOBS["protect_published_tables"](spark, medium_dir, hide_small_changes=True).collect()
+    release = JOBS["protect_published_tables"](spark, medium_dir).collect()
     shown = defaultdict(set)
     for row in release:
         if not row.is_hidden:
@@ -93,7 +111,8 @@ def hidden_areas(spark, months):
         for area, total in areas.items():
             rows.append(("area_role", month(number), area, "r", total, 1, 0))
             rows.append(("area", month(number), area, None, 100, 50, 0))
-    release = protect_cells(spark.createDataFrame(rows, SCHEMA)).where("is_hidden").collect()
+    statistics = spark.createDataFrame(rows, SCHEMA)
+    release = protect_cells(statistics, hide_small_changes=False).where("is_hidden").collect()
     return {(row.snapshot_month.month, row.area, row.role_name) for row in release}
 
 
