@@ -5,8 +5,8 @@ from sharetrack.plans.areas import statistics as area_statistics
 from sharetrack.plans.areas import trends
 from sharetrack.plans.benchmarks import admissions, companies, labour_cells, labour_market
 from sharetrack.plans.directory import identities, linking, loading, memberships, quality
-from sharetrack.plans.people import careers, cleaning, movement, name_upkeep, roster
-from sharetrack.plans.publishing import charts, dashboard, disclosure, monthly, rejections
+from sharetrack.plans.people import careers, cleaning, expiry, movement, name_upkeep, roster
+from sharetrack.plans.publishing import charts, dashboard, disclosure, monthly, rejections, stages
 from sharetrack.plans.recruitment import merging, reports, uncertainty
 from sharetrack.plans.roles import shares, vocabulary
 from sharetrack.plans.roles import statistics as role_statistics
@@ -24,6 +24,9 @@ SUBJECTS = {
         role_statistics.area_role_stats,
         role_statistics.role_stats,
         area_statistics.restate_exported_months,
+        stages.run_stages_separately,
+        monthly.sql_over_stored_tables,
+        expiry.expire_personal_data,
     ),
     "Dashboard and releases": (
         dashboard.dashboard_refresh,

@@ -1,4 +1,4 @@
-"""The command line: list, describe and run the jobs, or keep a stream running."""
+"""The command line: run jobs, single stages, streams, or SQL over the stored tables."""
 
 import argparse
 import inspect
@@ -6,11 +6,14 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sharetrack.catalog import JOBS, SUBJECTS
 from sharetrack.plans.people.labels import read_name_labels
+from sharetrack.plans.publishing.monthly import TABLES
+from sharetrack.plans.publishing.stages import run_stage
 from sharetrack.session import build_session, local_settings
+from sharetrack.sources.filesystem import Location
 from sharetrack.sources.warehouse import Warehouse
 from sharetrack.streaming.directory import ingest_exports, track_area_stats, track_presence_spells
 from sharetrack.streaming.labour import track_labour_shares
@@ -50,9 +53,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="folder of the input tables")
     run.add_argument("--output", help="folder of the stored tables, for jobs that keep any")
-    run.add_argument("--result", help="new folder for the returned rows; otherwise some are shown")
     run.add_argument("--params", type=json.loads, default={}, help="further parameters, as JSON")
 
+    stage = commands.add_parser("stage", help="run one stage of the monthly chain on stored tables")
+    stage.set_defaults(command=_stage)
+    stage.add_argument("stage", choices=["load", "clean", "aggregate", "charts"])
+    stage.add_argument("--input", required=True, help="folder of the input tables")
+    stage.add_argument("--output", required=True, help="folder of the stored tables")
+
+    sql = commands.add_parser("sql", help=f"run an SQL file over {', '.join(TABLES)}")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("file")
+    sql.add_argument("--output", required=True, help="folder of the stored tables")
+
     stream = commands.add_parser("stream", help="keep a table current from a landing folder")
     stream.set_defaults(command=_stream)
     stream.add_argument("table", choices=STREAMS)
@@ -66,7 +79,9 @@ def _parser() -> argparse.ArgumentParser:
     unused.set_defaults(command=_unused)
     unused.add_argument("--output", required=True, help="folder of the stored tables")
 
-    for command in (run, stream, unused):
+    for command in (run, stage, sql):
+        command.add_argument("--result", help="new folder for the rows; otherwise some are shown")
+    for command in (run, stage, sql, stream, unused):
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     return parser
 
@@ -101,7 +116,21 @@ def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
     if unknown := sorted(set(params) - set(accepted)):
         parser.error(f"{options.job} has no parameters {unknown}; it has {accepted}")
 
-    result = job(_session(options.job, options), options.input, **params)
+    _deliver(job(_session(options.job, options), options.input, **params), options)
+
+
+def _stage(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    spark = _session(options.stage, options)
+    _deliver(run_stage(spark, options.input, options.output, options.stage), options)
+
+
+def _sql(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    spark = _session("sql", options)
+    query = Location(spark, options.file).read_file().decode()
+    _deliver(Warehouse(spark, options.output).sql(query, TABLES), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.result:
         result.write.parquet(options.result)
     else:

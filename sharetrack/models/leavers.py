@@ -90,8 +90,8 @@ def expected_leavers(
     rate for everybody.
     """
     warehouse = Warehouse(spark, output_dir)
-    months = read_loaded_months(spark, input_dir)
-    people = with_outcome(segment_people(read_snapshots(spark, input_dir)), months)
+    months = read_loaded_months(spark, input_dir, output_dir)
+    people = with_outcome(segment_people(read_snapshots(spark, input_dir, output_dir)), months)
     people = checkpoint(people.drop("email"))
     is_test = F.col("snapshot_month") == months.before(months.last)
     model = warehouse.save(MODEL, fit_leaving_rates(people.where(~is_test)))

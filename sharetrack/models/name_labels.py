@@ -67,7 +67,7 @@ def learn_name_labels(
     warehouse = Warehouse(spark, output_dir)
     dictionary = read_input(spark, input_dir, "name_dictionary")
     known = certain_names(dictionary).withColumnRenamed("name_label", "known_label")
-    unlabelled = unlabelled_names(read_people(spark, input_dir)).select("first_name")
+    unlabelled = unlabelled_names(read_people(spark, input_dir, output_dir)).select("first_name")
     model = warehouse.save(MODEL, fit_endings(known))
     scored = checkpoint(score_names(known.unionByName(unlabelled, allowMissingColumns=True), model))
     accuracy = scored.where("known_label IS NOT NULL").selectExpr(

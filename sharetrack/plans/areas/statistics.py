@@ -20,6 +20,7 @@ from sharetrack.plans.people.cleaning import (
     read_latest_people,
     read_people,
 )
+from sharetrack.plans.people.erased import erasure_numbers, with_erased
 from sharetrack.plans.people.labels import read_name_labels, with_labels
 from sharetrack.session import checkpoint
 from sharetrack.sources.inputs import read_input
@@ -49,7 +50,7 @@ def area_stats(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     People without an area are left out, and spellings of an area that differ stay apart. Small
     areas are kept here; it is the charts and releases that hide them.
     """
-    counts = count_areas(read_people(spark, input_dir))
+    counts = count_areas(read_people(spark, input_dir, output_dir))
     return Warehouse(spark, output_dir).replace("area_stats", counts)
 
 
@@ -66,14 +67,17 @@ def restate_exported_months(
     history, statistics = stored_history(warehouse, input_dir), warehouse.table("area_stats")
 
     def recount(months: Collection[date]) -> None:
-        people = build_people(history.read_months(months), labels)
+        people = with_erased(build_people(history.read_months(months), labels), warehouse, months)
         statistics.replace_months(count_areas(people), months)
 
     if never_counted := set(history.months()) - set(statistics.months()):
         recount(never_counted)
     exports = read_input(spark, input_dir, "member_exports")
     months = Months.of(stamp_month(exports), "loaded_month").dates
-    history.replace_months(fullest_exports(exports), months)
+    # A restated month has all its people again, also those who had been erased from it.
+    restated = set(map(str, months))
+    erasures = {month: n for month, n in erasure_numbers(warehouse).items() if month not in restated}
+    history.replace_months(fullest_exports(exports), months, erasures=erasures)
     recount(months)
     return statistics.read().withColumn("restated", F.col("snapshot_month").isin(list(months)))
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from sharetrack.operators.composition import tag_rows
 from sharetrack.operators.dedup import keep_greatest, key_hash
-from sharetrack.session import shuffle_partitions
 from sharetrack.sources.cubes import flatten_cubes
 from sharetrack.sources.inputs import read_input
 from sharetrack.sources.screening import Screened
+from sharetrack.sources.upserts import improvements
 from sharetrack.sources.warehouse import Warehouse
 
 # The statistics service's dimension ids, and the codes that the reports use.
@@ -42,6 +42,21 @@ def flatten_responses(
     return flatten_cubes(responses, DIMENSIONS, selection)
 
 
+def screen_batch(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    selection: Mapping[str, Collection[str]] | None = None,
+) -> DataFrame:
+    """Quarantine a batch's invalid responses, and return the others' cells, or some codes of them.
+
+    A response that comes more than once, in this batch or in several, counts once.
+    """
+    distinct = responses.dropDuplicates(["response_id"])
+    cells, rejected = flatten_cubes(distinct, DIMENSIONS, selection, parse_now=True)
+    warehouse.table("quarantine/labour_responses").append(rejected)
+    return cells
+
+
 def read_cells(
     spark: SparkSession, input_dir: str, selection: Mapping[str, Collection[str]] | None = None
 ) -> DataFrame:
@@ -59,7 +74,7 @@ def flatten_labour_cubes(
     """
     labelled = ["occupation", "age", "sex"]
     responses = read_input(spark, input_dir, "labour_cubes")
-    cells, rejected = flatten_cubes(responses, DIMENSIONS, labelled=labelled)
+    cells, rejected = flatten_cubes(responses, DIMENSIONS, labelled=labelled, parse_now=True)
     Warehouse(spark, output_dir).replace("quarantine/labour_responses", rejected)
     labels = (f"{name}_label" for name in labelled)
     return cells.select("response_id", "cell_no", *CELL, *labels, "cell_value")
@@ -70,18 +85,10 @@ def newest_cells(cells: DataFrame) -> DataFrame:
     return keep_greatest(cells.select(*CELL, "cell_value", *RECENCY), CELL, RECENCY)
 
 
-def quarantine_responses(warehouse: Warehouse, rejected: DataFrame) -> None:
-    """Add invalid responses to the quarantine, each once however often it is offered."""
-    table = warehouse.table("quarantine/labour_responses")
-    table.append(rejected.join(table.read(), "response_id", "left_anti"))
-
-
 def merge_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Merge a batch of responses into the stored cells. Order and repetition make no difference."""
-    cells, rejected = flatten_responses(responses)
-    quarantine_responses(warehouse, rejected)
     table = warehouse.table("labour_cells")
-    table.replace(newest_cells(table.read().unionByName(cells.select(table.schema.names))))
+    table.append(improvements(table, screen_batch(warehouse, responses), RECENCY).winners)
 
 
 def upsert_labour_cells(
@@ -93,7 +100,7 @@ def upsert_labour_cells(
     """
     warehouse = Warehouse(spark, output_dir)
     responses = read_input(spark, input_dir, "labour_cubes")
-    cuts = responses.approxQuantile("response_id", [n / batches for n in range(1, batches)], 0.01)
+    cuts = responses.approxQuantile("response_id", [n / batches for n in range(batches)], 0.01)[1:]
     for low, high in pairwise([float("-inf"), *cuts, float("inf")]):
         in_range = (F.col("response_id") > low) & (F.col("response_id") <= high)
         merge_responses(warehouse, responses.where(in_range))
@@ -166,7 +173,4 @@ def cube_total_check(spark: SparkSession, input_dir: str) -> DataFrame:
     Only cells of one response are compared, and a check is skipped if any of its cells has no
     value.
     """
-    # Once the documents are partitioned by response, their far bulkier cells need no shuffle.
-    responses = read_input(spark, input_dir, "labour_cubes")
-    by_response = responses.repartition(shuffle_partitions(spark), "response_id")
-    return wrong_totals(flatten_responses(by_response).accepted)
+    return wrong_totals(read_cells(spark, input_dir))

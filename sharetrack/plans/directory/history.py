@@ -8,26 +8,58 @@ from pyspark.sql import functions as F
 from sharetrack.functions.dates import iso_date
 from sharetrack.functions.text import has_text
 from sharetrack.operators.calendar import Months, date_literal
-from sharetrack.sources.inputs import read_input
+from sharetrack.sources.inputs import find_input, read_input
 from sharetrack.sources.warehouse import Warehouse
 
 # The end that is assumed for a membership without one.
 OPEN_END = date(2099, 1, 1)
 
 
-def read_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
+def history_home(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> Warehouse | None:
+    """The output folder if it holds a stored history, or else the input folder if that does."""
+    homes = (Warehouse(spark, folder) for folder in (output_dir, input_dir) if folder)
+    return next((home for home in homes if home.table("raw_history").months()), None)
+
+
+def read_snapshots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw history: one row per membership and month, as loaded.
 
-    Where the monthly chain stores its tables in the input folder itself, this is the stored
-    history, so that every report sees the months that have been loaded or restated since.
+    A stored history comes first, so that every job sees the months that have been loaded, restated
+    or expired since. `member_snapshots` supplies the months that it lacks.
     """
-    stored = Warehouse(spark, input_dir).table("raw_history")
-    return stored.read() if stored.months() else read_input(spark, input_dir, "member_snapshots")
+    home = history_home(spark, input_dir, output_dir)
+    if home is None:
+        return read_input(spark, input_dir, "member_snapshots")
+    stored = home.table("raw_history")
+    if find_input(spark, input_dir, "member_snapshots") is None:
+        return stored.read()
+    given = read_input(spark, input_dir, "member_snapshots")
+    return stored.read().unionByName(given.where(~F.col("loaded_month").isin(stored.months())))
 
 
-def read_loaded_months(spark: SparkSession, input_dir: str) -> Months:
+def read_loaded_months(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> Months:
     """The months that the raw history holds."""
-    return Months.of(read_snapshots(spark, input_dir), "loaded_month")
+    return Months.of(read_snapshots(spark, input_dir, output_dir), "loaded_month")
+
+
+def read_month_stamps(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> dict[date, str]:
+    """For each loaded month, in order, a text that changes when the month's rows do.
+
+    A stored month is told by its version. Only the others have to be read, for a checksum.
+    """
+    home, snapshots = (read(spark, input_dir, output_dir) for read in (history_home, read_snapshots))
+    versions = home.table("raw_history").month_versions() if home else {}
+    is_stored = F.col("loaded_month").isin(list(versions))
+    row_hash = F.xxhash64(F.to_json(F.struct(*snapshots.drop("remark").columns)))
+    checksum = F.sum(row_hash.cast("decimal(38, 0)")).cast("string")
+    stamps = dict(snapshots.where(~is_stored).groupBy("loaded_month").agg(checksum).collect())
+    for month in Months.of(snapshots.where(is_stored), "loaded_month").dates:
+        stamps[month] = f"{home.path} {versions[month]}"
+    return dict(sorted(stamps.items()))
 
 
 def with_dates(snapshots: DataFrame) -> DataFrame:

@@ -85,5 +85,5 @@ def approx_distinct_people(
     Counts of people cannot be added over months or areas, but sketches can be merged. A null area
     or year stands for all of them. `n_rows` is exact.
     """
-    sketches = sketch_people(read_snapshots(spark, input_dir))
+    sketches = sketch_people(read_snapshots(spark, input_dir, output_dir))
     return estimate_people(Warehouse(spark, output_dir).replace("people_sketches", sketches))

@@ -11,7 +11,8 @@ from sharetrack.operators.calendar import Months, fill_periods, with_period_tota
 from sharetrack.plans.directory.history import read_snapshots
 from sharetrack.sources.filesystem import Location
 from sharetrack.sources.inputs import input_path, read_input
-from sharetrack.sources.warehouse import MonthlyTable, Warehouse
+from sharetrack.sources.tables import MonthlyTable
+from sharetrack.sources.warehouse import Warehouse
 
 
 def stamp_month(exports: DataFrame) -> DataFrame:
@@ -130,5 +131,5 @@ def snapshot_delimited_export(
     value is unchanged.
     """
     return Warehouse(spark, output_dir).save_delimited(
-        "history_export", read_snapshots(spark, input_dir), folder_per="loaded_month"
+        "history_export", read_snapshots(spark, input_dir, output_dir), folder_per="loaded_month"
     )

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from sharetrack.functions.text import first_name, has_text
 from sharetrack.operators.calendar import latest_month
 from sharetrack.operators.dedup import keep_first, key_hash
-from sharetrack.plans.directory.history import current_rows, is_current, read_snapshots, with_dates
+from sharetrack.plans.directory.history import (
+    current_rows,
+    history_home,
+    is_current,
+    read_snapshots,
+    with_dates,
+)
 from sharetrack.plans.directory.quality import unreadable_dates
+from sharetrack.plans.people.erased import with_erased
 from sharetrack.plans.people.labels import read_name_labels, with_labels
+from sharetrack.session import side_by_side
 from sharetrack.sources.warehouse import Warehouse
 
 PERSON_MONTH = ["email", "snapshot_month"]
@@ -57,28 +65,42 @@ def people_with_totals(current: DataFrame, **totals: Column) -> DataFrame:
     return one_row_per_person(current).join(per_person, _SHUFFLE_KEY)
 
 
-def read_unlabelled_people(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The people of an input folder, for jobs that have no use for labels."""
-    return one_row_per_person(current_rows(read_snapshots(spark, input_dir)))
+def read_unlabelled_people(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The people of the raw history, for jobs that have no use for labels or for erased people."""
+    return one_row_per_person(current_rows(read_snapshots(spark, input_dir, output_dir)))
 
 
-def read_people(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The labelled people of an input folder."""
-    return build_people(read_snapshots(spark, input_dir), read_name_labels(spark, input_dir))
+def read_people(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The labelled people of the raw history, and those who have been erased from it."""
+    snapshots = read_snapshots(spark, input_dir, output_dir)
+    people = build_people(snapshots, read_name_labels(spark, input_dir))
+    return with_erased(people, history_home(spark, input_dir, output_dir)).drop("is_erased")
 
 
-def read_latest_people(spark: SparkSession, input_dir: str, having: str = "true") -> DataFrame:
+def read_latest_people(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, having: str = "true"
+) -> DataFrame:
     """The people of the latest month with a current row that meets `having`; only it is cleaned."""
-    snapshots = read_snapshots(spark, input_dir)
+    snapshots = read_snapshots(spark, input_dir, output_dir)
     month = latest_month(with_dates(snapshots), "loaded_month", is_current() & F.expr(having))
     latest = snapshots.where(F.col("loaded_month") == month)
     return build_people(latest, read_name_labels(spark, input_dir))
 
 
-def store_people(warehouse: Warehouse, snapshots: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace the people table, whose schema has neither email nor surname, and its quarantine."""
-    warehouse.save("quarantine/unreadable_dates", unreadable_dates(snapshots))
-    return warehouse.replace("people", build_people(snapshots, labels))
+def store_people(
+    warehouse: Warehouse, snapshots: DataFrame, labels: DataFrame, home: Warehouse | None
+) -> DataFrame:
+    """Replace the people table, whose schema has neither email nor surname, and its quarantine.
+
+    `home` is where the snapshots are stored, if they are.
+    """
+    return side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace("people", with_erased(build_people(snapshots, labels), home)),
+        lambda: warehouse.save("quarantine/unreadable_dates", unreadable_dates(snapshots)),
+    )[0]
 
 
 def clean_and_label(
@@ -89,5 +111,6 @@ def clean_and_label(
     It has one row per current person and month, labelled 'female', 'male' or 'unknown' by first
     name. Rows with unreadable dates go to `quarantine/unreadable_dates`.
     """
-    snapshots, labels = read_snapshots(spark, input_dir), read_name_labels(spark, input_dir)
-    return store_people(Warehouse(spark, output_dir), snapshots, labels)
+    snapshots, labels = read_snapshots(spark, input_dir, output_dir), read_name_labels(spark, input_dir)
+    home = history_home(spark, input_dir, output_dir)
+    return store_people(Warehouse(spark, output_dir), snapshots, labels, home).drop("is_erased")

@@ -9,7 +9,7 @@ from sharetrack.operators.dedup import first_rows
 from sharetrack.operators.joins import lookup
 from sharetrack.operators.ranking import number_rows
 from sharetrack.operators.spelling import one_edit_keys
-from sharetrack.plans.directory.history import read_snapshots
+from sharetrack.plans.directory.history import history_home, read_snapshots
 from sharetrack.plans.people.cleaning import (
     build_people,
     read_latest_people,
@@ -181,6 +181,7 @@ def relabel_people(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
     """
     table = warehouse.table("people")
     relabelled = with_labels(table.read().withColumnRenamed("label", "old_label"), labels)
+    relabelled = relabelled.withColumn("label", F.expr("if(is_erased, old_label, label)"))
     changes = checkpoint(
         relabelled.where("label != old_label")
         .groupBy("snapshot_month", "first_name", "old_label", F.col("label").alias("new_label"))
@@ -203,5 +204,6 @@ def relabel_after_list_change(
     list_lines = read_input(spark, input_dir, "name_list_lines")
     if not warehouse.table("people").exists():
         without_lists = name_labels(dictionary, list_lines.where("false"))
-        warehouse.replace("people", build_people(read_snapshots(spark, input_dir), without_lists))
+        home = history_home(spark, input_dir, output_dir)
+        store_people(warehouse, read_snapshots(spark, input_dir, output_dir), without_lists, home)
     return relabel_people(warehouse, name_labels(dictionary, list_lines))

@@ -1,7 +1,8 @@
 """Stored tables with a row per person, or per version of a person, kept up a month at a time."""
 
 from datetime import date
-from itertools import pairwise
+from itertools import pairwise, takewhile
+from operator import eq
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from sharetrack.operators.reshape import number_runs
 from sharetrack.plans.directory.history import (
     is_current,
     read_loaded_months,
+    read_month_stamps,
     read_snapshots,
     with_dates,
 )
@@ -50,10 +52,10 @@ def upsert_person_roster(
     Earlier months that the stored roster lacks are merged in first, and then the newest month.
     """
     table = Warehouse(spark, output_dir).table("person_roster")
-    people = traceable(read_people(spark, input_dir))
-    snapshots = with_dates(read_snapshots(spark, input_dir))
+    people = traceable(read_people(spark, input_dir, output_dir))
+    snapshots = with_dates(read_snapshots(spark, input_dir, output_dir))
     newest = latest_date(snapshots, "loaded_month", is_current() & has_text("email")) or date.min
-    months = [month for month in read_loaded_months(spark, input_dir).dates if month <= newest]
+    months = [month for month in read_loaded_months(spark, input_dir, output_dir).dates if month <= newest]
     merged = set(Months.of(table.read().select(F.explode("months").alias("month")), "month").dates)
     for batch in (set(months[:-1]) - merged, set(months[-1:])):
         if batch:
@@ -85,49 +87,56 @@ def build_versions(people: DataFrame, months: Months) -> DataFrame:
     )
 
 
-def add_month_to_versions(versions: DataFrame, people: DataFrame, month: date) -> DataFrame:
-    """Extend, close and open versions for the next loaded month. Closed ones are not shuffled."""
-    now = date_literal(month)
-    arrivals = people.where(F.col("snapshot_month") == now).select(
-        "email",
-        *_VERSIONED,
-        now.alias("valid_from"),
-        now.alias("last_month"),
-        F.lit(1).alias("n_months"),
+def versions_as_of(versions: DataFrame, months: Months) -> DataFrame:
+    """The versions as they were when only these first loaded months had been added."""
+    last_month = F.least("last_month", months.last)
+    return versions.where(F.col("valid_from") <= months.last).withColumns(
+        {
+            "last_month": last_month,
+            "valid_to": months.after(last_month),
+            "n_months": months.position(last_month) - months.position("valid_from") + 1,
+        }
     )
-    # An arrival falls into one group with the open version if the details are the same.
-    touched = (
-        versions.where("valid_to IS NULL")
-        .drop("valid_to")
-        .unionByName(arrivals)
-        .groupBy("email", *_VERSIONED)
+
+
+def add_months_to_versions(open_versions: DataFrame, people: DataFrame, months: Months) -> DataFrame:
+    """Extend or close the open versions, and open new ones, for the next loaded months."""
+    later = build_versions(people.where(F.col("snapshot_month").isin(*months.dates)), months)
+    # A version of the first month falls into one group with the open one if their details agree.
+    joined = (
+        open_versions.withColumn("valid_to", months.first)
+        .unionByName(later)
+        .groupBy("email", *_VERSIONED, F.greatest("valid_from", months.first))
         .agg(
             F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "last_month").alias("valid_to"),
             F.max("last_month").alias("last_month"),
             F.sum("n_months").alias("n_months"),
         )
-        .withColumn("valid_to", F.when(F.col("last_month") < now, now))
     )
-    return versions.where("valid_to IS NOT NULL").unionByName(touched)
+    return joined.select(open_versions.columns)
 
 
-def person_history(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, rebuild: bool = False
-) -> DataFrame:
+def person_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep dated versions of each person's area, team, roles and member type.
 
-    Months newer than the stored table are added to it one by one. It is split by each version's
-    last month, so that only the open versions are read and rewritten. Ask for `rebuild` after an
-    older month has been loaded late or restated.
+    The table records which months it was made from. It is taken back to before the earliest one
+    that is new, late or restated, and brought forward from there, the newest month last. It is
+    split by each version's last month, so that versions closed before then are left alone.
     """
     table = Warehouse(spark, output_dir).table("person_versions")
-    people = traceable(read_unlabelled_people(spark, input_dir))
-    months = read_loaded_months(spark, input_dir)
-    if rebuild or not table.exists():
-        earlier = people.where(F.col("snapshot_month") < months.last)
-        table.replace(build_versions(earlier, Months(months.dates[:-1])))
-    covered = latest_date(table.read(), F.coalesce("valid_to", "last_month")) or date.min
-    for previous, month in pairwise([covered, *(new for new in months.dates if new > covered)]):
-        updated = add_month_to_versions(table.read_months([previous]), people, month)
-        table.replace_months(updated, {previous} & set(table.months()))
+    people = traceable(read_unlabelled_people(spark, input_dir, output_dir))
+    stamps = read_month_stamps(spark, input_dir, output_dir)
+    months, loaded = tuple(stamps), [f"{month} {stamp}" for month, stamp in stamps.items()]
+    applied = table.notes().get("applied", [])
+    if applied != loaded:
+        n_same = sum(takewhile(bool, map(eq, applied, loaded)))
+        all_but_newest = [len(months) - 1] if len(months) - 1 > n_same else []
+        for done, goal in pairwise([n_same, *all_but_newest, len(months)]):
+            earlier = Months(months[:done])
+            touched = [month for month in table.months() if not done or month >= months[done - 1]]
+            versions = versions_as_of(table.read_months(touched), earlier)
+            if months[done:goal]:
+                versions = add_months_to_versions(versions, people, Months(months[done:goal]))
+            table.replace_months(versions, touched, applied=loaded[:goal])
     return table.read().drop("last_month")

@@ -19,12 +19,12 @@ class Context(NamedTuple):
     hiring: DataFrame
 
 
-def read_context(spark: SparkSession, input_dir: str) -> Context:
+def read_context(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> Context:
     """The three reports for an input folder, computed once so that they can be read many times."""
     reports = side_by_side(
         spark,
         lambda: checkpoint(labour_market_by_age(spark, input_dir)),
         lambda: checkpoint(admissions_share(spark, input_dir)),
-        lambda: checkpoint(sum_by_year(read_merged_sheets(spark, input_dir))),
+        lambda: checkpoint(sum_by_year(read_merged_sheets(spark, input_dir, output_dir))),
     )
     return Context(*reports)

@@ -43,7 +43,7 @@ def publish_panels(warehouse: Warehouse, panels: dict[str, DataFrame]) -> DataFr
             for panel, rows in panels.items()
         ),
     )
-    with warehouse.folder("dashboard").new_version() as path:
+    with warehouse.folder("dashboard").new_version() as (_, path, _):
         points.write.partitionBy("panel").parquet(path)
         for panel in panels:
             Location(warehouse.spark, f"{path}/panel={panel}").make_folder()
@@ -59,9 +59,11 @@ def dashboard_refresh(
     """
 
     def count_staff() -> tuple[DataFrame, DataFrame]:
-        list_counts = read_list_counts(spark, input_dir)
+        list_counts = read_list_counts(spark, input_dir, output_dir)
         roles = count_roles(count_area_roles(list_counts, only=TREND_ROLES).accepted)
         return checkpoint(area_totals(list_counts)), roles
 
-    staff, context = side_by_side(spark, count_staff, lambda: read_context(spark, input_dir))
+    staff, context = side_by_side(
+        spark, count_staff, lambda: read_context(spark, input_dir, output_dir)
+    )
     return publish_panels(Warehouse(spark, output_dir), build_panels(*staff, context))

@@ -5,18 +5,26 @@ failure leaves the earlier tables readable, and running the chain again is the w
 """
 
 import logging
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.plans.directory.loading import load_monthly_snapshot
-from sharetrack.plans.people.cleaning import build_people, store_people
+from sharetrack.plans.people.cleaning import build_people
+from sharetrack.plans.people.erased import with_erased
 from sharetrack.plans.people.labels import read_name_labels
 from sharetrack.plans.publishing.context import read_context
 from sharetrack.plans.publishing.dashboard import build_panels, publish_panels
+from sharetrack.plans.publishing.stages import (
+    aggregate_people,
+    clean_history,
+    load_exports,
+    start_tables,
+)
 from sharetrack.plans.publishing.statistics import store_statistics
 from sharetrack.plans.roles.statistics import count_lists
-from sharetrack.session import checkpoint
+from sharetrack.sources.filesystem import Location
 from sharetrack.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -32,9 +40,26 @@ def monthly_update(spark: SparkSession, input_dir: str, output_dir: str | None =
     warehouse = Warehouse(spark, output_dir)
     for name in TABLES:
         warehouse.table(name).create()
-    history = load_monthly_snapshot(spark, input_dir, warehouse.path)
-    people = store_people(warehouse, history, read_name_labels(spark, input_dir))
-    return store_statistics(warehouse, checkpoint(count_lists(people))).stacked()
+    load_exports(warehouse, input_dir)
+    clean_history(warehouse, input_dir)
+    return aggregate_people(warehouse).stacked()
+
+
+def sql_over_stored_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, sql_file: str | None = None
+) -> DataFrame:
+    """Run the monthly update, and then an SQL file that reads its five tables by name.
+
+    Tables that are missing are first stored from `member_snapshots`. The default query reconciles
+    the tables month by month: `n_people` should be `n_without_area` plus `area_total`, and
+    `role_total` should be `area_role_total`. `sharetrack sql` runs a file without any update.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    start_tables(warehouse, input_dir)
+    monthly_update(spark, input_dir, warehouse.path)
+    default = resources.files(__package__).joinpath("reconcile_months.spark.sql")
+    query = Location(spark, sql_file).read_file() if sql_file else default.read_bytes()
+    return warehouse.sql(query.decode(), TABLES)
 
 
 def recount_stale_months(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
@@ -52,7 +77,7 @@ def recount_stale_months(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
     _log.info("Recounting %d of %d months", len(stale), len(written))
     if stale:
         basis = {"labels_digest": F.lit(digest), "history_version": F.lit(max(written.values()))}
-        people = build_people(history.read_months(stale), labels)
+        people = with_erased(build_people(history.read_months(stale), labels), warehouse, stale)
         counts.replace_months(count_lists(people).withColumns(basis), stale)
     return counts.read()
 
@@ -82,4 +107,5 @@ def monthly_release(
     update = incremental_statistics if incremental else monthly_update
     update(spark, input_dir, warehouse.path)
     areas, roles = warehouse.table("area_stats").read(), warehouse.table("role_stats").read()
-    return publish_panels(warehouse, build_panels(areas, roles, read_context(spark, input_dir)))
+    context = read_context(spark, input_dir, warehouse.path)
+    return publish_panels(warehouse, build_panels(areas, roles, context))

@@ -13,7 +13,7 @@ from sharetrack.plans.roles.statistics import (
     count_roles,
     store_area_roles,
 )
-from sharetrack.session import checkpoint
+from sharetrack.session import checkpoint, side_by_side
 from sharetrack.sources.warehouse import Warehouse
 
 
@@ -49,6 +49,9 @@ def count_statistics(list_counts: DataFrame) -> Statistics:
 
 def store_statistics(warehouse: Warehouse, list_counts: DataFrame) -> Statistics:
     """Replace all three tables, from the result of `count_lists`, and return them as stored."""
-    areas = warehouse.replace("area_stats", area_totals(list_counts))
-    area_roles = store_area_roles(warehouse, list_counts)
+    areas, area_roles = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace("area_stats", area_totals(list_counts)),
+        lambda: store_area_roles(warehouse, list_counts),
+    )
     return Statistics(areas, warehouse.replace("role_stats", count_roles(area_roles)), area_roles)

@@ -1,36 +1,50 @@
 """Keep the recruitment file, which sets each vacancy's applicants beside its hires."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.functions.text import empty_to_null
 from sharetrack.operators.dedup import keep_greatest, nulls_greatest
 from sharetrack.operators.joins import join_on, lookup
 from sharetrack.session import checkpoint
+from sharetrack.sources.delimited import read_delimited
 from sharetrack.sources.inputs import read_input
 from sharetrack.sources.sheets import HEADINGS, parse_sheets
+from sharetrack.sources.tables import Table
 from sharetrack.sources.warehouse import Warehouse
 
+_FILE_SCHEMA = """
+    vacancy_id bigint, job_title string, deadline_text string, applicants_total bigint,
+    applicants_women bigint, published_until_text string, hires_total bigint, hires_women bigint"""
 
-def read_sheet(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:
+
+def read_sheet(
+    spark: SparkSession, input_dir: str, kind: str, output_dir: str | None = None
+) -> DataFrame:
     """The 'applicants' or the 'hires' sheet.
 
-    Where deliveries have been upserted into the input folder itself, this is the stored sheet.
+    Where deliveries have been upserted into the output or input folder, this is the stored sheet.
     """
-    stored = Warehouse(spark, input_dir).table(kind)
-    if stored.exists():
-        return stored.read().select(*HEADINGS[kind].values())
+    for folder in filter(None, (output_dir, input_dir)):
+        stored = Warehouse(spark, folder).table(kind)
+        if stored.exists():
+            return stored.read().select(*HEADINGS[kind].values())
     return read_input(spark, input_dir, f"vacancy_{kind}")
 
 
-def fullest_applicant_counts(applicants: DataFrame) -> DataFrame:
-    """One row per vacancy out of its interim counts: that with the most applicants.
+def without_empty_texts(applicants: DataFrame) -> DataFrame:
+    """The applicants sheet with null for an empty title or deadline."""
+    return applicants.withColumns({name: empty_to_null(name) for name in ("job_title", "deadline_text")})
 
-    A missing count beats any number, and rows without a vacancy id form one vacancy.
-    """
-    texts = {name: empty_to_null(name) for name in ("job_title", "deadline_text")}
-    order = nulls_greatest("n_total", "n_women", "deadline_text", "job_title")
-    return keep_greatest(applicants.withColumns(texts), ["vacancy_id"], order)
+
+def fullness() -> list[Column]:
+    """The order of a vacancy's interim counts. A missing count beats any number."""
+    return nulls_greatest("n_total", "n_women", "deadline_text", "job_title")
+
+
+def fullest_applicant_counts(applicants: DataFrame) -> DataFrame:
+    """Each vacancy's count with the most applicants. Rows without an id form one vacancy."""
+    return keep_greatest(without_empty_texts(applicants), ["vacancy_id"], fullness())
 
 
 def merge_sheets(applicants: DataFrame, hires: DataFrame) -> DataFrame:
@@ -60,10 +74,18 @@ def merge_sheets(applicants: DataFrame, hires: DataFrame) -> DataFrame:
     return unfilled.unionByName(filled, allowMissingColumns=True)
 
 
-def read_merged_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """`merge_sheets` for an input folder."""
-    applicants = read_sheet(spark, input_dir, "applicants")
-    return merge_sheets(applicants, read_sheet(spark, input_dir, "hires"))
+def read_merged_sheets(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """`merge_sheets` for the newest sheets of these folders."""
+    return merge_sheets(**{kind: read_sheet(spark, input_dir, kind, output_dir) for kind in HEADINGS})
+
+
+def read_recruitment_file(warehouse: Warehouse, input_dir: str) -> DataFrame:
+    """The stored recruitment file, which is first merged if there is none."""
+    if path := warehouse.folder("recruitment_file").current():
+        return read_delimited(warehouse.spark, path, _FILE_SCHEMA)
+    return merge_applicants_hires(warehouse.spark, input_dir, warehouse.path)
 
 
 def merge_applicants_hires(
@@ -74,7 +96,7 @@ def merge_applicants_hires(
     Returns the rows as read back from it. Hires without applicants are dropped, and no text is
     parsed or count checked.
     """
-    merged = read_merged_sheets(spark, input_dir)
+    merged = read_merged_sheets(spark, input_dir, output_dir)
     return Warehouse(spark, output_dir).save_delimited("recruitment_file", merged)
 
 
@@ -91,20 +113,17 @@ def read_recruitment_sheets(
     return rows.drop("received_at", "line")
 
 
-def upsert_vacancies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """For each vacancy, all the rows of the newest sheet that has it.
+def newer_vacancies(table: Table, delivered: DataFrame) -> DataFrame:
+    """For each delivered vacancy, all the rows of its newest sheet, unless the table is as new.
 
-    Stored rows remember their sheet, so an older sheet that comes late replaces nothing, and a
-    sheet that is applied again only replaces its own rows.
+    Stored rows remember their sheet, so a sheet that comes late or again replaces nothing.
     """
-    rows = (
-        stored.withColumn("is_new", F.lit(False))
-        .unionByName(delivered.select(stored.columns).withColumn("is_new", F.lit(True)))
-        .withColumn("edition", F.struct("received_at", "sheet_id", "is_new"))
-    )
-    newest = checkpoint(rows.groupBy("vacancy_id").agg(F.max("edition").alias("newest")))
-    current = lookup(rows, newest, ["vacancy_id"], nulls_match=True).where("edition <=> newest")
-    return current.select(stored.columns)
+    edition = F.struct("received_at", "sheet_id")
+    offered = checkpoint(delivered.groupBy("vacancy_id").agg(F.max(edition).alias("newest")))
+    stored = table.read(wanted=offered).groupBy("vacancy_id").agg(F.max(edition).alias("stored"))
+    newer = offered.join(stored, "vacancy_id", "left").where("stored IS NULL OR newest > stored")
+    winners = lookup(delivered, checkpoint(newer.drop("stored")), ["vacancy_id"])
+    return winners.where(edition == F.col("newest"))
 
 
 def upsert_recruitment_merge(
@@ -125,11 +144,10 @@ def upsert_recruitment_merge(
     sheets = {}
     for kind, headings in HEADINGS.items():
         table = warehouse.table(kind)
-        stored = table.read()
         if not table.exists():
             original = read_input(spark, input_dir, f"vacancy_{kind}")
-            stored = stored.unionByName(original, allowMissingColumns=True)
+            table.replace(table.read().unionByName(original, allowMissingColumns=True))
         delivered = rows.where((F.col("sheet_kind") == kind) & F.isnotnull("vacancy_id"))
-        updated = upsert_vacancies(stored, delivered.withColumnsRenamed(headings))
-        sheets[kind] = warehouse.replace(kind, updated)
+        table.append(newer_vacancies(table, delivered.withColumnsRenamed(headings)))
+        sheets[kind] = table.read()
     return warehouse.save_delimited("recruitment_file", merge_sheets(**sheets))

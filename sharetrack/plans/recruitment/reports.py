@@ -10,6 +10,7 @@ from sharetrack.operators.composition import add_up, tag_rows
 from sharetrack.plans.recruitment.merging import (
     fullest_applicant_counts,
     read_merged_sheets,
+    read_recruitment_file,
     read_sheet,
 )
 from sharetrack.session import checkpoint
@@ -81,11 +82,11 @@ def yearly_recruitment(
 ) -> DataFrame:
     """Report applicants and hires per year from the recruitment file, and write its two charts.
 
-    Years without vacancies show as zero. Rows without a readable closing date go to
-    `quarantine/undated_vacancies`.
+    The file is read as stored, and merged only if there is none. Years without vacancies show as
+    zero. Rows without a readable closing date go to `quarantine/undated_vacancies`.
     """
     warehouse = Warehouse(spark, output_dir)
-    merged = warehouse.save_delimited("recruitment_file", read_merged_sheets(spark, input_dir))
+    merged = read_recruitment_file(warehouse, input_dir)
     warehouse.save("quarantine/undated_vacancies", undated_rows(merged))
     years = warehouse.save("yearly_recruitment", sum_by_year(merged))
     for chart, points in recruitment_charts(years).items():

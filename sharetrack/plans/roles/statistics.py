@@ -17,7 +17,7 @@ from sharetrack.operators.composition import add_up, composition
 from sharetrack.operators.joins import lookup
 from sharetrack.operators.patterns import find_patterns, is_valid_pattern
 from sharetrack.plans.people.cleaning import read_people
-from sharetrack.session import checkpoint
+from sharetrack.session import checkpoint, side_by_side
 from sharetrack.sources.screening import Screened
 from sharetrack.sources.warehouse import Warehouse
 
@@ -33,9 +33,11 @@ def count_lists(people: DataFrame) -> DataFrame:
     return composition(people, ["snapshot_month", "area", "role_list"])
 
 
-def read_list_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_list_counts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """`count_lists` for an input folder, computed once so that it can be read many times."""
-    return checkpoint(count_lists(read_people(spark, input_dir)))
+    return checkpoint(count_lists(read_people(spark, input_dir, output_dir)))
 
 
 def distinct_roles(rows: DataFrame) -> DataFrame:
@@ -66,19 +68,25 @@ def count_roles(area_roles: DataFrame) -> DataFrame:
 
 
 def read_role_counts(
-    spark: SparkSession, input_dir: str, only: Collection[str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    only: Collection[str] | None = None,
 ) -> DataFrame:
     """`count_roles` for an input folder. Areas are merged from the start, to keep counts few."""
     one_area = F.when(F.isnotnull("area"), "any")
-    people = read_people(spark, input_dir).withColumn("area", one_area)
+    people = read_people(spark, input_dir, output_dir).withColumn("area", one_area)
     return count_roles(count_area_roles(checkpoint(count_lists(people)), only).accepted)
 
 
 def store_area_roles(warehouse: Warehouse, list_counts: DataFrame) -> DataFrame:
     """Replace the area-and-role table and the report of roles that could not be searched for."""
     counts, invalid_roles = count_area_roles(list_counts)
-    warehouse.save("quarantine/invalid_roles", invalid_roles)
-    return warehouse.replace("area_role_stats", counts)
+    return side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace("area_role_stats", counts),
+        lambda: warehouse.save("quarantine/invalid_roles", invalid_roles),
+    )[0]
 
 
 def area_role_stats(
@@ -88,7 +96,8 @@ def area_role_stats(
 
     A role that is no valid pattern finds nobody and is listed in `quarantine/invalid_roles`.
     """
-    return store_area_roles(Warehouse(spark, output_dir), read_list_counts(spark, input_dir))
+    list_counts = read_list_counts(spark, input_dir, output_dir)
+    return store_area_roles(Warehouse(spark, output_dir), list_counts)
 
 
 def role_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -96,7 +105,8 @@ def role_stats(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
     The counts are the sums of `area_role_stats`, so people without an area are in none of them.
     """
-    return Warehouse(spark, output_dir).replace("role_stats", read_role_counts(spark, input_dir))
+    counts = read_role_counts(spark, input_dir, output_dir)
+    return Warehouse(spark, output_dir).replace("role_stats", counts)
 
 
 def count_whole_roles(people: DataFrame, by: str) -> DataFrame:

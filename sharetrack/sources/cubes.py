@@ -1,11 +1,12 @@
-"""Flatten JSON-stat2 documents into one row per cell, without a shuffle.
+"""Flatten JSON-stat2 documents of any size into one row per cell.
 
 A document names its dimensions in `id`, gives their lengths in `size` and their codes under
 `dimension`, and holds the cells in `value`, the last dimension varying fastest. `value` is dense, a
-list of all cells, or sparse, an object from cell number to value.
+list of all cells, or sparse, an object from cell number to value. Where an object repeats a key, the
+last value counts.
 
-Each document is parsed once, to a VARIANT. Its shape is read and checked first, and its values are
-converted only if it is valid and wanted.
+A document is first split into the texts of those four parts. Its shape is then read and checked,
+and the valid and wanted ones are cut into blocks of cells, which are unrolled all over the cluster.
 """
 
 from collections.abc import Collection, Mapping
@@ -13,33 +14,47 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sharetrack.session import checkpoint, shuffle_partitions
 from sharetrack.sources.screening import Screened, compute_once, first_failure
 
 # A sparse document can declare far more cells than it lists, so cells are made a block at a time.
 CELLS_PER_BLOCK = 1 << 20
 
+# Standard JSON only, with no limit on the length of a text or a number.
+_JSON_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}', 'columnNameOfCorruptRecord', 'fault')"""
+
+_DOCUMENT = "struct<id: string, size: string, dimension: string, value: string, checksum: string>"
+
 
 def flatten_cubes(
     documents: DataFrame,
     dimensions: Mapping[str, str],
     selection: Mapping[str, Collection[str]] | None = None,
     labelled: Collection[str] = (),
+    parse_now: bool = False,
 ) -> Screened:
     """Turn the documents in the column `body` into cells; other columns are copied to each cell.
 
     `dimensions` maps a name of our own to each dimension id that a document must have. A cell gets
     `cell_no`, `cell_value`, a `<name>_code` per dimension, and a `<name>_label` for those in
     `labelled`. `selection` lists the wanted codes per name; a document with none of them is not
-    unrolled at all.
+    unrolled at all. A caller that uses both results asks to `parse_now`, once for the two.
     """
     selection = {name: list(codes) for name, codes in (selection or {}).items()}
+    copied = [name for name in documents.columns if name != "body"]
     cubes = _read_shape(documents, dimensions).withColumn("reason", _fault(dimensions))
+    if parse_now:
+        cubes = checkpoint(cubes.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
     wanted = cubes.where("reason IS NULL AND n_cells > 0")
     for name, codes in selection.items():
         wanted = wanted.where(F.arrays_overlap(f"{name}_codes", F.lit(codes)))
 
-    cells = _unroll(_read_content(wanted, dimensions, labelled)).selectExpr(
-        *(name for name in documents.columns if name != "body"),
+    blocks = _blocks(_read_axes(wanted, dimensions, labelled))
+    spread = blocks.repartition(shuffle_partitions(documents.sparkSession), *copied, "first")
+    cells = _unroll(spread).selectExpr(
+        *copied,
         "cell_no",
         *(f"{name}_codes[{_place(name)}] AS {name}_code" for name in dimensions),
         *(f"{name}_labels[{_place(name)}] AS {name}_label" for name in labelled),
@@ -51,19 +66,28 @@ def flatten_cubes(
 
 
 def _read_shape(documents: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
-    """Add the `parsed` document, its `ids`, `sizes` and `n_cells`, and each dimension's codes."""
+    """Add each document's `ids`, `sizes`, `n_cells`, `axes` and codes, and its values."""
+    # A part that is read as text loses its quotes, so a text must not open like a list or object.
+    body = r"""regexp_replace(body, r'"(?:value|index)"\s*+:\s*+"(?=[\[{])', '$0?')"""
     # The parser ignores whatever follows the first value. Putting the body in a list, ahead of its
     # own checksum, makes such trailing text visible.
-    parsed = F.expr("try_parse_json(concat('[', body, ',', string(crc32(binary(body))), ']'))")
+    checksum = "string(crc32(binary(body)))"
+    wrapped = f"""concat('{{"items": [', {body}, ', {{"checksum": ', {checksum}, '}}]}}')"""
+    parsed = _parse(wrapped, f"items array<{_DOCUMENT}>, fault string")
+
+    part = {name: f"get(parsed.items, 0).{name}" for name in ("id", "size", "dimension", "value")}
+    axis = "struct<category: struct<index: string, label: string>>"
     shape = {
-        "is_json": "try_variant_get(parsed, '$[1]', 'bigint') = crc32(binary(body))",
-        "is_sparse": f"{_part('value', 'struct<any: int>')} IS NOT NULL",
-        "ids": _part("id", "array<string>"),
-        "sizes": f"transform({_part('size', 'array<variant>')}, n -> {_number('n')})",
-        **{f"{name}_codes": _codes(dimension) for name, dimension in dimensions.items()},
+        "is_json": f"parsed.fault IS NULL AND get(parsed.items, 1).checksum = {checksum}",
+        "ids": _parse(part["id"], "array<string>"),
+        "sizes": _numbers(part["size"]),
+        "axes": _parse(part["dimension"], ", ".join(f"`{id_}` {axis}" for id_ in dimensions.values())),
+        "dense": _numbers(part["value"]),
+        "sparse_text": f"if(startswith({part['value']}, '{{'), {part['value']}, NULL)",
     }
-    cubes = _add(compute_once(documents, parsed=parsed), shape)
-    return cubes.withColumn("n_cells", F.expr(_product("sizes")))
+    codes = {f"{name}_codes": _codes(dimension) for name, dimension in dimensions.items()}
+    cubes = _add(_add(documents, {"parsed": parsed}), shape).drop("parsed")
+    return _add(cubes, {**codes, "n_cells": _product("sizes")})
 
 
 def _fault(dimensions: Mapping[str, str]) -> Column:
@@ -73,80 +97,113 @@ def _fault(dimensions: Mapping[str, str]) -> Column:
         AND {name}_codes = array_distinct(array_compact({name}_codes))"""
         for name, dimension in dimensions.items()
     ]
-    one_value_per_cell = f"array_size({_part('value', 'array<struct<any: int>>')}) = n_cells"
     return first_failure(
         {
             "no body": F.isnotnull("body"),
             "not well-formed JSON": F.col("is_json"),
             "wrong dimensions": F.sort_array("ids") == F.lit(sorted(dimensions.values())),
             "codes do not match size": F.expr(" AND ".join(codes_match_size)),
-            "values do not match size": F.expr(f"is_sparse OR {one_value_per_cell}"),
+            "values do not match size": F.expr(
+                "sparse_text IS NOT NULL OR array_size(dense) = n_cells"
+            ),
         }
     )
 
 
-def _read_content(
+def _read_axes(
     cubes: DataFrame, dimensions: Mapping[str, str], labelled: Collection[str]
 ) -> DataFrame:
-    """Add the `dense` or `sparse` values, each dimension's stride, and the wanted labels."""
-    content = {
-        "dense": f"if(is_sparse, NULL, {_dense_values()})",
-        "sparse": f"if(is_sparse, {_sparse_values()}, NULL)",
-    }
+    """Add the `sparse` cells, each dimension's stride, and the wanted labels."""
+    content = {"sparse": _sparse_cells()}
     for name, dimension in dimensions.items():
         faster = f"slice(sizes, int(array_position(ids, '{dimension}')) + 1, {len(dimensions)})"
         content[f"{name}_stride"] = _product(faster)
-    texts = {"value_text": f"to_json({_part('value', 'variant')})"}
     for name in labelled:
-        texts[f"{name}_names"] = _category(dimensions[name], "label", "map<string, string>")
-        label = f"coalesce(try_element_at({name}_names, code), code)"
-        content[f"{name}_labels"] = f"transform({name}_codes, code -> {label})"
-    return _add(_add(cubes, texts), content)
+        content[f"{name}_labels"] = _labels(dimensions[name], f"{name}_codes")
+    return _add(cubes, content)
+
+
+def _blocks(cubes: DataFrame) -> DataFrame:
+    """One row per block of `width` cells from `first` on, with just its own values."""
+    in_block = "cell -> cell.cell_no >= first AND cell.cell_no < first + width"
+    return (
+        cubes.withColumn("first", F.expr(f"explode(sequence(0L, n_cells - 1, {CELLS_PER_BLOCK}L))"))
+        .withColumn("width", F.expr(f"int(least({CELLS_PER_BLOCK}, n_cells - first))"))
+        .withColumn("listed", F.expr(f"filter(sparse, {in_block})"))
+        .withColumn("dense", F.expr("slice(dense, int(first) + 1, width)"))
+    )
 
 
-def _unroll(cubes: DataFrame) -> DataFrame:
+def _unroll(blocks: DataFrame) -> DataFrame:
     """One row per cell, with `cell_no` and `cell_value`."""
 
     def nulls(after: str, until: str) -> str:
         return f"array_repeat(double(NULL), int({until} - coalesce({after}.cell_no + 1, first)))"
 
     # Each listed cell of a sparse block brings the nulls before it; the last ones come at the end.
-    listed = "filter(sparse, cell -> cell.cell_no >= first AND cell.cell_no < first + width)"
     filled = f"""concat(
         flatten(transform(listed, (cell, i) ->
             array_append({nulls("get(listed, i - 1)", "cell.cell_no")}, cell.number))),
         {nulls("try_element_at(listed, -1)", "first + width")})"""
-    return (
-        cubes.withColumn("first", F.expr(f"explode(sequence(0L, n_cells - 1, {CELLS_PER_BLOCK}L))"))
-        .withColumn("width", F.expr(f"int(least({CELLS_PER_BLOCK}, n_cells - first))"))
-        .withColumn("listed", F.expr(listed))
-        .withColumn("block", F.expr(f"coalesce(slice(dense, int(first) + 1, width), {filled})"))
-        .select("*", F.posexplode_outer("block").alias("offset", "cell_value"))
-        .withColumn("cell_no", F.expr("first + offset"))
-    )
+    values = F.posexplode_outer(F.expr(f"coalesce(dense, {filled})")).alias("offset", "cell_value")
+    return blocks.select("*", values).withColumn("cell_no", F.expr("first + offset"))
 
 
 def _add(cubes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return compute_once(cubes, **{name: F.expr(sql) for name, sql in columns.items()})
 
 
-def _part(path: str, sql_type: str) -> str:
-    """SQL for a part of the document; null if it is absent or of another shape.
+def _parse(text: str, schema: str) -> str:
+    """SQL for a JSON text under a schema; null where it has another shape."""
+    return f"from_json({text}, '{schema}', {_JSON_OPTIONS})"
 
-    Any object can be read as a struct, so that type tests a shape without converting its content.
-    """
-    return f"try_variant_get(parsed, '$[0].{path}', '{sql_type}')"
+
+def _marked(text: str) -> str:
+    """SQL for JSON with '#' at the end of each string, so that "12" cannot pass for a number."""
+    return rf"""regexp_replace({text}, r'("(?:[^"\\]++|\\.)*+)"', '$1#"')"""
 
 
-def _category(dimension: str, field: str, sql_type: str) -> str:
-    return _part(f'dimension["{dimension}"].category.{field}', sql_type)
+def _numbers(text: str) -> str:
+    """SQL for a JSON list as numbers. Only one with more than numbers is read entry by entry."""
+    return f"""if(startswith({text}, '['), coalesce(
+        if(contains({text}, '"'), NULL, {_parse(text, "array<double>")}),
+        try_cast({_parse(_marked(text), "array<string>")} AS array<double>)), NULL)"""
+
+
+def _entries(text: str) -> str:
+    """SQL for the entries of a JSON object in the order of their keys, each key with its last."""
+    entries = f"map_entries({_parse(text, 'map<string, string>')})"
+    ordered = f"sort_array(transform({entries}, (e, i) -> struct(e.key, i, e.value)))"
+    is_last = "(e, i) -> NOT e.key <=> get(ordered, i + 1).key"
+    return f"transform(array({ordered}), ordered -> filter(ordered, {is_last}))[0]"
 
 
 def _codes(dimension: str) -> str:
     """SQL for a dimension's codes in order, from a list or from an object of positions."""
-    positions = f"map_entries({_category(dimension, 'index', 'map<string, bigint>')})"
-    by_position = f"sort_array(transform({positions}, e -> struct(e.value, e.key AS code))).code"
-    return f"coalesce({_category(dimension, 'index', 'array<string>')}, {by_position})"
+    index = f"axes.`{dimension}`.category.index"
+    placed = f"transform({_entries(index)}, e -> struct(try_cast(e.value AS double) AS place, e.key))"
+    by_position = f"transform(sort_array({placed}), e -> if(e.place IS NULL, NULL, e.key))"
+    return f"""CASE left({index}, 1)
+        WHEN '[' THEN {_parse(index, "array<string>")} WHEN '{{' THEN {by_position} END"""
+
+
+def _labels(dimension: str, codes: str) -> str:
+    """SQL for each code's label, or else the code. Sorted together, a label precedes its code."""
+    entries = f"map_entries({_parse(f'axes.`{dimension}`.category.label', 'map<string, string>')})"
+    together = f"""sort_array(concat(
+        coalesce(transform({entries}, (e, i) -> struct(e.key, false AS is_code, i, e.value)), array()),
+        transform({codes}, (key, i) -> struct(key, true AS is_code, i, key AS value))))"""
+    label = "coalesce(if(get(sorted, at - 1).key = e.key, get(sorted, at - 1).value, NULL), e.key)"
+    found = f"transform(sorted, (e, at) -> if(e.is_code, struct(e.i, {label} AS label), NULL))"
+    return f"transform(array({together}), sorted -> sort_array(array_compact({found})).label)[0]"
+
+
+def _sparse_cells() -> str:
+    """SQL for a sparse `value` as a sorted list of cells, less the keys that are no cell number."""
+    return f"""sort_array(transform(
+        filter({_entries(_marked("sparse_text"))}, e -> e.key RLIKE r'\\A(0|[1-9][0-9]{{0,17}})#\\z'),
+        e -> struct(
+            bigint(replace(e.key, '#')) AS cell_no, try_cast(e.value AS double) AS number)))"""
 
 
 def _place(name: str) -> str:
@@ -156,26 +213,3 @@ def _place(name: str) -> str:
 
 def _product(sizes: str) -> str:
     return f"try_cast(aggregate({sizes}, 1D, (product, n) -> product * n) AS bigint)"
-
-
-def _number(variant: str) -> str:
-    """SQL for a JSON number. A plain cast would also turn "12" and true into numbers."""
-    is_other = f"schema_of_variant({variant}) IN ('STRING', 'BOOLEAN')"
-    return f"if({is_other}, NULL, try_cast({variant} AS double))"
-
-
-def _dense_values() -> str:
-    """SQL for a dense `value`. Only a list with more than numbers in it is read entry by entry."""
-    return f"""coalesce(
-        if(contains(value_text, '"'), NULL, from_json(value_text, 'array<double>')),
-        transform({_part("value", "array<variant>")}, entry -> {_number("entry")}))"""
-
-
-def _sparse_values() -> str:
-    """SQL for a sparse `value` as a sorted list of cells, less the keys that are no cell number."""
-    numbers = f"""coalesce(
-        if(contains(value_text, ':"'), NULL, from_json(value_text, 'map<string, double>')),
-        transform_values({_part("value", "map<string, variant>")}, (_, v) -> {_number("v")}))"""
-    return f"""sort_array(transform(
-        filter(map_entries({numbers}), entry -> entry.key RLIKE r'\\A(0|[1-9][0-9]{{0,17}})\\z'),
-        entry -> struct(bigint(entry.key) AS cell_no, entry.value AS number)))"""

@@ -35,11 +35,24 @@ class Location:
         """The number of files under this folder."""
         return self._storage.getContentSummary(self._path).getFileCount()
 
+    def n_bytes(self) -> int:
+        """The size of this file, or of all under this folder."""
+        return self._storage.getContentSummary(self._path).getLength()
+
+    def modified(self) -> int:
+        """When this file, or the listing of this folder, last changed, in milliseconds."""
+        return self._storage.getFileStatus(self._path).getModificationTime()
+
+    def read_file(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._storage.open(self._path)) as file:
+            return bytes(file.readAllBytes())
+
     def make_folder(self) -> None:
         """Make this folder, unless it exists."""
         self._storage.mkdirs(self._path)
 
-    def make_file(self, content: bytes = b"") -> None:
-        """Make a small file. It is an error if one exists."""
-        with closing(self._storage.create(self._path, False)) as file:
+    def make_file(self, content: bytes = b"", overwrite: bool = False) -> None:
+        """Make a small file. Without `overwrite`, it is an error if one exists."""
+        with closing(self._storage.create(self._path, overwrite)) as file:
             file.write(content)

@@ -64,6 +64,12 @@ def input_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
+def find_input(spark: SparkSession, input_dir: str, name: str) -> Location | None:
+    """An input table's Parquet, or else its folder of delivered files, if there is either."""
+    places = (Location(spark, path) for path in (input_path(input_dir, name), f"{input_dir}/{name}"))
+    return next((place for place in places if place.exists()), None)
+
+
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
     path, folder = input_path(input_dir, name), f"{input_dir}/{name}"

@@ -24,7 +24,11 @@ _TYPES = {
 
 
 class Registry:
-    """Schemas by table name. A date column marked `"partition": true` splits a table by month."""
+    """Schemas by table name.
+
+    A date column marked `"partition": true` splits a table by month. Columns marked `"key": true`
+    make appends replace the earlier rows that have the same values in them.
+    """
 
     def __init__(self, json_text: str):
         self._tables = json.loads(json_text)
@@ -41,6 +45,10 @@ class Registry:
         """The column by which the table is split into months, if any."""
         return next((c["name"] for c in self._columns(table) if c.get("partition")), None)
 
+    def keys(self, table: str) -> list[str]:
+        """The columns by which the table is upserted, if any."""
+        return [c["name"] for c in self._columns(table) if c.get("key")]
+
     def _columns(self, table: str) -> list[dict]:
         if table not in self._tables:
             raise KeyError(f"No schema is registered for table {table!r}.")

@@ -1,14 +1,18 @@
 """All-or-nothing output folders.
 
 Spark's overwrite mode removes the old files before the new ones exist, so a stopped job leaves
-nothing to read. Here each write goes to a new `version=N` folder, which counts only once a marker
-file has been put in it. Nothing is ever deleted. An output has one writer at a time.
+nothing to read. Here each write goes to a new `version=N` folder, which counts only once a manifest
+has been put in it. Nothing is ever deleted. An output has one writer at a time.
+
+A read costs the same however many writes there have been: a small file names the last version that
+was started, and the newest manifest tells all that a reader needs of the earlier ones.
 """
 
+import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,16 +20,16 @@ from sharetrack.sources.filesystem import Location
 
 _log = logging.getLogger(__name__)
 
-_REPLACES, _APPENDS = "_REPLACES", "_APPENDS"
+_MANIFEST, _LAST_STARTED = "_manifest.json", "_last_started.json"
 _PREFIX = "version="
 
 
 class Version(NamedTuple):
-    """A finished write: its number, where it lies, and whether it adds to earlier ones."""
+    """A write: its number, where it lies, and what its writer has recorded about it."""
 
     number: int
     path: str
-    appends: bool
+    manifest: dict[str, Any]
 
 
 class VersionedFolder:
@@ -34,34 +38,52 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
+    def path_of(self, number: int) -> str:
+        """Where a version lies."""
+        return f"{self.path}/{_PREFIX}{number}"
+
     def all_paths(self) -> list[str]:
         """The folders of all writes, finished or not, newest first."""
-        return [self._path_of(number) for number in self._numbers()]
+        return [self.path_of(number) for number in self._listed_numbers()]
 
-    def newest_first(self) -> Iterator[Version]:
-        """The finished versions. Folders left by stopped writes are passed over."""
-        for number in self._numbers():
-            path = self._path_of(number)
-            if Location(self.spark, f"{path}/{_REPLACES}").exists():
-                yield Version(number, path, appends=False)
-            elif Location(self.spark, f"{path}/{_APPENDS}").exists():
-                yield Version(number, path, appends=True)
+    def newest(self) -> Version | None:
+        """The newest finished version. Folders left by stopped writes are passed over."""
+        for number in range(self._last_started(), 0, -1):
+            manifest = self._read_json(f"{self.path_of(number)}/{_MANIFEST}")
+            if manifest is not None:
+                return Version(number, self.path_of(number), manifest)
+        return None
 
     def current(self) -> str | None:
         """The path of the newest finished version."""
-        return next((version.path for version in self.newest_first()), None)
+        newest = self.newest()
+        return newest.path if newest else None
 
     @contextmanager
-    def new_version(self, appends: bool = False) -> Iterator[str]:
-        """Give a path to write to, and mark it finished if the block ends without an error."""
-        path = self._path_of(max(self._numbers(), default=0) + 1)
-        yield path
-        Location(self.spark, f"{path}/{_APPENDS if appends else _REPLACES}").make_file()
-        _log.info("Wrote %s", path)
-
-    def _numbers(self) -> list[int]:
+    def new_version(self) -> Iterator[Version]:
+        """Give a version to fill, and record its manifest if the block ends without an error."""
+        number = self._last_started() + 1
+        if number > 1:
+            started = json.dumps({"number": number}).encode()
+            Location(self.spark, f"{self.path}/{_LAST_STARTED}").make_file(started, overwrite=True)
+        version = Version(number, self.path_of(number), {})
+        yield version
+        manifest = json.dumps(version.manifest).encode()
+        Location(self.spark, f"{version.path}/{_MANIFEST}").make_file(manifest)
+        _log.info("Wrote %s", version.path)
+
+    def _last_started(self) -> int:
+        started = self._read_json(f"{self.path}/{_LAST_STARTED}")
+        return started["number"] if started else max(self._listed_numbers(), default=0)
+
+    def _listed_numbers(self) -> list[int]:
         names = Location(self.spark, self.path).find(f"{_PREFIX}*")
         return sorted((int(name.removeprefix(_PREFIX)) for name in names), reverse=True)
 
-    def _path_of(self, number: int) -> str:
-        return f"{self.path}/{_PREFIX}{number}"
+    def _read_json(self, path: str) -> dict[str, Any] | None:
+        """None if the file is absent, or its writer has not got to the end of it."""
+        file = Location(self.spark, path)
+        try:
+            return json.loads(file.read_file()) if file.exists() else None
+        except json.JSONDecodeError:
+            return None

@@ -1,135 +1,15 @@
 """The tables and files that jobs keep under an output location."""
 
 from collections.abc import Iterable, Iterator
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sharetrack.session import scratch_path
 from sharetrack.sources.delimited import read_delimited, write_delimited
 from sharetrack.sources.filesystem import Location
-from sharetrack.sources.registry import Registry, default_registry, require_columns
-from sharetrack.sources.versions import Version, VersionedFolder
-
-
-class Table:
-    """A Parquet table with a fixed schema. Readers see each write whole or not at all, and a write
-    may be computed from the table's own rows.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.schema = spark, schema
-        self._folder = VersionedFolder(spark, path)
-
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self._folder.current() is not None
-
-    def create(self) -> None:
-        """Start the table empty, unless it exists."""
-        if not self.exists():
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The rows as of now, unaffected by later writes. An absent table has none."""
-        return self._read(self.live_paths())
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        with self._folder.new_version() as path:
-            self._write(rows, path)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        with self._folder.new_version(appends=True) as path:
-            self._write(rows, path)
-
-    def live_paths(self) -> list[str]:
-        """The folders that hold the present rows."""
-        paths = []
-        for version in self._folder.newest_first():
-            paths.append(version.path)
-            if not version.appends:
-                break
-        return paths
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0, numPartitions=1).select(nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(self.schema.names)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        self._in_schema(rows).write.parquet(path)
-
-    def _in_schema(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows, self.schema)
-        return rows.to(self.schema)
-
-
-class MonthlyTable(Table):
-    """A table with one folder per month, so that months can be read and replaced on their own."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, month_column: str):
-        super().__init__(spark, path, schema)
-        self.month_column = month_column
-
-    def months(self) -> list[date]:
-        """The months that have been written, from the folder names alone."""
-        return sorted(self._live_versions())
-
-    def month_versions(self) -> dict[date, int]:
-        """For each month, the number of the last write to it. Later writes have greater numbers."""
-        return {month: versions[0].number for month, versions in self._live_versions().items()}
-
-    def read_months(self, months: Iterable[date]) -> DataFrame:
-        """The rows of some months; no other folder is listed or scanned."""
-        names = tuple(f"={month}" for month in months)
-        return self._read([path for path in self.live_paths() if path.endswith(names)])
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self.replace_months(rows, self.months())
-
-    def replace_months(self, rows: DataFrame, months: Iterable[date] = ()) -> None:
-        """Replace the months that occur in `rows`, and empty those of `months` that do not."""
-        with self._folder.new_version() as path:
-            self._write(rows, path)
-            for month in months:
-                Location(self.spark, f"{path}/{self.month_column}={month}").make_folder()
-
-    def append_missing_months(self, rows: DataFrame) -> None:
-        """Add the rows of those months that the table does not hold yet."""
-        self.append(rows.where(~F.col(self.month_column).isin(self.months())))
-
-    def live_paths(self) -> list[str]:
-        """The month folders that hold the present rows."""
-        return [
-            f"{version.path}/{self.month_column}={month}"
-            for month, versions in self._live_versions().items()
-            for version in versions
-        ]
-
-    def _live_versions(self) -> dict[date, list[Version]]:
-        """For each month, newest first, its appends and the last write that replaced it."""
-        prefix = f"{self.month_column}="
-        versions, replaced = {}, set()
-        for version in self._folder.newest_first():
-            names = set(Location(self.spark, version.path).find(f"{prefix}*")) - replaced
-            for name in sorted(names):
-                month = date.fromisoformat(name.removeprefix(prefix))
-                versions.setdefault(month, []).append(version)
-            if not version.appends:
-                replaced |= names
-        return versions
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        no_month = F.raise_error(F.lit(f"A row has no {self.month_column}."))
-        dated = rows.withColumn(self.month_column, F.coalesce(self.month_column, no_month))
-        self._in_schema(dated).write.partitionBy(self.month_column).parquet(path)
+from sharetrack.sources.registry import Registry, default_registry
+from sharetrack.sources.tables import NAMING, MonthlyTable, Table
+from sharetrack.sources.versions import VersionedFolder
 
 
 class Warehouse:
@@ -146,8 +26,15 @@ class Warehouse:
         """A table under its registered schema. An unknown name raises KeyError."""
         path, schema = f"{self.path}/{name}", self._registry.schema(name)
         if month_column := self._registry.month_column(name):
-            return MonthlyTable(self.spark, path, schema, month_column)
-        return Table(self.spark, path, schema)
+            return MonthlyTable(self.spark, path, schema, month_column, self._registry.keys(name))
+        return Table(self.spark, path, schema, self._registry.keys(name))
+
+    def sql(self, query: str, tables: Iterable[str]) -> DataFrame:
+        """Declare these stored tables under their names, and run a query on their live rows."""
+        with NAMING:
+            for name in tables:
+                self.table(name).declare()
+            return self.spark.sql(query)
 
     def folder(self, name: str) -> VersionedFolder:
         """The versions of a named output."""
@@ -161,9 +48,9 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report, model or quarantine, whose schema is that of its rows; return it."""
-        with self.folder(name).new_version() as path:
-            rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        with self.folder(name).new_version() as version:
+            rows.write.parquet(version.path)
+        return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def load(self, name: str) -> DataFrame:
         """What `save` last wrote under this name."""
@@ -176,12 +63,12 @@ class Warehouse:
         self, name: str, rows: DataFrame, folder_per: str | None = None
     ) -> DataFrame:
         """Replace an output of ';'-delimited files and return the rows read back from it."""
-        with self.folder(name).new_version() as path:
-            write_delimited(rows, path, folder_per)
-        return read_delimited(self.spark, path, rows.schema).select(rows.columns)
+        with self.folder(name).new_version() as version:
+            write_delimited(rows, version.path, folder_per)
+        return read_delimited(self.spark, version.path, rows.schema).select(rows.columns)
 
     def unused_paths(self) -> Iterator[str]:
-        """The version folders that have been superseded or were never finished.
+        """The versions, and months within versions, that are superseded or were never finished.
 
         Housekeeping may remove them once no job is writing here or reading an older version.
         """
@@ -189,7 +76,8 @@ class Warehouse:
         versions = here.find("*/version=*") + here.find("*/*/version=*")
         for name in sorted({version.rpartition("/")[0] for version in versions}):
             folder = self.folder(name)
-            live = self.table(name).live_paths() if name in self._registry else [folder.current()]
-            for path in folder.all_paths():
-                if not any(f"{used}/".startswith(f"{path}/") for used in live):
-                    yield path
+            # The newest version is needed for its manifest, even if it holds no rows.
+            live = {folder.current(), *(self.table(name).live_paths() if name in self._registry else ())}
+            for path in sorted(set(folder.all_paths()) - live):
+                months = {f"{path}/{month}" for month in Location(self.spark, path).find("*=*")}
+                yield from sorted(months - live) if months & live else [path]

@@ -9,14 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from sharetrack.functions.dates import month_number
 from sharetrack.functions.text import first_name
 from sharetrack.operators.calendar import Months
-from sharetrack.operators.joins import join_on
+from sharetrack.operators.joins import lookup
 from sharetrack.operators.reshape import number_runs
-from sharetrack.plans.areas.statistics import count_areas
+from sharetrack.plans.areas.statistics import AREA_MONTH, count_areas
 from sharetrack.plans.directory.history import current_rows
 from sharetrack.plans.directory.loading import stamp_month
 from sharetrack.plans.people.cleaning import one_row_per_person
 from sharetrack.plans.people.labels import read_name_labels, with_labels
 from sharetrack.session import checkpoint
+from sharetrack.sources.upserts import Changes, upsert_with_totals
 from sharetrack.sources.warehouse import Warehouse
 from sharetrack.streaming.landing import BATCHES, Landing
 
@@ -25,11 +26,14 @@ MAX_MONTHS_APART = 2
 
 
 def append_new_rows(warehouse: Warehouse, exports: DataFrame) -> None:
-    """Store the distinct rows that their month lacks. Only the batch's months are read."""
+    """Store the distinct rows that their month lacks. Of those months, only digests are read."""
     table = warehouse.table("ingested_rows")
-    stamped = stamp_month(exports).select(table.schema.names)
-    stored = table.read_months(Months.of(stamped, "loaded_month").dates)
-    table.append(join_on(stamped.distinct(), stored, stored.columns, "left_anti", nulls_match=True))
+    stamped = stamp_month(exports).drop("fetched_at")
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    offered = checkpoint(stamped.withColumn("row_digest", digest).dropDuplicates(["row_digest"]))
+    stored = table.read_months(Months.of(offered, "loaded_month").dates).select("row_digest")
+    known = lookup(stored, offered.select("row_digest"), ["row_digest"], "left_semi")
+    table.append(offered.join(known, "row_digest", "left_anti").hint("rebalance", "loaded_month"))
 
 
 def ingest_exports(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
@@ -48,17 +52,21 @@ def stream_export_ingest(
     warehouse = Warehouse(spark, output_dir)
     landing = Landing.of_input(warehouse, input_dir, "member_exports", batches)
     ingest_exports(landing, warehouse).awaitTermination()
-    return warehouse.table("ingested_rows").read()
+    return warehouse.table("ingested_rows").read().drop("row_digest")
 
 
 def update_area_stats(warehouse: Warehouse, current: DataFrame, labels: DataFrame) -> None:
-    """Let new rows compete with those kept so far, and recount the months that they touch."""
+    """Let new rows compete with those kept for the same people, and move the counts to match."""
     table = warehouse.table("kept_rows")
-    months = Months.of(current, "snapshot_month").dates
-    contenders = table.read_months(months).unionByName(current.select(table.schema.names))
-    table.replace_months(one_row_per_person(contenders))
-    kept = table.read_months(months).withColumn("first_name", first_name("given_names"))
-    warehouse.table("area_stats").replace_months(count_areas(with_labels(kept, labels)), months)
+    offered = checkpoint(one_row_per_person(current))
+    months = Months.of(offered, "snapshot_month").dates
+    stored = checkpoint(table.read_months(months, wanted=offered))
+    kept = stored.drop("label")
+    best = one_row_per_person(kept.unionByName(offered.select(kept.columns)))
+    winners = best.select(kept.columns).exceptAll(kept)
+    labelled = with_labels(winners.withColumn("first_name", first_name("given_names")), labels)
+    totals = warehouse.table("area_stats")
+    upsert_with_totals(table, Changes(stored, labelled), totals, count_areas, AREA_MONTH, months)
 
 
 def track_area_stats(landing: Landing, warehouse: Warehouse, labels: DataFrame) -> StreamingQuery:
@@ -83,8 +91,6 @@ def stream_area_stats(
 
 def update_spells(warehouse: Warehouse, listed: DataFrame) -> None:
     """Replace the spells of the idents in `listed`, which has all the `months` of each."""
-    table = warehouse.table("presence_spells")
-    listed = checkpoint(listed)
     months = listed.select("ident", F.explode("months").alias("month"))
     spells = (
         number_runs(months, ["ident"], month_number("month"), max_gap=MAX_MONTHS_APART)
@@ -96,7 +102,7 @@ def update_spells(warehouse: Warehouse, listed: DataFrame) -> None:
         )
         .drop("run_no")
     )
-    table.replace(table.read().join(listed, "ident", "left_anti").unionByName(spells))
+    warehouse.table("presence_spells").append(spells)
 
 
 def track_presence_spells(landing: Landing, warehouse: Warehouse) -> StreamingQuery:

@@ -4,21 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sharetrack.functions.shares import percent
-from sharetrack.operators.dedup import keep_greatest
-from sharetrack.plans.benchmarks.labour_cells import (
-    RECENCY,
-    flatten_responses,
-    quarantine_responses,
-)
+from sharetrack.plans.benchmarks.labour_cells import RECENCY, screen_batch
 from sharetrack.plans.benchmarks.labour_market import SHARE_CELLS, counts_by_sex
+from sharetrack.sources.upserts import improvements
 from sharetrack.sources.warehouse import Warehouse
 from sharetrack.streaming.landing import BATCHES, Landing
 
 
 def update_labour_shares(warehouse: Warehouse, responses: DataFrame) -> None:
     """Upsert each occupation's newest reading, whose two counts come from one response."""
-    cells, rejected = flatten_responses(responses, SHARE_CELLS)
-    quarantine_responses(warehouse, rejected)
+    cells = screen_batch(warehouse, responses, SHARE_CELLS)
     readings = (
         counts_by_sex(cells, ["occupation_code", "quarter_code", *RECENCY])
         .drop("n_men")
@@ -26,8 +21,7 @@ def update_labour_shares(warehouse: Warehouse, responses: DataFrame) -> None:
         .withColumn("pct_women", percent("n_women", "n_both"))
     )
     table = warehouse.table("labour_shares")
-    contenders = table.read().unionByName(readings)
-    table.replace(keep_greatest(contenders, ["occupation_code"], ["quarter_code", *RECENCY]))
+    table.append(improvements(table, readings, ["quarter_code", *RECENCY]).winners)
 
 
 def track_labour_shares(landing: Landing, warehouse: Warehouse) -> StreamingQuery:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sharetrack.sources.filesystem import Location
-from sharetrack.sources.inputs import INPUT_SCHEMAS, input_path, read_input
+from sharetrack.sources.inputs import INPUT_SCHEMAS, find_input, input_path, read_input
 from sharetrack.sources.warehouse import Warehouse
 
 # A stream catches up with a whole input table in about this many batches, unless told otherwise.
@@ -40,9 +40,8 @@ class Landing:
         """
         spark, path = warehouse.spark, input_path(input_dir, table)
         if not Location(spark, path).is_folder():
-            rows, path = read_input(spark, input_dir, table), f"{warehouse.path}/landing/{table}"
-            rows_per_file = rows.count() // (batches * spark.sparkContext.defaultParallelism) + 1
-            rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(path)
+            path = f"{warehouse.path}/landing/{table}"
+            _land_once(spark, input_dir, table, path, batches)
         return cls(path, Location(spark, path).n_files() // batches + 1)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
@@ -69,3 +68,20 @@ class Landing:
         if self.poll_interval:
             return writer.trigger(processingTime=self.poll_interval).start()
         return writer.trigger(availableNow=True).start()
+
+
+def _land_once(spark: SparkSession, input_dir: str, table: str, path: str, batches: int) -> None:
+    """Copy a table's rows into a landing folder, each once however often this is called or stopped.
+
+    A marker tells that the table has been copied as it now is. Without one, because the table has
+    changed or a copy broke off, only the rows that the folder lacks are added.
+    """
+    rows, source = read_input(spark, input_dir, table), find_input(spark, input_dir, table)
+    marker = Location(spark, f"{path}/_landed_{source.n_bytes()}_{source.modified()}")
+    if marker.exists():
+        return
+    rows_per_file = rows.count() // (batches * spark.sparkContext.defaultParallelism) + 1
+    if Location(spark, path).exists():
+        rows = rows.exceptAll(spark.read.schema(INPUT_SCHEMAS[table]).parquet(path))
+    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(path)
+    marker.make_file()

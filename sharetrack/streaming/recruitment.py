@@ -6,30 +6,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sharetrack.functions.dates import dotted_date
 from sharetrack.functions.shares import sum_or_zero
-from sharetrack.plans.recruitment.merging import fullest_applicant_counts
+from sharetrack.plans.recruitment.merging import fullness, without_empty_texts
+from sharetrack.sources.upserts import improvements, upsert_with_totals
 from sharetrack.sources.warehouse import Warehouse
 from sharetrack.streaming.landing import BATCHES, Landing
 
 
-def store_quarter_totals(warehouse: Warehouse, vacancies: DataFrame) -> None:
-    """Replace the totals per quarter of the deadline. Unreadable deadlines go to a null quarter."""
+def quarter_totals(vacancies: DataFrame) -> DataFrame:
+    """The totals per quarter of the deadline. Unreadable deadlines go to a null quarter."""
     quarter = F.trunc(dotted_date("deadline_text"), "quarter").alias("quarter_start")
-    totals = vacancies.groupBy(quarter).agg(
+    return vacancies.groupBy(quarter).agg(
         F.count("*").alias("n_vacancies"),
         sum_or_zero("n_total").alias("applicants_total"),
         sum_or_zero("n_women").alias("applicants_women"),
     )
-    warehouse.table("applicant_totals").replace(totals)
 
 
-def track_applicant_totals(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
-    """Keep `applicant_totals` current, each vacancy counting once.
+def update_applicant_totals(warehouse: Warehouse, applicants: DataFrame) -> None:
+    """Let fuller counts displace the stored ones, and move the totals by the difference."""
+    counts, totals = warehouse.table("fullest_counts"), warehouse.table("applicant_totals")
+    changes = improvements(counts, without_empty_texts(applicants), fullness())
+    upsert_with_totals(counts, changes, totals, quarter_totals, ["quarter_start"])
 
-    The state is each vacancy's fullest count. Totals are summed from the whole state, because a
-    fuller count may move a vacancy out of a quarter that the batch does not mention.
-    """
-    vacancies = fullest_applicant_counts(landing.read(warehouse.spark, "vacancy_applicants"))
-    return landing.start(vacancies, warehouse, "applicant_totals", store_quarter_totals, "complete")
+
+def track_applicant_totals(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
+    """Keep `applicant_totals` current, with each vacancy's one count in `fullest_counts`."""
+    applicants = landing.read(warehouse.spark, "vacancy_applicants")
+    return landing.start(applicants, warehouse, "applicant_totals", update_applicant_totals)
 
 
 def stream_applicant_totals(

@@ -90,3 +90,27 @@ def test_a_new_month_leaves_the_files_of_closed_versions_alone(spark, warehouse,
 
     kept = files_after(3) & files_after(4)
     assert {path.split("/")[-2] for path in kept} == {f"last_month={month(n)}" for n in (1, 2)}
+
+
+def test_single_jobs_keep_the_months_that_were_loaded_into_their_output(spark, warehouse, tmp_path):
+    export = [member("c", fetched_at=datetime(2024, 3, 1))]
+    input_dir = write_inputs(tmp_path / "a", member_snapshots=HISTORY, member_exports=export)
+    JOBS["monthly_update"](spark, input_dir, warehouse.path)
+    longer = write_inputs(tmp_path / "b", member_snapshots=[*HISTORY, member("d", 4)])
+    for name in ("area_stats", "role_stats", "clean_and_label"):
+        rows = JOBS[name](spark, longer, warehouse.path).collect()
+        assert sorted(row.snapshot_month.month for row in rows) == [1, 2, 3, 4]
+
+
+def test_reports_keep_the_sheets_that_were_upserted_into_their_output(spark, warehouse, tmp_path):
+    body = sheet("vacancy_id;job_title;deadline_text;n_total;n_women", "2;Los;1.1.2020;4;3")
+    input_dir = write_inputs(
+        tmp_path,
+        vacancy_applicants=[(1, "Los", "1.1.2020", 10, 5)],
+        recruitment_sheets=[(1, "applicants", datetime(2025, 1, 1), body)],
+    )
+    JOBS["upsert_recruitment_merge"](spark, input_dir, warehouse.path)
+    file = warehouse.folder("recruitment_file").current()
+    assert JOBS["yearly_recruitment"](spark, input_dir, warehouse.path).first()[:3] == (2020, 14, 8)
+    assert warehouse.folder("recruitment_file").current() == file
+    assert JOBS["merge_applicants_hires"](spark, input_dir, warehouse.path).count() == 2

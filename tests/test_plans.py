@@ -8,6 +8,7 @@ from sharetrack.catalog import JOBS
 from sharetrack.plans.benchmarks.labour_cells import read_cells
 from sharetrack.plans.benchmarks.labour_market import SHARE_CELLS
 from sharetrack.plans.people.cleaning import read_latest_people, read_unlabelled_people
+from sharetrack.plans.teams.members import open_memberships
 
 
 @pytest.fixture
@@ -30,9 +31,10 @@ def test_cleaning_reads_only_the_columns_and_the_month_that_it_needs(spark, smal
     assert "remark" not in text and "surname" not in text
 
 
-def test_cubes_are_parsed_once_and_without_a_shuffle(spark, small_dir, plan):
-    text = plan(read_cells(spark, small_dir, SHARE_CELLS))
-    assert text.count("parseJson") == 1 and "Exchange" not in text
+def test_cubes_are_parsed_once_and_spread_before_they_are_unrolled(spark, small_dir, plan):
+    above, below = plan(read_cells(spark, small_dir, SHARE_CELLS)).split("Exchange")
+    assert below.count("from_json(StructField(items") == 1 and "from_json" not in above
+    assert "posexplode" in above and re.match(r" hashpartitioning\(response_id.*first", below)
 
 
 @pytest.mark.parametrize(
@@ -40,3 +42,17 @@ def test_cubes_are_parsed_once_and_without_a_shuffle(spark, small_dir, plan):
 )
 def test_no_pairs_are_tried_and_no_python_runs_per_row(spark, small_dir, plan, name):
     assert not re.search("NestedLoop|Cartesian|EvalPython", plan(JOBS[name](spark, small_dir)))
+
+
+def test_the_memberships_of_a_placeholder_ident_are_spread_over_tasks(spark, as_if_large, plan):
+    snapshots = spark.range(900).selectExpr(
+        "if(id < 300, 'X', string(id)) AS ident",
+        "string(id) AS team",
+        "'Los' AS role_list",
+        "string(NULL) AS end_text",
+        "DATE '2024-01-01' AS loaded_month",
+    )
+    people = spark.createDataFrame([("X", "female"), ("X", "female")], "ident string, label string")
+    report = open_memberships(snapshots, people)
+    assert re.search(r"Join \[ident#\d+, salt#\d+L\], .* LeftOuter", plan(report))
+    assert dict(report.groupBy("label").sum("copies").collect()) == {"female": 600, None: 600}

@@ -7,6 +7,7 @@ import os
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from sharetrack.plans.benchmarks.admissions import admissions_share
 from sharetrack.plans.benchmarks.labour_cells import DIMENSIONS
@@ -59,12 +60,34 @@ def test_broken_cubes_are_rejected_with_a_reason(spark):
         '{"error": "busy"}': "wrong dimensions",
         cube_text([1, 2], Kjonn=["1", "1"]): "codes do not match size",
         cube_text([1], Kjonn=["1", "2"]): "values do not match size",
+        cube_text("[1]"): "values do not match size",
+        cube_text([1]).replace('"size"', "'size'"): "not well-formed JSON",
+        cube_text([1]).replace("{", '{"note": [1 2], ', 1): "not well-formed JSON",
+        cube_text([1]) + ", {}": "not well-formed JSON",
     }
     cells, rejected = flatten(spark, *reasons)
     assert dict(rejected.select("body", "reason").collect()) == reasons
     assert cells.isEmpty()
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    document = cube({"0": 1, "first": 2, "1": 3}, Kjonn={"0": 5, "2": 1, "first": 0})
+    document["dimension"]["Kjonn"]["category"]["label"] = {"0": "old", "first": "new", "2": None}
+    document["size"][-1] = 2
+    body = json.dumps(document).replace('"first"', '"0"')
+    body = body.replace("{", '{"note": 1, "value": [], "note": "again", ', 1)
+    cells = flatten(spark, body, labelled=["sex"]).accepted
+    assert cells.select("sex_label", "cell_value").collect() == [("new", 2.0), ("2", 3.0)]
+
+
+def test_a_response_of_any_size_gives_its_cells(spark):
+    head, tail = json.dumps({"note": "?", **cube([4, 1], Kjonn=["0", "2"])}).split("?")
+    padding = F.repeat(F.lit("x"), (F.col("id") + 140_000_000).cast("int"))
+    documents = spark.range(1).withColumn("body", F.concat(F.lit(head), padding, F.lit(tail)))
+    cells = cubes.flatten_cubes(documents, DIMENSIONS).accepted
+    assert cells.select("sex_code", "cell_value").collect() == [("0", 4.0), ("2", 1.0)]
+
+
 def test_every_sheet_and_line_is_either_read_or_quarantined(spark):
     header = "n_women;n_total;published_until_text;vacancy_id"
     bodies = [

@@ -83,10 +83,8 @@ def test_a_stopped_job_can_be_run_again_and_again(run, odd_dir, name, table, ear
     run(name, odd_dir)
 
 
-@pytest.mark.parametrize(
-    "name, after_late_month", [("upsert_person_roster", {}), ("person_history", {"rebuild": True})]
-)
-def test_stored_people_catch_up_with_new_and_late_months(run, tmp_path, name, after_late_month):
+@pytest.mark.parametrize("name", ["upsert_person_roster", "person_history"])
+def test_stored_people_catch_up_with_new_and_late_months(run, tmp_path, name):
     rows = [member("a", n, team="Larks" if n == 4 else "Owls") for n in range(1, 6)]
     rows += [member("b", 1), member("b", 4), member("c", 2), member("d", 5)]
 
@@ -96,7 +94,14 @@ def test_stored_people_catch_up_with_new_and_late_months(run, tmp_path, name, af
 
     run(name, inputs(1))
     run(name, inputs(1, 3, 4, 5))
-    run(name, inputs(1, 2, 3, 4, 5), **after_late_month)
+    run(name, inputs(1, 2, 3, 4, 5))
+
+
+def test_versions_follow_a_month_that_is_restated_or_withdrawn(run, tmp_path):
+    rows = [member(person, n) for n in range(1, 5) for person in "ab"]
+    restated = [member("a", 2, team="Larks"), *rows[:2], *rows[4:]]
+    for number, snapshots in enumerate([rows, restated, restated[:-2], rows]):
+        run("person_history", write_inputs(tmp_path / str(number), member_snapshots=snapshots))
 
 
 def test_relabelling_needs_no_history_and_writes_nothing_the_second_time(

@@ -16,10 +16,12 @@ from sharetrack.streaming.directory import ingest_exports, track_area_stats, tra
 from sharetrack.streaming.labour import track_labour_shares
 from sharetrack.streaming.landing import Landing
 from sharetrack.streaming.recruitment import track_applicant_totals
-from tests.builders import cube_text, member, month, write_inputs, write_table
+from tests.builders import cube_text, member, month, sheet, write_inputs, write_table
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.stops import stop_before_commit
 
+HIRES_HEADER = "vacancy_id;published_until_text;n_total;n_women"
+
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
@@ -91,7 +93,7 @@ def test_the_newest_quarter_wins_over_the_newest_response(deliver, warehouse):
     first = [response(2, "2024K2", [10, 1])]
     second = [response(3, "2024K2", [10, 2]), response(4, "2024K1", [10, 3])]
     second += [response(5, "2024K3", [10, None]), (6, datetime(2025, 1, 6), None)]
-    stored = deliver(track_labour_shares, "labour_cubes", "labour_shares", first, second)
+    stored = deliver(track_labour_shares, "labour_cubes", "labour_shares", first, second * 2)
     assert stored.select("response_id", "pct_women").collect() == [(3, 20.0)]
     assert warehouse.table("quarantine/labour_responses").read().count() == 1
 
@@ -115,3 +117,59 @@ def test_a_folder_is_streamed_where_it_lies_in_any_order(spark, scattered_dir, t
         assert_matches_sql(result, connect(scattered_dir), name)
         assert len(list(tmp_path.glob("progress/*/commits/[0-9]*"))) == 2
     assert not (tmp_path / "landing").exists()
+
+
+@pytest.mark.parametrize(
+    "name, source, result",
+    [
+        ("stream_export_ingest", "member_exports", "ingested_rows"),
+        ("stream_area_stats", "member_snapshots", "area_stats"),
+        ("stream_presence_spells", "member_snapshots", "presence_spells"),
+        ("stream_applicant_totals", "vacancy_applicants", "applicant_totals"),
+        ("stream_labour_shares", "labour_cubes", "labour_shares"),
+    ],
+)
+def test_a_one_file_table_lands_once_through_two_stops(spark, odd_dir, tmp_path, name, source, result):
+    for earlier_writes in (0, 1):
+        stop = stop_before_commit(result, earlier_writes)
+        with stop, pytest.raises(StreamingQueryException, match="Stopped"):
+            JOBS[name](spark, odd_dir, str(tmp_path))
+    assert_matches_sql(JOBS[name](spark, odd_dir, str(tmp_path)), connect(odd_dir), name)
+    landed = spark.read.parquet(f"{tmp_path}/landing/{source}").count()
+    assert landed == pq.read_metadata(input_path(odd_dir, source)).num_rows
+
+
+def _member(number):
+    return member(f"p{number}", fetched_at=datetime(2024, 1, 1))
+
+
+def _response(number):
+    return number, datetime(2025, 1, 1), cube_text([9, 1], Yrke=[str(number)], Kjonn=["0", "2"])
+
+
+@pytest.mark.parametrize(
+    "name, source, stored, row",
+    [
+        ("stream_export_ingest", "member_exports", "ingested_rows", _member),
+        ("stream_area_stats", "member_snapshots", "kept_rows", _member),
+        ("stream_presence_spells", "member_snapshots", "presence_spells", _member),
+        ("stream_applicant_totals", "vacancy_applicants", "fullest_counts", lambda n: (n, "a")),
+        ("stream_labour_shares", "labour_cubes", "labour_shares", _response),
+        ("upsert_labour_cells", "labour_cubes", "labour_cells", _response),
+        (
+            "upsert_recruitment_merge",
+            "recruitment_sheets",
+            "hires",
+            lambda n: (n, "hires", datetime(2025, 1, 1), sheet(HIRES_HEADER, f"{n};;1;1")),
+        ),
+    ],
+)
+def test_a_small_batch_writes_only_its_own_rows(spark, warehouse, tmp_path, name, source, stored, row):
+    def files_after(n_rows):
+        input_dir = write_inputs(tmp_path / str(n_rows), **{source: map(row, range(n_rows))})
+        options = {} if name == "upsert_recruitment_merge" else {"batches": 1}
+        JOBS[name](spark, input_dir, warehouse.path, **options)
+        return set(warehouse.table(stored).read().inputFiles())
+
+    before, after = files_after(30), files_after(31)
+    assert before < after and spark.read.parquet(*after - before).count() <= 2

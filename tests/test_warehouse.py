@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharetrack.session import scratch_path, side_by_side
+from sharetrack.sources import tables
 from sharetrack.sources.filesystem import Location
 from sharetrack.sources.warehouse import Warehouse
 from tests.builders import month
@@ -84,12 +85,69 @@ def test_only_superseded_and_unfinished_versions_are_unused(warehouse, counts):
     table = warehouse.table("area_stats")
     for months in ([(1, 10), (2, 20)], [(2, 21)], [(2, 22)]):
         table.replace_months(counts(*months))
+    table.append(counts((1, 10)).limit(0))
     for _ in range(2):
         warehouse.save("reports/x", counts((1, 10)))
     with stop_before_commit("x"), pytest.raises(Stopped):
         warehouse.save("reports/x", counts((1, 11)))
     unused = {path.removeprefix(warehouse.path) for path in warehouse.unused_paths()}
-    assert unused == {"/area_stats/version=2", "/reports/x/version=1", "/reports/x/version=3"}
+    assert unused == {
+        f"/area_stats/version=1/snapshot_month={month(2)}",
+        "/area_stats/version=2",
+        "/reports/x/version=1",
+        "/reports/x/version=3",
+    }
+
+
+def test_upserts_replace_their_keys_and_are_merged_now_and_then(spark, warehouse, monkeypatch):
+    def spells(idents, n_months):
+        rows = [(ident, month(1), month(1), n_months) for ident in idents]
+        return spark.createDataFrame(rows, table.schema).coalesce(1)
+
+    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 3)
+    table = warehouse.table("presence_spells")
+    table.append(spells([None, *map(str, range(20_000))], 0))
+    (first,) = table.live_paths()
+    for batch in range(1, 6):
+        table.append(spells([None, None, str(batch)], batch))
+        assert table.live_paths()[0] == first and len(table.live_paths()) <= 3
+    changed = table.read().where("n_months > 0").select("n_months", "ident")
+    assert sorted(changed.collect(), key=str) == [*((n, str(n)) for n in range(1, 6)), *[(5, None)] * 2]
+    assert table.read().count() == 20_002
+    assert sorted(row.n_months for row in table.read(spells([None, "2", "9"], 0)).collect()) == [0, 2, 5, 5]
+
+
+def test_a_crowded_month_is_merged_on_its_own(warehouse, counts, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 2)
+    table = warehouse.table("area_stats")
+    for pairs in ([(1, 10), (2, 20)], [(2, 21)], [(2, 22)]):
+        table.append(counts(*pairs))
+    assert totals(table.read()) == [(1, 10), (2, 20), (2, 21), (2, 22)]
+    assert table.month_versions() == {month(1): 1, month(2): 4} and len(table.live_paths()) == 2
+
+
+def test_a_read_lists_no_past_versions(warehouse, counts, monkeypatch):
+    table = warehouse.table("area_stats")
+    for number in (1, 2, 2):
+        table.replace_months(counts((number, 10)))
+    monkeypatch.delattr(Location, "find")
+    assert totals(table.read()) == [(1, 10), (2, 10)]
+
+
+def test_a_small_month_is_one_file_however_many_tasks_hold_it(warehouse, counts):
+    table = warehouse.table("area_stats")
+    table.replace(counts(*((1 + n % 3, n) for n in range(90))).repartition(12))
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_an_sql_name_shows_the_live_rows_also_in_a_later_session(spark, warehouse, counts):
+    table = warehouse.table("area_stats")
+    assert warehouse.sql("SELECT * FROM area_stats", ["area_stats"]).schema == table.schema
+    table.append(counts((1, 10), (2, 20)))
+    table.replace_months(counts((2, 21)))
+    assert totals(spark.sql("SELECT * FROM area_stats")) == [(1, 10), (2, 21)]
+    later = Warehouse(spark.newSession(), warehouse.path)
+    assert later.sql("SELECT sum(n_total) FROM area_stats", ["area_stats"]).first() == (31,)
 
 
 class ClusterContext:
