@@ -6,7 +6,7 @@ that mend most cut edges are granted within quotas that keep every shard under i
 Documents without links are indifferent, so they are placed last and fill each shard exactly.
 """
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -21,6 +21,9 @@ from sharetrack.session import scratch_table, shuffle_partitions
 # A shard that documents leave, and the one that they enter.
 Route = tuple[int, int]
 
+# A node whose neighbours would take more than this share of a shard is the centre of a crowd.
+_CROWD_SHARE = 0.25
+
 # More than any table of the loop takes in memory for one linked document.
 _BYTES_PER_NODE = 96
 
@@ -65,23 +68,36 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def grant_quotas(demand: Mapping[Route, int], room: Sequence[int]) -> tuple[Counter, list[int]]:
     """How many of the moves asked for may take each route, and the room that the shards then have.
 
-    Opposite moves are swaps and need no room. Other moves take what room there is, the least
-    wanted routes first, and leave room behind for further ones.
+    All are granted at first. Then each overfull shard turns arrivals back, along the shortest chain
+    of routes that ends in a shard with room. Swaps and longer cycles thus need no room at all.
     """
-    room = list(room)
-    quotas = Counter({route: min(n, demand.get(route[::-1], 0)) for route, n in demand.items()})
-    for _ in room:
-        granted = quotas.total()
-        for source, target in sorted(demand, key=lambda route: (demand[route], route)):
-            more = min(demand[source, target] - quotas[source, target], room[target])
-            quotas[source, target] += more
-            room[source] += more
-            room[target] -= more
-        if quotas.total() == granted:
-            break
+    quotas, room = Counter(demand), list(room)
+    for (source, target), n_moves in demand.items():
+        room[source] += n_moves
+        room[target] -= n_moves
+    for shard in range(len(room)):
+        while room[shard] < 0:
+            chain = _chain_from_room(quotas, room, shard)
+            origin = chain[0][0]
+            n_moves = min(-room[shard], room[origin], *(quotas[route] for route in chain))
+            quotas.subtract(dict.fromkeys(chain, n_moves))
+            room[origin] -= n_moves
+            room[shard] += n_moves
     return quotas, room
 
 
+def _chain_from_room(quotas: Counter, room: Sequence[int], overfull: int) -> list[Route]:
+    """The fewest routes in use that lead from a shard with room to an overfull one."""
+    chains, frontier = {overfull: []}, deque([overfull])
+    while room[frontier[0]] <= 0:
+        target = frontier.popleft()
+        for source in range(len(room)):
+            if source not in chains and quotas[source, target]:
+                chains[source] = [(source, target), *chains[target]]
+                frontier.append(source)
+    return chains[frontier[0]]
+
+
 def _edges(nodes: DataFrame) -> DataFrame:
     """Each link as two rows of `node` and `neighbour`, one from either end."""
     holders = nodes.select("node", F.explode("keys").alias("key")).where("key IS NOT NULL")
@@ -109,14 +125,19 @@ def _propagate(
     room = [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
     fits = fits_broadcast(labels, size=F.count("*") * _BYTES_PER_NODE)
     was_stuck = False
-    for _ in range(max_passes):
-        wishes = scratch_table(_wishes(edges, labels, fits))
-        if wishes.isEmpty():
+    for pass_no in range(max_passes):
+        wishes = scratch_table(_wishes(edges, labels, pass_no, fits))
+        if wishes.where("gain > 0").isEmpty():
             break
         moves = scratch_table(_moves(edges, wishes, fits))
-        routes = moves.groupBy("shard", "target").count().collect()
-        demand = {(source, target): n for source, target, n in routes}
-        quotas, room = grant_quotas(demand, room)
+        # A crowd around one node would fill its shard, so it gets only the room that others leave.
+        moves = moves.withColumn("is_crowd", F.col("company") > _CROWD_SHARE * capacities[0])
+        counted = moves.groupBy("shard", "target", "is_crowd").count().collect()
+        demand, quotas = Counter(), Counter()
+        for is_crowd in (False, True):
+            demand.update({row[:2]: row["count"] for row in counted if row.is_crowd == is_crowd})
+            granted, room = grant_quotas(demand - quotas, room)
+            quotas += granted
         # After one pass of refusals, the neighbours of the refused get their turn.
         if was_stuck and not quotas.total():
             break
@@ -133,34 +154,39 @@ def _propagate(
     return labels, room
 
 
-def _wishes(edges: DataFrame, labels: DataFrame, fits: bool) -> DataFrame:
+def _wishes(edges: DataFrame, labels: DataFrame, pass_no: int, fits: bool) -> DataFrame:
     """The nodes that have `gain` more neighbours in a `target` shard than in their own.
 
-    Nodes with few links have the first `turn`, unless they have been refused before.
+    Ties are drawn anew in each pass, also with a node's own shard, which frees a community that is
+    stuck in two halves. `company` is the least degree among the neighbours in the target. Nodes
+    with few links have the first `turn`, unless they have been refused before.
     """
-    neighbours = labels.selectExpr("node AS neighbour", "shard AS target")
-    around = lookup(lookup(edges, neighbours, ["neighbour"], fits=fits), labels, ["node"], fits=fits)
+    neighbours = labels.selectExpr("node AS neighbour", "shard AS target", "degree AS company")
+    around = lookup(edges, neighbours, ["neighbour"], fits=fits)
+    lot = F.xxhash64("node", "target", F.lit(pass_no))
     return (
-        around.groupBy(*labels.columns, "target")
-        .count()
+        lookup(around, labels, ["node"], fits=fits)
+        .groupBy(*labels.columns, "target")
+        .agg(F.count("*").alias("count"), F.min("company").alias("company"))
         .groupBy(*labels.columns)
         .agg(
-            F.max(F.struct("count", "target")).alias("best"),
+            F.max(F.struct("count", lot, "target", "company")).alias("best"),
             F.sum(F.expr("if(target = shard, count, 0)")).alias("at_home"),
         )
+        .where("best.target != shard")
         .selectExpr(
             "node",
             "shard",
             "best.target",
+            "best.company",
             "best.count - at_home AS gain",
             "struct(n_refusals, degree, node) AS turn",
         )
-        .where("gain > 0")
     )
 
 
 def _moves(edges: DataFrame, wishes: DataFrame, fits: bool) -> DataFrame:
-    """The wishes that still gain once the neighbours with an earlier turn have had theirs.
+    """The wishes that lose nothing once the neighbours with an earlier turn have had theirs.
 
     Without this, two linked nodes would trade places for ever.
     """
@@ -172,14 +198,15 @@ def _moves(edges: DataFrame, wishes: DataFrame, fits: bool) -> DataFrame:
         "node",
         "shard",
         "target",
+        "company",
         "int(enters = target) - int(leaves = target) - int(enters = shard) + int(leaves = shard)",
     )
     return (
         wishes.drop("turn")
         .union(changes)
-        .groupBy("node", "shard", "target")
+        .groupBy("node", "shard", "target", "company")
         .agg(F.sum("gain").alias("gain"))
-        .where("gain > 0")
+        .where("gain >= 0")
     )
 
 
@@ -192,7 +219,8 @@ def _decide(moves: DataFrame, demand: Mapping[Route, int], quotas: Counter) -> D
     limits = moves.sparkSession.sql(
         f"VALUES {', '.join(map(str, short))} AS limits(shard, target, quota)"
     )
-    queued = sum_before(moves, ["shard", "target"], [F.desc("gain"), "node"], F.lit(1), "n_ahead")
+    best_first = ["is_crowd", F.desc("gain"), "node"]
+    queued = sum_before(moves, ["shard", "target"], best_first, F.lit(1), "n_ahead")
     return scratch_table(
         queued.join(F.broadcast(limits), ["shard", "target"], "left").selectExpr(
             "node", "target", "coalesce(n_ahead < quota, true) AS granted"

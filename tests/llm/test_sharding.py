@@ -27,6 +27,8 @@ def shards_by(rows, *names):
 def test_quotas_allow_swaps_and_pass_on_freed_room():
     quotas, room = grant_quotas({(0, 1): 5, (1, 0): 2, (1, 2): 9}, [0, 0, 2])
     assert quotas == {(0, 1): 4, (1, 0): 2, (1, 2): 2} and room == [2, 0, 0]
+    quotas, room = grant_quotas({(0, 1): 5, (1, 2): 3, (2, 0): 4}, [0, 0, 0])
+    assert set(quotas.values()) == {3} and room == [0, 0, 0]
 
 
 def test_communities_are_found_when_every_shard_is_full(spark):
