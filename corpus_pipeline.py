@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 
 Each stage takes all that the one before it kept, and is written as Parquet before the next begins.
-All but the last return the columns that they were given, extra ones included and unchanged. An empty
-table passes through empty. For other odd rows, see each stage's operator.
+All but the last return the columns that they were given, extra ones included and unchanged. An
+empty table passes through empty. For other odd rows, see each stage's operator.
 """
 
 import sys

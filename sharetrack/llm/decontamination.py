@@ -93,7 +93,8 @@ def find_leaks(
     suspects = lookup(hits, _telling_windows(windows), ["window"]).select(*DOCUMENT_KEY, "template")
     aligned = lookup(scratch_table(suspects.distinct()), windows, ["template"])
     # Equal texts have equal hits, so one set of them serves all copies.
-    matched = lookup(aligned, scratch_table(hits.drop("doc_id").distinct()), ["text_hash", "window"])
+    by_text = scratch_table(hits.drop("doc_id").distinct())
+    matched = lookup(aligned, by_text, ["text_hash", "window"])
     leaks = scratch_table(_coverage(matched, min_consistency).where("n_covered >= n_needed"))
     names = every_window.groupBy("template").agg(F.min("item_id").alias("item_id"))
     return lookup(leaks, scratch_table(names), ["template"]).selectExpr(
@@ -186,9 +187,10 @@ def _sifted(windows: Windows, sieve: np.ndarray) -> Windows:
 def _with_slots(
     templated: Windows, literal: Sequence[Windows], per_token: np.ndarray
 ) -> tuple[Windows, pa.Array]:
-    """All these windows, and a list for each: `per_token` for a template's, empty for the others."""
+    """All these windows, and a list for each: `per_token` for a template's, otherwise empty."""
     windows = Windows(*map(np.concatenate, zip(templated, *literal)))
-    lengths = (windows.stop - windows.first) * (np.arange(len(windows.first)) < len(templated.first))
+    lengths = windows.stop - windows.first
+    lengths[len(templated.first) :] = 0
     listed = per_token[ranges(windows.first, lengths)].view(np.int64)
     return windows, pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), listed)
 
@@ -215,7 +217,8 @@ def _item_windows(batch: pa.RecordBatch, width: int, min_words: int) -> pa.Recor
     places = np.arange(len(templates.owners)) - templates.bounds[templates.owners]
     first_places = pd.Series(places).groupby([templates.owners, templates.values]).transform("min")
     slots = np.where(templates.kinds, first_places + 1, 0).astype(np.uint64)
-    shapes = hash_runs(templates.hashes + mix(slots << 8), templates.bounds[:-1], templates.bounds[1:])
+    numbered = templates.hashes + mix(slots << 8)
+    shapes = hash_runs(numbered, templates.bounds[:-1], templates.bounds[1:])
 
     def literal_windows(n: int) -> Windows:
         windows = templates.literal_windows(n)

@@ -100,7 +100,7 @@ def train_labeller(
 def _batches(
     examples: Sequence[tuple[np.ndarray, np.ndarray]], random: np.random.Generator
 ) -> Iterator[Batch]:
-    """Random batches without end. Half the blocks get another's words, against learning by heart."""
+    """Random batches without end. Half the blocks get another's words, against rote learning."""
     while True:
         drawn = random.integers(len(examples), size=_PAGES_PER_BATCH)
         vectors, labels = zip(*(examples[number] for number in drawn))

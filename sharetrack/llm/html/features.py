@@ -40,8 +40,8 @@ class _Outline:
         # The container of a paragraph or list item is the nearest element that is not running text.
         self.containers = containers = [0] * len(elements)
         for element in elements[1:]:
-            is_text = element.tag in TEXT_TAGS
-            containers[element.number] = containers[element.parent.number] if is_text else element.number
+            parent, number = element.parent.number, element.number
+            containers[number] = containers[parent] if element.tag in TEXT_TAGS else number
         self.own_chars, self.own_blocks = [0.0] * len(elements), [0] * len(elements)
         for block in page.blocks:
             container = containers[block.element.number]
@@ -67,8 +67,8 @@ class _Outline:
         bits = _TAG_BITS[element.tag] | sum(_CUE_BITS[cue] for cue in element.cues)
         # A form or a "has-sidebar" class around the page's title and most of its text is a wrapper.
         holds_most = 2 * self.all_chars[element.number] > self.all_chars[0]
-        wraps = holds_most and self._enclosed[element.number] & (_TAG_BITS["h1"] | _TAG_BITS["main"])
-        return bits & ~_FURNITURE if wraps else bits
+        holds_title = self._enclosed[element.number] & (_TAG_BITS["h1"] | _TAG_BITS["main"])
+        return bits & ~_FURNITURE if holds_most and holds_title else bits
 
 
 def block_vectors(pages: Sequence[Page]) -> np.ndarray:

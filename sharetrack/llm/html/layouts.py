@@ -5,7 +5,7 @@ would learn nothing else. These layouts also come with class names only, or with
 with every kind of page furniture, so that it has to learn from structure and context too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
 from random import Random
 
@@ -46,10 +46,13 @@ class _Layout:
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
 
-    def _repeat(self, part, fewest: int, most: int) -> str:
+    def _one_of[T](self, *options: T) -> T:
+        return self._random.choice(options)
+
+    def _repeat(self, part: Callable[[], str], fewest: int, most: int) -> str:
         return "".join(part() for _ in range(self._random.randint(fewest, most)))
 
-    def _some(self, *parts_and_chances) -> str:
+    def _some(self, *parts_and_chances: tuple[Callable[[], str], float]) -> str:
         chosen = [part() for part, chance in parts_and_chances if self._chance(chance)]
         if self._chance(0.3):
             self._random.shuffle(chosen)
@@ -80,7 +83,7 @@ class _Layout:
         return f"<{tag}>{content}</{tag}>"
 
     def _links(self, most_words: int, kind: str | None = None) -> str:
-        item, around = self._random.choice([("li", "ul")] * 3 + [("none", "div p"), ("div", "none")])
+        item, around = self._one_of(*[("li", "ul")] * 3, ("none", "div p"), ("div", "none"))
         links = self._repeat(lambda: self._tagged(item, self._link(most_words, kind)) + " ", 2, 8)
         return self._tagged(around, links)
 
@@ -88,9 +91,10 @@ class _Layout:
         return self._box("menu", "nav", self._links(3, "menu"))
 
     def _header(self) -> str:
-        name = self._tagged("h1 div p none", self._link() if self._chance(0.6) else self._text(1, 5))
-        rest = self._some((lambda: self._tagged("p div", self._text(3, 15)), 0.4), (self._menu, 0.5))
-        return self._box("header", "header", name + rest)
+        name = self._link() if self._chance(0.6) else self._text(1, 5)
+        motto = (lambda: self._tagged("p div", self._text(3, 15)), 0.4)
+        content = self._tagged("h1 div p none", name) + self._some(motto, (self._menu, 0.5))
+        return self._box("header", "header", content)
 
     def _footer(self) -> str:
         lines = self._repeat(lambda: self._tagged("p div none", self._text(3, 40, "footer")), 1, 2)
@@ -104,13 +108,15 @@ class _Layout:
 
     def _advert(self) -> str:
         link = self._link(12, "advert")
-        text = self._random.choice([link, self._text(3, 30, "advert"), f"{self._text(2, 9)} {link}"])
+        text = self._one_of(link, self._text(3, 30, "advert"), f"{self._text(2, 9)} {link}")
         return self._box("advert", "div div aside", self._tagged("p none none", text))
 
     def _form(self) -> str:
         fields = self._repeat(lambda: self._tagged("label button", self._text(1, 4, "form")), 1, 3)
         lead = self._tagged("h3 p none", self._text(2, 25, "form"))
-        return self._tagged("form", lead + fields) if self._chance(0.7) else self._box("form", "form", lead + fields)
+        if self._chance(0.7):
+            return self._tagged("form", lead + fields)
+        return self._box("form", "form", lead + fields)
 
     def _sidebar(self) -> str:
         def teaser() -> str:
@@ -122,9 +128,9 @@ class _Layout:
         return self._box("sidebar", "aside", heading + entries)
 
     def _comments(self) -> str:
-        item, around = self._random.choice([("div", "none")] * 3 + [("li", "ol"), ("article", "none")])
-        author_tag, text_tags = self._random.choice(["div", "p", "h4", "b", ""]), "p p div".split()
-        text_tag, has_reply = self._random.choice(text_tags), self._chance(0.4)
+        item, around = self._one_of(*[("div", "none")] * 3, ("li", "ol"), ("article", "none"))
+        author_tag = self._one_of("div", "p", "h4", "b", "")
+        text_tag, has_reply = self._one_of("p", "p", "div"), self._chance(0.4)
 
         def comment() -> str:
             name = self._link(2) if self._chance(0.3) else self._text(1, 5, "comments")
@@ -178,8 +184,8 @@ class _Layout:
 
     def page(self) -> str:
         """The whole page."""
-        above = [(self._notice, 0.25), (self._header, 0.6), (self._menu, 0.7), (self._advert, 0.35)]
-        below = [(self._advert, 0.2), (self._form, 0.15), (self._footer, 0.85), (self._notice, 0.15)]
+        above = (self._notice, 0.25), (self._header, 0.6), (self._menu, 0.7), (self._advert, 0.35)
+        below = (self._advert, 0.2), (self._form, 0.15), (self._footer, 0.85), (self._notice, 0.15)
         if self._chance(0.04):
             return self._main("h1", 1, 14) * self._chance(0.5) + self._paragraphs(
                 self._random.choice(["p", "p", "div", "none"])

@@ -142,12 +142,13 @@ def pack_pieces(
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its `token_ids`, and the `doc_ids` and `offsets` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    joined = F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.token_ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+            joined.alias("token_ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

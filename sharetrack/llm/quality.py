@@ -229,7 +229,8 @@ def _main_scripts(
         ["", *map(_script, initials.dictionary.to_pylist())], return_inverse=True
     )
     scripts = script_ids[1:][initials.indices.to_numpy()][word_ids]
-    sizes = np.bincount(owners * len(names) + scripts, lengths * (scripts > 0), n_texts * len(names))
+    n_letters = lengths * (scripts > 0)
+    sizes = np.bincount(owners * len(names) + scripts, n_letters, n_texts * len(names))
     main = sizes.reshape(n_texts, len(names)).argmax(axis=1)
     return pa.array(names[main], pa.string(), mask=main == 0)
 

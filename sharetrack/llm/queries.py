@@ -1,4 +1,4 @@
-"""Each operator applied to its whole table in an input folder, with the settings used in production.
+"""Each operator applied to its whole table in an input folder, with its production settings.
 
 The results are compact enough to audit: where an operator gives texts or token ids, these give
 their counts and digests.
@@ -44,7 +44,8 @@ def _texts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _listed(spans: Column, *fields: str) -> Column:
     """Spans as text, with ':' between their fields and ',' between them."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *(s[f] for f in fields))), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(texts, ",")
 
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def assign_shards(
     labels, room = _propagate(_edges(nodes), capacities, max_passes)
 
     block_size = n_nodes // shuffle_partitions(docs.sparkSession) + 1
-    labelled = scratch_table(nodes.drop("keys").join(labels.select("node", "shard"), "node", "left"))
+    linked = labels.select("node", "shard")
+    labelled = scratch_table(nodes.drop("keys").join(linked, "node", "left"))
     fillers = _rank_in_shard(labelled.where("shard IS NULL").fillna(-1), block_size)
     ends = F.lit(list(accumulate(room))).cast("array<long>")
     filled = fillers.withColumn("shard", F.size(F.filter(ends, lambda end: end <= F.col("slot"))))
@@ -235,7 +236,8 @@ def _rank_in_shard(nodes: DataFrame, block_size: int) -> DataFrame:
     """
     blocked = nodes.withColumn("block", F.expr(f"node div {block_size}"))
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("block"))
-    offsets = blocked.groupBy("shard", "block").count().withColumn("before", so_far - F.col("count"))
+    sizes = blocked.groupBy("shard", "block").count()
+    offsets = sizes.withColumn("before", so_far - F.col("count"))
     within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("node")) - 1
     return blocked.join(F.broadcast(offsets), ["shard", "block"]).select(
         *nodes.columns, (F.col("before") + within).alias("slot")

@@ -131,7 +131,8 @@ def spanning_links(
     sample = np.sort(drawn.toArrow()["fingerprint"].to_numpy()).view(np.uint64)
 
     metrics = _forest_metrics(max_distance, n_trees or max_distance // 2 + 1)
-    tops = spark.sparkContext.broadcast([VantageTree(sample, m, _SAMPLE_PER_SHARD) for m in metrics])
+    trees = [VantageTree(sample, tree_metrics, _SAMPLE_PER_SHARD) for tree_metrics in metrics]
+    tops = spark.sparkContext.broadcast(trees)
     ship_library(spark)
     return (
         distinct.mapInArrow(partial(_deal, tops=tops), "shard long, is_guest boolean, point long")
@@ -142,7 +143,7 @@ def spanning_links(
 
 
 def _forest_metrics(max_distance: int, n_trees: int) -> list[list[Metric]]:
-    """For each tree, the metric on its part of the bits, and that on all for what it cannot part."""
+    """For each tree, the metric on its own bits, and that on all for what those cannot part."""
     parts = [sum(1 << bit for bit in range(tree, 64, n_trees)) for tree in range(n_trees)]
     whole = Metric(sum(parts), max_distance)
     return [[Metric(part, max_distance // n_trees), whole] for part in parts]

@@ -1,10 +1,14 @@
 WITH split AS (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_no, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), keyed AS MATERIALIZED (
     SELECT *, translate(trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
-    FROM (SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split)
+    FROM (
+        SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        FROM split
+    )
 ), common AS (
     SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 40
     GROUP BY line_key HAVING count(DISTINCT doc_id) >= 5
@@ -13,5 +17,6 @@ WITH split AS (
     FROM keyed LEFT JOIN common USING (line_key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_dropped), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_dropped), ''))
+        AS kept_sha256
 FROM judged GROUP BY row_no, doc_id

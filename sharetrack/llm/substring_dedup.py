@@ -127,7 +127,7 @@ def _paragraphs(words: Words, line_bounds: np.ndarray, min_words: int) -> np.nda
 
 
 def _passages(words: Words, min_words: int, passage_words: int) -> np.ndarray:
-    """The windows of `min_words` words whose hash is the least within some `passage_words` words."""
+    """The windows of `min_words` words whose hash is the least within some `passage_words`."""
     first = np.arange(max(len(words) - min_words + 1, 0))
     whole = words.owners[first] == words.owners[first + min_words - 1]
     first, reach = first[whole], max(passage_words - min_words, 0)

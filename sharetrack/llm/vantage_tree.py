@@ -39,7 +39,7 @@ class VantageTree:
 
     def __init__(self, points: np.ndarray, metrics: Sequence[Metric], leaf_size: int):
         random = np.random.default_rng(0)
-        # Each inner node has its split and the number of its inner child; the outer one is the next.
+        # Each split node has the number of its inner child; the outer one has the next.
         self._nodes: dict[int, tuple[_Split, int]] = {}
         pending = [(0, points)]
         while pending:

@@ -118,14 +118,15 @@ class TextTokeniser:
 
     A plain byte-level vocabulary never joins a word to the space that follows it. Its texts are
     therefore cut before each word, and only the distinct chunks are merged, by tiktoken with the
-    file's ranks. That gives the same ids some ten times faster. Other files are applied as they are.
+    file's ranks. That gives the same ids about nine times faster. Other files are used as they are.
     """
 
     def __init__(self, path: str):
         self._path = path
         config = json.loads(Path(path).read_text("utf-8"))
         special = {token["content"]: token["id"] for token in config["added_tokens"]}
-        self._merger = ByteVocabulary(_ranks(config, special), special) if _is_plain(config) else None
+        is_plain = _is_plain(config)
+        self._merger = ByteVocabulary(_ranks(config, special), special) if is_plain else None
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_WHITE_SPACE_LEADS, *(token.encode()[0] for token in special)]] = False
 
@@ -153,8 +154,9 @@ class TextTokeniser:
         if np.diff(cuts).max(initial=0) > _MAX_CHUNK_BYTES:
             return self._encode_whole(texts)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        ids, bounds = self._merger.encode_chunks(chunks.dictionary).take(chunks.indices.to_numpy())
+        chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+        coded = chunks.dictionary_encode()
+        ids, bounds = self._merger.encode_chunks(coded.dictionary).take(coded.indices.to_numpy())
         return Encoded(ids, bounds[np.searchsorted(cuts, text_bounds)])
 
 
@@ -172,7 +174,7 @@ def _is_plain(config: dict) -> bool:
     options = [
         splitter["add_prefix_space"],
         not splitter.get("use_regex", True),
-        *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(
             token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
             for token in config["added_tokens"]

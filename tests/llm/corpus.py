@@ -21,18 +21,19 @@ _CLASHING = """
 def prose(n_words: int, seed: int) -> str:
     """One line of lower-case words, of which no long run is in the text of another seed."""
     random = Random(seed)
-    return " ".join("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(n_words))
+    words = ("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(n_words))
+    return " ".join(words)
 
 
 def documents(spark, texts, lang: str | None = "en") -> DataFrame:
     """A documents table of texts numbered from 0, or of (id, text) pairs."""
-    pairs = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
+    pairs = [text if isinstance(text, tuple) else (n, text) for n, text in enumerate(texts)]
     rows = [(doc_id, text, lang, "made up", text and len(text) or 0) for doc_id, text in pairs]
     return spark.createDataFrame(rows, DOCUMENTS)
 
 
 def odd_texts() -> list[tuple[int | None, str | None]]:
-    """Nulls, blanks, very long texts and words, repeated rows, and ids that are shared or missing."""
+    """Nulls, blanks, very long texts and words, repeated rows, and shared or missing ids."""
     return [
         (1, None),
         (2, ""),

@@ -89,7 +89,8 @@ def test_the_sample_leaks_are_found_and_clean_documents_left(spark, medium_dir):
     items = [row.text for row in read_table(spark, medium_dir, "benchmark").collect()]
     item_runs = set().union(*map(runs, items))
     docs = read_table(spark, medium_dir, "documents").collect()
-    flagged = {row.doc_id for row in benchmark_leaks(spark, medium_dir).collect() if row.contaminated}
+    leaks = benchmark_leaks(spark, medium_dir).where("contaminated")
+    flagged = {row.doc_id for row in leaks.collect()}
     holding = {doc.doc_id for doc in docs if any(item in doc.text for item in items)}
     assert set() < holding <= flagged <= {doc.doc_id for doc in docs if runs(doc.text) & item_runs}
 

@@ -20,11 +20,13 @@ from tests.llm.corpus import prose, with_clashing_columns
 STORY = ["A quiet harbour", f"{prose(70, 1)}.", "Short & sweet.", "An item", f"{prose(50, 2)}."]
 PAGE = f"""<!doctype html><title>Not <b>text</b></title><body class="has-sidebar">
 <div id="cookieBanner">We use cookies, and by reading on you agree.<button>OK</button></div>
-<header><h1><a href="/">The Daily Example</a></h1><nav><a href="/a">News</a> <a href="/b">Sport</a></nav></header>
+<header><h1><a href="/">The Daily Example</a></h1>
+<nav><a href="/a">News</a> <a href="/b">Sport</a></nav></header>
 <main><article><h1>A quiet
  harbour</h1><p>{STORY[1]}<p>Short &amp; <i>sweet</i>.</p><div class="ad-slot">{prose(12, 3)}</div>
 <ul><li>An item</ul><script>document.write("<p>no</p>")</script><p>{STORY[4]}</p></article>
-<section id="comments"><h2>2 comments</h2><div><b>Reader</b><p>{prose(60, 4)}.</p></div></section></main>
+<section id="comments"><h2>2 comments</h2>
+<div><b>Reader</b><p>{prose(60, 4)}.</p></div></section></main>
 <aside><h3>Also</h3><p>{prose(30, 5)}.</p></aside><form><label>Email</label></form>
 <footer>&copy; Nobody</footer>"""
 
@@ -50,7 +52,7 @@ def labeller(htmls):
     [
         ("<P>a<B>b</b>\n c<p>d<br/>e", [("p", "ab c"), ("p", "d"), ("p", "e")]),
         ("<p title='>'>1 &lt; 2 < 3&#x21;&nbsp;</div><!-- <p>x --><!-->y", [("p", "1 < 2 < 3! y")]),
-        ("<li>a<li>b</li>c<style>p{}</STYLE >d<script>e", [("li", "a"), ("li", "b"), ("body", "cd")]),
+        ("<li>a<li>b</li>c<style>p</STYLE >d<script>e", [("li", "a"), ("li", "b"), ("body", "cd")]),
         ("<div hidden><p>a</div><div class='x hidden-xs'>b<svg/>c<a href=", [("div", "bc")]),
     ],
 )

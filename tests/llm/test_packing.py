@@ -29,7 +29,8 @@ def token_ids(text, path=None):
 
 def assert_same_ids(texts, path):
     ids, bounds = text_tokeniser(path).encode(pa.array(texts, pa.string()))
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [token_ids(t, path) for t in texts]
+    found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
+    assert found == [token_ids(text, path) for text in texts]
 
 
 def expected_pieces(texts):

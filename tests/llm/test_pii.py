@@ -74,7 +74,8 @@ def test_odd_rows_and_long_runs_pass_through(spark):
     dense = [(23, "a@" + "b." * 30_000 + "c"), (24, " ".join(f"u{n}@a.b" for n in range(3000)))]
     overlapping = (25, "call +4242424242422 now")
     docs = documents(spark, [*odd_texts(), *long_runs, *dense, overlapping, overlapping])
-    texts = Counter(sanitise(with_clashing_columns(docs), min_bits=9).select("doc_id", "text").collect())
+    sanitised = sanitise(with_clashing_columns(docs), min_bits=9)
+    texts = Counter(sanitised.select("doc_id", "text").collect())
     masked = [(23, "[EMAIL]"), (24, " ".join(["[EMAIL]"] * 3000)), *[(25, "call [PHONE] now")] * 2]
     assert texts == Counter([*odd_texts(), *long_runs, *masked])
 

@@ -34,7 +34,8 @@ def test_each_stage_removes_what_it_should_and_keeps_the_rest(spark, tmp_path):
 def test_every_stage_takes_odd_rows(spark, tmp_path):
     write_benchmark(spark, tmp_path)
     docs = with_clashing_columns(documents(spark, odd_texts(), lang=None))
-    counts = [scratch_table(stage(spark, docs, str(tmp_path))).count() for _, stage in corpus_pipeline.STAGES]
+    results = (stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES)
+    counts = [scratch_table(result).count() for result in results]
     assert counts[:4] == [6, 14, 10, 14] and counts[4] > 14
 
 

@@ -66,9 +66,8 @@ def test_each_script_has_its_own_bands_and_copies_do_not_shift_them(spark):
 
 def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, medium_dir):
     judged = quality_verdicts(spark, medium_dir).where("NOT base_failed")
-    outcomes = Counter(
-        judged.join(read_table(spark, medium_dir, "labels"), "doc_id").select("quality", "kept").collect()
-    )
+    labelled = judged.join(read_table(spark, medium_dir, "labels"), "doc_id")
+    outcomes = Counter(labelled.select("quality", "kept").collect())
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False] > 0
 

@@ -48,7 +48,8 @@ def test_a_group_too_large_for_a_shard_does_not_split_the_small_ones(spark, as_i
     texts = ["hot"] * 130 + [f"group {n // 3}" for n in range(90)] + list(map(str, range(181)))
     rows = assign_shards(documents(spark, texts), F.array("text"), n_shards=4).collect()
     assert_even_and_gapless(rows, 4)
-    assert [text for (text,), shards in shards_by(rows, "text").items() if len(shards) > 1] == ["hot"]
+    split = [text for (text,), shards in shards_by(rows, "text").items() if len(shards) > 1]
+    assert split == ["hot"]
 
 
 def test_odd_rows_each_get_a_slot_however_they_are_partitioned(spark, tmp_path):

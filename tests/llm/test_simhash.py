@@ -47,7 +47,9 @@ def awkward_points():
     return np.unique(np.array([*points, 0, (1 << 64) - 1], np.uint64))
 
 
-@pytest.mark.parametrize("max_distance, n_trees, shard_size", [(4, None, 100), (4, 1, 400), (3, 4, 64)])
+@pytest.mark.parametrize(
+    "max_distance, n_trees, shard_size", [(4, None, 100), (4, 1, 400), (3, 4, 64)]
+)
 def test_the_links_span_exactly_the_near_pairs(spark, configure, max_distance, n_trees, shard_size):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "170"})
     points = awkward_points()
@@ -80,11 +82,10 @@ def test_the_sample_documents_equal_brute_force(spark, medium_dir):
 
 def test_odd_rows_are_grouped_by_their_own_text(spark):
     groups = near_duplicate_groups(with_clashing_columns(documents(spark, odd_texts()))).collect()
-    assert Counter((row.doc_id, row.fingerprint % (1 << 64), row.component_id) for row in groups) == (
-        Counter(
-            (doc_id, plain_fingerprint(text), doc_id if (text or "").strip() else 1)
-            for doc_id, text in odd_texts()
-        )
+    found = Counter((row.doc_id, row.fingerprint % (1 << 64), row.component_id) for row in groups)
+    assert found == Counter(
+        (doc_id, plain_fingerprint(text), doc_id if (text or "").strip() else 1)
+        for doc_id, text in odd_texts()
     )
 
 

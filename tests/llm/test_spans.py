@@ -10,7 +10,8 @@ from sharetrack.llm.spans import ascii_lower, matches, merge_spans, replace_span
 
 def test_running_sums_of_every_length(spark):
     rows = spark.createDataFrame([(list(range(n)),) for n in range(35)], "values array<int>")
-    for values, sums in rows.select("values", running(F.col("values"), lambda a, b: a + b)).collect():
+    summed = rows.select("values", running(F.col("values"), lambda a, b: a + b))
+    for values, sums in summed.collect():
         assert sums == [sum(values[: i + 1]) for i in range(len(values))]
 
 
@@ -27,7 +28,8 @@ def test_merged_spans_are_cut_out_exactly(spark):
     cases = [(text, [(start, start + random.randint(1, 4)) for start in some]) for some in starts]
     rows = spark.createDataFrame(cases, "text string, spans array<struct<start:int,end:int>>")
     cut = replace_spans(F.col("text"), F.col("merged"), lambda span: F.lit(""))
-    for row in rows.withColumn("merged", merge_spans(F.col("spans"))).withColumn("cut", cut).collect():
+    merged = rows.withColumn("merged", merge_spans(F.col("spans")))
+    for row in merged.withColumn("cut", cut).collect():
         mask = "".join("01"[any(a <= i < b for a, b in row.spans)] for i in range(len(text)))
         assert row.merged == [run.span() for run in re.finditer("1+", mask)]
         assert row.cut == "".join(c for c, bit in zip(text, mask) if bit == "0")

@@ -45,7 +45,8 @@ def test_every_long_repeat_is_cut_and_nothing_else(spark, small_dir):
     for doc_id, text in docs.orderBy("doc_id").select("doc_id", "text").collect():
         found = list(re.finditer(r"[^\W\d_]+|\d+", text))
         words, repeated = tuple(word[0].lower() for word in found), set()
-        cut = {i for i, w in enumerate(found) for a, b in rows[doc_id].removed if a <= w.start() < b}
+        removed = rows[doc_id].removed
+        cut = {i for i, word in enumerate(found) for a, b in removed if a <= word.start() < b}
         for width in (32, 50):
             for start in range(len(words) - width + 1):
                 earliest = seen.setdefault(words[start : start + width], (doc_id, start))
