@@ -37,7 +37,8 @@ def role_profiles(people: DataFrame, teams: DataFrame) -> DataFrame:
 
 def _vectors(teams: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each team's profile as sparse `features`, with a place of its own for every role."""
-    places = checkpoint(number_rows(profiles.select("role_name").distinct(), ["role_name"], "place"))
+    roles = profiles.select("role_name").distinct()
+    places = checkpoint(number_rows(roles, ["role_name"], "place"))
     entries = (
         lookup(profiles, places, ["role_name"])
         .groupBy("team")
@@ -46,9 +47,11 @@ def _vectors(teams: DataFrame, profiles: DataFrame) -> DataFrame:
     # No built-in function makes a sparse vector, but one can be read from its stored form.
     stored_form = f"""to_json(named_struct('features', named_struct(
         'type', 0, 'size', {places.count() + 1},
-        'indices', coalesce(entries.place, array()), 'values', coalesce(entries.fraction, array()))))"""
+        'indices', coalesce(entries.place, array()),
+        'values', coalesce(entries.fraction, array()))))"""
     parsed = F.from_json(F.expr(stored_form), StructType().add("features", VectorUDT()))
-    return teams.join(entries, "team", "left").select(*teams.columns, parsed["features"].alias("features"))
+    features = parsed["features"].alias("features")
+    return teams.join(entries, "team", "left").select(*teams.columns, features)
 
 
 def assign_kinds(teams: DataFrame, profiles: DataFrame, n_kinds: int, seed: int) -> DataFrame:

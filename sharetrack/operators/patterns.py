@@ -3,8 +3,8 @@
 A short list of patterns becomes constants in one projection, each compiled once per task. In a long
 list, each alternative of a pattern gets an anchor, a short piece of plain text that all its matches
 contain. Texts are cut into pieces of the same lengths and joined to the anchors, and only those
-pairs are searched. Both ways are exact. Only a pattern that requires no plain character at all, such
-as `.*` or `[a-z]+`, has to be tried on every text.
+pairs are searched. Both ways are exact. Only a pattern that requires no plain character at all,
+such as `.*` or `[a-z]+`, has to be tried on every text.
 """
 
 import string
@@ -121,7 +121,7 @@ def _search(
 
 
 def _pieces(text: str) -> Column:
-    """One row for each distinct piece of `_length` characters without a gap, in ASCII lower case."""
+    """One row for each distinct gapless piece of `_length` characters, in ASCII lower case."""
     folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     sliding_window = F.format_string(f"(?=([^{_GAP}]{{%d}}))", "_length")
     return F.explode(F.array_distinct(F.regexp_extract_all(folded, sliding_window, 1)))
@@ -144,7 +144,8 @@ def candidate_pairs(texts: DataFrame, patterns: DataFrame, alternatives: Column)
     pieces = texts.withColumn("_length", F.explode(F.expr(_ANCHOR_LENGTHS))).select(
         text, _pieces(text).alias("_anchor")
     )
-    held = checkpoint(lookup(pieces, options.select("_anchor").distinct(), ["_anchor"], "left_semi"))
+    sought = options.select("_anchor").distinct()
+    held = checkpoint(lookup(pieces, sought, ["_anchor"], "left_semi"))
     anchors = checkpoint(
         lookup(options, held.groupBy("_anchor").count(), ["_anchor"], "left")
         .groupBy(pattern, "_alternative")

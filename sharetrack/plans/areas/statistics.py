@@ -75,8 +75,8 @@ def restate_exported_months(
     exports = read_input(spark, input_dir, "member_exports")
     months = Months.of(stamp_month(exports), "loaded_month").dates
     # A restated month has all its people again, also those who had been erased from it.
-    restated = set(map(str, months))
-    erasures = {month: n for month, n in erasure_numbers(warehouse).items() if month not in restated}
+    restated, earlier = set(map(str, months)), erasure_numbers(warehouse)
+    erasures = {month: number for month, number in earlier.items() if month not in restated}
     history.replace_months(fullest_exports(exports), months, erasures=erasures)
     recount(months)
     return statistics.read().withColumn("restated", F.col("snapshot_month").isin(list(months)))

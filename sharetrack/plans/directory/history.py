@@ -39,7 +39,9 @@ def read_snapshots(spark: SparkSession, input_dir: str, output_dir: str | None =
     return stored.read().unionByName(given.where(~F.col("loaded_month").isin(stored.months())))
 
 
-def read_loaded_months(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> Months:
+def read_loaded_months(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> Months:
     """The months that the raw history holds."""
     return Months.of(read_snapshots(spark, input_dir, output_dir), "loaded_month")
 
@@ -51,7 +53,8 @@ def read_month_stamps(
 
     A stored month is told by its version. Only the others have to be read, for a checksum.
     """
-    home, snapshots = (read(spark, input_dir, output_dir) for read in (history_home, read_snapshots))
+    home = history_home(spark, input_dir, output_dir)
+    snapshots = read_snapshots(spark, input_dir, output_dir)
     versions = home.table("raw_history").month_versions() if home else {}
     is_stored = F.col("loaded_month").isin(list(versions))
     row_hash = F.xxhash64(F.to_json(F.struct(*snapshots.drop("remark").columns)))

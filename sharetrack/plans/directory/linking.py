@@ -210,7 +210,8 @@ def _newcomers(unmatched: DataFrame) -> DataFrame:
     telling = lookup(clues.select("digest", "clue"), ambiguous, ["clue"], "left_anti")
     groups = connected_groups(checkpoint(telling), "digest", "clue", "first_digest")
     person_id = F.concat(F.lit("new-"), F.coalesce("first_digest", "digest"))
-    return named.join(groups, "digest", "left").select(*unmatched.columns, person_id.alias("person_id"))
+    grouped = named.join(groups, "digest", "left")
+    return grouped.select(*unmatched.columns, person_id.alias("person_id"))
 
 
 def link_records(snapshots: DataFrame) -> DataFrame:

@@ -111,6 +111,6 @@ def clean_and_label(
     It has one row per current person and month, labelled 'female', 'male' or 'unknown' by first
     name. Rows with unreadable dates go to `quarantine/unreadable_dates`.
     """
-    snapshots, labels = read_snapshots(spark, input_dir, output_dir), read_name_labels(spark, input_dir)
-    home = history_home(spark, input_dir, output_dir)
+    snapshots = read_snapshots(spark, input_dir, output_dir)
+    home, labels = history_home(spark, input_dir, output_dir), read_name_labels(spark, input_dir)
     return store_people(Warehouse(spark, output_dir), snapshots, labels, home).drop("is_erased")

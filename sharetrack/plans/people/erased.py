@@ -1,8 +1,8 @@
 """The people whose raw rows have expired, and who must still be counted.
 
 `erased_people` keeps the area, team, roles and label of each, without name or id. Its rows count
-from the moment when the history loses theirs, because the history records, in that same write, which
-erasure holds for each month.
+from the moment when the history loses theirs, because that same write records which erasure holds
+for each month.
 """
 
 from collections.abc import Collection
@@ -29,7 +29,7 @@ def is_in_force(warehouse: Warehouse) -> Column:
 def with_erased(
     people: DataFrame, warehouse: Warehouse | None, months: Collection[date] | None = None
 ) -> DataFrame:
-    """Complete the people cleaned from a stored history, or from `months` of it; add `is_erased`."""
+    """Complete the people cleaned from a stored history, or from its `months`; add `is_erased`."""
     people = people.withColumn("is_erased", F.lit(False))
     if warehouse is None or not erasure_numbers(warehouse):
         return people
@@ -38,6 +38,7 @@ def with_erased(
         is_in_force(warehouse)
     )
     # An erased person may have lesser rows left under another id, which must not count anew.
-    others = lookup(people, erased.where("is_listed").select(key), key, "left_anti", nulls_match=True)
+    counted = erased.where("is_listed").select(key)
+    others = lookup(people, counted, key, "left_anti", nulls_match=True)
     nameless = erased.drop("is_listed", "email", "erasure_no").withColumn("is_erased", F.lit(True))
     return others.unionByName(nameless, allowMissingColumns=True)

@@ -11,10 +11,10 @@ from sharetrack.operators.ranking import number_rows
 from sharetrack.operators.spelling import one_edit_keys
 from sharetrack.plans.directory.history import history_home, read_snapshots
 from sharetrack.plans.people.cleaning import (
-    build_people,
     read_latest_people,
     read_people,
     read_unlabelled_people,
+    store_people,
 )
 from sharetrack.plans.people.labels import (
     certain_names,

@@ -12,7 +12,6 @@ from sharetrack.operators.calendar import Months, date_literal, latest_date
 from sharetrack.operators.reshape import number_runs
 from sharetrack.plans.directory.history import (
     is_current,
-    read_loaded_months,
     read_month_stamps,
     read_snapshots,
     with_dates,
@@ -55,7 +54,7 @@ def upsert_person_roster(
     people = traceable(read_people(spark, input_dir, output_dir))
     snapshots = with_dates(read_snapshots(spark, input_dir, output_dir))
     newest = latest_date(snapshots, "loaded_month", is_current() & has_text("email")) or date.min
-    months = [month for month in read_loaded_months(spark, input_dir, output_dir).dates if month <= newest]
+    months = [month for month in Months.of(snapshots, "loaded_month").dates if month <= newest]
     merged = set(Months.of(table.read().select(F.explode("months").alias("month")), "month").dates)
     for batch in (set(months[:-1]) - merged, set(months[-1:])):
         if batch:
@@ -99,7 +98,9 @@ def versions_as_of(versions: DataFrame, months: Months) -> DataFrame:
     )
 
 
-def add_months_to_versions(open_versions: DataFrame, people: DataFrame, months: Months) -> DataFrame:
+def add_months_to_versions(
+    open_versions: DataFrame, people: DataFrame, months: Months
+) -> DataFrame:
     """Extend or close the open versions, and open new ones, for the next loaded months."""
     later = build_versions(people.where(F.col("snapshot_month").isin(*months.dates)), months)
     # A version of the first month falls into one group with the open one if their details agree.

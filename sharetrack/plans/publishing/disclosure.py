@@ -11,8 +11,8 @@
 
 Because of the last point, cells are hidden by the spell: a run of months with unchanged counts.
 
-Most groups change by only a few people a month, so guarding against the subtraction of months leaves
-few points of each series. `hide_small_changes=False` gives that guard up.
+Most groups change by only a few people a month, so guarding against the subtraction of months
+leaves few points of each series. `hide_small_changes=False` gives that guard up.
 """
 
 import heapq
@@ -77,7 +77,8 @@ def suppressed_area_role_release(
     `cell_state` is 'small', 'cover' for a cell that is hidden to protect a small one, or 'shown'.
     Only shown cells have counts, also in the stored `releases/area_roles`.
     """
-    area_roles = checkpoint(count_area_roles(read_list_counts(spark, input_dir, output_dir)).accepted)
+    list_counts = read_list_counts(spark, input_dir, output_dir)
+    area_roles = checkpoint(count_area_roles(list_counts).accepted)
     return Warehouse(spark, output_dir).save("releases/area_roles", cover_lone_cells(area_roles))
 
 
@@ -125,7 +126,7 @@ def _mark_sensitive_spells(statistics: DataFrame) -> DataFrame:
 def _near_a_wider_role(statistics: DataFrame) -> DataFrame:
     """The cells that fall short of a wider role's, in the same month and area, by a small group.
 
-    Roles are searched for as patterns, so one that is found in another's name counts all its people.
+    Roles are searched for as patterns, so one that is found in another's name has all its people.
     """
     cells = statistics.where(f"role_name IS NOT NULL AND n_total > {SMALL_GROUP}")
     roles = checkpoint(cells.select("role_name").distinct())
@@ -263,6 +264,7 @@ def protect_published_tables(
     Returns the stacked tables with `is_hidden` and without the hidden counts, as stored in
     `releases/statistics`. The module's description says what a reader is assumed to know.
     """
-    statistics = checkpoint(count_statistics(read_list_counts(spark, input_dir, output_dir)).stacked())
+    list_counts = read_list_counts(spark, input_dir, output_dir)
+    statistics = checkpoint(count_statistics(list_counts).stacked())
     release = protect_cells(statistics, hide_small_changes)
     return Warehouse(spark, output_dir).save("releases/statistics", release)

@@ -7,7 +7,8 @@ WITH states AS (
     )
 ),
 tasks(task_no, stage) AS (
-    VALUES (1, 'load'), (2, 'aggregate'), (3, 'clean'), (4, 'charts'), (5, 'aggregate'), (6, 'charts')
+    VALUES (1, 'load'), (2, 'aggregate'), (3, 'clean'),
+           (4, 'charts'), (5, 'aggregate'), (6, 'charts')
 )
 SELECT task_no, stage, table_name, n_rows, latest_month, sum_total::BIGINT AS sum_total
 FROM tasks JOIN states ON is_fresh = (task_no >= fresh_from)

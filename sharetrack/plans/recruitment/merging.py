@@ -34,7 +34,8 @@ def read_sheet(
 
 def without_empty_texts(applicants: DataFrame) -> DataFrame:
     """The applicants sheet with null for an empty title or deadline."""
-    return applicants.withColumns({name: empty_to_null(name) for name in ("job_title", "deadline_text")})
+    texts = {name: empty_to_null(name) for name in ("job_title", "deadline_text")}
+    return applicants.withColumns(texts)
 
 
 def fullness() -> list[Column]:
@@ -78,7 +79,8 @@ def read_merged_sheets(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """`merge_sheets` for the newest sheets of these folders."""
-    return merge_sheets(**{kind: read_sheet(spark, input_dir, kind, output_dir) for kind in HEADINGS})
+    sheets = {kind: read_sheet(spark, input_dir, kind, output_dir) for kind in HEADINGS}
+    return merge_sheets(**sheets)
 
 
 def read_recruitment_file(warehouse: Warehouse, input_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A document names its dimensions in `id`, gives their lengths in `size` and their codes under
 `dimension`, and holds the cells in `value`, the last dimension varying fastest. `value` is dense, a
-list of all cells, or sparse, an object from cell number to value. Where an object repeats a key, the
-last value counts.
+list of all cells, or sparse, an object from cell number to value. Where an object repeats a key,
+the last value counts.
 
 A document is first split into the texts of those four parts. Its shape is then read and checked,
 and the valid and wanted ones are cut into blocks of cells, which are unrolled all over the cluster.
@@ -23,7 +23,8 @@ CELLS_PER_BLOCK = 1 << 20
 # Standard JSON only, with no limit on the length of a text or a number.
 _JSON_OPTIONS = f"""map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}', 'columnNameOfCorruptRecord', 'fault')"""
+    'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}',
+    'columnNameOfCorruptRecord', 'fault')"""
 
 _DOCUMENT = "struct<id: string, size: string, dimension: string, value: string, checksum: string>"
 
@@ -77,11 +78,12 @@ def _read_shape(documents: DataFrame, dimensions: Mapping[str, str]) -> DataFram
 
     part = {name: f"get(parsed.items, 0).{name}" for name in ("id", "size", "dimension", "value")}
     axis = "struct<category: struct<index: string, label: string>>"
+    axes = ", ".join(f"`{dimension}` {axis}" for dimension in dimensions.values())
     shape = {
         "is_json": f"parsed.fault IS NULL AND get(parsed.items, 1).checksum = {checksum}",
         "ids": _parse(part["id"], "array<string>"),
         "sizes": _numbers(part["size"]),
-        "axes": _parse(part["dimension"], ", ".join(f"`{id_}` {axis}" for id_ in dimensions.values())),
+        "axes": _parse(part["dimension"], axes),
         "dense": _numbers(part["value"]),
         "sparse_text": f"if(startswith({part['value']}, '{{'), {part['value']}, NULL)",
     }
@@ -181,7 +183,8 @@ def _entries(text: str) -> str:
 def _codes(dimension: str) -> str:
     """SQL for a dimension's codes in order, from a list or from an object of positions."""
     index = f"axes.`{dimension}`.category.index"
-    placed = f"transform({_entries(index)}, e -> struct(try_cast(e.value AS double) AS place, e.key))"
+    with_place = "e -> struct(try_cast(e.value AS double) AS place, e.key)"
+    placed = f"transform({_entries(index)}, {with_place})"
     by_position = f"transform(sort_array({placed}), e -> if(e.place IS NULL, NULL, e.key))"
     return f"""CASE left({index}, 1)
         WHEN '[' THEN {_parse(index, "array<string>")} WHEN '{{' THEN {by_position} END"""
@@ -190,9 +193,9 @@ def _codes(dimension: str) -> str:
 def _labels(dimension: str, codes: str) -> str:
     """SQL for each code's label, or else the code. Sorted together, a label precedes its code."""
     entries = f"map_entries({_parse(f'axes.`{dimension}`.category.label', 'map<string, string>')})"
-    together = f"""sort_array(concat(
-        coalesce(transform({entries}, (e, i) -> struct(e.key, false AS is_code, i, e.value)), array()),
-        transform({codes}, (key, i) -> struct(key, true AS is_code, i, key AS value))))"""
+    labels = f"transform({entries}, (e, i) -> struct(e.key, false AS is_code, i, e.value))"
+    sought = f"transform({codes}, (key, i) -> struct(key, true AS is_code, i, key AS value))"
+    together = f"sort_array(concat(coalesce({labels}, array()), {sought}))"
     label = "coalesce(if(get(sorted, at - 1).key = e.key, get(sorted, at - 1).value, NULL), e.key)"
     found = f"transform(sorted, (e, at) -> if(e.is_code, struct(e.i, {label} AS label), NULL))"
     return f"transform(array({together}), sorted -> sort_array(array_compact({found})).label)[0]"
@@ -200,10 +203,10 @@ def _labels(dimension: str, codes: str) -> str:
 
 def _sparse_cells() -> str:
     """SQL for a sparse `value` as a sorted list of cells, less the keys that are no cell number."""
-    return f"""sort_array(transform(
-        filter({_entries(_marked("sparse_text"))}, e -> e.key RLIKE r'\\A(0|[1-9][0-9]{{0,17}})#\\z'),
-        e -> struct(
-            bigint(replace(e.key, '#')) AS cell_no, try_cast(e.value AS double) AS number)))"""
+    is_cell = r"e -> e.key RLIKE r'\A(0|[1-9][0-9]{0,17})#\z'"
+    cell = "struct(bigint(replace(e.key, '#')) AS cell_no, try_cast(e.value AS double) AS number)"
+    entries = _entries(_marked("sparse_text"))
+    return f"sort_array(transform(filter({entries}, {is_cell}), e -> {cell}))"
 
 
 def _place(name: str) -> str:

@@ -66,7 +66,7 @@ def input_path(input_dir: str, name: str) -> str:
 
 def find_input(spark: SparkSession, input_dir: str, name: str) -> Location | None:
     """An input table's Parquet, or else its folder of delivered files, if there is either."""
-    places = (Location(spark, path) for path in (input_path(input_dir, name), f"{input_dir}/{name}"))
+    places = Location(spark, input_path(input_dir, name)), Location(spark, f"{input_dir}/{name}")
     return next((place for place in places if place.exists()), None)
 
 

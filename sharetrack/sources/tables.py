@@ -32,9 +32,11 @@ Parts = Mapping[str, Sequence[int]]
 
 
 class Table:
-    """A table in one part. If it has `keys`, appended rows replace all earlier ones of their key."""
+    """A table in one part. With `keys`, appended rows replace all earlier ones of their key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ()
+    ):
         self.spark, self.schema, self.keys = spark, schema, list(keys)
         self._folder, self._name = VersionedFolder(spark, path), path.rpartition("/")[2]
 
@@ -132,7 +134,8 @@ class Table:
         parts, merged = dict(self._parts()), {}
         for part, numbers in parts.items():
             if len(numbers) > MAX_LIVE_VERSIONS:
-                first, *rest = (Location(self.spark, p).n_bytes() for p in self._paths({part: numbers}))
+                paths = self._paths({part: numbers})
+                first, *rest = (Location(self.spark, path).n_bytes() for path in paths)
                 n_kept = int(first > sum(rest))
                 parts[part], merged[part] = numbers[:n_kept], numbers[n_kept:]
         if merged:

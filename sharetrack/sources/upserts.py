@@ -23,7 +23,7 @@ class Changes(NamedTuple):
 
 
 def improvements(table: Table, offered: DataFrame, order: Sequence[ColumnOrName]) -> Changes:
-    """For each key, the greatest offered row, if it is greater than the table's row or there is none.
+    """For each key, the greatest offered row, unless the table has one that is at least as great.
 
     So a batch that is offered again, or after a newer one, changes nothing.
     """
@@ -60,7 +60,8 @@ def upsert_with_totals(
     winners = checkpoint(changes.winners)
     details.append(winners, n_upserts=number + 1)
     if in_step:
-        losers = join_on(changes.stored, winners.select(details.keys), details.keys, "left_semi", True)
+        won = winners.select(details.keys)
+        losers = join_on(changes.stored, won, details.keys, "left_semi", nulls_match=True)
         sums = [name for name in totals.schema.names if name not in by]
         taken = count(losers).withColumns({name: -F.col(name) for name in sums})
         before = totals.read() if months is None else totals.read_months(months)
@@ -71,4 +72,5 @@ def upsert_with_totals(
     if months is None:
         totals.replace(counted, n_upserts=number + 1)
     else:
-        totals.replace_months(counted, months if in_step else details.months(), n_upserts=number + 1)
+        recounted = months if in_step else details.months()
+        totals.replace_months(counted, recounted, n_upserts=number + 1)

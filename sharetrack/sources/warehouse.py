@@ -76,8 +76,9 @@ class Warehouse:
         versions = here.find("*/version=*") + here.find("*/*/version=*")
         for name in sorted({version.rpartition("/")[0] for version in versions}):
             folder = self.folder(name)
+            live = set(self.table(name).live_paths() if name in self._registry else ())
             # The newest version is needed for its manifest, even if it holds no rows.
-            live = {folder.current(), *(self.table(name).live_paths() if name in self._registry else ())}
+            live.add(folder.current())
             for path in sorted(set(folder.all_paths()) - live):
                 months = {f"{path}/{month}" for month in Location(self.spark, path).find("*=*")}
                 yield from sorted(months - live) if months & live else [path]

@@ -94,7 +94,8 @@ def test_equal_rows_get_a_poisson_weight_however_many_they_are(spark, n_rounds):
     sums = resampled_sums(spark.createDataFrame([(2020, 1, 0, n_rounds)], kind), 200_000, seed=0)
     weights = sums.toArrow()["n_total"].to_numpy()
     scaled = (weights - n_rounds) / n_rounds**0.5
-    assert [np.mean(scaled**power) for power in (1, 2, 3)] == pytest.approx([0, 1, n_rounds**-0.5], abs=0.03)
+    moments = [np.mean(scaled**power) for power in (1, 2, 3)]
+    assert moments == pytest.approx([0, 1, n_rounds**-0.5], abs=0.03)
     at_mean = math.exp(n_rounds * (math.log(n_rounds) - 1) - math.lgamma(n_rounds + 1))
     assert np.mean(weights == n_rounds) == pytest.approx(at_mean, abs=0.003)
 

@@ -41,7 +41,7 @@ def run(spark, tmp_path):
 
 
 def stored_text(folder, unused=()):
-    files = (file for file in folder.rglob("*.parquet") if not any(map(file.is_relative_to, unused)))
+    files = (f for f in folder.rglob("*.parquet") if not any(map(f.is_relative_to, unused)))
     return str([pq.ParquetFile(file).read().to_pylist() for file in files]).lower()
 
 

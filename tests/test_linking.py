@@ -58,7 +58,7 @@ def people_found(spark, tmp_path, rows):
 
 def test_a_family_on_one_mailbox_stays_three_people(spark, tmp_path):
     family = [("Anna", "A", "Owls"), ("Ola", "O", "Larks"), ("Per", None, "Owls")]
-    rows = [member("berg", given_names=name, ident=ident, team=team) for name, ident, team in family]
+    rows = [member("berg", given_names=n, ident=ident, team=team) for n, ident, team in family]
     found = people_found(spark, tmp_path, rows)
     assert [(row.person_id[:3], row.email_state) for row in found] == [
         (person, "shared") for person in ("A", "O", "new")
@@ -71,7 +71,8 @@ def test_newcomers_need_more_than_a_name_to_be_one_person(spark, tmp_path):
         return member("x", month_no, ident=None, email=None, given_names="Kim", **fields)
 
     rows = [kim(1, "Li", "Larks", "2021-01-01"), kim(1, "Li", "Owls", "2022-02-02")]
-    in_larks, in_owls, renamed = people_found(spark, tmp_path, [*rows, kim(2, "Moe", "Owls", "2022-2-2")])
+    rows.append(kim(2, "Moe", "Owls", "2022-2-2"))
+    in_larks, in_owls, renamed = people_found(spark, tmp_path, rows)
     assert in_larks.person_id != in_owls.person_id == renamed.person_id
 
 

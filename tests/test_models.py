@@ -155,9 +155,11 @@ def test_there_can_be_fewer_teams_than_kinds(spark, tmp_path):
 
 
 def test_teams_that_differ_only_in_the_rarest_of_many_roles_are_told_apart(spark, tmp_path):
-    common = ", ".join(f"common {n}" for n in range(256))
+    def roles(team):
+        return ", ".join(f"{kind} {n}" for kind in ("common", team) for n in range(256))
+
     rows = [
-        member(f"{team}{n}", team=team, role_list=common + "".join(f", {team} {i}" for i in range(256)))
+        member(f"{team}{n}", team=team, role_list=roles(team))
         for team in "abcd"
         for n in range(5)
     ]

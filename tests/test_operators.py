@@ -152,7 +152,7 @@ def test_search_finds_what_trying_every_pair_finds(spark, few):
 
 def test_anchors_lose_no_match_of_random_patterns(spark):
     draw = random.Random(4)
-    parts = [*"aabbcA||()()?*+.^$", "(?:", "(?!", "(?=", "(?i)", "[ab]", "[^a]", "{0,1}", r"\x61", r"\|"]
+    parts = [*"aabbcA||()()?*+.^$", *r"(?: (?! (?= (?i) [ab] [^a] {0,1} \x61 \|".split()]
     patterns = {"".join(draw.choices(parts, k=draw.randint(1, 8))) for _ in range(4000)}
     texts = strings(spark, "text", words("abcA|", 3))
     valid = strings(spark, "pattern", patterns).where(is_valid_pattern("pattern"))

@@ -28,7 +28,8 @@ def test_each_stage_moves_only_its_own_tables_on(spark, input_dir, tmp_path):
     assert held[3, "area_stats"] == held[3, "role_trend_chart"] == (1, month(1), 10)
 
     main(["stage", "aggregate", "--input", "nowhere", "--output", output_dir])
-    held = {row.table_name: row for row in run_stage(spark, "nowhere", output_dir, "charts").collect()}
+    log = run_stage(spark, "nowhere", output_dir, "charts")
+    held = {row.table_name: row for row in log.collect()}
     assert held["role_trend_chart"] == (5, "charts", "role_trend_chart", 2, month(2), 21)
     assert held["latest_area_chart"][3:] == (2, month(2), 22)
 

@@ -129,7 +129,9 @@ def test_a_folder_is_streamed_where_it_lies_in_any_order(spark, scattered_dir, t
         ("stream_labour_shares", "labour_cubes", "labour_shares"),
     ],
 )
-def test_a_one_file_table_lands_once_through_two_stops(spark, odd_dir, tmp_path, name, source, result):
+def test_a_one_file_table_lands_once_through_two_stops(
+    spark, odd_dir, tmp_path, name, source, result
+):
     for earlier_writes in (0, 1):
         stop = stop_before_commit(result, earlier_writes)
         with stop, pytest.raises(StreamingQueryException, match="Stopped"):
@@ -164,7 +166,9 @@ def _response(number):
         ),
     ],
 )
-def test_a_small_batch_writes_only_its_own_rows(spark, warehouse, tmp_path, name, source, stored, row):
+def test_a_small_batch_writes_only_its_own_rows(
+    spark, warehouse, tmp_path, name, source, stored, row
+):
     def files_after(n_rows):
         input_dir = write_inputs(tmp_path / str(n_rows), **{source: map(row, range(n_rows))})
         options = {} if name == "upsert_recruitment_merge" else {"batches": 1}

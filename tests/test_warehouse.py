@@ -112,9 +112,11 @@ def test_upserts_replace_their_keys_and_are_merged_now_and_then(spark, warehouse
         table.append(spells([None, None, str(batch)], batch))
         assert table.live_paths()[0] == first and len(table.live_paths()) <= 3
     changed = table.read().where("n_months > 0").select("n_months", "ident")
-    assert sorted(changed.collect(), key=str) == [*((n, str(n)) for n in range(1, 6)), *[(5, None)] * 2]
+    expected = [*((n, str(n)) for n in range(1, 6)), (5, None), (5, None)]
+    assert sorted(changed.collect(), key=str) == expected
     assert table.read().count() == 20_002
-    assert sorted(row.n_months for row in table.read(spells([None, "2", "9"], 0)).collect()) == [0, 2, 5, 5]
+    wanted = table.read(spells([None, "2", "9"], 0))
+    assert sorted(row.n_months for row in wanted.collect()) == [0, 2, 5, 5]
 
 
 def test_a_crowded_month_is_merged_on_its_own(warehouse, counts, monkeypatch):

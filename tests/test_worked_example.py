@@ -115,7 +115,11 @@ CHARTS = {
         "slice_name = 'K'",
     ),
     "dashboard_headlines": Expected(
-        [("staff", "2024-04", 40.0), ("labour_market", "2024K1", 25.0), ("admissions", "2024", 37.5)]
+        [
+            ("staff", "2024-04", 40.0),
+            ("labour_market", "2024K1", 25.0),
+            ("admissions", "2024", 37.5),
+        ]
     ),
     "dashboard_refresh": Expected(
         [
@@ -295,7 +299,9 @@ ROLES = {
     ),
     "leadership_gap": in_month(APR, [("North", 2, 2, 8, 4, None), ("South", 0, 0, 5, 0, None)]),
     "role_adjusted_area_shares": in_month(
-        JUN, [("North", 10, 6, 80 / 21, 460 / 21), ("South", 10, 2, 80 / 21, -380 / 21)], THREE_AREAS
+        JUN,
+        [("North", 10, 6, 80 / 21, 460 / 21), ("South", 10, 2, 80 / 21, -380 / 21)],
+        THREE_AREAS,
     ),
 }
 
@@ -324,7 +330,9 @@ TEAMS = {
             ("unknown", 0, 2, 1, 0, 0.0),
         ]
     ),
-    "team_network_components": Expected([(team, 1, "Owls", 2, 15, 6) for team in ("Owls", "Swifts")]),
+    "team_network_components": Expected(
+        [("Owls", 1, "Owls", 2, 15, 6), ("Swifts", 1, "Owls", 2, 15, 6)]
+    ),
     "distance_to_female_lead": Expected([("Owls", 0, "Owls"), ("Swifts", 1, "Owls")]),
     "team_lineage": Expected(
         [
@@ -348,7 +356,9 @@ RECRUITMENT = {
             (None, "Los", "1.2.2022", 3, 1, "1.2.2022", 4, 0),
         ]
     ),
-    "upsert_recruitment_merge": Expected([(1, "Los", "05.01.2024", 10, 4, "x", 2, 1)], "vacancy_id = 1"),
+    "upsert_recruitment_merge": Expected(
+        [(1, "Los", "05.01.2024", 10, 4, "x", 2, 1)], "vacancy_id = 1"
+    ),
     "yearly_recruitment": Expected(
         [
             (2022, 3, 1, 4, 0, 4, 100 / 3, 0.0),
@@ -370,7 +380,10 @@ RECRUITMENT = {
 
 BENCHMARKS = {
     "flatten_labour_cubes": Expected(
-        [(1, 1, *CELL, "1", "251", "999D", "1", 70.0), (2, 1, *CELL, "2", "251", "999D", "2", 25.0)],
+        [
+            (1, 1, *CELL, "1", "251", "999D", "1", 70.0),
+            (2, 1, *CELL, "2", "251", "999D", "2", 25.0),
+        ],
         "cell_no = 1",
     ),
     "cube_cell_conflicts": Expected([(*CELL, "2", 2, 2, 20.0, 25.0, 20.0, 25.0)]),
@@ -414,7 +427,7 @@ def results(spark, request, tmp_path_factory):
         input_dir = write_inputs(folder, **EXPECTED[name].tables)
         return JOBS[name](spark, input_dir).where(EXPECTED[name].where).collect()
 
-    selected = (item for item in request.session.items if item.function is test_job_gives_these_rows)
+    selected = (i for i in request.session.items if i.function is test_job_gives_these_rows)
     names = [item.callspec.params["name"] for item in selected]
     with ThreadPoolExecutor(max_workers=4) as pool:
         return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}

@@ -5,8 +5,8 @@ January, February and April 2024 are loaded, and an export for May is waiting.
 * North, team Owls: six women who are 'Utvikler' and four men who are 'Senior Utvikler'.
 * South, team Larks: four men and Kim, who has no label. All are 'Los'.
 * Ida, an external 'Utvikler' whom only the female list knows, is with the Owls in February alone.
-* In April, the Larks are called Swifts, one man and Kim have traded teams, and two women have become
-  'Tech lead'. One of them is also with the Swifts, in the area East.
+* In April, the Larks are called Swifts, one man and Kim have traded teams, and two women have
+  become 'Tech lead'. One of them is also with the Swifts, in the area East.
 * One row has an unreadable start, and one shows up only after its end.
 """
 
@@ -17,6 +17,8 @@ from tests.builders import cube_text, member, month, sheet
 JAN, FEB, MAR, APR, MAY, JUN = map(month, range(1, 7))
 FETCHED = datetime(2024, 5, 2)
 
+_HIRES_SHEET = sheet("n_women;n_total;published_until_text;vacancy_id", "1;2;x;1", "1")
+
 
 def _staff(number: int) -> list[dict]:
     april = number == 4
@@ -58,12 +60,10 @@ ORGANISATION = {
         (None, "1.2.2022", 4, 0),
         (9, "1.1.2024", 1, 2),
     ],
-    "recruitment_sheets": [
-        (7, "hires", FETCHED, sheet("n_women;n_total;published_until_text;vacancy_id", "1;2;x;1", "1"))
-    ],
+    "recruitment_sheets": [(7, "hires", FETCHED, _HIRES_SHEET)],
     "labour_cubes": [
-        (1, datetime(2025, 1, 1), cube_text([100, 70, 20], Kjonn=["0", "1", "2"])),
-        (2, datetime(2025, 1, 2), cube_text([100, 25, 40, 30], Yrke=["251", "311"], Kjonn=["0", "2"])),
+        (1, FETCHED, cube_text([100, 70, 20], Kjonn=["0", "1", "2"])),
+        (2, FETCHED, cube_text([100, 25, 40, 30], Yrke=["251", "311"], Kjonn=["0", "2"])),
     ],
     "study_admissions": [(1, 2024, 1.0, 3.0), (2, 2024, 2.0, 5.0), (1, 2023, 1.0, 3.0)],
     "company_files": [
