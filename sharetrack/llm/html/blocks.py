@@ -25,11 +25,11 @@ CUES = {
     "content": "article content entry main post story",
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager share social tags",
     "header": "header masthead topbar logo",
-    "footer": "footer contentinfo copyright colophon",
-    "sidebar": "sidebar side aside complementary widget related popular recommended teaser",
+    "footer": "footer foot contentinfo copyright colophon",
+    "sidebar": "sidebar side aside rail complementary widget related popular recommended teaser",
     "notice": "notice cookie cookies consent gdpr alert modal popup dialog disclaimer",
     "advert": "ad ads advert adverts advertisement banner promo sponsor sponsored",
-    "comments": "comment comments reply replies respond discussion",
+    "comments": "comment comments reply replies respond responses discussion",
     "form": "form newsletter subscribe signup login search",
 }
 _CUE_OF_WORD = {word: cue for cue, words in CUES.items() for word in words.split()}

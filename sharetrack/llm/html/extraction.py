@@ -69,7 +69,7 @@ def sample_pages(pages: DataFrame, max_pages: int = 200, max_bytes: int = 200_00
 
 
 def train_labeller(
-    htmls: Sequence[str], n_layouts: int = 1200, n_steps: int = 300, seed: int = 0
+    htmls: Sequence[str], n_layouts: int = 2000, n_steps: int = 500, seed: int = 0
 ) -> BiLstm:
     """Fit a labeller to the pages whose markup tells their main text, and to random layouts.
 

@@ -128,7 +128,9 @@ class _Layout:
         return self._box("sidebar", "aside", heading + entries)
 
     def _comments(self) -> str:
-        item, around = self._one_of(*[("div", "none")] * 3, ("li", "ol"), ("article", "none"))
+        item, around = self._one_of(
+            *[("div", "none")] * 3, ("li", "ol"), ("article", "none"), ("none", "none")
+        )
         author_tag = self._one_of("div", "p", "h4", "b", "")
         text_tag, has_reply = self._one_of("p", "p", "div"), self._chance(0.4)
 
@@ -170,31 +172,57 @@ class _Layout:
         return paragraph() + "".join(part() for part in drawn)
 
     def _article(self) -> str:
-        title = self._main("h1 h1 h1 h1 h2", 1, 14) * self._chance(0.9)
-        if title.startswith("<h1") and self._chance(0.15):
+        title = self._main("h1 h1 h1 h1 h1 h1 h2 h2 div", 1, 14) * self._chance(0.9)
+        if title.startswith("<h1") and self._chance(0.2):
             title = self._box("header", "header", title)
-        tag = self._random.choice(["p"] * 6 + ["div", "none"])
-        if self._chance(0.12):
+        tag, shape = self._one_of(*["p"] * 6, "div", "none"), self._random.random()
+
+        def wrapped_paragraph() -> str:
+            return self._tagged(outer, self._tagged(inner, self._main(tag, 3, 200)))
+
+        if shape < 0.12:
             body = self._repeat(lambda: self._tagged("section div", self._paragraphs(tag)), 2, 3)
+        elif shape < 0.22:
+            outer, inner = self._one_of("section", "div"), self._one_of("div", "none")
+            body = self._repeat(wrapped_paragraph, 2, 14)
+        elif shape < 0.4:
+            body = self._box("content", "div", self._paragraphs(tag))
         else:
             body = self._paragraphs(tag)
-            body = self._box("content", "div", body) if self._chance(0.25) else body
-        tail = self._some((self._menu, 0.1), (self._comments, 0.1), (self._sidebar, 0.05))
-        return self._box("content", "article article main", title + body + tail)
+        tail = (self._menu, 0.1), (self._footer, 0.06), (self._comments, 0.1), (self._sidebar, 0.05)
+        article = self._box("content", "article article main", title + body + self._some(*tail))
+        if self._chance(0.04):
+            article += self._advert() + self._box("content", "div", self._paragraphs(tag))
+        return article
+
+    def _flat_page(self) -> str:
+        """Text straight in the body, with at most a line of links above and below it."""
+
+        def links() -> str:
+            return self._repeat(lambda: self._link(3, "menu") + " ", 2, 8)
+
+        def footer() -> str:
+            return self._tagged("p div", links() + self._text(1, 5, "footer"))
+
+        title = self._main("h1", 1, 14) * self._chance(0.5)
+        text = title + self._paragraphs(self._one_of("p", "p", "div", "none"))
+        menu = self._tagged("p div", links()) * self._chance(0.5)
+        return menu + text + self._some((footer, 0.5))
 
     def page(self) -> str:
         """The whole page."""
+        if self._chance(0.07):
+            return self._flat_page()
         above = (self._notice, 0.25), (self._header, 0.6), (self._menu, 0.7), (self._advert, 0.35)
         below = (self._advert, 0.2), (self._form, 0.15), (self._footer, 0.85), (self._notice, 0.15)
-        if self._chance(0.04):
-            return self._main("h1", 1, 14) * self._chance(0.5) + self._paragraphs(
-                self._random.choice(["p", "p", "div", "none"])
-            )
         column = self._article() + self._some((self._advert, 0.1), (self._comments, 0.4))
         column = self._box("content", "main div", column) if self._chance(0.3) else column
         columns = [self._some((self._sidebar, 0.2)), column, self._some((self._sidebar, 0.4))]
-        if self._chance(0.08):
-            cells = "".join(self._tagged("td", content) for content in columns)
-            columns = [f"<table><tr>{cells}</tr></table>"]
-        body = self._some(*above) + self._tagged("div none", "".join(columns)) + self._some(*below)
-        return "<div>" * self._random.choice([0, 0, 0, 1, 1, 2, 5]) + body
+        if self._chance(0.1):
+            bottom = self._one_of(self._some(*below), self._text(3, 40, "footer"))
+            rows = [self._some(*above)], columns, [bottom]
+            body = "<table>" + "".join("<tr><td>" + "<td>".join(cells) for cells in rows)
+        else:
+            middle = self._tagged("div none", "".join(columns))
+            body = self._some(*above) + middle + self._some(*below)
+        return "<div>" * self._one_of(0, 0, 0, 1, 1, 2, 5) + body
