@@ -20,7 +20,7 @@ from sharetrack.llm.rows import DOCUMENT_KEY, attach, keyed_texts, text_or_empty
 from sharetrack.llm.templates import Templates, Windows
 from sharetrack.llm.words import Words, hash_runs, mix
 from sharetrack.llm.workers import bounds_of, map_texts, ranges, rows_for
-from sharetrack.operators.joins import lookup
+from sharetrack.operators.joins import join_on, lookup
 from sharetrack.session import scratch_table
 
 _ITEM_SCHEMA = (
@@ -92,9 +92,8 @@ def find_leaks(
 
     suspects = lookup(hits, _telling_windows(windows), ["window"]).select(*DOCUMENT_KEY, "template")
     aligned = lookup(scratch_table(suspects.distinct()), windows, ["template"])
-    # Equal texts have equal hits, so one set of them serves all copies.
-    by_text = scratch_table(hits.drop("doc_id").distinct())
-    matched = lookup(aligned, by_text, ["text_hash", "window"])
+    hit = [*DOCUMENT_KEY, "window"]
+    matched = join_on(aligned, hits.distinct(), hit, "inner", nulls_match=True)
     leaks = scratch_table(_coverage(matched, min_consistency).where("n_covered >= n_needed"))
     names = every_window.groupBy("template").agg(F.min("item_id").alias("item_id"))
     return lookup(leaks, scratch_table(names), ["template"]).selectExpr(
