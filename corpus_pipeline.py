@@ -8,7 +8,7 @@ empty table passes through empty. For other odd rows, see each stage's operator.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sharetrack.llm.decontamination import flag_contaminated
 from sharetrack.llm.line_dedup import dedup_lines
+from sharetrack.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from sharetrack.llm.quality import rate_quality
 from sharetrack.llm.queries import packing_plan, read_table
 from sharetrack.llm.rows import quoted
@@ -78,14 +79,23 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, and return the packed pieces."""
+def _apply(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         rows = scratch_table(stage(spark, rows, sf_dir))
     return rows
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the folder's `documents`, and return where each piece is packed."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that `run` lays out, with their token ids. The command line writes these."""
+    return assemble_sequences(pack_pieces(cut_pieces(_apply(STAGES[:-1], spark, sf_dir))))
+
+
 if __name__ == "__main__":
     input_dir, output_dir = sys.argv[1:]
-    run(build_session("corpus pipeline"), input_dir).write.parquet(output_dir)
+    training_sequences(build_session("corpus pipeline"), input_dir).write.parquet(output_dir)

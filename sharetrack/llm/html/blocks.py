@@ -55,6 +55,8 @@ _MARKUP = re.compile(
     r"""|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)""",
     re.DOTALL,
 )
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden\b|display\s*:\s*none""")
@@ -117,7 +119,7 @@ class Page:
 
     def _add_text(self, piece: str) -> None:
         if piece:
-            self._pieces.append(unescape(piece))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", piece)))
             if self._link_within:
                 self._n_linked += len(self._pieces[-1].strip())
 

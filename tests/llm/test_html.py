@@ -53,6 +53,7 @@ def labeller(htmls):
         ("<P>a<B>b</b>\n c<p>d<br/>e", [("p", "ab c"), ("p", "d"), ("p", "e")]),
         ("<p title='>'>1 &lt; 2 < 3&#x21;&nbsp;</div><!-- <p>x --><!-->y", [("p", "1 < 2 < 3! y")]),
         ("<li>a<li>b</li>c<style>p</STYLE >d<script>e", [("li", "a"), ("li", "b"), ("body", "cd")]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", [("body", "A\ufffd")], id="long numbers"),
         ("<div hidden><p>a</div><div class='x hidden-xs'>b<svg/>c<a href=", [("div", "bc")]),
     ],
 )

@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline takes effect, and copes with odd rows."""
 
+import zlib
+
 import corpus_pipeline
 from sharetrack.session import scratch_table
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
@@ -45,5 +47,11 @@ def test_a_corpus_of_junk_leaves_nothing_to_pack(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_most_sample_documents_are_packed(spark, small_dir):
-    assert 120 < corpus_pipeline.run(spark, small_dir).where("piece = 0").count() < 190
+def test_the_sequences_hold_the_sample_documents_where_the_plan_says(spark, small_dir):
+    plan = corpus_pipeline.run(spark, small_dir).collect()
+    assert 120 < len({piece.doc_id for piece in plan}) < 190
+    sequences = corpus_pipeline.training_sequences(spark, small_dir)
+    token_ids = dict(sequences.select("sequence_id", "token_ids").collect())
+    for piece in plan:
+        ids = token_ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
