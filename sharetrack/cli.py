@@ -12,7 +12,7 @@ from sharetrack.catalog import JOBS, SUBJECTS
 from sharetrack.plans.people.labels import read_name_labels
 from sharetrack.plans.publishing.monthly import TABLES
 from sharetrack.plans.publishing.stages import run_stage
-from sharetrack.session import build_session, local_settings
+from sharetrack.session import build_session, local_settings, other_scratch_folders
 from sharetrack.sources.filesystem import Location
 from sharetrack.sources.warehouse import Warehouse
 from sharetrack.streaming.directory import ingest_exports, track_area_stats, track_presence_spells
@@ -78,6 +78,9 @@ def _parser() -> argparse.ArgumentParser:
     unused = commands.add_parser("unused", help="list the folders that housekeeping may remove")
     unused.set_defaults(command=_unused)
     unused.add_argument("--output", required=True, help="folder of the stored tables")
+    unused.add_argument(
+        "--scratch", action="store_true", help="add other applications' scratch, also if running"
+    )
 
     for command in (run, stage, sql):
         command.add_argument("--result", help="new folder for the rows; otherwise some are shown")
@@ -148,5 +151,8 @@ def _stream(parser: argparse.ArgumentParser, options: argparse.Namespace) -> Non
 
 
 def _unused(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
-    for path in Warehouse(_session("unused", options), options.output).unused_paths():
+    spark = _session("unused", options)
+    for path in Warehouse(spark, options.output).unused_paths():
+        print(path)
+    for path in other_scratch_folders(spark) if options.scratch else ():
         print(path)

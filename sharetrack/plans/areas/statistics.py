@@ -172,8 +172,11 @@ def org_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
     `unit_level` is 'team', 'cluster', 'area' or 'all'; the columns that a level lacks are null.
     """
+    # The history is scanned once, and thinned to a row per person and team for all later steps.
     current = current_rows(read_snapshots(spark, input_dir))
-    return roll_up_units(read_people(spark, input_dir), current)
+    current = checkpoint(one_row_per_person(current, per=["area", "cluster_name", "team"]))
+    people = with_labels(one_row_per_person(current), read_name_labels(spark, input_dir))
+    return roll_up_units(people, current)
 
 
 def dissimilarity(people: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def one_row_per_person(current: DataFrame, per: Sequence[str] = ()) -> DataFrame
     With `per`, a person keeps one row for each of their values in those columns.
     """
     order = [F.desc_nulls_last("area"), *map(F.asc_nulls_last, _TIE_BREAKS)]
-    rows = _keyed(current.select(*PERSON_MONTH, "area", *_TIE_BREAKS))
+    rows = _keyed(current.select(*dict.fromkeys([*PERSON_MONTH, "area", *_TIE_BREAKS, *per])))
     kept = keep_first(rows, [*_SHUFFLE_KEY, *per], order)
     return kept.withColumn("first_name", first_name("given_names"))
 

@@ -135,7 +135,7 @@ def _near_a_wider_role(statistics: DataFrame) -> DataFrame:
     narrow = lookup(cells, checkpoint(nestings.where("role_name != wider_role")), ["role_name"])
     wide = cells.selectExpr(*AREA_MONTH, "role_name AS wider_role", "n_total AS n_wider")
     return (
-        lookup(narrow, wide, [*AREA_MONTH, "wider_role"], nulls_match=True)
+        join_on(narrow, wide, [*AREA_MONTH, "wider_role"], "inner", nulls_match=True)
         .where(f"n_wider - n_total BETWEEN 1 AND {SMALL_GROUP}")
         .select(AREA_ROLE_MONTH)
         .distinct()

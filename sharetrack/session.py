@@ -11,6 +11,8 @@ from urllib.parse import urlsplit
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from sharetrack.sources.filesystem import Location
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -91,6 +93,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def other_scratch_folders(spark: SparkSession) -> list[str]:
+    """The folders under `spark.checkpoint.dir` in which other applications have left rows.
+
+    They may hold names and emails. Housekeeping may remove one once its application has ended.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    left = Location(spark, shared).find("*/{rdd,table,output}-*") if shared else []
+    own = (spark.sparkContext.getCheckpointDir() or "").rpartition("/")[2]
+    return [f"{shared}/{name}" for name in sorted({path.split("/")[0] for path in left} - {own})]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them in shared storage, where they outlive any executor."""
     _checkpoint_root(rows.sparkSession)

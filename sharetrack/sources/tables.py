@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sharetrack.operators.joins import lookup
+from sharetrack.operators.joins import fits_broadcast, lookup
 from sharetrack.sources.filesystem import Location
 from sharetrack.sources.registry import require_columns
 from sharetrack.sources.versions import VersionedFolder
@@ -92,12 +92,16 @@ class Table:
         return [self._folder.path_of(n) + part for part, numbers in parts.items() for n in numbers]
 
     def _read(self, parts: Parts, wanted: DataFrame | None = None) -> DataFrame:
+        # The wanted keys bound every table that is looked up here, so they are measured once.
+        fits = bool(parts) and wanted is not None and fits_broadcast(wanted.select(self.keys))
+
+        def look_up(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+            return lookup(rows, table, self.keys, how, nulls_match=True, fits=fits)
+
         def scan(paths: list[str]) -> DataFrame:
             reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
-            if wanted is None:
-                return reader.parquet(*paths)
-            keys = wanted.select(self.keys)
-            return lookup(reader.parquet(*paths), keys, self.keys, "left_semi", nulls_match=True)
+            rows = reader.parquet(*paths)
+            return rows if wanted is None else look_up(rows, wanted.select(self.keys), "left_semi")
 
         if not parts:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -106,8 +110,7 @@ class Table:
         appended = self._paths({part: numbers[1:] for part, numbers in parts.items()})
         if self.keys and appended:
             newest = scan(appended).groupBy(self.keys).agg(F.max("version").alias("_newest"))
-            rows = lookup(rows, newest, self.keys, "left", nulls_match=True)
-            rows = rows.where("version >= coalesce(_newest, 0)")
+            rows = look_up(rows, newest, "left").where("version >= coalesce(_newest, 0)")
         return rows.select(self.schema.names)
 
     def _commit(

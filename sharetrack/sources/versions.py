@@ -11,9 +11,10 @@ was started, and the newest manifest tells all that a reader needs of the earlie
 import json
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from sharetrack.sources.filesystem import Location
@@ -73,8 +74,11 @@ class VersionedFolder:
         _log.info("Wrote %s", version.path)
 
     def _last_started(self) -> int:
-        started = self._read_json(f"{self.path}/{_LAST_STARTED}")
-        return started["number"] if started else max(self._listed_numbers(), default=0)
+        # The file is overwritten in place. A reader that meets it half written lists the folder.
+        with suppress(Py4JJavaError):
+            if started := self._read_json(f"{self.path}/{_LAST_STARTED}"):
+                return started["number"]
+        return max(self._listed_numbers(), default=0)
 
     def _listed_numbers(self) -> list[int]:
         names = Location(self.spark, self.path).find(f"{_PREFIX}*")

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from sharetrack.session import scratch_path, side_by_side
+from sharetrack.session import other_scratch_folders, scratch_path, side_by_side
 from sharetrack.sources import tables
 from sharetrack.sources.filesystem import Location
 from sharetrack.sources.warehouse import Warehouse
@@ -152,6 +152,13 @@ def test_an_sql_name_shows_the_live_rows_also_in_a_later_session(spark, warehous
     assert later.sql("SELECT sum(n_total) FROM area_stats", ["area_stats"]).first() == (31,)
 
 
+def test_the_scratch_tables_of_other_applications_are_listed(spark, tmp_path, monkeypatch):
+    for folder in ("earlier/table-1", "earlier/rdd-7", "unrelated/notes"):
+        (tmp_path / folder).mkdir(parents=True)
+    monkeypatch.setattr(spark, "conf", {"spark.checkpoint.dir": str(tmp_path)})
+    assert other_scratch_folders(spark) == [f"{tmp_path}/earlier"]
+
+
 class ClusterContext:
     """Stands in for the context of a cluster session."""
 
