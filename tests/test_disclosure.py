@@ -1,6 +1,7 @@
 """Attack the protected release with linear algebra, as a reader who knows what stayed the same."""
 
 from collections import defaultdict
+from functools import cache
 from itertools import permutations
 
 import numpy as np
@@ -35,6 +36,7 @@ def solvable_cells(truth, hidden):
     return solvable
 
 
+@cache
 def true_counts(input_dir):
     return {row[1:4]: row[4:] for row in expected_rows(input_dir, "stacked_statistics")}
 

@@ -169,6 +169,18 @@ DIRECTORY = {
             (MAY, 0, 1, "waiting"),
         ]
     ),
+    "load_monthly_snapshot": Expected(
+        [
+            ("W2", None, "North", None, "Owls", "Ada", "Berg", "internal", "Utvikler", None)
+            + ("w2@org.example", "2020-01-01", None, month)
+            for month in (JAN, FEB, APR, MAY)
+        ],
+        "ident = 'W2'",
+    ),
+    "approx_distinct_people": Expected(
+        [("North", None, 32, 13), ("South", None, 16, 7), (None, None, 49, 18)],
+        "calendar_year IS NULL AND n_rows > 1",
+    ),
     "check_waiting_exports": Expected([(FETCHED, MAY, 2, 17, True, True)]),
     "snapshot_delimited_export": Expected(
         [
@@ -271,6 +283,9 @@ PEOPLE = {
         ],
         "step_no = 2",
     ),
+    "approx_tenure_percentiles": in_month(
+        JAN, [("internal", "male", 18, 1461, 1461, 1461)], THREE_AREAS
+    ),
     "cohort_retention": Expected([(FEB, "female", 0, 1, 1, 1.0), (FEB, "female", 2, 1, 0, 0.0)]),
     "time_to_tech_lead": Expected([("female", 0, 7, 0, 1, 1.0), ("female", 3, 6, 2, 4, 2 / 3)]),
 }
@@ -388,6 +403,11 @@ BENCHMARKS = {
     ),
     "cube_cell_conflicts": Expected([(*CELL, "2", 2, 2, 20.0, 25.0, 20.0, 25.0)]),
     "cube_total_check": Expected([(1, "sex", *CELL, "0", 100.0, 90.0)]),
+    "upsert_labour_cells": Expected(
+        [(*CELL, "1", 70.0, 1, FETCHED), (*CELL, "2", 25.0, 2, FETCHED)],
+        "occupation_code = '251' AND sex_code != '0'",
+    ),
+    "labour_market_by_age": Expected([("2024K1", "999D", 4, 100.0, 70.0, 25.0, 25.0)]),
     "labour_market_yearly": Expected([(2024, 100.0, 25.0)]),
     "occupation_ranking": Expected(
         [("2024K1", "251", 100.0, 25.0, 25.0, 2, 2), ("2024K1", "311", 40.0, 30.0, 75.0, 1, 2)]
