@@ -220,8 +220,11 @@ def _decide(moves: DataFrame, demand: Mapping[Route, int], quotas: Counter) -> D
     limits = moves.sparkSession.sql(
         f"VALUES {', '.join(map(str, short))} AS limits(shard, target, quota)"
     )
-    best_first = ["is_crowd", F.desc("gain"), "node"]
-    queued = sum_before(moves, ["shard", "target"], best_first, F.lit(1), "n_ahead")
+    if any(quota for _, _, quota in short):
+        best_first = ["is_crowd", F.desc("gain"), "node"]
+        queued = sum_before(moves, ["shard", "target"], best_first, F.lit(1), "n_ahead")
+    else:
+        queued = moves.withColumn("n_ahead", F.lit(0))
     return scratch_table(
         queued.join(F.broadcast(limits), ["shard", "target"], "left").selectExpr(
             "node", "target", "coalesce(n_ahead < quota, true) AS granted"
