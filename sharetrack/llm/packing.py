@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from sharetrack.llm.rows import stored_rows, text_or_empty, with_results
 from sharetrack.llm.vocabularies import text_tokeniser, vocabulary_path
-from sharetrack.llm.workers import bounds_of, map_texts, ranges, rows_for, ship_library
+from sharetrack.llm.workers import bounds_of, map_texts, prepare_workers, ranges, rows_for
 from sharetrack.operators.ranking import number_rows
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 
 # Larger slices have fewer distinct words to encode per byte.
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 
 
 class OpenBins:
@@ -132,7 +132,7 @@ def pack_pieces(
         columns = [lane["row_id"], first_id + numbers, offsets]
         return pa.table(columns, ["row_id", "sequence_id", "offset"])
 
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     places = dealt.groupBy("lane").applyInArrow(
         pack_lane, "row_id long, sequence_id long, offset long"
     )

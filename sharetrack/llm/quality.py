@@ -29,8 +29,8 @@ VOCABULARIES = ("byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model")
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Larger slices have fewer distinct words to encode per byte. `_in_repeats` allows no larger ones.
-_SLICE_BYTES = 1 << 22
+# Larger slices have fewer distinct words to encode per byte. `_in_repeats` allows up to 4 MiB.
+_SLICE_BYTES = 1 << 21
 
 
 class Band(NamedTuple):

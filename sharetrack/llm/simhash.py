@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from sharetrack.llm.rows import DOCUMENT_KEY, attach, document_key, text_or_empty, with_results
 from sharetrack.llm.vantage_tree import Metric, VantageTree
-from sharetrack.llm.workers import per_text, ship_library
+from sharetrack.llm.workers import per_text, prepare_workers
 from sharetrack.operators.graph import fold_into_stars
 from sharetrack.operators.joins import lookup
 from sharetrack.session import scratch_table, shuffle_partitions
@@ -133,7 +133,7 @@ def spanning_links(
     metrics = _forest_metrics(max_distance, n_trees or max_distance // 2 + 1)
     trees = [VantageTree(sample, tree_metrics, _SAMPLE_PER_SHARD) for tree_metrics in metrics]
     tops = spark.sparkContext.broadcast(trees)
-    ship_library(spark)
+    prepare_workers(spark)
     return (
         distinct.mapInArrow(partial(_deal, tops=tops), "shard long, is_guest boolean, point long")
         .repartition("shard")

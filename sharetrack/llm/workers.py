@@ -18,13 +18,21 @@ from sharetrack.sources.filesystem import Location
 # A slice needs some twenty times its size in working arrays. A longer text is a slice of its own.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).parents[1]
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the application's Python workers import this library, whether or not they have it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the session's Python workers import this library, whether or not they have it.
+
+    Unless the session limits its Arrow batches itself, they are also kept to a few slices. By
+    default they reach tens of megabytes, which both the JVM and Python hold several times over.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "7m")
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:
@@ -63,7 +71,7 @@ def per_text(
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in slices(texts, slice_bytes)])
 
-    ship_library(spark)
+    prepare_workers(spark)
     return over_slices(F.make_valid_utf8(text))
 
 
@@ -80,7 +88,7 @@ def map_texts(
             for part in slices(batch["text"], slice_bytes):
                 yield function(batch[part])
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.withColumn("text", F.make_valid_utf8("text")).mapInArrow(over_slices, schema)
 
 
