@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
@@ -35,9 +35,15 @@ def fits_broadcast(table: DataFrame, size: Column | None = None) -> bool:
     `size` is an aggregate to use in place of the summed `row_bytes`, such as a bound that also
     holds for the tables that a loop will derive from this one.
     """
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    n_bytes = table.agg(F.sum(row_bytes(table)) if size is None else size).first()[0]
-    return (n_bytes or 0) <= int(limit)
+    return _measure(table, size) <= _broadcast_limit(table.sparkSession)
+
+
+def _measure(table: DataFrame, size: Column | None = None) -> int:
+    return table.agg(F.sum(row_bytes(table)) if size is None else size).first()[0] or 0
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def lookup(
@@ -47,6 +53,7 @@ def lookup(
     how: str = "inner",
     nulls_match: bool = False,
     fits: bool = False,
+    cheap_key: str | None = None,
 ) -> DataFrame:
     """Join `rows`, however skewed, to a `table` that has few rows per key.
 
@@ -54,16 +61,22 @@ def lookup(
     frequent keys of `rows` salted if there are any. Either check evaluates its side a second time,
     so pass a checkpoint if that is costly. `how` is inner, left, left_semi or left_anti. A loop can
     pass as `fits` the outcome of a `fits_broadcast` that covers all its passes.
+
+    While a partition's share of the table is within the broadcast limit, it is held in memory and
+    `rows` stream past it unsorted. `cheap_key` is one of the keys that nearly always tells rows
+    apart by itself. It is counted first, and the others are read only if it has frequent values.
     """
-    if fits or fits_broadcast(table):
+    limit, partitions = _broadcast_limit(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+    if fits or (n_bytes := _measure(table)) <= limit:
         return join_on(rows, F.broadcast(table), keys, how, nulls_match)
-    partitions = shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    crowded = _crowded_buckets(rows, bucket, partitions)
-    if crowded.isEmpty():
-        return join_on(rows, table, keys, how, nulls_match)
-    salted_rows, salted_table = _salt(rows, table, bucket, crowded)
-    return join_on(salted_rows, salted_table, [*keys, "_salt"], how, nulls_match).drop("_salt")
+    strategy = "shuffle_hash" if n_bytes <= limit * partitions else "merge"
+    for counted in ([cheap_key], keys) if cheap_key else (keys,):
+        bucket = F.pmod(F.xxhash64(*counted), F.lit(partitions * _BUCKETS_PER_PARTITION))
+        crowded = _crowded_buckets(rows, bucket, partitions)
+        if crowded.isEmpty():
+            return join_on(rows, table.hint(strategy), keys, how, nulls_match)
+    rows, table = _salt(rows, table, bucket, crowded)
+    return join_on(rows, table.hint(strategy), [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def join_on(

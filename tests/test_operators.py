@@ -71,6 +71,33 @@ def test_evenly_spread_keys_are_joined_without_salt(spark, as_if_large, capsys):
     assert "_salt" not in capsys.readouterr().out and joined.count() == 500
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_rows_are_not_sorted_while_a_share_of_the_table_fits_memory(
+    spark, as_if_large, configure, capsys, how
+):
+    rows, table = spark.range(1000), spark.range(700, 1700)
+    for limit, strategy in ((4000, "ShuffledHashJoin"), (3000, "SortMergeJoin")):
+        configure({BROADCAST_LIMIT_SETTING: str(limit)})
+        joined = lookup(rows, table, ["id"], how, nulls_match=True)
+        joined.explain()
+        assert strategy in capsys.readouterr().out
+        assert joined.count() == {"left": 1000, "left_anti": 700}.get(how, 300)
+
+
+def test_costly_keys_are_counted_only_if_the_cheap_one_has_frequent_values(
+    spark, as_if_large, capsys
+):
+    table, keys = spark.range(900).selectExpr("id", "id AS digest"), ["id", "digest"]
+    unreadable = spark.range(900).selectExpr("id", "bigint(raise_error(string(id))) AS digest")
+    lookup(unreadable, table, keys, cheap_key="id")
+    for digest, is_salted in (("id", False), ("greatest(id, 600)", True)):
+        rows = spark.range(900).selectExpr("greatest(id, 600) AS id", f"{digest} AS digest")
+        joined = lookup(rows, table, keys, cheap_key="id")
+        joined.explain()
+        assert ("_salt" in capsys.readouterr().out) == is_salted
+        assert joined.count() == (900 if is_salted else 300)
+
+
 def test_the_broadcast_check_measures_text_and_not_rows(spark, configure):
     configure({BROADCAST_LIMIT_SETTING: "1000"})
     assert fits_broadcast(strings(spark, "x", ["a"] * 20))
