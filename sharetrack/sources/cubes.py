@@ -9,7 +9,10 @@ A document is first split into the texts of those four parts. Its shape is then
 and the valid and wanted ones are cut into blocks of cells, which are unrolled all over the cluster.
 """
 
+import re
 from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ _JSON_OPTIONS = f"""map(
 
 _DOCUMENT = "struct<id: string, size: string, dimension: string, value: string, checksum: string>"
 
+_PLAIN_CODE = re.compile(r"[A-Za-z0-9_+-]+")
+
 
 def flatten_cubes(
     documents: DataFrame,
@@ -41,18 +46,20 @@ def flatten_cubes(
     `dimensions` maps a name of our own to each dimension id that a document must have. A cell gets
     `cell_no`, `cell_value`, a `<name>_code` per dimension, and a `<name>_label` for those in
     `labelled`. `selection` lists the wanted codes per name; a document with none of them is not
-    unrolled at all. A caller that uses both results asks to `parse_now`, once for the two.
+    unrolled, nor parsed if its text shows that. A caller that uses both results asks to
+    `parse_now`, once for the two.
     """
     selection = {name: list(codes) for name, codes in (selection or {}).items()}
     copied = [name for name in documents.columns if name != "body"]
     cubes = _read_shape(documents, dimensions).withColumn("reason", _fault(dimensions))
+    wanted = [F.arrays_overlap(f"{name}_codes", F.lit(codes)) for name, codes in selection.items()]
     if parse_now:
         cubes = checkpoint(cubes.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
-    wanted = cubes.where("reason IS NULL AND n_cells > 0")
-    for name, codes in selection.items():
-        wanted = wanted.where(F.arrays_overlap(f"{name}_codes", F.lit(codes)))
+    else:
+        wanted += map(_may_mention, selection.values())
+    usable = cubes.where(reduce(and_, wanted, F.expr("reason IS NULL AND n_cells > 0")))
 
-    blocks = _blocks(_read_axes(wanted, dimensions, labelled))
+    blocks = _blocks(_read_axes(usable, dimensions, labelled))
     spread = blocks.repartition(shuffle_partitions(documents.sparkSession), *copied, "first")
     cells = _unroll(spread).selectExpr(
         *copied,
@@ -61,9 +68,22 @@ def flatten_cubes(
         *(f"{name}_labels[{_place(name)}] AS {name}_label" for name in labelled),
         "cell_value",
     )
-    for name, codes in selection.items():
-        cells = cells.where(F.col(f"{name}_code").isin(codes))
-    return Screened(cells, cubes.where("reason IS NOT NULL").select(*documents.columns, "reason"))
+    selected = (F.col(f"{name}_code").isin(codes) for name, codes in selection.items())
+    return Screened(
+        cells.where(reduce(and_, selected, F.lit(True))),
+        cubes.where("reason IS NOT NULL").select(*documents.columns, "reason"),
+    )
+
+
+def _may_mention(codes: Collection[str]) -> Column:
+    """False only for a body that cannot hold any of the codes. Spark tests it ahead of the parsing.
+
+    JSON has one other way to spell a plain code, which is to escape its characters by number.
+    """
+    if not all(map(_PLAIN_CODE.fullmatch, codes)):
+        return F.lit(True)
+    body = F.col("body")
+    return reduce(or_, [*map(body.contains, codes), body.rlike(r"\\u00[2-7]")])
 
 
 def _read_shape(documents: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
@@ -131,8 +151,12 @@ def _blocks(cubes: DataFrame) -> DataFrame:
     return (
         cubes.withColumn("first", F.expr(f"explode(sequence(0L, n_cells - 1, {CELLS_PER_BLOCK}L))"))
         .withColumn("width", F.expr(f"int(least({CELLS_PER_BLOCK}, n_cells - first))"))
-        .withColumn("listed", F.expr(f"filter(sparse, {in_block})"))
-        .withColumn("dense", F.expr("slice(dense, int(first) + 1, width)"))
+        .withColumns(
+            {
+                "listed": F.expr(f"filter(sparse, {in_block})"),
+                "dense": F.expr("slice(dense, int(first) + 1, width)"),
+            }
+        )
     )
 
 

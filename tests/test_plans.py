@@ -37,6 +37,11 @@ def test_cubes_are_parsed_once_and_spread_before_they_are_unrolled(spark, small_
     assert "posexplode" in above and re.match(r" hashpartitioning\(response_id.*first", below)
 
 
+def test_a_selection_of_cells_thins_the_cubes_before_they_are_parsed(spark, small_dir, plan):
+    text = plan(read_cells(spark, small_dir, {"occupation": ["251"]}))
+    assert re.search(r"Filter .*Contains\(body#\d+, 251\)", text.rpartition("from_json")[2])
+
+
 @pytest.mark.parametrize(
     "name", ["team_label_report", "role_match_audit", "area_share_change", "vacancy_shares"]
 )

@@ -30,6 +30,17 @@ def flatten(spark, *bodies, **options):
     return cubes.flatten_cubes(documents, DIMENSIONS, **options)
 
 
+@pytest.mark.parametrize(
+    "code, spelling", [("251", r"2\u00351"), ("a/b", r"a\/b"), ("år", r"\u00E5r")]
+)
+def test_a_selected_code_is_found_however_it_is_spelt(spark, code, spelling):
+    template = cube_text([7], Yrke=["CODE"])
+    bodies = [template.replace("CODE", text) for text in (code, spelling, "other")]
+    cells, rejected = flatten(spark, *bodies, "{", selection={"occupation": [code]})
+    assert sorted(cells.select("id", "occupation_code").collect()) == [(0, code), (1, code)]
+    assert [row.id for row in rejected.collect()] == [3]
+
+
 def test_cells_follow_positions_with_the_last_dimension_fastest(spark):
     document = cube([1, None, "3", 4.5], Kjonn={"2": 1, "0": 0}, Tid=["2024K2", "2024K1"])
     document["dimension"]["Kjonn"]["category"]["label"] = {"0": "Begge kjønn"}
