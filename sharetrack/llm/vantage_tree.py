@@ -3,6 +3,10 @@
 A node parts fingerprints by their Hamming distance to a vantage point: the inner ones lie within a
 threshold. By the triangle inequality, two fingerprints at most r apart differ by at most r in that
 distance, so only those within r of the threshold can have a neighbour on the other side.
+
+Taken a node at a time, that bound lets a fingerprint into ever more leaves as the tree deepens. At
+radius 1 the bounds along a path are therefore combined: a neighbour differs in one bit, which must
+account for every threshold that was crossed. Each bit leads to one leaf, however deep the tree.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,6 +33,24 @@ class _Split(NamedTuple):
     vantage: int
     threshold: int
 
+    def beyond(self, points: np.ndarray) -> np.ndarray:
+        return self.metric.distances(points, self.vantage).astype(np.int8) - self.threshold
+
+
+class _Visits(NamedTuple):
+    """The points that reach a node, and what a neighbour under that node can still look like.
+
+    On the bits of the tree's first metric it `may_agree` with the point, or differs in `flips`.
+    """
+
+    indices: np.ndarray
+    is_home: np.ndarray
+    may_agree: np.ndarray
+    flips: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "_Visits":
+        return _Visits(*(values[chosen] for values in self))
+
 
 class VantageTree:
     """A tree fitted to distinct `points`, with at most `leaf_size` of them in a leaf.
@@ -38,7 +60,7 @@ class VantageTree:
     """
 
     def __init__(self, points: np.ndarray, metrics: Sequence[Metric], leaf_size: int):
-        random = np.random.default_rng(0)
+        random, self._first_metric = np.random.default_rng(0), metrics[0]
         # Each split node has the number of its inner child; the outer one has the next.
         self._nodes: dict[int, tuple[_Split, int]] = {}
         pending = [(0, points)]
@@ -47,7 +69,7 @@ class VantageTree:
             if len(members) > leaf_size:
                 split, child = _choose_split(members, metrics, random), 2 * len(self._nodes) + 1
                 self._nodes[node] = split, child
-                is_inner = split.metric.distances(members, split.vantage) <= split.threshold
+                is_inner = split.beyond(members) <= 0
                 pending += [(child, members[is_inner]), (child + 1, members[~is_inner])]
 
     def route(
@@ -59,20 +81,44 @@ class VantageTree:
         rule out. Where the homes of two neighbours part, only the outer one crosses over, so each
         pair meets in the home of one of them. Points that start as guests meet all neighbours.
         """
-        pending = [(0, np.arange(len(points)), np.full(len(points), at_home))]
+        n_points = len(points)
+        at_root = _Visits(
+            indices=np.arange(n_points),
+            is_home=np.full(n_points, at_home),
+            may_agree=np.ones(n_points, bool),
+            flips=np.full(n_points, self._first_metric.mask, np.uint64),
+        )
+        pending = [(0, at_root)]
         while pending:
-            node, indices, is_home = pending.pop()
-            if not len(indices):
+            node, visits = pending.pop()
+            if not len(visits.indices):
                 continue
             if node not in self._nodes:
-                yield node, indices, is_home
+                yield node, visits.indices, visits.is_home
                 continue
-            (metric, vantage, threshold), child = self._nodes[node]
-            beyond = metric.distances(points[indices], vantage).astype(np.int8) - threshold
-            inner = beyond <= metric.radius
-            outer = beyond > np.where(is_home, 0, -metric.radius)
-            pending.append((child, indices[inner], (is_home & (beyond <= 0))[inner]))
-            pending.append((child + 1, indices[outer], is_home[outer]))
+            split, child = self._nodes[node]
+            by_bit = split.metric == self._first_metric and split.metric.radius == 1
+            part = _part_by_bit if by_bit else _part_by_radius
+            pending += zip((child, child + 1), part(split, points[visits.indices], visits))
+
+
+def _part_by_radius(split: _Split, points: np.ndarray, visits: _Visits) -> tuple[_Visits, _Visits]:
+    """The visits to a node's inner and outer child, by the triangle bound of this node alone."""
+    beyond, radius = split.beyond(points), split.metric.radius
+    inner = visits._replace(is_home=visits.is_home & (beyond <= 0)).where(beyond <= radius)
+    return inner, visits.where(beyond > np.where(visits.is_home, 0, -radius))
+
+
+def _part_by_bit(split: _Split, points: np.ndarray, visits: _Visits) -> tuple[_Visits, _Visits]:
+    """The same at radius 1, where each bit takes a neighbour one step nearer or one farther."""
+    indices, is_home, may_agree, flips = visits
+    beyond, nearer = split.beyond(points), points ^ np.uint64(split.vantage)
+    is_inner = beyond <= 0
+    inward = flips & (nearer * (beyond <= 1) | ~nearer * (beyond < 0))
+    inner = _Visits(indices, is_home & is_inner, may_agree & is_inner, inward)
+    outward = (flips ^ inward) * ~inner.is_home
+    outer = _Visits(indices, is_home & ~is_inner, may_agree & ~is_inner, outward)
+    return inner.where(inner.may_agree | (inward > 0)), outer.where(outer.may_agree | (outward > 0))
 
 
 def _choose_split(points: np.ndarray, metrics: Sequence[Metric], random) -> _Split:

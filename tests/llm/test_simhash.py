@@ -70,6 +70,24 @@ def test_triangle_bounds_prune_most_comparisons():
     assert sum(n_all * n_home for n_all, n_home in leaves) < 0.015 * len(points) ** 2
 
 
+def test_a_point_reaches_at_most_one_leaf_per_bit_however_deep_the_tree():
+    points = np.unique(np.random.default_rng(2).integers(0, 1 << 64, 40_000, dtype=np.uint64))
+    tree = VantageTree(points, [Metric((1 << 21) - 1, 1), Metric((1 << 64) - 1, 4)], 8)
+    n_leaves = np.bincount(np.concatenate([indices for _, indices, _ in tree.route(points)]))
+    assert n_leaves.max() <= 1 + 21 and n_leaves.mean() < 10
+
+
+@pytest.mark.parametrize("at_home", [True, False])
+def test_neighbours_meet_where_both_metrics_part_the_points(at_home):
+    points, part = awkward_points(), Metric(0b1001001001001001001, 1)
+    tree = VantageTree(points, [part, Metric((1 << 64) - 1, 4)], 3)
+    home = {n: leaf for leaf, indices, is_home in tree.route(points) for n in indices[is_home]}
+    visits = {(n, leaf) for leaf, indices, _ in tree.route(points, at_home) for n in indices}
+    for a, b in near_pairs(points):
+        if part.distances(points[a], points[b]) <= part.radius:
+            assert (any if at_home else all)([(a, home[b]) in visits, (b, home[a]) in visits])
+
+
 def test_the_sample_documents_equal_brute_force(spark, medium_dir):
     docs = read_table(spark, medium_dir, "documents").orderBy("doc_id").collect()
     prints = np.array([plain_fingerprint(doc.text) for doc in docs], np.uint64)
