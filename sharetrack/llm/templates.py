@@ -1,7 +1,8 @@
 """Turn texts into templates, in which numbers, names and units are typed placeholders.
 
 "Tom ran 5 km" and "Mary Ann ran twelve miles" both become "NAME ran NUMBER UNIT". The words that a
-placeholder stands for are its slot value.
+placeholder stands for are its slot value. Whatever a number counts is a unit too, as in "5 marbles"
+or "5 Meilen", so units need no list for each language.
 """
 
 from functools import cache
@@ -28,12 +29,12 @@ _UNIT_WORDS = """
     percent degree watt volt joule byte kb mb gb
 """
 
-# Words that are capitalised because they open a sentence or a task, and are no names.
+# Words that are no names when they open a sentence or a task, and no units after a number.
 _COMMON_WORDS = """
     a an the this that these those each every all some any no not i you he she it we they his her
     its our their there here how what when where which who why if then so and or but as at by for
     from in of on to with after before is are was were be do does did has have had can will would
-    find compute calculate solve given let suppose
+    find compute calculate solve given let suppose more less fewer than times plus minus per
 """
 
 
@@ -82,14 +83,14 @@ class Templates:
         self.values[slots] = hash_runs(words.hashes, openers[slots], closers[slots])
 
     def template_windows(self, width: int) -> Windows:
-        """All runs of `width` tokens that have a placeholder, and at least as many literal words.
+        """All runs of `width` tokens that have a placeholder, and of which a third are literal.
 
         With fewer literal words, a window would match any table of figures or list of names.
         """
         first = _window_starts(self.owners, width)
         n_slots = np.concatenate([[0], np.cumsum(self.kinds != LITERAL)])
         n_slots = n_slots[first + width] - n_slots[first]
-        first = first[(n_slots > 0) & (2 * n_slots <= width)]
+        first = first[(n_slots > 0) & (3 * n_slots <= 2 * width)]
         return Windows(first, first + width, hash_runs(self.hashes, first, first + width))
 
     def literal_windows(self, width: int) -> Windows:
@@ -112,5 +113,7 @@ def _slot_kinds(words: Words) -> np.ndarray:
     kinds[(words.classes == DIGIT) | is_among(words.hashes, numbers)] = NUMBER
     counted = np.flatnonzero(kinds[:-1] == NUMBER) + 1
     counted = counted[words.owners[counted] == words.owners[counted - 1]]
-    kinds[counted[is_among(words.hashes[counted], units)]] = UNIT
+    hashes, is_close = words.hashes[counted], words.starts[counted] - words.ends[counted - 1] <= 1
+    is_thing = is_close & (kinds[counted] != NUMBER) & ~is_among(hashes, common)
+    kinds[counted[is_thing | is_among(hashes, units)]] = UNIT
     return kinds

@@ -14,6 +14,17 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Tom", "3 km", "Ann", "5 km", "Tom", "10 minutes", "Ann", "Ann", "Tom")
 
+# Word problems with the names A and B, the numbers x, y and z, and the unit or counted thing u.
+WORD_PROBLEMS = (
+    "{A} has {x} {u} and {B} has {y} {u}. {A} gives {z} {u} to {B}. Who has more now?",
+    "{A} ran {x} {u} on Monday, {y} {u} on Tuesday and {z} {u} on Friday. How far did {A} run?",
+    "A tank holds {x} {u}. {A} adds {y} {u} and {B} takes out {z} {u}. What is left in it?",
+    "{A} buys {x} {u} for ${y} each and sells them to {B} for ${z}. What does {A} earn by that?",
+    "Wenn {A} erst {x} {u} und dann {y} {u} fährt, {B} aber nur {z} {u}, wer kommt dann weiter?",
+    "{A} achète {x} {u} et en donne {y} à {B}, qui a déjà {z} {u}. Combien en a {B} à la fin ?",
+    "{A} camina {x} {u} por la mañana y {y} {u} por la tarde. ¿Cuánto le falta para {z} {u}?",
+)
+
 
 def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
@@ -48,6 +59,23 @@ def test_other_values_are_caught_only_if_they_are_consistent(spark):
     ]
 
 
+def test_word_problems_are_caught_with_any_unit_in_any_language(spark):
+    original = dict(A="Tom", B="Ann", x=12, y=5, z=3, u="km")
+    items = [(n, problem.format(**original)) for n, problem in enumerate(WORD_PROBLEMS)]
+    leaks = [
+        (n, problem.format(A="Mary Lou", B="Øystein", x="1,250", y="7.5", z=40, u=unit))
+        for n, problem in enumerate(WORD_PROBLEMS)
+        for unit in ("miles", "marbles", "Meilen", "kilómetros")
+    ]
+    clean = [
+        "Tom has 12 km and Ann has 5 km to go before the hut, where soup is served until dusk.",
+        "Tom, 12 km; Ann, 5 km; Bob, 3 km; Sue, 4 km; Kim, 9 km; Lee, 7 km; Max, 8 km.",
+        "Lee scored 12 points on Monday, and the team has 5 games and 3 weeks left. Who is next?",
+    ]
+    texts = [f"{prose(30, 1)}. {text} {prose(30, 2)}" for text in [t for _, t in leaks] + clean]
+    assert flags(spark, texts, items) == [(n, True) for n, _ in leaks] + [(None, False)] * 3
+
+
 def test_parts_and_edited_copies_count_but_a_shared_instruction_does_not(spark, as_if_large):
     instruction = prose(15, 999)
     items = [(n, f"{instruction} {prose(60, n)}") for n in range(40)]
