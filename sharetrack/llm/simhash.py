@@ -94,19 +94,25 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`: that with the smallest id.
 
     Rows without an id rank last. Among rows with one id the hash of the text decides, and then the
-    other columns.
+    other columns. Only the rows that go are joined to the texts, so a corpus with few copies is
+    filtered without a shuffle, however large it is.
     """
-    first = F.min(F.struct(F.isnull("doc_id"), *DOCUMENT_KEY, F.col("count").alias("n_rows")))
+    groups = near_duplicate_groups(docs, **settings)
+    members = scratch_table(groups.groupBy("group", *DOCUMENT_KEY).count())
+    rank = F.struct(F.isnull("doc_id").alias("has_no_id"), *DOCUMENT_KEY)
     keepers = scratch_table(
-        near_duplicate_groups(docs, **settings)
-        .groupBy("group", *DOCUMENT_KEY)
-        .count()
-        .groupBy("group")
-        .agg(first.alias("first"))
-        .select("first.doc_id", "first.text_hash", "first.n_rows")
+        members.groupBy("group")
+        .agg(F.min(rank).alias("keeper"), F.sum("count").alias("n_rows"))
+        .where("n_rows > 1")
+        .drop("n_rows")
+    )
+    surplus = scratch_table(
+        lookup(members, keepers, ["group"])
+        .withColumn("is_keeper", rank == F.col("keeper"))
+        .where("NOT is_keeper OR count > 1")
+        .select(*DOCUMENT_KEY, "is_keeper")
     )
-    kept = attach(docs, keepers.where("n_rows = 1"), "left_semi").select("row")
-    repeated = keepers.where("n_rows > 1")
+    kept, repeated = attach(docs, surplus, "left_anti").select("row"), surplus.where("is_keeper")
     if not repeated.isEmpty():
         copies = attach(docs, repeated, "left_semi").groupBy(*DOCUMENT_KEY)
         one_each = copies.agg(F.min_by("row", F.col("row").cast("string")).alias("row"))

@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 from sharetrack.llm.queries import near_duplicate_components, read_table
 from sharetrack.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
 from sharetrack.llm.vantage_tree import Metric, VantageTree
+from sharetrack.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import documents, odd_texts, prose, with_clashing_columns
 
 
@@ -117,5 +118,13 @@ def test_one_row_of_each_group_stays(spark, as_if_large):
     assert Counter(kept.select("doc_id", "text").collect()) == Counter(survivors)
 
 
+def test_texts_are_not_shuffled_while_the_copies_are_few(spark, as_if_large, configure, capsys):
+    configure({BROADCAST_LIMIT_SETTING: "1000"})
+    kept = drop_near_duplicates(documents(spark, [prose(60, n % 197) for n in range(200)]))
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(197))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
