@@ -73,5 +73,5 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Each document as `row` and non-null `text`, beside its one row of the stored `findings`."""
     keyed = docs.select(*document_key(), whole_row(docs))
-    joined = lookup(keyed, findings, DOCUMENT_KEY, how, nulls_match=True)
+    joined = lookup(keyed, findings, DOCUMENT_KEY, how, nulls_match=True, cheap_key="doc_id")
     return joined.withColumn("text", text_or_empty("row.text"))
