@@ -1,5 +1,7 @@
 """Judge URLs by a list of allow and block rules, which may have many millions of entries."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from sharetrack.session import scratch_table
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
+# As much of a URL as any rule can see.
+_STEM = ("host_end", "path_start")
+
 
 def filter_urls(
     pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = 4
@@ -23,6 +28,7 @@ def filter_urls(
     Each URL is expanded into its host suffixes with its path prefixes. These are first joined to
     the leading `prefix_bytes` of the rules' digests, a table small enough to broadcast long after
     the rules are not. Only the hits meet the rules themselves and are confirmed by full digest.
+    URLs that differ only beyond the reach of the longest rule are expanded and judged once.
 
     The host follows the first '://', with A to Z in lower case and any port kept. A URL that is
     null or lacks '://' has an empty host and path, and no rule. A rule's null path is empty, and
@@ -35,7 +41,9 @@ def filter_urls(
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     ).withColumn("host", ascii_lower(F.col("host")))
     listed = scratch_table(_with_digests(_usable(rules), F.col("rule"), prefix_bytes))
-    expressions = _expressions(parsed.select("host", "path").distinct(), listed)
+    shapes = _Shapes.of(listed)
+    parsed = parsed.withColumns(shapes.stem())
+    expressions = shapes.expand(parsed.select(*_STEM).distinct())
     hits = lookup(
         _with_digests(expressions, F.concat("suffix", "path_prefix"), prefix_bytes),
         listed.select("hash_prefix"),
@@ -48,11 +56,11 @@ def filter_urls(
     winners = scratch_table(
         lookup(hits, listed.withColumnRenamed("digest", "rule_digest"), ["hash_prefix"])
         .where("digest = rule_digest")
-        .groupBy("host", "path")
+        .groupBy(*_STEM)
         .agg(F.max(precedence).alias("winner"))
-        .select("host", "path", "winner.rule", "winner.verdict")
+        .select(*_STEM, "winner.rule", "winner.verdict")
     )
-    judged = lookup(parsed, winners, ["host", "path"], "left")
+    judged = lookup(parsed, winners, _STEM, "left")
     return with_results(
         judged, "host", "path", "rule", verdict=F.coalesce("verdict", F.lit(default))
     )
@@ -78,33 +86,50 @@ def _with_digests(rows: DataFrame, expression: Column, prefix_bytes: int) -> Dat
     )
 
 
-def _expressions(urls: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each `suffix` of a URL's host with each `path_prefix`, in the shapes that any rule has.
+class _Shapes(NamedTuple):
+    """The numbers of labels that the rules' hosts have, and the lengths that their paths have.
 
-    A rule can only equal a suffix of as many labels and a prefix of as many characters, so this
-    loses no match, and a very long URL gives no more rows than the longest rule would.
+    A rule can only equal a suffix of as many labels and a prefix of as many characters, so keeping
+    to these loses no match, and a very long URL gives no more rows than the longest rule would.
     """
-    path, n_chars = F.col("path"), F.length("rule_path")
-    is_folder = F.col("rule_path").endswith("/")
-    label_counts, folder_lengths, other_lengths = (
-        F.lit(sorted(values)).cast("array<int>")
-        for values in listed.agg(
+
+    label_counts: list[int]
+    folder_lengths: list[int]
+    other_lengths: list[int]
+
+    @classmethod
+    def of(cls, listed: DataFrame) -> "_Shapes":
+        n_chars, is_folder = F.length("rule_path"), F.col("rule_path").endswith("/")
+        found = listed.agg(
             F.collect_set(_n_labels("rule_host")),
             F.collect_set(F.when(is_folder, n_chars)),
             F.collect_set(F.when(~is_folder, n_chars)),
-        ).first()
-    )
-    suffixes = F.transform(
-        F.filter(label_counts, lambda n: n <= _n_labels("host")),
-        lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n),
-    )
-    lengths = F.array_union(
-        F.filter(folder_lengths, lambda n: F.substr(path, n, F.lit(1)) == "/"),
-        F.filter(other_lengths, lambda n: n <= F.length(path)),
-    )
-    return urls.withColumn("suffix", F.explode(suffixes)).withColumn(
-        "path_prefix", F.explode(F.transform(lengths, lambda n: F.left(path, n)))
-    )
+        )
+        return cls(*map(sorted, found.first()))
+
+    def stem(self) -> dict[str, Column]:
+        """The columns of `_STEM`, from `host` and `path`."""
+        n_chars = max(self.folder_lengths + self.other_lengths, default=0)
+        return {
+            "host_end": F.substring_index("host", ".", -max(self.label_counts, default=0)),
+            "path_start": F.left("path", F.lit(n_chars)),
+        }
+
+    def expand(self, stems: DataFrame) -> DataFrame:
+        """Each `suffix` of a stem's host with each `path_prefix`."""
+        host, path = map(F.col, _STEM)
+        label_counts, folder_lengths, other_lengths = (F.lit(n).cast("array<int>") for n in self)
+        suffixes = F.transform(
+            F.filter(label_counts, lambda n: n <= _n_labels("host_end")),
+            lambda n: F.call_function("substring_index", host, F.lit("."), -n),
+        )
+        lengths = F.array_union(
+            F.filter(folder_lengths, lambda n: F.substr(path, n, F.lit(1)) == "/"),
+            F.filter(other_lengths, lambda n: n <= F.length(path)),
+        )
+        return stems.withColumn("suffix", F.explode(suffixes)).withColumn(
+            "path_prefix", F.explode(F.transform(lengths, lambda n: F.left(path, n)))
+        )
 
 
 def _n_labels(host: str) -> Column:

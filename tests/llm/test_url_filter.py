@@ -4,6 +4,7 @@ from random import Random
 
 from sharetrack.llm.queries import URL_RULES, read_table, url_verdicts
 from sharetrack.llm.url_filter import filter_urls
+from sharetrack.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import database, with_clashing_columns
 
@@ -61,6 +62,15 @@ def test_colliding_hash_prefixes_change_nothing(spark, as_if_large):
         assert (row.verdict, row.rule) == max(fitting, default=("block", None))[-2:]
 
 
+def test_pages_are_not_shuffled_for_what_no_rule_can_see(spark, as_if_large, configure, capsys):
+    configure({BROADCAST_LIMIT_SETTING: "2000"})
+    given = pages(spark, [f"http://{n}.m.example.com/en/{n}" for n in range(500)])
+    judged = filter_urls(given, spark.sql(URL_RULES))
+    judged.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert judged.groupBy("rule").count().collect() == [("example.com/en/", 500)]
+
+
 def test_the_sample_pages_match_sql(spark, medium_dir):
     tables = database(pages=read_table(spark, medium_dir, "pages"))
     assert_matches_sql(url_verdicts(spark, medium_dir), tables, "url_verdicts")
