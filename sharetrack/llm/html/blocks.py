@@ -28,7 +28,7 @@ CUES = {
     "footer": "footer foot contentinfo copyright colophon",
     "sidebar": "sidebar side aside rail complementary widget related popular recommended teaser",
     "notice": "notice cookie cookies consent gdpr alert modal popup dialog disclaimer",
-    "advert": "ad ads advert adverts advertisement banner promo sponsor sponsored",
+    "advert": "ad ads adsbygoogle advert adverts advertisement banner promo sponsor sponsored",
     "comments": "comment comments reply replies respond responses discussion",
     "form": "form newsletter subscribe signup login search",
 }
@@ -40,6 +40,17 @@ _END_OF_UNSHOWN = {
     for tag in "script style title textarea noscript template iframe select svg".split()
 }
 
+# Elements whose content is shown only by a browser that does not know them.
+_FALLBACK_TAGS = frozenset("audio video canvas object datalist noembed noframes".split())
+
+# Tags whose attributes say nothing of the text after them: void ones, and those of the whole page.
+_UNMARKED_TAGS = frozenset(
+    "area base col embed img input link meta param source track wbr html head body".split()
+)
+
+# An inline element with one of these cues is a block of its own, unless it is within running text.
+_BOX_CUES = frozenset(["advert", "notice", "comments"])
+
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": ("li",),
@@ -74,6 +85,16 @@ class Element:
     is_hidden: bool
 
 
+@dataclass(slots=True)
+class _MarkedInline:
+    """An open inline element that `hides` its text in `element`, or else stands as that element."""
+
+    tag: str
+    element: Element
+    hides: bool
+    n_nested: int = 0
+
+
 class Block(NamedTuple):
     """A run of text with its references decoded and its white space collapsed."""
 
@@ -99,6 +120,7 @@ class Page:
         self.blocks: list[Block] = []
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._marked: list[_MarkedInline] = []
         self._n_linked = 0
         self._link_within: Element | None = None
 
@@ -117,8 +139,11 @@ class Page:
         self._add_text(html[position:])
         self._end_block()
 
+    def _is_muted(self) -> bool:
+        return bool(self._marked) and self._marked[-1].hides
+
     def _add_text(self, piece: str) -> None:
-        if piece:
+        if piece and (self._pieces or not piece.isspace()) and not self._is_muted():
             self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", piece)))
             if self._link_within:
                 self._n_linked += len(self._pieces[-1].strip())
@@ -131,31 +156,57 @@ class Page:
             self._pieces, self._n_linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag == "a":
-            self._link_within = self._current if "href" in attributes.lower() else None
-        elif tag in ("br", "hr"):
-            self._end_block()
+        if tag in ("br", "hr"):
+            if not self._is_muted():
+                self._end_block()
         elif tag in BLOCK_TAGS and tag != "body":
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
                 self._close()
-            parent, (cues, hides) = self._current, _read_attributes(attributes)
-            number, is_hidden = len(self.elements), hides or parent.is_hidden
-            self._current = Element(tag, cues, parent, number, parent.depth + 1, is_hidden)
-            self.elements.append(self._current)
-            self._n_open[tag] += 1
+            self._open(tag, *_read_attributes(attributes))
+        elif tag not in _UNMARKED_TAGS and not attributes.endswith("/"):
+            self._start_inline(tag, *_read_attributes(attributes))
+        if tag == "a":
+            self._link_within = self._current if "href" in attributes.lower() else None
+
+    def _start_inline(self, tag: str, cues: frozenset[str], hides: bool) -> None:
+        hides = hides or tag in _FALLBACK_TAGS
+        is_box = cues & _BOX_CUES and not self._pieces and self._current.tag not in TEXT_TAGS
+        if (hides or is_box) and not self._is_muted():
+            if not hides:
+                self._open(tag, cues, hides)
+            self._marked.append(_MarkedInline(tag, self._current, hides))
+        elif self._marked and self._marked[-1].tag == tag:
+            self._marked[-1].n_nested += 1
+
+    def _open(self, tag: str, cues: frozenset[str], hides: bool) -> None:
+        parent, read_as = self._current, tag if tag in BLOCK_TAGS else "div"
+        number, is_hidden = len(self.elements), hides or parent.is_hidden
+        self._current = Element(read_as, cues, parent, number, parent.depth + 1, is_hidden)
+        self.elements.append(self._current)
+        self._n_open[tag] += 1
 
     def _end(self, tag: str) -> None:
         if tag == "a":
             self._link_within = None
+        is_marked = self._marked and self._marked[-1].tag == tag
+        if is_marked and self._marked[-1].n_nested:
+            self._marked[-1].n_nested -= 1
+        elif is_marked and self._marked[-1].hides:
+            self._marked.pop()
         elif self._n_open.get(tag):
             self._end_block()
             while self._close() != tag:
                 pass
 
     def _close(self) -> str:
+        """End the current element and the inline ones within it, and give its tag as written."""
         closed, self._current = self._current, self._current.parent
-        self._n_open[closed.tag] -= 1
+        tag = closed.tag
+        while self._marked and self._marked[-1].element is closed:
+            inline = self._marked.pop()
+            tag = tag if inline.hides else inline.tag
+        self._n_open[tag] -= 1
         if self._link_within is closed:
             self._link_within = None
-        return closed.tag
+        return tag

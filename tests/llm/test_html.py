@@ -55,12 +55,27 @@ def labeller(htmls):
         ("<li>a<li>b</li>c<style>p</STYLE >d<script>e", [("li", "a"), ("li", "b"), ("body", "cd")]),
         pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", [("body", "A\ufffd")], id="long numbers"),
         ("<div hidden><p>a</div><div class='x hidden-xs'>b<svg/>c<a href=", [("div", "bc")]),
+        ("<p>a<span hidden>b<span>c</span><br>d</span>e<img hidden>f", [("p", "aef")]),
+        ("<p>a<video>b</video>c<i style='display:none'>d<p>e", [("p", "ac"), ("p", "e")]),
+        ("<html hidden><p>a <span class=ad>b</span> c", [("p", "a b c")]),
+        ("<main> <b class=ad>a<b>b</b>c</b>d", [("div", "abc"), ("main", "d")]),
+        ("<div><span class=ad>a</div>b</span>", [("div", "a"), ("body", "b")]),
     ],
 )
 def test_broken_markup_is_cut_into_blocks(html, blocks):
     assert [(block.element.tag, block.text) for block in Page(html).blocks] == blocks
 
 
+@pytest.mark.parametrize(
+    "opening",
+    ["span class='ad'", "ins class='adsbygoogle'", "small class='disclaimer'", "b hidden", "video"],
+)
+def test_inline_furniture_within_the_article_is_left_out(labeller, opening):
+    inline = f"<{opening}>{prose(12, 9)}</{opening.split()[0]}>"
+    page = PAGE.replace("<ul><li>An item", f"{inline}<ul><li>An item")
+    assert main_texts(pa.array([page]), labeller).to_pylist() == ["\n".join(STORY)]
+
+
 def test_gradients_equal_numeric_ones():
     random, model = np.random.default_rng(0), BiLstm(4, n_dense=3, n_hidden=2)
     model.weights = {name: weights.astype(float) for name, weights in model.weights.items()}
