@@ -35,14 +35,15 @@ def fits_broadcast(table: DataFrame, size: Column | None = None) -> bool:
     `size` is an aggregate to use in place of the summed `row_bytes`, such as a bound that also
     holds for the tables that a loop will derive from this one.
     """
-    return _measure(table, size) <= _broadcast_limit(table.sparkSession)
+    return _measure(table, size) <= broadcast_limit(table.sparkSession)
 
 
 def _measure(table: DataFrame, size: Column | None = None) -> int:
     return table.agg(F.sum(row_bytes(table)) if size is None else size).first()[0] or 0
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be sent to every executor."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
@@ -66,7 +67,7 @@ def lookup(
     `rows` stream past it unsorted. `cheap_key` is one of the keys that nearly always tells rows
     apart by itself. It is counted first, and the others are read only if it has frequent values.
     """
-    limit, partitions = _broadcast_limit(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+    limit, partitions = broadcast_limit(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     if fits or (n_bytes := _measure(table)) <= limit:
         return join_on(rows, F.broadcast(table), keys, how, nulls_match)
     strategy = "shuffle_hash" if n_bytes <= limit * partitions else "merge"

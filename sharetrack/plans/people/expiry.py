@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sharetrack.functions.text import has_text
 from sharetrack.operators.calendar import Months
 from sharetrack.operators.joins import join_on, lookup
+from sharetrack.operators.sieve import KeySieve
 from sharetrack.plans.directory.history import history_home, read_snapshots
 from sharetrack.plans.people.cleaning import PERSON_MONTH, build_people, store_people
 from sharetrack.plans.people.erased import erasure_numbers, is_in_force, with_erased
@@ -21,18 +22,28 @@ _log = logging.getLogger(__name__)
 
 
 class Retention:
-    """The staff ids and emails that are listed from the month `first_recent` on."""
+    """Tells which rows have a staff id or email that is listed from the month `first_recent` on.
+
+    Most rows are `safe`, because their email is. Only the `doubtful` ones have to be looked up, and
+    the rows of one email are all in the same part. No value that may expire is checkpointed.
+    """
 
     def __init__(self, snapshots: DataFrame, first_recent: Column):
-        recent = snapshots.where(F.col("loaded_month") >= first_recent)
+        is_recent = F.col("loaded_month") >= first_recent
+        is_listed = F.bool_or(is_recent & has_text("email")).alias("is_listed")
+        unlisted = snapshots.groupBy("email").agg(is_listed).where("NOT is_listed")
+        emails = KeySieve(unlisted, ["email"])
+        self.doubtful, self.safe = emails.sift(snapshots)
+        idents = KeySieve(self.doubtful.where(~is_recent), ["ident"])
+        recent = snapshots.where(is_recent)
         self._first_recent = first_recent
         self._listed = {
-            key: checkpoint(recent.where(has_text(key)).select(key).distinct())
-            for key in ("ident", "email")
+            key: checkpoint(sieve.sift(recent.where(has_text(key)).select(key)).caught.distinct())
+            for key, sieve in (("ident", idents), ("email", emails))
         }
 
     def mark(self, rows: DataFrame, month: str) -> DataFrame:
-        """Add whether each row `is_expired`: it is older, and neither of its keys is listed."""
+        """Add whether each doubtful row `is_expired`: it is older, and neither key is listed."""
         marked = rows
         for key, listed in self._listed.items():
             marked = lookup(marked, listed.withColumn(f"has_{key}", F.lit(True)), [key], "left")
@@ -42,12 +53,19 @@ class Retention:
 
 
 def _erase_months(
-    warehouse: Warehouse, kept_rows: DataFrame, erased: DataFrame, months: Collection[date]
+    warehouse: Warehouse,
+    safe: DataFrame,
+    spared: DataFrame,
+    erased: DataFrame,
+    months: Collection[date],
 ) -> None:
-    """Replace these months of the history by `kept_rows`, with the `erased` people beside them."""
+    """Replace these months of the history by the rows kept, with the `erased` people beside them.
+
+    Those are the `safe` rows and the `spared` ones, which alone can have an erased person's email.
+    """
     history, table = warehouse.table("raw_history"), warehouse.table("erased_people")
     number = history.notes().get("n_erasures", 0) + 1
-    listed = kept_rows.selectExpr("loaded_month AS snapshot_month", "email", "true AS is_listed")
+    listed = spared.selectExpr("loaded_month AS snapshot_month", "email", "true AS is_listed")
     nameless = (
         join_on(erased, listed.distinct(), PERSON_MONTH, "left", nulls_match=True)
         .fillna(False, "is_listed")
@@ -56,7 +74,8 @@ def _erase_months(
     in_force = table.read_months(months).where(is_in_force(warehouse))
     table.replace_months(in_force.unionByName(nameless.select(table.schema.names)), months)
     erasures = erasure_numbers(warehouse) | {str(month): number for month in months}
-    history.replace_months(kept_rows, months, erasures=erasures, n_erasures=number)
+    kept_rows = safe.unionByName(spared.select(safe.columns).hint("rebalance", "loaded_month"))
+    history.replace_months(kept_rows, months, in_place=True, erasures=erasures, n_erasures=number)
 
 
 def expire_personal_data(
@@ -76,14 +95,16 @@ def expire_personal_data(
     snapshots = read_snapshots(spark, input_dir, output_dir)
     loaded = Months.of(snapshots, "loaded_month")
     retention = Retention(snapshots, F.add_months(loaded.last, 1 - recent_months))
-    marked = retention.mark(snapshots, "loaded_month")
+    marked = retention.mark(retention.doubtful, "loaded_month")
     expiring = Months.of(marked.where("is_expired"), "loaded_month")
 
     if months := sorted(set(expiring.dates) | (set(loaded.dates) - set(history.months()))):
         in_months = F.col("loaded_month").isin(months)
-        people = with_erased(build_people(snapshots.where(in_months), labels), home, months)
+        doubtful, safe = retention.doubtful.where(in_months), retention.safe.where(in_months)
+        people = with_erased(build_people(doubtful, labels), home, months)
         erased = retention.mark(people, "snapshot_month").where("is_expired OR is_erased")
-        _erase_months(warehouse, marked.where(in_months).where("NOT is_expired"), erased, months)
+        spared = marked.where(in_months).where("NOT is_expired")
+        _erase_months(warehouse, safe, spared, erased, months)
     table = warehouse.table("erased_people")
     if not table.read().where(~is_in_force(warehouse)).isEmpty():
         table.replace(table.read().where(is_in_force(warehouse)))

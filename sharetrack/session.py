@@ -3,9 +3,11 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
@@ -33,6 +35,12 @@ SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
+
+# The session of each unsorted write that is under way, in any thread.
+_unsorted_writes: list[SparkSession] = []
+_unsorted_writes_lock = threading.Lock()
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Further settings for small inputs on one machine."""
@@ -58,6 +66,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task that writes to several folders keep a file open in each.
+
+    Otherwise Spark first sorts all the task's rows by folder, which takes about ten times their
+    size as Parquet and soon spills. A task that meets more folders than it may keep open still
+    sorts its remaining rows. A session that has set its own number of open files keeps that.
+    """
+    with _unsorted_writes_lock:
+        if ours := spark in _unsorted_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            _unsorted_writes.append(spark)
+    try:
+        yield
+    finally:
+        if ours:
+            with _unsorted_writes_lock:
+                _unsorted_writes.remove(spark)
+                if spark not in _unsorted_writes:
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that small ones use the cores that a large one leaves idle.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sharetrack.operators.joins import fits_broadcast, lookup
+from sharetrack.session import unsorted_writes
 from sharetrack.sources.filesystem import Location
 from sharetrack.sources.registry import require_columns
 from sharetrack.sources.versions import VersionedFolder
@@ -62,14 +63,18 @@ class Table:
         """
         return self._read(self._parts(), wanted)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace all rows. `notes` are small JSON values that are recorded along with them."""
-        self._commit(self._clustered(rows), {}, notes=notes)
+    def replace(self, rows: DataFrame, *, in_place: bool = False, **notes: Any) -> None:
+        """Replace all rows. `notes` are small JSON values that are recorded along with them.
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+        With `in_place`, here and in the other writes, each task writes the rows that it has. That
+        saves a shuffle, and suits rows that still lie as they were scanned.
+        """
+        self._commit(rows if in_place else self._clustered(rows), {}, notes=notes)
+
+    def append(self, rows: DataFrame, *, in_place: bool = False, **notes: Any) -> None:
         """Add rows, without reading or rewriting any others but for an occasional merge."""
         # Rows without keys are bulk loads that come straight from a scan, and are not shuffled.
-        rows = self._clustered(rows) if self.keys else rows
+        rows = self._clustered(rows) if self.keys and not in_place else rows
         self._commit(rows, self._parts(), adds=True, notes=notes)
         self._merge_appends()
 
@@ -184,10 +189,13 @@ class MonthlyTable(Table):
         names = set(map(self._part, months))
         return self._read({part: n for part, n in self._parts().items() if part in names}, wanted)
 
-    def replace_months(self, rows: DataFrame, months: Iterable[date] = (), **notes: Any) -> None:
+    def replace_months(
+        self, rows: DataFrame, months: Iterable[date] = (), *, in_place: bool = False, **notes: Any
+    ) -> None:
         """Replace the months that occur in `rows`, and empty those of `months` that do not."""
         emptied = list(map(self._part, months))
-        self._commit(self._clustered(rows), self._parts(), emptied=emptied, notes=notes)
+        rows = rows if in_place else self._clustered(rows)
+        self._commit(rows, self._parts(), emptied=emptied, notes=notes)
 
     def append_missing_months(self, rows: DataFrame) -> None:
         """Add the rows of those months that the table does not hold yet."""
@@ -203,7 +211,9 @@ class MonthlyTable(Table):
     def _write(self, rows: DataFrame, path: str, emptied: Iterable[str]) -> list[str]:
         no_month = F.raise_error(F.lit(f"A row has no {self.month_column}."))
         dated = rows.withColumn(self.month_column, F.coalesce(self.month_column, no_month))
-        dated.to(self.schema).write.partitionBy(self.month_column).parquet(path)
+        writer = dated.to(self.schema).write.partitionBy(self.month_column)
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(path)
         for part in emptied:
             Location(self.spark, path + part).make_folder()
         return [f"/{name}" for name in Location(self.spark, path).find(f"{self.month_column}=*")]
