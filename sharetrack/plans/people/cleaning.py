@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sharetrack.functions.text import first_name, has_text
 from sharetrack.operators.calendar import latest_month
 from sharetrack.operators.dedup import keep_first, key_hash
+from sharetrack.operators.sieve import KeySieve, Sifted
 from sharetrack.plans.directory.history import (
     current_rows,
     history_home,
@@ -44,9 +45,30 @@ def one_row_per_person(current: DataFrame, per: Sequence[str] = ()) -> DataFrame
     return kept.withColumn("first_name", first_name("given_names"))
 
 
-def build_people(snapshots: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled people of every month, still with their email."""
-    return with_labels(one_row_per_person(current_rows(snapshots)), labels)
+def sift_memberships(current: DataFrame) -> Sifted:
+    """Catch the rows of people who may have several in a month. Each of the others is a person."""
+    named = current.withColumn("first_name", first_name("given_names"))
+    return KeySieve(current, PERSON_MONTH, repeated=True).sift(named)
+
+
+def people_in_place(current: DataFrame) -> DataFrame:
+    """The result of `one_row_per_person`, for which only rows that may have a rival are shuffled.
+
+    The others stay where they were scanned, so the people can be stored by month without a further
+    shuffle. `current` is evaluated three times, and should be a plain scan.
+    """
+    several, single = sift_memberships(current)
+    kept = one_row_per_person(several).drop("person_hash").hint("rebalance", "snapshot_month")
+    return _keyed(single.select(kept.columns).union(kept))
+
+
+def build_people(snapshots: DataFrame, labels: DataFrame, in_place: bool = False) -> DataFrame:
+    """The labelled people of every month, still with their email.
+
+    `in_place` gives the same rows by way of `people_in_place`.
+    """
+    choose = people_in_place if in_place else one_row_per_person
+    return with_labels(choose(current_rows(snapshots)), labels)
 
 
 def traceable(people: DataFrame) -> DataFrame:
@@ -96,9 +118,14 @@ def store_people(
 
     `home` is where the snapshots are stored, if they are.
     """
+
+    def store() -> DataFrame:
+        people = with_erased(build_people(snapshots, labels, in_place=True), home)
+        return warehouse.replace("people", people, in_place=True)
+
     return side_by_side(
         warehouse.spark,
-        lambda: warehouse.replace("people", with_erased(build_people(snapshots, labels), home)),
+        store,
         lambda: warehouse.save("quarantine/unreadable_dates", unreadable_dates(snapshots)),
     )[0]
 

@@ -40,10 +40,10 @@ class Warehouse:
         """The versions of a named output."""
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, in_place: bool = False) -> DataFrame:
         """Replace a registered table and return it as stored."""
         table = self.table(name)
-        table.replace(rows)
+        table.replace(rows, in_place=in_place)
         return table.read()
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:

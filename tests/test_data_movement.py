@@ -56,3 +56,7 @@ def traffic_of(spark, wide_dir, tmp_path):
 
 def test_expiry_shuffles_only_the_rows_that_may_expire(traffic_of):
     assert 0 < traffic_of("expire_personal_data").shuffled_bytes < HALF_A_MONTH
+
+
+def test_the_stages_shuffle_only_people_with_several_memberships(traffic_of):
+    assert 0 < traffic_of("run_stages_separately").shuffled_bytes < HALF_A_MONTH
