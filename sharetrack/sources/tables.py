@@ -213,7 +213,7 @@ class MonthlyTable(Table):
         dated = rows.withColumn(self.month_column, F.coalesce(self.month_column, no_month))
         writer = dated.to(self.schema).write.partitionBy(self.month_column)
         with unsorted_writes(rows.sparkSession):
-            writer.parquet(path)
+            writer.parquet(path, compression="zstd")
         for part in emptied:
             Location(self.spark, path + part).make_folder()
         return [f"/{name}" for name in Location(self.spark, path).find(f"{self.month_column}=*")]

@@ -60,3 +60,7 @@ def test_expiry_shuffles_only_the_rows_that_may_expire(traffic_of):
 
 def test_the_stages_shuffle_only_people_with_several_memberships(traffic_of):
     assert 0 < traffic_of("run_stages_separately").shuffled_bytes < HALF_A_MONTH
+
+
+def test_the_tables_for_sql_are_stored_without_shuffling_the_history(traffic_of):
+    assert 0 < traffic_of("sql_over_stored_tables").shuffled_bytes < HALF_A_MONTH
