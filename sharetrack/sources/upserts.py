@@ -16,10 +16,14 @@ from sharetrack.sources.tables import Table
 
 
 class Changes(NamedTuple):
-    """The rows that a table holds for a batch's keys, and the batch's rows that are to win."""
+    """The rows that a table holds for a batch's keys, and the batch's rows that are to win.
+
+    `losers` are the stored rows that the winners displace, if these are known already.
+    """
 
     stored: DataFrame
     winners: DataFrame
+    losers: DataFrame | None = None
 
 
 def improvements(table: Table, offered: DataFrame, order: Sequence[ColumnOrName]) -> Changes:
@@ -45,11 +49,13 @@ def upsert_with_totals(
     count: Callable[[DataFrame], DataFrame],
     by: Sequence[str],
     months: Collection[date] | None = None,
+    in_place: bool = False,
 ) -> None:
     """Upsert `details`, and keep `totals` equal to their `count` by adding the signed differences.
 
     `count` gives the columns `by`, then the number of rows, then any further sums. If both tables
-    are monthly, `months` are those that the batch touches.
+    are monthly, `months` are those that the batch touches. With `in_place`, the winners are stored
+    from where they lie, and should be cheap to evaluate twice.
 
     Both writes carry the same number. If the totals are found with another, because a job stopped
     between the two or something else wrote them, they are counted afresh. So no difference is ever
@@ -57,11 +63,12 @@ def upsert_with_totals(
     """
     number = details.notes().get("n_upserts", 0)
     in_step = totals.notes(latest_only=True).get("n_upserts") == number
-    winners = checkpoint(changes.winners)
-    details.append(winners, n_upserts=number + 1)
+    winners = changes.winners if in_place else checkpoint(changes.winners)
+    details.append(winners, in_place=in_place, n_upserts=number + 1)
     if in_step:
-        won = winners.select(details.keys)
-        losers = join_on(changes.stored, won, details.keys, "left_semi", nulls_match=True)
+        if (losers := changes.losers) is None:
+            won = winners.select(details.keys)
+            losers = join_on(changes.stored, won, details.keys, "left_semi", nulls_match=True)
         sums = [name for name in totals.schema.names if name not in by]
         taken = count(losers).withColumns({name: -F.col(name) for name in sums})
         before = totals.read() if months is None else totals.read_months(months)

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from sharetrack.functions.dates import month_number
 from sharetrack.functions.text import first_name
 from sharetrack.operators.calendar import Months
-from sharetrack.operators.joins import lookup
+from sharetrack.operators.joins import join_on, lookup
 from sharetrack.operators.reshape import number_runs
+from sharetrack.operators.sieve import KeySieve
 from sharetrack.plans.areas.statistics import AREA_MONTH, count_areas
 from sharetrack.plans.directory.history import current_rows
 from sharetrack.plans.directory.loading import stamp_month
-from sharetrack.plans.people.cleaning import one_row_per_person
+from sharetrack.plans.people.cleaning import one_row_per_person, people_in_place
 from sharetrack.plans.people.labels import read_name_labels, with_labels
 from sharetrack.session import checkpoint
 from sharetrack.sources.upserts import Changes, upsert_with_totals
@@ -56,17 +57,24 @@ def stream_export_ingest(
 
 
 def update_area_stats(warehouse: Warehouse, current: DataFrame, labels: DataFrame) -> None:
-    """Let new rows compete with those kept for the same people, and move the counts to match."""
+    """Let new rows compete with those kept for the same people, and move the counts to match.
+
+    A row that has no rival, in the batch or in the table, is stored from where it was read.
+    """
     table = warehouse.table("kept_rows")
-    offered = checkpoint(one_row_per_person(current))
+    offered = checkpoint(people_in_place(current).drop("person_hash", "first_name"))
     months = Months.of(offered, "snapshot_month").dates
-    stored = checkpoint(table.read_months(months, wanted=offered))
+    in_stored_months = offered.where(F.col("snapshot_month").isin(table.months()))
+    stored = checkpoint(table.read_months(months, wanted=in_stored_months))
     kept = stored.drop("label")
-    best = one_row_per_person(kept.unionByName(offered.select(kept.columns)))
-    winners = best.select(kept.columns).exceptAll(kept)
+    rivals, unopposed = KeySieve(stored, table.keys).sift(offered.select(kept.columns))
+    best = one_row_per_person(kept.union(rivals)).select(kept.columns)
+    better = checkpoint(best.exceptAll(kept).hint("rebalance", "snapshot_month"))
+    losers = join_on(stored, better.select(table.keys), table.keys, "left_semi", nulls_match=True)
+    winners = unopposed.union(better)
     labelled = with_labels(winners.withColumn("first_name", first_name("given_names")), labels)
-    totals = warehouse.table("area_stats")
-    upsert_with_totals(table, Changes(stored, labelled), totals, count_areas, AREA_MONTH, months)
+    changes, totals = Changes(stored, labelled, losers), warehouse.table("area_stats")
+    upsert_with_totals(table, changes, totals, count_areas, AREA_MONTH, months, in_place=True)
 
 
 def track_area_stats(landing: Landing, warehouse: Warehouse, labels: DataFrame) -> StreamingQuery:

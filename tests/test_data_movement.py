@@ -64,3 +64,7 @@ def test_the_stages_shuffle_only_people_with_several_memberships(traffic_of):
 
 def test_the_tables_for_sql_are_stored_without_shuffling_the_history(traffic_of):
     assert 0 < traffic_of("sql_over_stored_tables").shuffled_bytes < HALF_A_MONTH
+
+
+def test_the_area_stream_shuffles_only_rows_with_a_rival(traffic_of):
+    assert 0 < traffic_of("stream_area_stats").shuffled_bytes < HALF_A_MONTH
