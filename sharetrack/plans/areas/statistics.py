@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sharetrack.functions.shares import percent, round_half_even
 from sharetrack.functions.text import named_roles
 from sharetrack.operators.calendar import Months, with_period_totals
-from sharetrack.operators.composition import LABELS, composition
+from sharetrack.operators.composition import COUNTS, LABELS, add_up, composition
 from sharetrack.operators.joins import lookup
 from sharetrack.plans.directory.history import current_rows, read_snapshots
 from sharetrack.plans.directory.loading import fullest_exports, stamp_month, stored_history
@@ -19,6 +19,7 @@ from sharetrack.plans.people.cleaning import (
     one_row_per_person,
     read_latest_people,
     read_people,
+    sift_memberships,
 )
 from sharetrack.plans.people.erased import erasure_numbers, with_erased
 from sharetrack.plans.people.labels import read_name_labels, with_labels
@@ -28,6 +29,14 @@ from sharetrack.sources.warehouse import Warehouse
 
 AREA_MONTH = ["snapshot_month", "area"]
 
+_UNITS = ["area", "cluster_name", "team"]
+_UNIT_MONTH = ["snapshot_month", "unit_level", *_UNITS]
+_UNIT_LEVEL = """CASE
+    WHEN grouping(area) = 1 THEN 'all'
+    WHEN grouping(cluster_name) = 1 THEN 'area'
+    WHEN grouping(team) = 1 THEN 'cluster'
+    ELSE 'team' END AS unit_level"""
+
 
 def count_areas(people: DataFrame) -> DataFrame:
     """People, women and unlabelled people per month and area. A null area is left out."""
@@ -148,23 +157,28 @@ def roll_up_units(people: DataFrame, current: DataFrame) -> DataFrame:
     Counts cannot be added from one level to the next, as a person may be in two teams of a cluster,
     so memberships are first reduced to one row per person and unit at each level.
     """
-    units = ["area", "cluster_name", "team"]
     person = ["person_no", "snapshot_month", "label"]
-    levels = [person + units[:depth] for depth in (1, 2, 3)]
-    level_name = """CASE
-        WHEN grouping(cluster_name) = 1 THEN 'area'
-        WHEN grouping(team) = 1 THEN 'cluster'
-        ELSE 'team' END"""
+    levels = [person + _UNITS[:depth] for depth in (1, 2, 3)]
     # A number, which the checkpoint fixes, is much cheaper to shuffle than the email.
     person_no = F.monotonically_increasing_id().alias("person_no")
     people = checkpoint(people.select(*PERSON_MONTH, "label", person_no))
     people_in_units = (
-        lookup(current.select(*PERSON_MONTH, *units), people, PERSON_MONTH, nulls_match=True)
-        .groupingSets(levels, *person, *units)
-        .agg(F.expr(level_name).alias("unit_level"))
+        lookup(current.select(*PERSON_MONTH, *_UNITS), people, PERSON_MONTH, nulls_match=True)
+        .groupingSets(levels, *person, *_UNITS)
+        .agg(F.expr(_UNIT_LEVEL))
         .unionByName(people.withColumn("unit_level", F.lit("all")), allowMissingColumns=True)
     )
-    return composition(people_in_units, ["snapshot_month", "unit_level", *units])
+    return composition(people_in_units, _UNIT_MONTH)
+
+
+def add_up_units(people: DataFrame) -> DataFrame:
+    """Like `roll_up_units` for people with one membership each, whose counts can be added."""
+    team_month = ["snapshot_month", *_UNITS]
+    return (
+        composition(people, team_month)
+        .groupingSets([team_month[:depth] for depth in (1, 2, 3, 4)], *team_month)
+        .agg(F.expr(_UNIT_LEVEL), *(F.sum(name).alias(name) for name in COUNTS))
+    )
 
 
 def org_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -172,11 +186,12 @@ def org_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
     `unit_level` is 'team', 'cluster', 'area' or 'all'; the columns that a level lacks are null.
     """
-    # The history is scanned once, and thinned to a row per person and team for all later steps.
-    current = current_rows(read_snapshots(spark, input_dir))
-    current = checkpoint(one_row_per_person(current, per=["area", "cluster_name", "team"]))
-    people = with_labels(one_row_per_person(current), read_name_labels(spark, input_dir))
-    return roll_up_units(people, current)
+    labels = read_name_labels(spark, input_dir)
+    several, single = sift_memberships(current_rows(read_snapshots(spark, input_dir)))
+    # Only people with several memberships are shuffled, thinned to a row per person and team.
+    several = checkpoint(one_row_per_person(several, per=_UNITS))
+    counts = roll_up_units(with_labels(one_row_per_person(several), labels), several)
+    return add_up(counts.unionByName(add_up_units(with_labels(single, labels))), _UNIT_MONTH)
 
 
 def dissimilarity(people: DataFrame) -> DataFrame:
