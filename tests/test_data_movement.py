@@ -72,3 +72,7 @@ def test_the_area_stream_shuffles_only_rows_with_a_rival(traffic_of):
 
 def test_the_rollup_counts_people_with_one_membership_where_they_lie(traffic_of):
     assert 0 < traffic_of("org_rollup").shuffled_bytes < HALF_A_MONTH
+
+
+def test_a_release_does_not_shuffle_the_history(traffic_of):
+    assert 0 < traffic_of("monthly_release").shuffled_bytes < HALF_A_MONTH
