@@ -76,3 +76,7 @@ def test_the_rollup_counts_people_with_one_membership_where_they_lie(traffic_of)
 
 def test_a_release_does_not_shuffle_the_history(traffic_of):
     assert 0 < traffic_of("monthly_release").shuffled_bytes < HALF_A_MONTH
+
+
+def test_the_monthly_update_does_not_shuffle_the_history(traffic_of):
+    assert 0 < traffic_of("monthly_update").shuffled_bytes < HALF_A_MONTH
