@@ -80,3 +80,8 @@ def test_a_release_does_not_shuffle_the_history(traffic_of):
 
 def test_the_monthly_update_does_not_shuffle_the_history(traffic_of):
     assert 0 < traffic_of("monthly_update").shuffled_bytes < HALF_A_MONTH
+
+
+def test_the_export_is_written_without_a_sort(traffic_of):
+    operators = traffic_of("snapshot_delimited_export").operators
+    assert "WriteFiles" in operators and "Sort" not in operators
