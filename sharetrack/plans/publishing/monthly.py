@@ -77,7 +77,8 @@ def recount_stale_months(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
     _log.info("Recounting %d of %d months", len(stale), len(written))
     if stale:
         basis = {"labels_digest": F.lit(digest), "history_version": F.lit(max(written.values()))}
-        people = with_erased(build_people(history.read_months(stale), labels), warehouse, stale)
+        listed = build_people(history.read_months(stale), labels, in_place=True)
+        people = with_erased(listed, warehouse, stale)
         counts.replace_months(count_lists(people).withColumns(basis), stale)
     return counts.read()
 

@@ -82,6 +82,10 @@ def test_the_monthly_update_does_not_shuffle_the_history(traffic_of):
     assert 0 < traffic_of("monthly_update").shuffled_bytes < HALF_A_MONTH
 
 
+def test_stale_months_are_recounted_where_they_lie(traffic_of):
+    assert 0 < traffic_of("incremental_statistics").shuffled_bytes < HALF_A_MONTH
+
+
 def test_the_export_is_written_without_a_sort(traffic_of):
     operators = traffic_of("snapshot_delimited_export").operators
     assert "WriteFiles" in operators and "Sort" not in operators
