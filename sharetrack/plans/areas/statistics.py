@@ -76,7 +76,8 @@ def restate_exported_months(
     history, statistics = stored_history(warehouse, input_dir), warehouse.table("area_stats")
 
     def recount(months: Collection[date]) -> None:
-        people = with_erased(build_people(history.read_months(months), labels), warehouse, months)
+        listed = build_people(history.read_months(months), labels, in_place=True)
+        people = with_erased(listed, warehouse, months)
         statistics.replace_months(count_areas(people), months)
 
     if never_counted := set(history.months()) - set(statistics.months()):
@@ -86,7 +87,7 @@ def restate_exported_months(
     # A restated month has all its people again, also those who had been erased from it.
     restated, earlier = set(map(str, months)), erasure_numbers(warehouse)
     erasures = {month: number for month, number in earlier.items() if month not in restated}
-    history.replace_months(fullest_exports(exports), months, erasures=erasures)
+    history.replace_months(fullest_exports(exports), months, in_place=True, erasures=erasures)
     recount(months)
     return statistics.read().withColumn("restated", F.col("snapshot_month").isin(list(months)))
 

@@ -86,6 +86,10 @@ def test_stale_months_are_recounted_where_they_lie(traffic_of):
     assert 0 < traffic_of("incremental_statistics").shuffled_bytes < HALF_A_MONTH
 
 
+def test_restated_months_are_stored_and_counted_where_they_lie(traffic_of):
+    assert 0 < traffic_of("restate_exported_months").shuffled_bytes < HALF_A_MONTH
+
+
 def test_the_export_is_written_without_a_sort(traffic_of):
     operators = traffic_of("snapshot_delimited_export").operators
     assert "WriteFiles" in operators and "Sort" not in operators
