@@ -93,3 +93,9 @@ def test_restated_months_are_stored_and_counted_where_they_lie(traffic_of):
 def test_the_export_is_written_without_a_sort(traffic_of):
     operators = traffic_of("snapshot_delimited_export").operators
     assert "WriteFiles" in operators and "Sort" not in operators
+
+
+def test_the_history_is_loaded_without_a_sort_or_a_lasting_setting(spark, traffic_of):
+    operators = traffic_of("load_monthly_snapshot").operators
+    assert "WriteFiles" in operators and "Sort" not in operators
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
