@@ -65,6 +65,17 @@ class Months:
         """The loaded month after a loaded month."""
         return self.at(self.position(month) + 1)
 
+    def collect(self, month: ColumnOrName) -> Column:
+        """An aggregate: the loaded months that a group has, in order.
+
+        They are gathered as bits, since `collect_set` would have each task sort all its rows.
+        """
+        index = self.position(month) - 1
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), index % 64)
+        numbers = range(len(self) // 64 + 1)
+        words = F.array(*(F.bit_or(F.when(F.shiftright(index, 6) == n, bit)) for n in numbers))
+        return F.filter(self.array, lambda _, i: F.getbit(words[F.shiftright(i, 6)], i % 64) == 1)
+
 
 def latest_date(rows: DataFrame, column: ColumnOrName, having: Column | None = None) -> date | None:
     """The greatest value of a date column among the rows that meet `having`; None without any.

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from sharetrack.functions.dates import iso_date
 from sharetrack.functions.text import empty_to_null, normal_address
+from sharetrack.operators.calendar import Months
 from sharetrack.operators.graph import connected_groups
 from sharetrack.operators.joins import lookup
+from sharetrack.operators.sieve import KeySieve
 from sharetrack.operators.spelling import one_edit_keys
 from sharetrack.plans.directory.history import read_snapshots
 from sharetrack.session import checkpoint, scratch_table
@@ -59,9 +61,10 @@ def _distinct_records(snapshots: DataFrame) -> DataFrame:
         "last": _simplified(F.col("surname")),
         "start_date": iso_date("start_text"),
     }
+    loaded = Months.of(snapshots.dropna(subset="loaded_month"), "loaded_month")
     return scratch_table(
         snapshots.groupBy(*_RECORD)
-        .agg(F.count("*").alias("n_rows"), F.collect_set("loaded_month").alias("months"))
+        .agg(F.count("*").alias("n_rows"), loaded.collect("loaded_month").alias("months"))
         .withColumns(comparable)
         .withColumn("name", F.concat("first", F.lit(" "), "last"))
         .withColumn("initial", F.substring("first", 1, 1))
@@ -91,10 +94,15 @@ def _without_shared_keys(records: DataFrame) -> DataFrame:
     their id, but a key whose first name changes along with either of the others is shared too.
     """
     changes_hands = _varies("first") & (_varies("last") | _varies("own_ident"))
+    varies = _varies("first") | _varies("own_ident")
     cleared = records
     for key in ("own_ident", "own_email"):
-        over_time = records.groupBy(key).agg(changes_hands.alias("changes")).where("changes")
-        shared = over_time.select(key).union(_clashing(records, key, "first", "own_ident"))
+        over_time = records.groupBy(key).agg(changes_hands.alias("changes"), varies.alias("varies"))
+        varying = checkpoint(over_time.where("varies"))
+        # A key that never varies cannot clash, so only the others are spelled out month by month.
+        suspects = KeySieve(varying, [key]).sift(records).caught
+        clashing = _clashing(suspects, key, "first", "own_ident")
+        shared = varying.where("changes").select(key).union(clashing)
         shared = checkpoint(shared.distinct().withColumn("is_shared", F.lit(True)))
         unless_shared = F.when(F.isnull("is_shared"), F.col(key))
         marked = lookup(cleared, shared, [key], "left")
@@ -123,8 +131,9 @@ def _known_records(records: DataFrame) -> DataFrame:
 def _sole_people(sought: DataFrame, known: DataFrame) -> DataFrame:
     """The `sought` rows whose `clue` is given by just one known person, who is added as `match`."""
     clues = checkpoint(sought.select("clue").distinct())
+    given = KeySieve(clues, ["clue"]).sift(known.select("clue", "person_id")).caught
     pointers = checkpoint(
-        lookup(known.select("clue", "person_id"), clues, ["clue"], "left_semi")
+        lookup(given, clues, ["clue"], "left_semi")
         .groupBy("clue")
         .agg(F.min("person_id").alias("match"), F.max("person_id").alias("other"))
         .where("match = other")

@@ -99,3 +99,17 @@ def test_the_history_is_loaded_without_a_sort_or_a_lasting_setting(spark, traffi
     operators = traffic_of("load_monthly_snapshot").operators
     assert "WriteFiles" in operators and "Sort" not in operators
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_linking_shuffles_records_and_not_their_months(spark, tmp_path):
+    steady = [member(f"p{n}", month_no) for n in range(40) for month_no in range(1, 131)]
+    # The first id has two first names in one month. The second has them 64 months apart.
+    clashing = [member("p0", 130, given_names="Bo", email="bo@org.example")]
+    renamed = [member("q", 1), member("q", 65, given_names="Kim")]
+    input_dir = write_inputs(tmp_path / "input", member_snapshots=steady + clashing + renamed)
+    with record_traffic(spark, tmp_path / "log") as traffic:
+        linked = JOBS["link_people_without_keys"](spark, input_dir).collect()
+    found = sorted((row.ident, row.ident_state, row.n_rows) for row in linked)
+    assert found == [("P0", "shared", 1), ("P0", "shared", 130)]
+    assert 0 < traffic.shuffled_rows < len(steady)
+    assert "ObjectHashAggregate" not in traffic.operators
