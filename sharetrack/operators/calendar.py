@@ -7,6 +7,7 @@ however many rows each month holds.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,32 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day.isoformat() if day else None).cast("date")
 
 
+@dataclass(frozen=True)
+class Span:
+    """The months from `start` to just before `stop`. A missing bound leaves that end open."""
+
+    start: date | None
+    stop: date | None
+
+    def holds(self, month: ColumnOrName) -> Column:
+        """Whether a month lies in the span."""
+        has_started = as_column(month) >= date_literal(self.start) if self.start else F.lit(True)
+        goes_on = as_column(month) < date_literal(self.stop) if self.stop else F.lit(True)
+        return has_started & goes_on
+
+
+def month_spans(rows: DataFrame, column: str, max_rows: float) -> list[Span]:
+    """Cut the whole calendar into spans that each hold up to `max_rows` rows, or else one month."""
+    sizes = rows.where(F.isnotnull(column)).groupBy(column).count().collect()
+    cuts, n_rows = [], 0
+    for month, size in sorted(sizes):
+        if n_rows and n_rows + size > max_rows:
+            cuts.append(month)
+            n_rows = 0
+        n_rows += size
+    return [Span(*bounds) for bounds in pairwise([None, *cuts, None])]
+
+
 @dataclass(frozen=True)
 class Months:
     """The months that were loaded, in order. Stepping through them skips all others."""

@@ -6,10 +6,11 @@ follow on the rows caught. Rows with equal keys always stay together, and null i
 other. A sieve stores bits only, never a key.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.operators.dedup import key_hash
@@ -19,6 +20,18 @@ from sharetrack.session import checkpoint
 # The size in memory of a row that holds 64 bits and their place.
 _WORD_BYTES = 24
 
+# With two bits a row, about 3% of the rows at most are caught by chance, however many keys repeat.
+_ROWS_PER_WORD = 32
+
+
+def sieve_capacity(spark: SparkSession) -> float:
+    """The most rows in which one sieve should look for repeated keys.
+
+    Where nothing may be broadcast, fewer rows would not help, so there is no bound.
+    """
+    n_words = broadcast_limit(spark) // _WORD_BYTES
+    return n_words * _ROWS_PER_WORD if n_words > 0 else math.inf
+
 
 class Sifted(NamedTuple):
     """The rows that may have one of a sieve's keys, and those that certainly have none."""

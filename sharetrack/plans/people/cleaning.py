@@ -1,14 +1,15 @@
 """From raw memberships to people: current rows only, one per email and month, with a label."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.functions.text import first_name, has_text
-from sharetrack.operators.calendar import latest_month
+from sharetrack.operators.calendar import latest_month, month_spans
 from sharetrack.operators.dedup import keep_first, key_hash
-from sharetrack.operators.sieve import KeySieve, Sifted
+from sharetrack.operators.sieve import KeySieve, Sifted, sieve_capacity
 from sharetrack.plans.directory.history import (
     current_rows,
     history_home,
@@ -71,6 +72,22 @@ def build_people(snapshots: DataFrame, labels: DataFrame, in_place: bool = False
     return with_labels(choose(current_rows(snapshots)), labels)
 
 
+def people_in_passes(
+    snapshots: DataFrame,
+    labels: DataFrame,
+    home: Warehouse | None,
+    months: Collection[date] | None = None,
+) -> Iterator[DataFrame]:
+    """The labelled and the erased people of a history, or of its `months`, some months at a time.
+
+    One sieve for a large history would fill up, and send ever more of it through the shuffle.
+    Rivals share their month, so each pass takes as many whole months as suit a sieve of its own.
+    """
+    for span in month_spans(snapshots, "loaded_month", sieve_capacity(snapshots.sparkSession)):
+        listed = build_people(snapshots.where(span.holds("loaded_month")), labels, in_place=True)
+        yield with_erased(listed, home, months).where(span.holds("snapshot_month"))
+
+
 def traceable(people: DataFrame) -> DataFrame:
     """The rows that have an email, and so can be followed from month to month."""
     return people.where(has_text("email"))
@@ -120,8 +137,7 @@ def store_people(
     """
 
     def store() -> DataFrame:
-        people = with_erased(build_people(snapshots, labels, in_place=True), home)
-        return warehouse.replace("people", people, in_place=True)
+        return warehouse.replace("people", people_in_passes(snapshots, labels, home), in_place=True)
 
     return side_by_side(
         warehouse.spark,

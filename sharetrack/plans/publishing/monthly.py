@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetrack.plans.directory.loading import load_monthly_snapshot
-from sharetrack.plans.people.cleaning import build_people
-from sharetrack.plans.people.erased import with_erased
+from sharetrack.plans.people.cleaning import people_in_passes
 from sharetrack.plans.people.labels import read_name_labels
 from sharetrack.plans.publishing.context import read_context
 from sharetrack.plans.publishing.dashboard import build_panels, publish_panels
@@ -77,9 +76,8 @@ def recount_stale_months(warehouse: Warehouse, labels: DataFrame) -> DataFrame:
     _log.info("Recounting %d of %d months", len(stale), len(written))
     if stale:
         basis = {"labels_digest": F.lit(digest), "history_version": F.lit(max(written.values()))}
-        listed = build_people(history.read_months(stale), labels, in_place=True)
-        people = with_erased(listed, warehouse, stale)
-        counts.replace_months(count_lists(people).withColumns(basis), stale)
+        passes = people_in_passes(history.read_months(stale), labels, warehouse, stale)
+        counts.replace_months((count_lists(people).withColumns(basis) for people in passes), stale)
     return counts.read()
 
 

@@ -5,7 +5,7 @@ may be computed from the table itself. Its manifest lists the folders that then
 """
 
 import threading
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -31,6 +31,10 @@ _VIEW_SETTING = "spark.sharetrack.view.{}"
 # For each subfolder of a table, the versions that hold its rows, oldest first.
 Parts = Mapping[str, Sequence[int]]
 
+# The rows of one write, whole or as one or more passes. Each pass is computed and written before
+# the next is asked for, and readers see none of them until the last is complete.
+Rows = DataFrame | Iterable[DataFrame]
+
 
 class Table:
     """A table in one part. With `keys`, appended rows replace all earlier ones of their key."""
@@ -63,19 +67,19 @@ class Table:
         """
         return self._read(self._parts(), wanted)
 
-    def replace(self, rows: DataFrame, *, in_place: bool = False, **notes: Any) -> None:
+    def replace(self, rows: Rows, *, in_place: bool = False, **notes: Any) -> None:
         """Replace all rows. `notes` are small JSON values that are recorded along with them.
 
         With `in_place`, here and in the other writes, each task writes the rows that it has. That
         saves a shuffle, and suits rows that still lie as they were scanned.
         """
-        self._commit(rows if in_place else self._clustered(rows), {}, notes=notes)
+        self._commit(self._passes(rows, in_place), {}, notes=notes)
 
-    def append(self, rows: DataFrame, *, in_place: bool = False, **notes: Any) -> None:
+    def append(self, rows: Rows, *, in_place: bool = False, **notes: Any) -> None:
         """Add rows, without reading or rewriting any others but for an occasional merge."""
         # Rows without keys are bulk loads that come straight from a scan, and are not shuffled.
-        rows = self._clustered(rows) if self.keys and not in_place else rows
-        self._commit(rows, self._parts(), adds=True, notes=notes)
+        passes = self._passes(rows, in_place or not self.keys)
+        self._commit(passes, self._parts(), adds=True, notes=notes)
         self._merge_appends()
 
     def notes(self, latest_only: bool = False) -> dict[str, Any]:
@@ -118,19 +122,28 @@ class Table:
             rows = look_up(rows, newest, "left").where("version >= coalesce(_newest, 0)")
         return rows.select(self.schema.names)
 
+    def _passes(self, rows: Rows, in_place: bool = False) -> Iterator[DataFrame]:
+        for some in [rows] if isinstance(rows, DataFrame) else rows:
+            dealt = some if in_place else self._clustered(some)
+            require_columns(dealt, self.schema)
+            yield dealt
+
     def _commit(
         self,
-        rows: DataFrame,
+        passes: Iterator[DataFrame],
         kept: Parts,
         adds: bool = False,
         emptied: Iterable[str] = (),
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Make the table `kept`, with the rows added to their parts or put in place of them."""
-        require_columns(rows, self.schema)
+        first = next(passes)
         parts, notes, earlier_notes = dict(kept), dict(notes or {}), self.notes()
         with self._folder.new_version() as version:
-            for part in self._write(rows, version.path, emptied):
+            self._write(first, version.path, "errorifexists")
+            for rows in passes:
+                self._write(rows, version.path, "append")
+            for part in self._written_parts(version.path, emptied):
                 parts[part] = [*(parts.get(part, ()) if adds else ()), version.number]
             version.manifest.update(parts=parts, notes=earlier_notes | notes, own_notes=notes)
         with NAMING:
@@ -147,15 +160,17 @@ class Table:
                 n_kept = int(first > sum(rest))
                 parts[part], merged[part] = numbers[:n_kept], numbers[n_kept:]
         if merged:
-            self._commit(self._clustered(self._read(merged)), parts, adds=True, emptied=merged)
+            self._commit(self._passes(self._read(merged)), parts, adds=True, emptied=merged)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """The rows, dealt to tasks in such a way that they make few files."""
         return rows
 
-    def _write(self, rows: DataFrame, path: str, emptied: Iterable[str]) -> list[str]:
-        """Write the rows, and tell which parts the version has."""
-        rows.to(self.schema).write.parquet(path)
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
+        rows.to(self.schema).write.parquet(path, mode)
+
+    def _written_parts(self, path: str, emptied: Iterable[str]) -> list[str]:
+        """The parts that a version has, after giving a folder to those that it empties."""
         return [""]
 
 
@@ -190,12 +205,11 @@ class MonthlyTable(Table):
         return self._read({part: n for part, n in self._parts().items() if part in names}, wanted)
 
     def replace_months(
-        self, rows: DataFrame, months: Iterable[date] = (), *, in_place: bool = False, **notes: Any
+        self, rows: Rows, months: Iterable[date] = (), *, in_place: bool = False, **notes: Any
     ) -> None:
         """Replace the months that occur in `rows`, and empty those of `months` that do not."""
         emptied = list(map(self._part, months))
-        rows = rows if in_place else self._clustered(rows)
-        self._commit(rows, self._parts(), emptied=emptied, notes=notes)
+        self._commit(self._passes(rows, in_place), self._parts(), emptied=emptied, notes=notes)
 
     def append_missing_months(self, rows: DataFrame) -> None:
         """Add the rows of those months that the table does not hold yet."""
@@ -208,12 +222,14 @@ class MonthlyTable(Table):
         # Otherwise each task would write a file for each month. A large month is still split.
         return rows.hint("rebalance", self.month_column)
 
-    def _write(self, rows: DataFrame, path: str, emptied: Iterable[str]) -> list[str]:
+    def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         no_month = F.raise_error(F.lit(f"A row has no {self.month_column}."))
         dated = rows.withColumn(self.month_column, F.coalesce(self.month_column, no_month))
         writer = dated.to(self.schema).write.partitionBy(self.month_column)
         with unsorted_writes(rows.sparkSession):
-            writer.parquet(path, compression="zstd")
+            writer.parquet(path, mode, compression="zstd")
+
+    def _written_parts(self, path: str, emptied: Iterable[str]) -> list[str]:
         for part in emptied:
             Location(self.spark, path + part).make_folder()
         return [f"/{name}" for name in Location(self.spark, path).find(f"{self.month_column}=*")]

@@ -8,7 +8,7 @@ from sharetrack.session import scratch_path
 from sharetrack.sources.delimited import read_delimited, write_delimited
 from sharetrack.sources.filesystem import Location
 from sharetrack.sources.registry import Registry, default_registry
-from sharetrack.sources.tables import NAMING, MonthlyTable, Table
+from sharetrack.sources.tables import NAMING, MonthlyTable, Rows, Table
 from sharetrack.sources.versions import VersionedFolder
 
 
@@ -40,7 +40,7 @@ class Warehouse:
         """The versions of a named output."""
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
-    def replace(self, name: str, rows: DataFrame, in_place: bool = False) -> DataFrame:
+    def replace(self, name: str, rows: Rows, in_place: bool = False) -> DataFrame:
         """Replace a registered table and return it as stored."""
         table = self.table(name)
         table.replace(rows, in_place=in_place)

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from sharetrack.catalog import JOBS
+from sharetrack.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.builders import member, write_inputs
 from tests.comparison import assert_matches_sql, connect
 from tests.traffic import record_traffic
@@ -78,6 +79,24 @@ def test_a_release_does_not_shuffle_the_history(traffic_of):
     assert 0 < traffic_of("monthly_release").shuffled_bytes < HALF_A_MONTH
 
 
+@pytest.mark.parametrize("incremental", [False, True])
+def test_a_release_does_not_shuffle_a_history_that_would_fill_one_sieve(
+    spark, configure, tmp_path, incremental
+):
+    configure({BROADCAST_LIMIT_SETTING: "480"})
+    chance, history = random.Random(0), []
+    for month_no in range(1, 7):
+        # Only people with one membership carry the made-up filler, and they need no shuffle.
+        fillers = (chance.randbytes(FILLER_BYTES // 2).hex() for _ in range(N_PEOPLE))
+        history += [member(f"p{n}", month_no, member_type=f) for n, f in enumerate(fillers)]
+        history += [member(f"q{n}", month_no, team=team) for n in range(100) for team in "AB"]
+    input_dir = write_inputs(tmp_path / "input", member_snapshots=history)
+    with record_traffic(spark, tmp_path / "log") as traffic:
+        points = JOBS["monthly_release"](spark, input_dir, incremental=incremental)
+        assert_matches_sql(points, connect(input_dir), "monthly_release")
+    assert 0 < traffic.shuffled_bytes < 2 * HALF_A_MONTH
+
+
 def test_the_monthly_update_does_not_shuffle_the_history(traffic_of):
     assert 0 < traffic_of("monthly_update").shuffled_bytes < HALF_A_MONTH
 

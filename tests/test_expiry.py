@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sharetrack.catalog import JOBS
+from sharetrack.operators.joins import BROADCAST_LIMIT_SETTING
 from sharetrack.sources.warehouse import Warehouse
 from tests.builders import member, month, write_inputs
 from tests.comparison import assert_same_rows
@@ -70,6 +71,15 @@ def test_later_rebuilds_and_expiries_keep_the_counts(spark, run, tmp_path):
     assert "stays" in text and "gone" not in text and "lately" not in text
 
 
+def test_cleaning_in_passes_keeps_months_that_hold_only_erased_people(run, configure):
+    configure({BROADCAST_LIMIT_SETTING: "24"})
+    staying = [member(f"p{n}", month_no) for n in range(40) for month_no in (2, 20)]
+    gone = [member("gone", month_no) for month_no in (1, 2, 3)]
+    people = run("expire_personal_data", staying + gone)
+    erased = sorted(row.snapshot_month for row in people if row.is_erased)
+    assert len(people) == 83 and erased == [month(1), month(2), month(3)]
+
+
 def test_a_restated_month_does_not_count_its_erased_people_twice(run):
     run("expire_personal_data")
     export = [member("gone", fetched_at=datetime(2024, 1, 5))]

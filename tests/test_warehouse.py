@@ -60,6 +60,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, counts, name):
     assert totals(table.read()) == [(1, 10), (4, 40)]
 
 
+@pytest.mark.parametrize("name", ["role_stats", "area_stats"])
+def test_the_passes_of_a_write_count_together_or_not_at_all(warehouse, counts, name):
+    table = warehouse.table(name)
+    table.replace([counts((1, 10)), counts((1, 11), (2, 20))])
+    with pytest.raises(ValueError, match="n_female"):
+        table.replace([counts((3, 30)), counts((4, 40)).drop("n_female")])
+    assert totals(table.read()) == [(1, 10), (1, 11), (2, 20)]
+
+
 def test_months_are_replaced_emptied_and_added_on_their_own(warehouse, counts):
     table = warehouse.table("area_stats")
     table.replace(counts((1, 10), (2, 20), (3, 30)))
