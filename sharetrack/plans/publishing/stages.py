@@ -14,8 +14,7 @@ from sharetrack.plans.people.cleaning import store_people
 from sharetrack.plans.people.labels import read_name_labels
 from sharetrack.plans.publishing.charts import area_bars, role_lines
 from sharetrack.plans.publishing.statistics import Statistics, store_statistics
-from sharetrack.plans.roles.statistics import count_lists
-from sharetrack.session import checkpoint
+from sharetrack.plans.roles.statistics import gather_list_counts
 from sharetrack.sources.warehouse import Warehouse
 
 _STATISTICS = ("area_stats", "role_stats", "area_role_stats")
@@ -43,7 +42,7 @@ def clean_history(warehouse: Warehouse, input_dir: str) -> None:
 
 def aggregate_people(warehouse: Warehouse) -> Statistics:
     """Replace the three statistics tables from the stored people."""
-    return store_statistics(warehouse, checkpoint(count_lists(_stored(warehouse, "people"))))
+    return store_statistics(warehouse, gather_list_counts(_stored(warehouse, "people")))
 
 
 def chart_statistics(warehouse: Warehouse) -> None:

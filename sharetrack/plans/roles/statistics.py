@@ -33,11 +33,20 @@ def count_lists(people: DataFrame) -> DataFrame:
     return composition(people, ["snapshot_month", "area", "role_list"])
 
 
+def gather_list_counts(people: DataFrame) -> DataFrame:
+    """`count_lists`, computed once, with the counts of each month and area lying together.
+
+    Sums per area and role are then nearly complete before their shuffle. If an area's lists were
+    scattered, each partition would send its own sums, and so ever more as the partitions multiply.
+    """
+    return checkpoint(count_lists(people).hint("rebalance", "snapshot_month", "area"))
+
+
 def read_list_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """`count_lists` for an input folder, computed once so that it can be read many times."""
-    return checkpoint(count_lists(read_people(spark, input_dir, output_dir)))
+    return gather_list_counts(read_people(spark, input_dir, output_dir))
 
 
 def distinct_roles(rows: DataFrame) -> DataFrame:

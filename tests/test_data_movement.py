@@ -101,6 +101,25 @@ def test_the_monthly_update_does_not_shuffle_the_history(traffic_of):
     assert 0 < traffic_of("monthly_update").shuffled_bytes < HALF_A_MONTH
 
 
+def test_the_monthly_update_does_not_send_an_areas_sums_from_every_partition(
+    spark, configure, tmp_path
+):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "16",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    roles = [f"Role {letter}" for letter in "ABCDEFGHIJKLMNOPQRST"]
+    lists = [", ".join(roles[n:] + roles[:n]) for n in range(len(roles))]
+    staff = [member(f"p{n}", area=f"Area {n // 20}", role_list=lists[n % 20]) for n in range(2000)]
+    input_dir = write_inputs(tmp_path / "input", member_snapshots=staff)
+    with record_traffic(spark, tmp_path / "log") as traffic:
+        counts = JOBS["monthly_update"](spark, input_dir)
+        assert_matches_sql(counts, connect(input_dir), "monthly_update")
+    assert 0 < traffic.shuffled_rows < 6 * len(staff)
+
+
 def test_stale_months_are_recounted_where_they_lie(traffic_of):
     assert 0 < traffic_of("incremental_statistics").shuffled_bytes < HALF_A_MONTH
 
