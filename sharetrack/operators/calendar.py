@@ -34,15 +34,18 @@ class Span:
         return has_started & goes_on
 
 
-def month_spans(rows: DataFrame, column: str, max_rows: float) -> list[Span]:
-    """Cut the whole calendar into spans that each hold up to `max_rows` rows, or else one month."""
+def month_spans(rows: DataFrame, column: str, max_rows: float, max_months: int) -> list[Span]:
+    """Cut the whole calendar into spans that each hold up to `max_rows` rows, or else one month.
+
+    No span has rows in more than `max_months` months.
+    """
     sizes = rows.where(F.isnotnull(column)).groupBy(column).count().collect()
-    cuts, n_rows = [], 0
+    cuts, n_rows, n_months = [], 0, 0
     for month, size in sorted(sizes):
-        if n_rows and n_rows + size > max_rows:
+        if n_rows and (n_rows + size > max_rows or n_months == max_months):
             cuts.append(month)
-            n_rows = 0
-        n_rows += size
+            n_rows, n_months = 0, 0
+        n_rows, n_months = n_rows + size, n_months + 1
     return [Span(*bounds) for bounds in pairwise([None, *cuts, None])]
 
 

@@ -20,7 +20,7 @@ from sharetrack.plans.directory.history import (
 from sharetrack.plans.directory.quality import unreadable_dates
 from sharetrack.plans.people.erased import with_erased
 from sharetrack.plans.people.labels import read_name_labels, with_labels
-from sharetrack.session import side_by_side
+from sharetrack.session import MAX_UNSORTED_FOLDERS, side_by_side
 from sharetrack.sources.warehouse import Warehouse
 
 PERSON_MONTH = ["email", "snapshot_month"]
@@ -81,9 +81,11 @@ def people_in_passes(
     """The labelled and the erased people of a history, or of its `months`, some months at a time.
 
     One sieve for a large history would fill up, and send ever more of it through the shuffle.
-    Rivals share their month, so each pass takes as many whole months as suit a sieve of its own.
+    Rivals share their month, so each pass takes as many whole months as suit a sieve of its own,
+    and no more than can be stored without a sort.
     """
-    for span in month_spans(snapshots, "loaded_month", sieve_capacity(snapshots.sparkSession)):
+    max_rows = sieve_capacity(snapshots.sparkSession)
+    for span in month_spans(snapshots, "loaded_month", max_rows, MAX_UNSORTED_FOLDERS):
         listed = build_people(snapshots.where(span.holds("loaded_month")), labels, in_place=True)
         yield with_erased(listed, home, months).where(span.holds("snapshot_month"))
 

@@ -37,6 +37,9 @@ SETTINGS = {
 
 _OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 32
 
+# A task starts to sort as soon as it has opened the last file that it may.
+MAX_UNSORTED_FOLDERS = _OPEN_FILES - 1
+
 # The session of each unsorted write that is under way, in any thread.
 _unsorted_writes: list[SparkSession] = []
 _unsorted_writes_lock = threading.Lock()

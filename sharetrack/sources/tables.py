@@ -7,6 +7,7 @@ may be computed from the table itself. Its manifest lists the folders that then
 import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sharetrack.operators.joins import fits_broadcast, lookup
-from sharetrack.session import unsorted_writes
+from sharetrack.session import MAX_UNSORTED_FOLDERS, unsorted_writes
 from sharetrack.sources.filesystem import Location
 from sharetrack.sources.registry import require_columns
 from sharetrack.sources.versions import VersionedFolder
@@ -212,8 +213,18 @@ class MonthlyTable(Table):
         self._commit(self._passes(rows, in_place), self._parts(), emptied=emptied, notes=notes)
 
     def append_missing_months(self, rows: DataFrame) -> None:
-        """Add the rows of those months that the table does not hold yet."""
-        self.append(rows.where(~F.col(self.month_column).isin(self.months())))
+        """Add the rows of those months that the table does not hold yet.
+
+        The months are looked up first, so that a later run scans one column and not all rows. Each
+        pass takes no more of them than a task can keep open, so no task has to sort its rows.
+        """
+        month = F.col(self.month_column)
+        found = rows.where(~month.isin(self.months())).select(month).distinct().collect()
+        missing = sorted(row[0] for row in found if row[0])
+        if len(missing) < len(found):
+            raise ValueError(f"A row has no {self.month_column}.")
+        batches = list(batched(missing, MAX_UNSORTED_FOLDERS)) or [()]
+        self.append(rows.where(month.isin(list(batch))) for batch in batches)
 
     def _part(self, month: date) -> str:
         return f"/{self.month_column}={month}"

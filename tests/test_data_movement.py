@@ -1,13 +1,14 @@
 """Jobs over the whole history leave most of its rows where they lie. All people are made up."""
 
 import random
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, time
 
 import pytest
 
 from sharetrack.catalog import JOBS
 from sharetrack.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.builders import member, write_inputs
+from tests.builders import member, month, write_inputs
 from tests.comparison import assert_matches_sql, connect
 from tests.traffic import record_traffic
 
@@ -139,6 +140,22 @@ def test_the_history_is_loaded_without_a_sort_or_a_lasting_setting(spark, traffi
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
 
 
+@pytest.mark.parametrize("table", ["member_snapshots", "member_exports"])
+def test_loading_many_mixed_months_holds_no_rows_back_for_a_sort(spark, tmp_path, table):
+    rows = [
+        member(f"p{n}", month_no, fetched_at=datetime.combine(month(month_no), time(9)))
+        for n in range(10)
+        for month_no in range(1, 71)
+    ]
+    input_dir = write_inputs(tmp_path / "input", **{table: rows})
+    with record_traffic(spark, tmp_path / "log") as traffic:
+        history = JOBS["load_monthly_snapshot"](spark, input_dir)
+    assert_matches_sql(history, connect(input_dir), "load_monthly_snapshot")
+    # The files of one task share their name. With 32 of them open, it sorts outside the plan.
+    files_per_task = Counter(path.rpartition("/")[2].split(".")[0] for path in history.inputFiles())
+    assert max(files_per_task.values()) < 32 and "Sort" not in traffic.operators
+
+
 def test_linking_shuffles_records_and_not_their_months(spark, tmp_path):
     steady = [member(f"p{n}", month_no) for n in range(40) for month_no in range(1, 131)]
     # The first id has two first names in one month. The second has them 64 months apart.
